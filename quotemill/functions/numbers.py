@@ -12,6 +12,7 @@ from quotemill.functions import ColumnOrName, as_column
 # A decimal number with optional sign and exponent, padded by any white space. Spark's cast alone would also
 # accept "NaN", "Infinity", "12d" and hexadecimal.
 _DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
+_FEW_DIGITS = r"\A[0-9]{1,18}\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -32,8 +33,10 @@ def parse_number(text: ColumnOrName) -> Column:
 
 def parse_whole_number(text: ColumnOrName) -> Column:
     """Text as a 64-bit integer, without losing digits. ``1200.0`` and ``1.2e3`` are whole; ``0.5`` gives null."""
+    text = as_column(text)
     exact = _decimal_text(text).try_cast("decimal(38, 18)")
-    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    is_whole = (exact % 1 == 0) & (parse_number(text) % 1 == 0)
+    return F.when(text.rlike(_FEW_DIGITS), text.try_cast("bigint")).when(is_whole, exact.try_cast("bigint"))
 
 
 def effective_price(adjusted: ColumnOrName = "adj_close", close: ColumnOrName = "close_price") -> Column:

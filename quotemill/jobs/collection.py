@@ -90,7 +90,7 @@ class Collector:
         """Raw observations for the normalized codes in the column ``indicator_code``."""
         feed = collect_indicators(payloads, codes, self.settings.start, self.settings.end).materialized()
         self._quarantine(feed.rejects)
-        return feed.records.select(*RAW_ECONOMIC_INDICATOR.columns)
+        return feed.records.select(*RAW_ECONOMIC_INDICATOR.stored_columns)
 
     def _quarantine(self, rejects: DataFrame) -> None:
         quarantine(self.warehouse, rejects, self.execution_id)

@@ -48,8 +48,8 @@ def prepare_for_load(rows: DataFrame, collected_at: datetime | None = None) -> D
     return rows.withColumns(changes)
 
 
-def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None) -> LoadResult:
-    """Replace a raw table by ``rows``, which are not cleaned in any way.
+def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_stored: bool = False) -> LoadResult:
+    """Replace a raw table by ``rows``, or with ``keep_stored`` add them to it. They are not cleaned in any way.
 
     Empty input means that a collection failed, so the stored rows then stay. They also stay if the write fails,
     whose error is returned and not raised. Rows are counted on their way in and again from the written files.
@@ -64,7 +64,7 @@ def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None) -> Lo
         if expected == 0:
             logger.warning("%s: nothing to load, keeping the stored rows", table.name)
             return LoadResult(table.name, SKIPPED)
-        warehouse.publish(table, staged)
+        warehouse.publish(table, warehouse.version(table).folders + staged if keep_stored else staged)
     except Exception as error:
         logger.error("%s: load failed, keeping the stored rows: %s", table.name, first_line(error))
         return LoadResult(table.name, FAILURE, error=str(error))

@@ -7,12 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.jobs import increments
 from quotemill.jobs.collection import Collector, Landed
-from quotemill.jobs.loading import FAILURE, create_tables, load_table
+from quotemill.jobs.loading import FAILURE, LoadResult, create_tables, load_table
 from quotemill.jobs.run_log import RunLog
-from quotemill.jobs.star import rebuild_star, row_counts
+from quotemill.jobs.star import checked_indicator_dimension, publish_marts, rebuild_star, row_counts
+from quotemill.operators.dimensions import date_dimension
 from quotemill.operators.quality import check_table
-from quotemill.schemas import FACTS, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, RAW_UNIVERSE, Table, ddl
+from quotemill.schemas import (
+    DIM_DATE,
+    DIM_INDICATOR,
+    FACTS,
+    RAW_DAILY_PRICE,
+    RAW_ECONOMIC_INDICATOR,
+    RAW_UNIVERSE,
+    Table,
+    ddl,
+)
 from quotemill.session import run_together, small_frame
 from quotemill.settings import RunSettings
 from quotemill.sources.indicator_feed import wanted_codes
@@ -20,70 +31,111 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def refresh(warehouse: Warehouse, landed: Landed, settings: RunSettings | None = None) -> RunLog:
-    """Run the refresh, and return its log.
+    """Replace the raw tables by what has landed, rebuild the star schema from them, and return the run's log.
 
     A stage that fails is logged and the run goes on with what is stored: a failed collection keeps the old raw
     table, and a failed write keeps the old version of its table. To recover from any stop, run it again.
     """
-    settings = settings or RunSettings()
-    log = RunLog(warehouse)
-    collector = Collector(warehouse, settings, log.execution_id)
-    create_tables(warehouse)
-
-    def refresh_roster_and_prices() -> None:
-        roster = collect_stage(
-            log,
-            "universe",
-            RAW_UNIVERSE,
-            lambda: collector.roster(landed.index_config, landed.ticker_overrides, landed.roster_payloads),
-        )
-        run_together(warehouse.spark, [lambda: _check_and_load(log, RAW_UNIVERSE, roster), lambda: refresh_prices(roster)])
-
-    def refresh_prices(roster: DataFrame) -> None:
-        bars = collect_stage(log, "collect", RAW_DAILY_PRICE, lambda: collector.prices(landed.price_payloads, roster))
-        _check_and_load(log, RAW_DAILY_PRICE, bars, expected=collector.wanted_tickers(roster))
-
-    def refresh_indicators() -> None:
-        codes = wanted_codes(landed.indicator_catalog)
-        observations = collect_stage(
-            log, "collect", RAW_ECONOMIC_INDICATOR, lambda: collector.indicators(landed.indicator_payloads, codes)
-        )
-        _check_and_load(log, RAW_ECONOMIC_INDICATOR, observations)
-
-    with log:
-        run_together(warehouse.spark, [refresh_roster_and_prices, refresh_indicators])
-        with log.stage("transform", "star_schema") as record:
-            rebuild_star(warehouse, landed.indicator_catalog, settings.calendar)
-            fact_rows = row_counts({table.name: warehouse.read(table) for table in FACTS}, "table_name")
-            record.record_count = fact_rows.agg(F.sum("row_count")).first()[0]
-    return log
-
-
-def collect_stage(log: RunLog, stage: str, table: Table, collect: Callable[[], DataFrame]) -> DataFrame:
-    """The collected rows, or none if collecting ended in an error. Either way, no rows is a failure."""
-    with log.stage(stage, table.name) as record:
-        rows = collect()
-        record.record_count = rows.count()
-        if record.record_count:
-            return rows
-        record.status, record.error_message = FAILURE, "Nothing was collected"
-    return small_frame(log.warehouse.spark, [], ddl(table.columns))
-
-
-def validate_stage(log: RunLog, table: Table, rows: DataFrame, expected: DataFrame | None = None) -> None:
-    """Run the table's checks and keep their results, one row per check, for the quality log."""
-    with log.stage("validate", table.name) as record:
-        results = check_table(rows, table.name, expected).collect()
-        log.checks.extend(results)
-        record.record_count = len(results)
-
-
-def _check_and_load(log: RunLog, table: Table, rows: DataFrame, expected: DataFrame | None = None) -> None:
-    """Warnings never block a load, so the two need not wait for each other."""
-
-    def load() -> None:
-        with log.stage("load", table.name) as record:
-            result = load_table(log.warehouse, table, rows)
-            record.status, record.record_count, record.error_message = result.status, result.rows, result.error
-
-    run_together(log.warehouse.spark, [lambda: validate_stage(log, table, rows, expected), load])
+    return _FullRefresh(warehouse, landed, settings or RunSettings()).run()
+
+
+def refresh_incrementally(warehouse: Warehouse, landed: Landed, settings: RunSettings | None = None) -> RunLog:
+    """Like ``refresh``, but add what has landed to the stored history instead of replacing it.
+
+    Responses then need to cover only recent days, and a ticker that leaves the roster keeps its past.
+    """
+    return _IncrementalRefresh(warehouse, landed, settings or RunSettings()).run()
+
+
+class _FullRefresh:
+    """One run. Prices wait for the roster and the transform waits for all loads; the rest runs side by side."""
+
+    def __init__(self, warehouse: Warehouse, landed: Landed, settings: RunSettings) -> None:
+        self.warehouse, self.landed, self.settings = warehouse, landed, settings
+        self.spark = warehouse.spark
+        self.log = RunLog(warehouse)
+        self.collector = Collector(warehouse, settings, self.log.execution_id)
+        self.collected: dict[Table, DataFrame] = {}
+
+    def run(self) -> RunLog:
+        create_tables(self.warehouse)
+        with self.log:
+            run_together(self.spark, [self._roster_then_prices, self._indicators])
+            with self.log.stage("transform", "star_schema") as record:
+                self.transform()
+                fact_rows = row_counts({table.name: self.warehouse.read(table) for table in FACTS}, "table_name")
+                record.record_count = fact_rows.agg(F.sum("row_count")).first()[0]
+        return self.log
+
+    def load(self, table: Table) -> LoadResult:
+        return load_table(self.warehouse, table, self.collected[table])
+
+    def transform(self) -> None:
+        rebuild_star(self.warehouse, self.landed.indicator_catalog, self.settings.calendar)
+
+    def _roster_then_prices(self) -> None:
+        sources = self.landed.index_config, self.landed.ticker_overrides, self.landed.roster_payloads
+        self._collect("universe", RAW_UNIVERSE, lambda: self.collector.roster(*sources))
+        run_together(self.spark, [lambda: self._check_and_load(RAW_UNIVERSE), self._prices])
+
+    def _prices(self) -> None:
+        roster = self.collected[RAW_UNIVERSE]
+        self._collect("collect", RAW_DAILY_PRICE, lambda: self.collector.prices(self.landed.price_payloads, roster))
+        self._check_and_load(RAW_DAILY_PRICE, expected=self.collector.wanted_tickers(roster))
+
+    def _indicators(self) -> None:
+        sources = self.landed.indicator_payloads, wanted_codes(self.landed.indicator_catalog)
+        self._collect("collect", RAW_ECONOMIC_INDICATOR, lambda: self.collector.indicators(*sources))
+        self._check_and_load(RAW_ECONOMIC_INDICATOR)
+
+    def _collect(self, stage: str, table: Table, collect: Callable[[], DataFrame]) -> None:
+        """Collecting no rows is a failure, and a failure leaves no rows for the later stages."""
+        self.collected[table] = small_frame(self.spark, [], ddl(table.stored_columns))
+        with self.log.stage(stage, table.name) as record:
+            rows = collect()
+            record.record_count = rows.count()
+            if record.record_count:
+                self.collected[table] = rows
+            else:
+                record.status, record.error_message = FAILURE, "Nothing was collected"
+
+    def _check_and_load(self, table: Table, expected: DataFrame | None = None) -> None:
+        """Warnings never block a load, so the two need not wait for each other."""
+
+        def check() -> None:
+            with self.log.stage("validate", table.name) as record:
+                results = check_table(self.collected[table], table.name, expected).collect()
+                self.log.checks.extend(results)
+                record.record_count = len(results)
+
+        def load() -> None:
+            with self.log.stage("load", table.name) as record:
+                result = self.load(table)
+                record.status, record.record_count, record.error_message = result.status, result.rows, result.error
+
+        run_together(self.spark, [check, load])
+
+
+class _IncrementalRefresh(_FullRefresh):
+    def load(self, table: Table) -> LoadResult:
+        """The roster is replaced. Of the measurements, only responses that are not stored yet are appended."""
+        if table is RAW_UNIVERSE:
+            return super().load(table)
+        stored = self.warehouse.read(table).select("payload_id").distinct()
+        unseen = self.collected[table].join(stored, "payload_id", "left_anti")
+        return load_table(self.warehouse, table, unseen, keep_stored=True)
+
+    def transform(self) -> None:
+        warehouse, days = self.warehouse, self.settings.calendar
+
+        def merge_prices() -> None:
+            increments.merge_symbols(warehouse, self.collected[RAW_UNIVERSE])
+            increments.merge_bars(warehouse, increments.new_bars(warehouse, self.collected[RAW_DAILY_PRICE], days))
+
+        def merge_indicators() -> None:
+            warehouse.replace(DIM_INDICATOR, checked_indicator_dimension(self.landed.indicator_catalog))
+            increments.merge_observations(warehouse, self.collected[RAW_ECONOMIC_INDICATOR], days)
+
+        warehouse.replace(DIM_DATE, date_dimension(self.spark, days))
+        run_together(self.spark, [merge_prices, merge_indicators])
+        publish_marts(warehouse, days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import utc_day
 from quotemill.operators.facts import BAR_MEASURES, BAR_PRECEDENCE, normalized_bars
 from quotemill.operators.groups import keep_highest, with_rows_below
-from quotemill.operators.series import by_date
+from quotemill.operators.series import by_date, median_at
 from quotemill.session import materialize
 
 # Each oddity of a bar: how it is measured, and the least that can count as abnormal however uniform the data is.
@@ -75,8 +75,7 @@ def _context(newest: DataFrame) -> DataFrame:
 
     def usual(value: Column) -> Column:
         """The median of the five values around a day. It ignores up to two bad days, yet follows a split at once."""
-        around = F.array_compact(F.array(*(F.lag(value, offset).over(series) for offset in (2, 1, -1, -2)), value))
-        return F.get(F.sort_array(around), F.floor(F.size(around) / 2).cast("int"))
+        return median_at(value, series, range(-2, 3))
 
     logs = newest.selectExpr(
         "ticker",

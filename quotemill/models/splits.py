@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change
-from quotemill.operators.series import by_date, up_to_date
+from quotemill.functions.stats import TRADING_DAYS_PER_WEEK as WEEK
+from quotemill.operators.series import by_date, median_at, up_to_date
 
 # Three-for-two is the smallest split that is common; smaller jumps cannot be told from ordinary moves.
 SMALLEST_JUMP = math.log(1.4)
@@ -21,47 +22,52 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     """Every bar with its price brought to the share count of the ticker's last day.
 
     A split is an overnight jump of the close by nearly a whole ratio, or by 3:2, in either direction. Unlike a
-    bad price it lasts, and was not preceded by the opposite jump. Unlike a crash it is complete at the open.
+    bad price it separates the week before from the week after. Unlike a crash it is complete at the open.
 
     ``split_ratio`` is the number of new shares per old one, on the first day after an inferred split; splits that
     the provider has adjusted for are not reported. ``adjusted_price`` is ``price`` times ``adjustment_factor``.
     Where a series changes between an adjusting and a non-adjusting provider, the two parts are joined too.
     """
-    series = by_date("ticker")
-    priced = Window.partitionBy("ticker", "is_priced").orderBy("full_date")
-    marked = bars.selectExpr(
-        "ticker", "full_date", "price", "adj_close", "open_price", "close_price > 0 AND price > 0 AS is_priced"
-    ,   "if(close_price > 0 AND price > 0, ln(close_price), NULL) AS level")
-    level, basis = F.col("level"), F.expr("ln(price) - level")
-    compared = marked.withColumns(
-        {
-            "jump": F.lag(level).over(priced) - level,
-            "move_before": F.lag(level, 2).over(priced) - F.lag(level).over(priced),
-            "move_after": level - F.lead(level).over(priced),
-            "basis_change": F.lag(basis).over(priced) - basis,
-            "already_adjusted": F.isnotnull("adj_close") & F.lag("adj_close").over(priced).isNotNull(),
-        }
-    )
-    typical_move = F.avg(F.when(F.abs("jump") < SMALLEST_JUMP, F.abs("jump"))).over(Window.partitionBy("ticker"))
-    judged = compared.withColumns({"typical_move": typical_move, "ratio": _nearest_ratio(F.col("jump"))})
-    splits = judged.withColumn("split_ratio", F.when(_is_split(), F.col("ratio")))
+    compared = _compared_with_neighbours(bars).withColumn("ratio", _nearest_ratio(F.col("jump")))
+    splits = compared.withColumn("split_ratio", F.when(_is_split(), F.col("ratio")))
 
     seam = F.when(~F.col("already_adjusted") & (F.abs("basis_change") >= SMALLEST_JUMP), F.exp("basis_change"))
-    step = F.coalesce("split_ratio", F.lit(1.0)) * F.coalesce(seam, F.lit(1.0))
+    shares = F.product(F.coalesce("split_ratio", F.lit(1.0)) * F.coalesce(seam, F.lit(1.0)))
+    series = by_date("ticker")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        splits.withColumn("adjustment_factor", F.product(step).over(up_to_date("ticker")) / F.product(step).over(whole_series))
-        .withColumn("adjusted_price", F.expr("price * adjustment_factor"))
-        .select(
+        splits.select(
             "ticker",
             "full_date",
             "price",
             "split_ratio",
-            "adjustment_factor",
-            "adjusted_price",
-            relative_change("adjusted_price", F.lag("adjusted_price").over(series)).alias("adjusted_return"),
+            (shares.over(up_to_date("ticker")) / shares.over(whole_series)).alias("adjustment_factor"),
         )
+        .withColumn("adjusted_price", F.expr("price * adjustment_factor"))
+        .withColumn("adjusted_return", relative_change("adjusted_price", F.lag("adjusted_price").over(series)))
+    )
+
+
+def _compared_with_neighbours(bars: DataFrame) -> DataFrame:
+    """Each close against those around it, as logarithms of old over new. Bars without a real price are skipped."""
+    marked = bars.withColumn("level", F.expr("if(price > 0, ln(close_price), NULL)")).withColumn(
+        "is_priced", F.isnotnull("level")
+    )
+    priced = by_date("ticker", "is_priced")
+    level, basis = F.col("level"), F.expr("ln(price) - level")
+    compared = marked.withColumns(
+        {
+            "jump": F.lag(level).over(priced) - level,
+            "jump_from_earlier": F.lag(level, 2).over(priced) - level,
+            "jump_to_later": F.lag(level).over(priced) - F.lead(level).over(priced),
+            "lasting_jump": median_at(level, priced, range(-WEEK, 0)) - median_at(level, priced, range(WEEK)),
+            "basis_change": F.lag(basis).over(priced) - basis,
+            "already_adjusted": F.isnotnull("adj_close") & F.lag("adj_close").over(priced).isNotNull(),
+        }
     )
+    ordinary_move = F.when(F.abs("jump") < SMALLEST_JUMP, F.abs("jump"))
+    all_priced = priced.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return compared.withColumn("typical_move", F.avg(ordinary_move).over(all_priced))
 
 
 def _nearest_ratio(jump: Column) -> Column:
@@ -76,7 +82,8 @@ def _is_split() -> Column:
         f"""NOT already_adjusted
             AND abs(jump) >= {SMALLEST_JUMP}D
             AND abs(jump - ln(ratio)) <= least(greatest({TOLERATED_MOVES} * typical_move, {lowest}D), {highest}D)
-            AND abs(move_before + jump) > abs(jump) / 2
-            AND abs(move_after + jump) > abs(jump) / 2
+            AND abs(jump_from_earlier - jump) < abs(jump) / 2
+            AND abs(jump_to_later - jump) < abs(jump) / 2
+            AND abs(lasting_jump - jump) < abs(jump) / 2
             AND coalesce(abs(ln(open_price) - level) < abs(jump) / 2, true)"""
     )

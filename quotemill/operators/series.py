@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.schemas import ddl
@@ -22,6 +22,12 @@ def up_to_date(*keys: str) -> WindowSpec:
     return by_date(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def median_at(value: Column, window: WindowSpec, offsets: Iterable[int]) -> Column:
+    """The upper median of the non-null values in a few rows, given by their offsets from the current one."""
+    nearby = F.array_compact(F.array(*(F.lead(value, offset).over(window) for offset in offsets)))
+    return F.get(F.sort_array(nearby), F.shiftright(F.size(nearby), 1))
+
+
 def pack_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ticker, with ``full_date`` and the given columns as arrays in date order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import normalize_ticker
-from quotemill.operators.groups import keep_highest, top_rows, union_all
+from quotemill.operators.groups import keep_highest, top_rows, union_all, with_running_total
 from quotemill.settings import DEFAULT_MARKET
 from quotemill.sources.roster_feed import HOLDINGS_LAYOUTS, LAYOUTS, parse_roster_payloads, roster_members
 

@@ -101,7 +101,7 @@ def collect_indicators(spark: SparkSession, data_dir: str, settings: RunSettings
     codes = indicator_feed.wanted_codes(inputs.read(schemas.INDICATOR_CATALOG))
     observations = Collector(warehouse, settings).indicators(inputs.read_for_parsing(schemas.INDICATOR_PAYLOADS), codes)
     load_table(warehouse, schemas.RAW_ECONOMIC_INDICATOR, observations).raise_on_failure()
-    return warehouse.read(schemas.RAW_ECONOMIC_INDICATOR)
+    return warehouse.read(schemas.RAW_ECONOMIC_INDICATOR).select(*schemas.RAW_ECONOMIC_INDICATOR.columns)
 
 
 def reload_prices_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +125,4 @@ def _members_of(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame:
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (schemas.INDEX_CONFIG, schemas.TICKER_OVERRIDES, schemas.ROSTER_PAYLOADS)
-    return Collector(Warehouse.scratch(spark)).roster(*map(InputFolder(spark, data_dir).read, tables))
+    return Collector(Warehouse.scratch(spark)).roster(*map(InputFolder(spark, data_dir).read, schemas.ROSTER_SOURCES))

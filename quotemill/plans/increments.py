@@ -45,8 +45,7 @@ def merge_dim_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the symbol dimension and merge the newest roster into it, keeping departed tickers as inactive."""
     data = MarketData(spark, data_dir)
     warehouse = data.warehouse_with_symbols()
-    tables = (schemas.INDEX_CONFIG, schemas.TICKER_OVERRIDES, schemas.ROSTER_PAYLOADS)
-    increments.merge_symbols(warehouse, Collector(warehouse).roster(*map(data.read, tables)))
+    increments.merge_symbols(warehouse, Collector(warehouse).roster(*map(data.read, schemas.ROSTER_SOURCES)))
     return warehouse.read(schemas.DIM_SYMBOL).drop("symbol_key")
 
 

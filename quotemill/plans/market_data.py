@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,14 +96,25 @@ class MarketData(InputFolder):
 
     def warehouse_with_raw_tables(self) -> Warehouse:
         """A new warehouse that holds the three raw tables."""
+        return self._new_warehouse(self._load_raw_tables)
+
+    def warehouse_with_star(self) -> Warehouse:
+        """A new warehouse that holds the star schema, with the marts published over it."""
+        return self._new_warehouse(self._build_star)
+
+    def filled_warehouse(self) -> Warehouse:
+        """A new warehouse that holds both the raw tables and the star schema."""
+        return self._new_warehouse(self._load_raw_tables, self._build_star)
+
+    def _new_warehouse(self, *fillers: Callable[[Warehouse], None]) -> Warehouse:
         warehouse = Warehouse.scratch(self.spark)
+        run_together(self.spark, [partial(fill, warehouse) for fill in fillers])
+        return warehouse
+
+    def _load_raw_tables(self, warehouse: Warehouse) -> None:
         loads = [partial(load_table, warehouse, table, self.read(table)) for table in schemas.RAW_TABLES]
         for result in run_together(self.spark, loads):
             result.raise_on_failure()
-        return warehouse
 
-    def warehouse_with_star(self) -> Warehouse:
-        """A new warehouse that holds the star schema, with the marts published over it."""
-        warehouse = Warehouse.scratch(self.spark)
+    def _build_star(self, warehouse: Warehouse) -> None:
         rebuild_star(warehouse, self.catalog, self.days, raw=self)
-        return warehouse

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.jobs.collection import Landed
 from quotemill.jobs.loading import SUCCESS, WARNING, create_tables
-from quotemill.jobs.refresh import refresh
+from quotemill.jobs.refresh import refresh, refresh_incrementally
 from quotemill.jobs.run_log import RunLog, append_check_results, append_stage_records
 from quotemill.jobs.star import row_counts, star_inventory
 from quotemill.operators import run_history
@@ -40,6 +40,14 @@ def full_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = REPOR
     return _logged_stages(refresh(Warehouse.scratch(spark), landed, RunSettings(days.start, run_day=days.end)))
 
 
+def incremental_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+    """Add the landed responses to a filled warehouse, keeping its history, and return the stored stage records."""
+    data = MarketData(spark, data_dir, days)
+    warehouse = data.filled_warehouse()
+    settings = RunSettings(days.start, run_day=days.end)
+    return _logged_stages(refresh_incrementally(warehouse, Landed.from_folder(data), settings))
+
+
 def refresh_with_cached_roster(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
     """Refresh a filled warehouse while no roster source answers, and say what became of each table and view.
 

@@ -121,6 +121,7 @@ RAW_DAILY_PRICE = Table(
 RAW_ECONOMIC_INDICATOR = Table(
     "raw_economic_indicator",
     dict(indicator_code="string", date="date", value="double", source="string", collected_at="timestamp"),
+    bookkeeping=dict(payload_id="bigint"),
 )
 
 # Star schema.
@@ -209,6 +210,7 @@ PAYLOAD_QUARANTINE = Table(
     bookkeeping=dict(source="string", execution_id="string"),
 )
 
+ROSTER_SOURCES = (INDEX_CONFIG, TICKER_OVERRIDES, ROSTER_PAYLOADS)
 RAW_TABLES = (RAW_UNIVERSE, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR)
 DIMENSIONS = (DIM_DATE, DIM_SYMBOL, DIM_INDICATOR)
 FACTS = (FACT_DAILY_PRICE, FACT_ECONOMIC_INDICATOR)

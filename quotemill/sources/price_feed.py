@@ -111,21 +111,21 @@ def _quote_bars(body: Column, start: date, end: date | None) -> Column:
 
     Days are compared as text, so a key that is no real date still gives a bar for the checks to find.
     """
-    series = json_object(body, f"`{QUOTE_SERIES}`: map<string, map<string, string>>")[QUOTE_SERIES]
+    series = json_object(body, f"`{QUOTE_SERIES}`: map<string, string>")[QUOTE_SERIES]
     wanted = F.filter(
         let(series, last_entries), lambda day: within(day["key"], start.isoformat(), end and end.isoformat())
     )
 
     def bar(day: Column) -> Column:
-        may_repeat = F.size(day["value"]) > len(QUOTE_FIELDS)
-        fields = F.when(may_repeat, F.map_from_entries(last_entries(day["value"]))).otherwise(day["value"])
-        return _bar(parse_iso_date(day["key"]), {name: fields[key] for name, key in QUOTE_FIELDS.items()})
+        def from_fields(written: Column) -> Column:
+            may_repeat = F.size(written) > len(QUOTE_FIELDS)
+            fields = F.when(may_repeat, F.map_from_entries(last_entries(written))).otherwise(written)
+            texts = {name: fields[key] for name, key in QUOTE_FIELDS.items()}
+            return F.when(_has_all(F.map_keys(written), QUOTE_FIELDS.values()), _bar(parse_iso_date(day["key"]), texts))
 
-    def complete_bars(days: Column) -> Column:
-        complete = F.forall(days, lambda day: _has_all(F.map_keys(day["value"]), QUOTE_FIELDS.values()))
-        return F.when(complete, F.transform(days, bar))
+        return let(F.from_json(day["value"], "map<string, string>"), from_fields)
 
-    return let(wanted, complete_bars)
+    return let(F.transform(wanted, bar), lambda bars: F.when(F.forall(bars, F.isnotnull), bars))
 
 
 def _csv_bars(body: Column, start: date, end: date | None) -> Column:

@@ -20,10 +20,10 @@ from quotemill.sources.warehouse import Batch, Warehouse
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def read_landing(spark: SparkSession, folder: str, table: Table, batch_size: str | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream. ``batch_size``, such as ``"50g"``, bounds a batch."""
+def read_landing(spark: SparkSession, folder: str, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream. Files beyond ``max_batch_bytes`` wait for a later batch."""
     reader = spark.readStream.schema(ddl(table.columns))
-    return (reader.option("maxBytesPerTrigger", batch_size) if batch_size else reader).parquet(folder)
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
 def resumable_writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
