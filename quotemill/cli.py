@@ -69,8 +69,8 @@ def unpark(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the star schema from the stored raw tables, without collecting."""
-    warehouse, catalog = Warehouse(spark, args.warehouse), InputFolder(spark, args.inputs).read(schemas.INDICATOR_CATALOG)
-    rebuild_star(warehouse, catalog, _settings(args).calendar)
+    inputs, warehouse = InputFolder(spark, args.inputs), Warehouse(spark, args.warehouse)
+    rebuild_star(warehouse, inputs.read(schemas.INDICATOR_CATALOG), _settings(args).calendar)
     star_inventory(warehouse).show(truncate=False)
     return True
 

@@ -78,7 +78,7 @@ def html_grids(page: ColumnOrName) -> Column:
     markup = F.regexp_replace(page, _ALL_BUT_TABLE_MARKUP, "")
 
     def cells(row: Column) -> Column:
-        return F.transform(_element_contents(row, "t[dh]"), lambda text: strip(decode_entities(text)))
+        return F.transform(F.transform(_element_contents(row, "t[dh]"), decode_entities), strip)
 
     return F.transform(
         _element_contents(markup, "table"), lambda table: F.transform(_element_contents(table, "tr"), cells)

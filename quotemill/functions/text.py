@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from quotemill.functions import ColumnOrName, as_column
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
+WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends. Spark's ``trim`` alone would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends. Spark's ``trim`` alone would leave tabs and no-break spaces.
+
+    Trimming takes time in proportion to the list of characters, so ASCII text is trimmed by the short list.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

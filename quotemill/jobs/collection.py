@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.dimensions import listings
+from quotemill.operators.groups import BROADCAST_ROW_LIMIT
 from quotemill.operators.universe import assemble_roster, chosen_sources, first_tickers, source_attempts
 from quotemill.schemas import PAYLOAD_QUARANTINE, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, Table, ddl
 from quotemill.session import materialize, small_frame
@@ -80,8 +81,14 @@ class Collector:
         return first_tickers(listed.select("ticker", "position"), self.settings.symbol_cap)
 
     def prices(self, payloads: DataFrame, roster: DataFrame) -> DataFrame:
-        """Raw bars for the wanted tickers of ``roster``, which needs only a column ``ticker``."""
+        """Raw bars for the wanted tickers of ``roster``, which needs only a column ``ticker``.
+
+        Spark cannot estimate the size of a freshly parsed roster, and would shuffle every response to be safe. So
+        the roster is counted, and broadcast if it is small.
+        """
         settings, tickers = self.settings, self.wanted_tickers(roster)
+        if roster.count() <= BROADCAST_ROW_LIMIT:
+            tickers = F.broadcast(tickers)
         feed = collect_prices(payloads, tickers, settings.providers, settings.start, settings.end).materialized()
         self._quarantine(feed.rejects)
         return feed.records.select(*RAW_DAILY_PRICE.stored_columns)
@@ -102,5 +109,4 @@ def quarantine(warehouse: Warehouse, rejects: DataFrame, execution_id: str | Non
     counted = rejects.observe(seen, F.count("*").alias("rejects"), F.collect_set("feed").alias("feeds"))
     warehouse.append(PAYLOAD_QUARANTINE, counted.withColumn("execution_id", F.lit(execution_id)))
     if seen.get["rejects"]:
-        feeds = ", ".join(sorted(seen.get["feeds"]))
-        logger.warning("%d responses (%s) could not be used; see %s", seen.get["rejects"], feeds, PAYLOAD_QUARANTINE.name)
+        logger.warning("Quarantined %d responses (%s)", seen.get["rejects"], ", ".join(sorted(seen.get["feeds"])))

@@ -6,8 +6,8 @@ no value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +45,27 @@ def merge_bars(warehouse: Warehouse, bars: DataFrame) -> datetime:
 
     Only the quarters that the bars fall in are read and rewritten.
     """
-    loaded_at = utc_now()
-    newest_wins = partial(
-        facts.merge_versions, key=FACT_DAILY_PRICE.key, precedence=facts.BAR_PRECEDENCE, remember="collected_at"
-    )
-    warehouse.merge(FACT_DAILY_PRICE, bars, lambda stored, new: newest_wins(stored, facts.stamped(new, loaded_at)))
-    return loaded_at
+    return _merge_into_fact(warehouse, FACT_DAILY_PRICE, bars, facts.BAR_PRECEDENCE, remember="collected_at")
 
 
 def merge_observations(warehouse: Warehouse, raw_indicators: DataFrame, days: DateRange) -> datetime:
-    """Upsert raw observations into the indicator fact, and return the ``loaded_at`` of the rows that this changed."""
+    """Upsert raw observations into the indicator fact, and return the ``loaded_at`` of the rows that this changed.
+
+    A response carries its series' whole history, so this fact is not divided into periods.
+    """
+    rows = facts.listed_observations(raw_indicators, warehouse.read(DIM_INDICATOR), days)
+    return _merge_into_fact(warehouse, FACT_ECONOMIC_INDICATOR, rows, facts.OBSERVATION_PRECEDENCE, remember="value")
+
+
+def _merge_into_fact(
+    warehouse: Warehouse, fact: Table, rows: DataFrame, precedence: Sequence[str], remember: str
+) -> datetime:
     loaded_at = utc_now()
-    table = FACT_ECONOMIC_INDICATOR
-    observations = facts.listed_observations(raw_indicators, warehouse.read(DIM_INDICATOR), days)
-    newest_wins = partial(facts.merge_versions, key=table.key, precedence=facts.OBSERVATION_PRECEDENCE, remember="value")
-    warehouse.merge(table, facts.stamped(observations, loaded_at), newest_wins)
+
+    def newest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return facts.merge_versions(stored, facts.stamped(incoming, loaded_at), fact.key, precedence, remember)
+
+    warehouse.merge(fact, rows, newest_wins)
     return loaded_at
 
 
@@ -78,13 +84,14 @@ def named_bars(warehouse: Warehouse) -> DataFrame:
 def bar_changes(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
     """The whole price fact, with the ``change`` that the merge at ``loaded_at`` made to each row."""
     touched = F.expr("if(previous_collected_at IS NULL, 'inserted', 'updated')")
-    return named_bars(warehouse).withColumn("change", F.when(F.col("loaded_at") == loaded_at, touched).otherwise("kept"))
+    change = F.when(F.col("loaded_at") == loaded_at, touched).otherwise("kept")
+    return named_bars(warehouse).withColumn("change", change)
 
 
 def observation_changes(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
     """The whole indicator fact, with each row's value before the merge at ``loaded_at``, and its ``change``."""
     before = F.when(F.col("loaded_at") == loaded_at, F.col("previous_value")).otherwise(F.col("value"))
-    change = "CASE WHEN previous_value IS NULL THEN 'inserted' WHEN value != previous_value THEN 'revised' ELSE 'unchanged' END"
+    change = "if(previous_value IS NULL, 'inserted', if(value = previous_value, 'unchanged', 'revised'))"
     return stored_observations(warehouse).withColumn("previous_value", before).withColumn("change", F.expr(change))
 
 

@@ -92,17 +92,18 @@ class RunLog:
         finally:
             record.ended_at = utc_now()
             self.stages.append(record)
-            logger.info("%s %s %s: %s, %d records", self.execution_id, stage, target, record.status, record.record_count)
+            logger.info("%s %s %s: %s (%d)", self.execution_id, stage, target, record.status, record.record_count)
 
     def __enter__(self) -> RunLog:
         return self
 
     def __exit__(self, *_) -> None:
         spark = self.warehouse.spark
-        stage_columns = {name: EXECUTION_LOG.stored_columns[name] for name in StageRecord.__dataclass_fields__}
+        stage_columns = {name: EXECUTION_LOG.stored_columns[name] for name in StageRecord.__annotations__}
 
         def of_this_run(rows, columns) -> DataFrame:
-            return small_frame(spark, rows, ddl(columns)).coalesce(1).withColumn("execution_id", F.lit(self.execution_id))
+            one_file = small_frame(spark, rows, ddl(columns)).hint("rebalance")
+            return one_file.withColumn("execution_id", F.lit(self.execution_id))
 
         run_together(
             spark,

@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_day
-from quotemill.operators.facts import BAR_MEASURES, BAR_PRECEDENCE, normalized_bars
+from quotemill.operators.dimensions import with_attributes
+from quotemill.operators.facts import PRICE_MEASURES, normalized_bars
 from quotemill.operators.groups import keep_highest, with_rows_below
-from quotemill.operators.series import by_date, median_at
+from quotemill.operators.series import by_date, median_of_five
+from quotemill.schemas import FACT_MEASURES
 from quotemill.session import materialize
 
-# Each oddity of a bar: how it is measured, and the least that can count as abnormal however uniform the data is.
+# Each oddity of a bar: how it is measured, and the floor below which it is normal however uniform the data is.
 # Price distances are in units of the ticker's typical daily move.
 ODDITIES = {
     "price_spike": ("abs(ln(close_price) - usual_level) / typical_move", 8.0),
-    "open_far_from_close": ("abs(ln(close_price) - ln(open_price)) / typical_move", 8.0),
-    "wide_range": ("abs(ln(high_price) - ln(low_price)) / typical_move", 8.0),
-    "high_below_low": ("int(high_price < low_price)", 0.1),
+    "open_far_from_close": ("abs(ln(open_price / close_price)) / typical_move", 8.0),
+    "wide_range": ("abs(ln(try_divide(high_price, low_price))) / typical_move", 8.0),
+    "high_below_low": ("high_price < low_price", 0.1),
     "outside_range": (
         "greatest(greatest(open_price, close_price) - greatest(high_price, low_price),"
         " least(high_price, low_price) - least(open_price, close_price))"
-        " / if(high_price IS NULL OR low_price IS NULL, NULL, close_price * typical_move)",
+        " / if(high_price IS NULL OR low_price IS NULL, NULL, close_price) / typical_move",
         0.1,
     ),
-    "non_positive_value": ("int(least(open_price, high_price, low_price, adj_close) <= 0 OR volume < 0)", 0.1),
-    "adjustment_spike": ("abs(ln(adj_close) - ln(close_price) - usual_adjustment) / typical_move", 0.5),
-    "volume_spike": ("ln(volume + 1D) - usual_volume", 3.0),
-    "weekend_date": ("int(weekday(full_date) >= 5)", 0.5),
-    "future_date": ("int(full_date > collected_day + 1)", 0.1),
+    "non_positive_value": ("least(open_price, high_price, low_price, adj_close, volume + 1D) <= 0", 0.1),
+    "adjustment_spike": ("abs(ln(try_divide(adj_close / close_price, usual_adjustment))) / typical_move", 0.5),
+    "volume_spike": ("ln(try_divide(volume + 1D, usual_activity))", 3.0),
+    "weekend_date": ("weekday(full_date) >= 5", 0.5),
+    "future_date": ("full_date > collected_day + 1", 0.1),
     "isolated_date": ("ln(days_alone)", 5.0),
 }
 
-# The limit of normal lies this many times as far above the median as the 99th percentile does.
-FENCE = 4
+# The limit of normal lies this many standard deviations above an oddity's mean over all bars.
+FENCE = 8
+# In learning that limit, values count only up to this many times their floor, so that bad bars cannot widen it.
+_CLIP = 2
 # A price that barely moves must not make every tick look enormous.
 _SMALLEST_TYPICAL_MOVE = 0.002
 _LARGEST_ORDINARY_MOVE = 0.3
@@ -45,64 +49,62 @@ def suspicious_bars(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
     Normal is learned twice: per ticker, from its neighbouring days and typical move, and over all bars, as a
     limit for each of the ``ODDITIES``. ``score`` is the largest multiple of a limit that the bar reaches, and
     ``reason`` names that oddity. Superseded versions are judged too. Identical rows are one, with their ``copies``.
+
+    No limit lies below its floor. So a single pass both learns the limits and sets aside the few bars that
+    could exceed them.
     """
     passing = normalized_bars(raw_prices, keep=["source"]).where("full_date IS NOT NULL AND close_price > 0")
-    versions = passing.groupBy(*passing.columns).agg(F.count("*").alias("copies"))
-    context = _context(keep_highest(passing, ["ticker", "full_date"], BAR_PRECEDENCE))
-    measured = materialize(
-        versions.join(context.join(symbols.select("ticker"), "ticker"), ["ticker", "full_date"])
+    statistics = Observation()
+    candidates = materialize(
+        passing.join(_context(passing, symbols), ["ticker", "full_date"])
         .withColumn("collected_day", utc_day("collected_at"))
-        .selectExpr(*versions.columns, f"array({', '.join(f'float({how})' for how, _ in ODDITIES.values())}) oddities")
+        .selectExpr(*passing.columns, *(f"double({how}) AS {name}" for name, (how, _) in ODDITIES.items()))
+        .observe(statistics, *(_learned_limit(name, floor) for name, (_, floor) in ODDITIES.items()))
+        .where(" OR ".join(f"{name} > {floor}" for name, (_, floor) in ODDITIES.items()))
     )
-    multiples = ", ".join(
-        f"struct(oddities[{at}] / {limit}D AS score, '{name}' AS reason)"
-        for at, (name, limit) in enumerate(_learn_limits(measured).items())
+    multiples = (
+        F.struct((F.col(name) / limit).alias("score"), F.lit(name).alias("reason"))
+        for name, limit in statistics.get.items()
     )
     flagged = (
-        measured.withColumn("worst", F.expr(f"greatest({multiples})"))
-        .select(*versions.columns, "worst.*")
-        .where("score > 1")
+        candidates.withColumn("worst", F.greatest(*multiples))
+        .where("worst.score > 1")
+        .groupBy(*passing.columns, "worst.score", "worst.reason")
+        .agg(F.count("*").alias("copies"))
         .withColumn("plausibility", -F.col("score"))
     )
-    return with_rows_below(materialize(flagged.withColumn("everyone", F.lit(0))), ["everyone"], "plausibility").selectExpr(
-        "rows_below + 1 AS rank", "ticker", "full_date", "source", "collected_at", *BAR_MEASURES, "copies", "score", "reason"
+    identity = ("ticker", "full_date", "source", "collected_at")
+    return with_rows_below(flagged, [], "plausibility").selectExpr(
+        "rows_below + 1 AS rank", *identity, *FACT_MEASURES, "copies", "score", "reason"
     )
 
 
-def _context(newest: DataFrame) -> DataFrame:
-    """What each ticker and day looks like going by the days around it."""
-    series = by_date("ticker")
-
-    def usual(value: Column) -> Column:
-        """The median of the five values around a day. It ignores up to two bad days, yet follows a split at once."""
-        return median_at(value, series, range(-2, 3))
+def _context(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """What each roster ticker and day should look like, going by the newest versions of the days around it.
 
-    logs = newest.selectExpr(
+    The median of five days ignores up to two bad ones, yet follows a split at once.
+    """
+    newest = keep_highest(bars, ["full_date", "ticker"], ["collected_at", *PRICE_MEASURES, "volume"])
+    logs = with_attributes(newest, symbols).selectExpr(
         "ticker",
         "full_date",
         "ln(close_price) AS level",
-        "ln(adj_close) - ln(close_price) AS adjustment",
-        "ln(volume + 1D) AS activity",
+        "adj_close / close_price AS adjustment",
+        "volume + 1D AS activity",
     )
-    day = F.col("full_date")
+    series, day = by_date("ticker"), F.col("full_date")
+    gaps = F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day)
     compared = logs.select(
         "ticker",
         "full_date",
-        usual(F.col("level")).alias("usual_level"),
-        usual(F.col("adjustment")).alias("usual_adjustment"),
-        usual(F.col("activity")).alias("usual_volume"),
+        *(median_of_five(F.col(name), series, -2).alias(f"usual_{name}") for name in logs.columns[2:]),
         F.abs(F.col("level") - F.lag("level").over(series)).alias("move"),
-        F.least(F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day)).alias("days_alone"),
+        F.least(*gaps).alias("days_alone"),
     )
     ordinary = F.avg(F.when(F.col("move") < _LARGEST_ORDINARY_MOVE, F.col("move"))).over(Window.partitionBy("ticker"))
     return compared.withColumn("typical_move", F.greatest(ordinary, F.lit(_SMALLEST_TYPICAL_MOVE))).drop("move")
 
 
-def _learn_limits(measured: DataFrame) -> dict[str, float]:
-    """Each oddity's limit of normal, from quantile sketches that the few bad bars cannot move."""
-    sketches = (f"percentile_approx(oddities[{at}], array(0.5, 0.99), 1000)" for at in range(len(ODDITIES)))
-    limits = {}
-    for (name, (_, least)), quantiles in zip(ODDITIES.items(), measured.selectExpr(*sketches).first()):
-        median, high = quantiles or (0.0, 0.0)
-        limits[name] = max(median + FENCE * (high - median), least)
-    return limits
+def _learned_limit(oddity: str, floor: float) -> Column:
+    clipped = f"CASE WHEN {oddity} > {_CLIP * floor} THEN {_CLIP * floor}D WHEN {oddity} < 0 THEN 0 ELSE {oddity} END"
+    return F.expr(f"greatest(avg({clipped}) + {FENCE} * stddev_pop({clipped}), {floor}D) AS {oddity}")

@@ -68,7 +68,8 @@ def member_correlations(
         members.select("index_source", "ticker")
         .join(block_counts, "index_source")
         .selectExpr("*", "pmod(hash(ticker), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("index_source", "ticker", "block", "least(block, other) low_block", "greatest(block, other) high_block")
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .drop("blocks", "other")
         .join(series.where(F.size("daily_return") >= min_dates), "ticker")
     )
     return (

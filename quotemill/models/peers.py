@@ -36,8 +36,8 @@ def nearest_peers(
         np.fill_diagonal(similarity, -np.inf)
         best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(count, len(units) - 1)]
         own, peers = np.repeat(np.arange(len(units)), best.shape[1]), best.ravel()
-        tickers = shard["ticker"]
-        return pa.table({"ticker": tickers.take(own), "peer": tickers.take(peers), "similarity": similarity[own, peers]})
+        names = shard["ticker"]
+        return pa.table({"ticker": names.take(own), "peer": names.take(peers), "similarity": similarity[own, peers]})
 
     vectors = materialize(vectors)
     buckets = _buckets(vectors, days, bits=math.ceil(math.log2(max(vectors.count() / bucket_tickers, 1))))

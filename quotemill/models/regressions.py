@@ -22,6 +22,7 @@ HUBER_THRESHOLD = 0.02
 MACRO_FACTORS = ("market", "rate", "inflation")
 
 _MAX_STEPS = 500
+_SMALLEST_GAIN = 1e-18
 # Factors whose correlation matrix has a smaller determinant are collinear but for floating-point noise.
 _COLLINEAR = 1e-12
 
@@ -63,29 +64,27 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, f
     """
     centre, scale = x.mean(), x.std()
     design = np.column_stack([np.ones_like(x), (x - centre) / scale])
-
-    def loss_of(line: np.ndarray) -> float:
-        size = np.abs(y - design @ line)
-        inner = np.minimum(size, threshold)
-        return float(inner @ (size - inner / 2))
-
     line, caution = np.array([np.median(y), 0.0]), 0.1
-    loss = loss_of(line)
     for _ in range(_MAX_STEPS):
         residuals = y - design @ line
-        size = np.abs(residuals)
-        weights = np.where(size <= threshold, 1.0, caution * threshold / np.maximum(size, threshold))
-        pull = design.T @ np.clip(residuals, -threshold, threshold)
+        inner = np.clip(residuals, -threshold, threshold)
+        weights = np.where(inner == residuals, 1.0, caution * threshold / np.maximum(np.abs(residuals), threshold))
+        pull = design.T @ inner
         step = np.linalg.lstsq((design.T * weights) @ design, pull, rcond=None)[0]
-        if pull @ step <= 1e-15 * loss:
+        if pull @ step <= _SMALLEST_GAIN:
             break
-        if (trial := loss_of(line + step)) < loss:
-            line, loss, caution = line + step, trial, max(caution / 4, 1e-8)
+        # The change of the loss is worked out day by day, because one huge outlier would drown it in the total.
+        shift = design @ step
+        moved = np.clip(residuals - shift, -threshold, threshold)
+        if (moved - inner) @ (residuals - (moved + inner) / 2) < moved @ shift:
+            line, caution = line + step, max(caution / 4, 1e-8)
         elif caution < 1:
             caution = min(caution * 16, 1.0)
         else:
             break
-    return line[0] - line[1] * centre / scale, line[1] / scale, loss
+    residuals = y - design @ line
+    inner = np.clip(residuals, -threshold, threshold)
+    return line[0] - line[1] * centre / scale, line[1] / scale, inner @ (residuals - inner / 2)
 
 
 def macro_factors(returns: DataFrame, levels: DataFrame) -> DataFrame:

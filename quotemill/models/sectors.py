@@ -22,21 +22,18 @@ def classify_sectors(returns: DataFrame, symbols: DataFrame, min_returns: int =
     held out, and its ``sector`` plays no part in any prediction.
     """
     usable = F.when(F.abs("daily_return") <= USABLE_RETURN_LIMIT, F.col("daily_return"))
-    ticker = Window.partitionBy("ticker")
-    move = F.try_divide(usable - F.avg(usable).over(ticker), F.stddev_pop(usable).over(ticker))
-    series = pack_series(returns.where("daily_return IS NOT NULL").withColumn("move", move), ["move"])
-    series = materialize(with_attributes(series.where(F.size("move") >= min_returns), symbols, "sector"))
-    folds = materialize(_folds(series.select("ticker", "sector")))
+    series = pack_series(
+        returns.where("daily_return IS NOT NULL").withColumn("usable", usable),
+        ["usable"],
+        mean=F.avg("usable"),
+        deviation=F.stddev_pop("usable"),
+    )
+    series = materialize(series.where(F.size("usable") >= min_returns))
+    folds = materialize(_folds(with_attributes(series.select("ticker"), symbols, "sector")))
     train = folds.where("fold = 'train'").select("ticker", "sector")
-
-    def days_of(tickers: DataFrame) -> DataFrame:
-        unpacked = tickers.selectExpr("* EXCEPT (full_date, move)", "inline(arrays_zip(full_date, move))")
-        return unpacked.where("move IS NOT NULL")
-
-    unlabelled = series.drop("sector")
-    centroids = _centroids(days_of(unlabelled.join(train, "ticker", "left")))
+    centroids = _centroids(_moves(series.join(train, "ticker", "left")))
     best = (
-        join_lookup(days_of(unlabelled), centroids, ["full_date"])
+        join_lookup(_moves(series), centroids, ["full_date"])
         .groupBy("ticker", "sector")
         .agg(F.expr("try_divide(sum((move - market) * lean), sqrt(sum(lean * lean))) AS fit"))
         .groupBy("ticker")
@@ -48,6 +45,12 @@ def classify_sectors(returns: DataFrame, symbols: DataFrame, min_returns: int =
     )
 
 
+def _moves(series: DataFrame) -> DataFrame:
+    """One row per usable return, as a ``move`` in standard deviations of its ticker."""
+    days = series.selectExpr("* EXCEPT (full_date, usable)", "inline(arrays_zip(full_date, usable))")
+    return days.withColumn("move", F.expr("try_divide(usable - mean, deviation)")).where("move IS NOT NULL")
+
+
 def _folds(tickers: DataFrame) -> DataFrame:
     counted = with_running_total(
         tickers.selectExpr("*", "sector IS NOT NULL AS labelled", "1 AS one"), ["labelled"], ["ticker"], "one"
@@ -63,10 +66,11 @@ def _folds(tickers: DataFrame) -> DataFrame:
 
 def _centroids(moves: DataFrame) -> DataFrame:
     """Per day, the ``market``'s mean move, and how each labelled sector ``lean``s against it."""
+    day = Window.partitionBy("full_date")
     return (
         moves.groupBy("full_date", "sector")
         .agg(F.sum("move").alias("total"), F.count("*").alias("tickers"))
-        .withColumn("market", F.expr("sum(total) OVER (PARTITION BY full_date) / sum(tickers) OVER (PARTITION BY full_date)"))
+        .withColumn("market", F.sum("total").over(day) / F.sum("tickers").over(day))
         .where("sector IS NOT NULL")
         .selectExpr("full_date", "sector", "market", "total / tickers - market AS lean")
     )

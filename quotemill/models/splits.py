@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change
-from quotemill.functions.stats import TRADING_DAYS_PER_WEEK as WEEK
-from quotemill.operators.series import by_date, median_at, up_to_date
+from quotemill.operators.series import by_date, median_of_five, up_to_date
 
 # Three-for-two is the smallest split that is common; smaller jumps cannot be told from ordinary moves.
 SMALLEST_JUMP = math.log(1.4)
@@ -60,7 +59,7 @@ def _compared_with_neighbours(bars: DataFrame) -> DataFrame:
             "jump": F.lag(level).over(priced) - level,
             "jump_from_earlier": F.lag(level, 2).over(priced) - level,
             "jump_to_later": F.lag(level).over(priced) - F.lead(level).over(priced),
-            "lasting_jump": median_at(level, priced, range(-WEEK, 0)) - median_at(level, priced, range(WEEK)),
+            "lasting_jump": median_of_five(level, priced, -5) - median_of_five(level, priced, 0),
             "basis_change": F.lag(basis).over(priced) - basis,
             "already_adjusted": F.isnotnull("adj_close") & F.lag("adj_close").over(priced).isNotNull(),
         }

@@ -35,8 +35,8 @@ def forecast_volatility(returns: DataFrame, first_day: date) -> DataFrame:
     is what absolute errors reward. With too little history to learn from, the last quarter is the forecast.
     """
     samples = materialize(month_end_samples(returns))
-    training = samples.where((F.col("realized_on") < first_day) & F.expr("trailing_volatility * realized_volatility > 0"))
-    intercept, weights = _fit(training)
+    moving = samples.where("trailing_volatility > 0 AND realized_volatility > 0")
+    intercept, weights = _fit(moving.where(F.col("realized_on") < first_day))
     estimate = F.exp(intercept + sum(weight * _log(name) for name, weight in weights.items())) - _FLOOR
     predicted = F.when(F.expr("trailing_volatility > 0"), F.greatest(estimate, F.lit(0.0))).otherwise(0.0)
     return samples.where(F.col("full_date") >= first_day).select(

@@ -16,6 +16,7 @@ from quotemill.settings import DateRange
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_MERGERS = 1024
 
 
 def profile(rows: DataFrame, table_name: str, group: str, entity: str) -> DataFrame:
@@ -186,19 +187,23 @@ def delivered_estimates(raw_prices: DataFrame) -> DataFrame:
 def frequent_symbols(raw_prices: DataFrame, share: float = 0.01) -> DataFrame:
     """Every symbol with at least ``share`` of all rows, and none with less than half of that.
 
-    One pass fills a frequent-items sketch of fixed size, so the many rare symbols are never shuffled. The sketch
-    errs by less than a tenth of ``share``, and the cut is made midway between the two limits.
+    One pass fills frequent-items sketches of fixed size, so the many rare symbols are never shuffled. They are
+    merged in two steps, so that no task gets the sketches of all others. The result errs by less than a tenth of
+    ``share``, and the cut is made midway between the two limits.
     """
     reported = math.ceil(2 / share)
-    sketched = (
-        raw_prices.select(normalize_code("symbol").alias("symbol"))
+    tracked = 20 * reported
+    sketches = (
+        raw_prices.select(F.coalesce(normalize_code("symbol"), F.lit("")).alias("symbol"))
         .where("symbol != ''")
-        .selectExpr("count(*) AS total_rows", f"approx_top_k(symbol, {reported}, {20 * reported}) AS frequent")
-    )
-    return (
-        sketched.selectExpr("inline_outer(frequent) AS (symbol, estimated_rows)", "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
-    )
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("merger")
+        .agg(F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
+    )
+    merged = sketches.selectExpr("sum(row_count) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    return merged.selectExpr(
+        f"inline_outer(approx_top_k_estimate(sketch, {reported})) AS (symbol, estimated_rows)", "total_rows"
+    ).where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
 
 
 def delivery_delays(raw_prices: DataFrame, days: DateRange, allowed_days: int = 1) -> DataFrame:

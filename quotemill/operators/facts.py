@@ -30,11 +30,13 @@ OBSERVATION_PRECEDENCE = ("collected_at", "value")
 def normalized_bars(
     raw_prices: DataFrame, measures: Sequence[str] = BAR_MEASURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Raw rows under the fact's names, with normalized tickers and null in place of NaN and the infinities."""
+    """Raw rows under the fact's names, with normalized tickers and null in place of NaN and the infinities.
+
+    A null symbol becomes a blank ticker. Joins would otherwise add a null test that normalizes each row again.
+    """
+    ticker = F.coalesce(normalize_code("symbol"), F.lit(""))
     values = [F.col(name) if name == "volume" else finite(name.removesuffix("_price")).alias(name) for name in measures]
-    return raw_prices.select(
-        normalize_code("symbol").alias("ticker"), F.col("date").alias("full_date"), *values, "collected_at", *keep
-    )
+    return raw_prices.select(ticker.alias("ticker"), F.col("date").alias("full_date"), *values, "collected_at", *keep)
 
 
 def bar_versions(raw_prices: DataFrame, days: DateRange, measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
@@ -44,7 +46,7 @@ def bar_versions(raw_prices: DataFrame, days: DateRange, measures: Sequence[str]
 
 def newest_bars(raw_prices: DataFrame, days: DateRange, measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
     """One row per normalized symbol and calendar day. The newest version wins, even if its prices are null."""
-    return keep_highest(bar_versions(raw_prices, days, measures), ["ticker", "full_date"], ["collected_at", *measures])
+    return keep_highest(bar_versions(raw_prices, days, measures), ["full_date", "ticker"], ["collected_at", *measures])
 
 
 def listed_bars(

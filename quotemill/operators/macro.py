@@ -22,6 +22,7 @@ LEADS = (-21, -5, -1, 0, 1, 5, 21)
 
 # Monthly changes that span less than this differ only by floating-point noise.
 _SMALLEST_SPAN = 1e-9
+_PAIR = ("level", "market_return")
 
 
 def hold_until_next(changes: DataFrame, days: DateRange) -> DataFrame:
@@ -152,29 +153,27 @@ def trailing_correlations(pairs: DataFrame, length: int = TRADING_DAYS_PER_YEAR)
         between = f"(head.{a} - tail.{a}) * (head.{b} - tail.{b}) * head.n / {length:d}"
         return f"(head.n * head.{a}{b} + ({length:d} - head.n) * (tail.{a}{b} + {between}))"
 
-    def last_move(value: str) -> Column:
-        moved = F.col(value) != F.lag(value).over(series)
-        return F.max(F.when(moved, F.col("position"))).over(up_to_date("indicator_code"))
-
     series = by_date("indicator_code")
-    block = Window.partitionBy("indicator_code", F.expr(f"position div {length:d}"))
-    numbered = pairs.withColumns(
-        {"position": F.row_number().over(series) - 1, "anchor": F.first("level").over(up_to_date("indicator_code"))}
-    )
+    block = Window.partitionBy("indicator_code", "block")
+    in_order = Window.partitionBy("indicator_code").orderBy("block", "position")
+    position = F.row_number().over(series) - 1
+    moves = {f"{name}_moved": F.when(F.col(name) != F.lag(name).over(series), position) for name in _PAIR}
+    # Filled levels compress so well that Spark would take this much work for little and merge its partitions.
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "indicator_code")
     windows = (
-        numbered.withColumns({"level_moved": last_move("level"), "market_moved": last_move("market_return")})
-        .withColumns({"head": moments(block.orderBy("position")), "tail": moments(block.orderBy(F.desc("position")))})
-        .withColumn("tail", F.lag("tail", length - 1).over(series))
+        spread.withColumns({"position": position, "anchor": F.first("level").over(series), **moves})
+        .withColumn("block", F.expr(f"position div {length:d}"))
+        .withColumn("tail", moments(block.orderBy(F.desc("position"))))
+        .withColumn("head", moments(block.orderBy("position")))
+        .withColumns(
+            {"tail": F.lag("tail", length - 1).over(in_order), **{name: F.max(name).over(in_order) for name in moves}}
+        )
         .where("tail IS NOT NULL")
     )
-    both_vary = f"position - level_moved < {length - 1} AND position - market_moved < {length - 1}"
+    both_vary = " AND ".join(f"position - {last_move} < {length - 1}" for last_move in moves)
     pearson = f"try_divide({pooled('x', 'y')}, sqrt({pooled('x', 'x')} * {pooled('y', 'y')}))"
     return windows.selectExpr(
-        "indicator_code",
-        "full_date",
-        "level",
-        "market_return",
-        f"if({both_vary}, {pearson}, NULL) AS correlation_{length}",
+        "indicator_code", "full_date", *_PAIR, f"if({both_vary}, {pearson}, NULL) AS correlation_{length}"
     )
 
 

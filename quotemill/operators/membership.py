@@ -19,7 +19,7 @@ class RosterHistory:
     Attributes:
         snapshots: One row per snapshot, numbered per index by ``snapshot_no``, with its ``day`` and the
             ``next_day`` on which the index has one. It holds no members, so ordering an index's days is cheap.
-        members: One row per snapshot and listing.
+        members: The snapshots again, each with its array of ``members``.
     """
 
     def __init__(self, payloads: DataFrame) -> None:
@@ -34,7 +34,7 @@ class RosterHistory:
             F.row_number().over(in_order).alias("snapshot_no"),
             F.lead("day").over(in_order).alias("next_day"),
         )
-        self.members = roster_members(fetches.select("payload_id", "members")).join(self.snapshots, "payload_id")
+        self.members = fetches.select("payload_id", "members").join(self.snapshots, "payload_id")
 
     def periods(self) -> DataFrame:
         """One row per index, ticker and unbroken run of snapshots. ``valid_to`` is exclusive, and null if open."""
@@ -46,7 +46,8 @@ class RosterHistory:
             "index_source", "ticker", "stack(2, first_no, true, last_no, false) AS (snapshot_no, joined)"
         )
         named = (
-            self.members.withColumn("name", F.lower(strip("company_name")))
+            roster_members(self.members)
+            .withColumn("name", F.lower(strip("company_name")))
             .where("name != ''")
             .join(edges, ["index_source", "ticker", "snapshot_no"])
             .select("index_source", "snapshot_no", "day", "name", "ticker", "joined")
@@ -84,7 +85,7 @@ class RosterHistory:
 
     def _stays(self) -> DataFrame:
         """Within an unbroken run, the snapshot's number and the ticker's own count rise in step."""
-        listed = self.members.select("index_source", "ticker", "snapshot_no", "day", "next_day").distinct()
+        listed = self.members.withColumn("ticker", F.explode(F.array_distinct("members.ticker"))).drop("members")
         own_count = F.row_number().over(Window.partitionBy("index_source", "ticker").orderBy("snapshot_no"))
         return (
             listed.withColumn("absences", F.col("snapshot_no") - own_count)

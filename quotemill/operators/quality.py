@@ -40,6 +40,7 @@ class RuleSet:
     positive: tuple[str, ...] = ()
 
 
+# What each raw table is checked for.
 RULE_SETS: Mapping[str, RuleSet] = {
     RAW_UNIVERSE.name: RuleSet(required=("ticker",), key=("ticker", "index_source")),
     RAW_DAILY_PRICE.name: RuleSet(required=("date", "symbol", "close"), key=("symbol", "date"), positive=("close",)),

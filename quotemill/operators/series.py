@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +22,24 @@ def up_to_date(*keys: str) -> WindowSpec:
     return by_date(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def median_at(value: Column, window: WindowSpec, offsets: Iterable[int]) -> Column:
-    """The upper median of the non-null values in a few rows, given by their offsets from the current one."""
-    nearby = F.array_compact(F.array(*(F.lead(value, offset).over(window) for offset in offsets)))
-    return F.get(F.sort_array(nearby), F.shiftright(F.size(nearby), 1))
+def median_of_five(value: Column, window: WindowSpec, first_offset: int) -> Column:
+    """The median of five consecutive rows; where some are null or absent, a middle value of the rest.
+
+    Comparing them pair by pair stays inside generated code, where a percentile over a sliding frame would not.
+    """
+    a, b, middle, c, d = (F.lead(value, first_offset + step).over(window) for step in range(5))
+    low, high = F.greatest(F.least(a, b), F.least(c, d)), F.least(F.greatest(a, b), F.greatest(c, d))
+    return F.greatest(F.least(low, high), F.least(F.greatest(low, high), middle))
 
 
-def pack_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ticker, with ``full_date`` and the given columns as arrays in date order.
+def pack_series(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per ticker, with ``full_date`` and the given columns as arrays in date order, and any aggregates.
 
     The rows must be unique by ticker and date, so that the calendar bounds the arrays.
     """
     days = F.sort_array(F.collect_list(F.struct("full_date", *columns)))
-    packed = rows.groupBy("ticker").agg(days.alias("days"))
-    return packed.selectExpr("ticker", *(f"days.{name} AS {name}" for name in ("full_date", *columns)))
+    packed = rows.groupBy("ticker").agg(days.alias("days"), *(value.alias(name) for name, value in aggregates.items()))
+    return packed.selectExpr("ticker", *(f"days.{name} AS {name}" for name in ("full_date", *columns)), *aggregates)
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

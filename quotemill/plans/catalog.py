@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quotemill.plans import collection, increments, macro, membership, models, operations, prices, quality, star, streams
+from quotemill.plans import (
+    collection,
+    increments,
+    macro,
+    membership,
+    models,
+    operations,
+    prices,
+    quality,
+    star,
+    streams,
+)
 
 _MODULES = (collection, star, quality, operations, increments, membership, prices, macro, models, streams)
 

@@ -9,12 +9,14 @@ WITH keyed AS (
     UNION ALL SELECT 'fact_economic_indicator', indicator_code, full_date, NULL, true FROM newest_observations
 ), counted AS (
     SELECT table_name,
-           count(*) FILTER (entity IS NULL OR full_date IS NULL) AS null_key,
+           count(keyed.table_name) FILTER (entity IS NULL OR full_date IS NULL) AS null_key,
            count(entity || full_date) - count(DISTINCT entity || full_date) AS duplicate_key,
            count(entity) FILTER (NOT is_known) AS unknown_entity,
            count(*) FILTER (full_date NOT IN (FROM calendar_days)) AS unknown_date,
            if(table_name LIKE '%price', count(*) FILTER (close_price <= 0), NULL) AS non_positive_close
-    FROM keyed
+    FROM unnest(['raw_daily_price', 'raw_economic_indicator', 'fact_daily_price', 'fact_economic_indicator'])
+         AS audited (table_name)
+    LEFT JOIN keyed USING (table_name)
     GROUP BY table_name
 )
 SELECT table_name, rule, violations, if(violations = 0, 'pass', 'warn') AS result

@@ -84,9 +84,9 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's data folders, published or not."""
-        reader = self.spark.read.schema(ddl(table.stored_columns))
         if not folders:
             return conform(self.spark.range(0).limit(0).drop("id"), table.stored_columns)
+        reader = self.spark.read.schema(ddl(table.stored_columns))
         return reader.parquet(*(f"{self.root}/{table.name}/{folder}" for folder in folders))
 
     def stored_column_names(self, table: Table) -> list[str]:
@@ -132,6 +132,11 @@ class Warehouse:
         if not base.holds(batch):
             self._commit(table, base, base.folders + self.stage(table, rows), batch)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in many small folders. Its rows do not change."""
+        base = self.version(table)
+        self._commit(table, base, self.stage(table, self.read_folders(table, base.folders)))
+
     def merge(
         self,
         table: Table,

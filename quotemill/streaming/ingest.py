@@ -33,8 +33,12 @@ def start_payload_ingest(payloads: DataFrame, warehouse: Warehouse, every: str |
     def store(outcomes: DataFrame, batch: Batch) -> None:
         with cached(outcomes):
             parsed = replace(feed, outcomes=outcomes)
-            parts = {RAW_DAILY_PRICE: parsed.records, PAYLOAD_QUARANTINE: parsed.rejects, PAYLOAD_RECEIPTS: parsed.accepted}
-            run_together(warehouse.spark, [partial(warehouse.append, *part, batch) for part in parts.items()])
+            appends = [
+                partial(warehouse.append, RAW_DAILY_PRICE, parsed.records, batch),
+                partial(warehouse.append, PAYLOAD_QUARANTINE, parsed.rejects, batch),
+                partial(warehouse.append, PAYLOAD_RECEIPTS, parsed.accepted, batch),
+            ]
+            run_together(warehouse.spark, appends)
 
     return start_batches(feed.outcomes, warehouse, "payload_ingest", store, every)
 

@@ -13,12 +13,13 @@ from quotemill.functions.numbers import effective_price, relative_change
 from quotemill.jobs.increments import merge_bars, new_bars, update_risk
 from quotemill.operators.facts import PRICE_MEASURES, listed_bars
 from quotemill.operators.groups import keep_highest, top_rows
-from quotemill.schemas import DIM_SYMBOL, Table, conform
+from quotemill.schemas import DIM_SYMBOL, Table, conform, ddl
 from quotemill.session import cached
 from quotemill.settings import DateRange
 from quotemill.sources.warehouse import Batch, Warehouse
 from quotemill.streaming.runner import start_batches
 
+_BAR_FIELDS = dict(full_date="date", collected_at="timestamp", **dict.fromkeys(PRICE_MEASURES, "double"))
 LATEST_QUOTE = Table(
     "latest_quote",
     dict(
@@ -31,9 +32,8 @@ LATEST_QUOTE = Table(
         collected_at="timestamp",
     ),
     key=("ticker",),
-    bookkeeping=dict(bars="array<struct<full_date date, collected_at timestamp, close_price double, adj_close double>>"),
+    bookkeeping=dict(bars=f"array<struct<{ddl(_BAR_FIELDS)}>>"),
 )
-_BAR_FIELDS = ("full_date", "collected_at", *PRICE_MEASURES)
 
 
 def start_price_upsert(
@@ -51,7 +51,11 @@ def start_risk_refresh(
     raw_prices: DataFrame, warehouse: Warehouse, days: DateRange, every: str | None = None
 ) -> StreamingQuery:
     """Do what ``start_price_upsert`` does, and also recompute the stored risk of the tickers in each batch."""
-    return start_batches(raw_prices, warehouse, "risk_refresh", lambda rows, _: update_risk(warehouse, rows, days), every)
+
+    def recompute(rows: DataFrame, _: Batch) -> None:
+        update_risk(warehouse, rows, days)
+
+    return start_batches(raw_prices, warehouse, "risk_refresh", recompute, every)
 
 
 def start_latest_quotes(
@@ -81,7 +85,7 @@ def _with_new_bars(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     last, previous = F.get("bars", 0), F.get("bars", 1)
     last_price, previous_price = (effective_price(bar["adj_close"], bar["close_price"]) for bar in (last, previous))
     changed = (
-        _two_latest(keep_highest(versions, ["ticker", "full_date"], _BAR_FIELDS[1:]))
+        _two_latest(keep_highest(versions, ["ticker", "full_date"], ["collected_at", *PRICE_MEASURES]))
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct(*_BAR_FIELDS)), asc=False).alias("bars"))
         .withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import utc_day
 from quotemill.operators.quality import RULE_SETS, is_missing, is_not_positive
-from quotemill.schemas import RAW_DAILY_PRICE, Table
+from quotemill.schemas import RAW_DAILY_PRICE, Table, quarter_of
 from quotemill.session import cached
 from quotemill.sources.warehouse import Batch, Warehouse
 from quotemill.streaming.runner import start_batches
@@ -21,24 +21,27 @@ _COUNTS = ("row_count", "missing_rows", "outlier_rows", "duplicate_rows", "late_
 QUALITY_WINDOWS = Table(
     "quality_windows", dict(source="string", collected_day="date", **dict.fromkeys(_COUNTS, "bigint")), key=_WINDOW
 )
-SEEN_BARS = Table("seen_bars", dict(source="string", collected_day="date", symbol="string", date="date"))
+SEEN_BARS = Table(
+    "seen_bars",
+    dict(source="string", collected_day="date", symbol="string", date="date"),
+    period=quarter_of("collected_day"),
+)
 
 
 def start_quality_windows(raw_prices: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each batch to the stored counts of rows, missing values, outliers, duplicates and late bars.
 
-    To find duplicates across batches, the keys seen so far are kept in a table. A batch looks only at the keys of
-    its own collection days, and Parquet's statistics skip the files of all others. The counts are stored before
-    the keys, so a batch that is offered again never takes its own keys for earlier ones.
+    To find duplicates across batches, the keys seen so far are kept in a table. A batch reads only the keys of its
+    own collection days. The counts are stored before the keys, so a batch that is offered again never takes its
+    own keys for earlier ones.
     """
 
     def count(rows: DataFrame, batch: Batch) -> None:
         with cached(_counts_per_key(rows)) as keys:
-            first_day, last_day = keys.agg(F.min("collected_day"), F.max("collected_day")).first()
-            if first_day is None:
-                return
+            span = keys.selectExpr("min(collected_day)", "max(collected_day)", f"collect_set({SEEN_BARS.period})")
+            first_day, last_day, quarters = span.first()
+            seen = warehouse.read(SEEN_BARS, quarters).where(F.col("collected_day").between(first_day, last_day))
             key = F.struct(*SEEN_BARS.columns).alias("key")
-            seen = warehouse.read(SEEN_BARS).where(F.col("collected_day").between(first_day, last_day))
             marked = keys.select("*", key).join(seen.select(key, F.lit(True).alias("seen")), "key", "left")
             counts = marked.withColumn("duplicate_rows", F.expr("row_count - int(seen IS NULL)"))
             warehouse.merge(QUALITY_WINDOWS, counts.select(*QUALITY_WINDOWS.columns), _added_up, batch)

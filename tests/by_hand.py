@@ -133,8 +133,9 @@ def member_table(payload: dict) -> tuple[list[list[str]], dict[str, int | None]]
     else:
         return None
     for grid in filter(None, grids):
+        names = [name.lower() for name in grid[0]]
         offsets = {
-            field: next((at for word in words.split("|") for at, name in enumerate(grid[0]) if word in name.lower()), None)
+            field: next((at for word in words.split("|") for at, name in enumerate(names) if word in name), None)
             for field, words in WORDINGS[layout].items()
         }
         if all(offsets[field] is not None for field in needed):

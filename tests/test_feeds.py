@@ -88,7 +88,8 @@ ROSTER_BODIES = {
         <TABLE id='a>b'><thead><TR><th>Subsector<th>Symbol</th><th>Security</th><th>GICS&#32;Sector<sup>[3]</sup></TR>
         </thead><tr><td>x</td><td><a href="#" title="a > b">bb.b</a><br></td><td>&nbsp;Beta &amp; Co
         </td><td>R&D &lt;b&gt; &eacute;&#233;&#x1F600;&apos; &amp;amp; 1 < 2 &unknown;</td></tr>
-        <tr><td></td><td>&nbsp;</td><td>No ticker</td></tr><tr></tr><tr><td>x<td>short<tr><td><td>007<td><td></TABLE>""",
+        <tr><td></td><td>&nbsp;</td><td>No ticker</td></tr><tr></tr>
+        <tr><td>x<td>short<tr><td><td>007<td><td></TABLE>""",
         "<table><tr><th>Security symbol</th></tr><tr><td>one</td></tr>",
         "<table><tr><th>Symbol</th><th>Security</th></tr></table>",
         *("<table><tr><th>Symbol</th></tr><tr><td>AAA</td></tr></table>", "<h1>Refused</h1>", "", None),
@@ -164,7 +165,11 @@ def test_candidate_order_decides_before_column_order(spark):
 
 def test_any_written_csv_is_read_back(spark):
     chance = random.Random(1)
-    grids = [[["".join(chance.choices('a ,"\n\ré', k=chance.randrange(5))) for _ in "abc"] for _ in "ab"] for _ in range(300)]
+
+    def record():
+        return ["".join(chance.choices('a ,"\n\ré', k=chance.randrange(5))) for _ in range(3)]
+
+    grids = [[record(), record()] for _ in range(300)]
     grids.append([["x" * 200_000, '"' * 50_000, ""]])
     texts = [io.StringIO() for _ in grids]
     for text, grid in zip(texts, grids):
@@ -173,7 +178,9 @@ def test_any_written_csv_is_read_back(spark):
     assert [[row for row in grid if row != [""]] for (grid,) in read] == grids
 
 
-@pytest.mark.parametrize("source, query", [("quote_json", collection.parse_quote_json), ("bar_csv", collection.parse_bar_csv)])
+@pytest.mark.parametrize(
+    "source, query", [("quote_json", collection.parse_quote_json), ("bar_csv", collection.parse_bar_csv)]
+)
 def test_bars(spark, folder, source, query):
     payloads = [payload for payload in stored_rows(folder, PRICE_PAYLOADS) if payload["source"] == source]
     expected = [(one["payload_id"], one["symbol"], *bar) for one in payloads for bar in by_hand.bars(one) or []]
@@ -214,7 +221,9 @@ def test_header_drift(spark, folder):
             for field, at in found[1].items():
                 header = (None, None) if at is None else (found[0][0][at].strip(), at + 1)
                 uses[payload["layout"], field, *header].append((payload["collected_at"], payload["index_source"]))
-    expected = [(*key, len(seen), len({one[1] for one in seen}), min(seen)[0], max(seen)[0]) for key, seen in uses.items()]
+    expected = [
+        (*key, len(seen), len({one[1] for one in seen}), min(seen)[0], max(seen)[0]) for key, seen in uses.items()
+    ]
     assert_same_rows(collection.roster_header_drift(spark, folder), expected)
 
 
@@ -239,7 +248,8 @@ def test_exactly_the_unreadable_responses_are_quarantined(spark, folder):
             expected.append(("roster", one["payload_id"], one["index_source"], *verdict(one, known, [])))
     for one in stored_rows(folder, INDICATOR_PAYLOADS):
         if by_hand.observations(one) is None:
-            expected.append(("indicator", one["payload_id"], one["indicator_code"], *verdict(one, True, ["error_message"])))
+            fields = ["error_message"]
+            expected.append(("indicator", one["payload_id"], one["indicator_code"], *verdict(one, True, fields)))
     assert_same_rows(collection.payload_rejects(spark, folder), expected)
 
 

@@ -51,7 +51,8 @@ def test_running_totals_continue_across_ranges(spark, skewed):
     for key, _, value in rows:
         before.append(totals[key])
         totals[key] += value
-    result = with_running_total(small_frame(spark, rows, "key string, number int, value int"), ["key"], ["number"], "value")
+    weighted = small_frame(spark, rows, "key string, number int, value int")
+    result = with_running_total(weighted, ["key"], ["number"], "value")
     assert_same_rows(result, [(*row, totals[row[0]], total) for row, total in zip(rows, before)])
 
 
@@ -78,7 +79,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     nodes = [f"N{number:03d}" for number in range(400)]
     random.Random(1).shuffle(nodes)
     chain, hub, cycle, pair = nodes[:200], nodes[200:390], nodes[390:397], nodes[397:399]
-    edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(cycle * 2), pair, pair[::-1], nodes[-1:] * 2]
+    edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(cycle * 2)]
+    edges += [pair, pair[::-1], (nodes[-1], nodes[-1])]
     expected = [(node, min(group)) for group in (chain, hub, cycle, pair) for node in group if node != min(group)]
     assert_same_rows(connected_components(small_frame(spark, edges, "one string, other string")), expected)
 

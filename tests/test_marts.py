@@ -62,7 +62,8 @@ def test_a_ticker_takes_each_attribute_on_its_own_and_keeps_its_key(spark):
 
 def test_unusable_catalog_entries_are_reported(spark, caplog):
     entries = catalog(spark, ("rate", None, "s"), (" Rate", "First", "s"), ("RATE", "Second", "s"), ("", "None", "s"))
-    assert_same_rows(checked_indicator_dimension(entries).select("indicator_code", "indicator_name"), [("RATE", "First")])
+    dimension = checked_indicator_dimension(entries)
+    assert_same_rows(dimension.select("indicator_code", "indicator_name"), [("RATE", "First")])
     assert all(reason in caplog.text for reason in ("no_name", "repeated", "no_code"))
 
 
@@ -75,22 +76,27 @@ def test_which_bars_reach_the_fact(spark):
     raw = [
         *(bar(" aaa ", january(2), 185.2, hours=1), bar("AAA", january(2), 190.0)),
         *(bar("AAA", january(5), 7.0), bar("AAA", january(5), math.nan, hours=1)),
-        *(bar("AAA", january(6), math.inf, volume=9), bar("AAA", january(6), 2.0), bar("AAA", january(6), 2.0, volume=1)),
+        *(bar("AAA", january(6), close, volume=volume) for close, volume in [(math.inf, 9), (2.0, None), (2.0, 1)]),
         bar("BB-B", january(3), -5.0),
         *(bar("BB.B", january(2), 1.0), bar("XYZ", january(2), 1.0), bar(None, january(2), 1.0)),
         *(bar("AAA", None, 1.0), bar("AAA", date(2025, 12, 31), 1.0)),
     ]
-    symbols = dimensions.symbol_dimension(frame(spark, RAW_UNIVERSE, [{"ticker": one} for one in ("AAA", "aaa", "BB-B")]))
-    fact = facts.listed_bars(frame(spark, RAW_DAILY_PRICE, raw * 2), symbols, DAYS)
+    roster = frame(spark, RAW_UNIVERSE, [{"ticker": one} for one in ("AAA", "aaa", "BB-B")])
+    fact = facts.listed_bars(frame(spark, RAW_DAILY_PRICE, raw * 2), dimensions.symbol_dimension(roster), DAYS)
     assert_same_rows(
         fact.select("ticker", "date_key", "close_price", "volume"),
-        [("AAA", 20260102, 185.2, None), ("AAA", 20260105, None, None), ("AAA", 20260106, 2.0, 1), ("BB-B", 20260103, -5.0, None)],
+        [
+            ("AAA", 20260102, 185.2, None),
+            ("AAA", 20260105, None, None),
+            ("AAA", 20260106, 2.0, 1),
+            ("BB-B", 20260103, -5.0, None),
+        ],
     )
 
 
 def test_an_older_observation_beats_a_newer_null(spark):
     versions = [(1.0, 0), (2.0, 0), (None, 1), (math.nan, 2)]
-    raw = [dict(indicator_code="rate", date=january(1), value=value, collected_at=at(hours)) for value, hours in versions]
+    raw = [dict(indicator_code="rate", date=FIRST, value=value, collected_at=at(hours)) for value, hours in versions]
     indicators = dimensions.indicator_dimension(catalog(spark, ("RATE", "Rate", "s")))
     fact = facts.listed_observations(frame(spark, RAW_ECONOMIC_INDICATOR, raw), indicators, DAYS)
     assert_same_rows(fact.select("indicator_code", "value"), [("RATE", 2.0)])

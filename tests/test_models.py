@@ -105,7 +105,8 @@ def test_distinct_counts_are_close(spark, sample_dir):
 
 
 def test_hot_symbols_are_found_among_more_than_the_sketch_can_hold(spark, tmp_path):
-    symbols = ["hot "] * 10_000 + ["HOT"] * 10_000 + ["EDGE"] * 600 + ["COLD"] * 299 + [f"S{at}" for at in range(39_101)]
+    symbols = ["hot "] * 10_000 + ["HOT"] * 10_000 + ["EDGE"] * 600 + ["COLD"] * 299
+    symbols += [f"S{at}" for at in range(39_101)]
     shuffled = np.random.default_rng(1).permutation(np.array([*symbols, "", " ", None], dtype=object))
     folder = input_folder(tmp_path, raw_daily_price=[{"symbol": symbol} for symbol in shuffled])
     result = as_tuples(quality.approx_hot_symbols(spark, folder))
@@ -120,14 +121,16 @@ def test_tiles_give_each_pair_once_also_where_a_side_is_constant(spark):
     series["FLAT"] = np.full(150, 0.013)
     series["HALTED"] = np.concatenate([np.linspace(-0.3, 9, 80), np.full(70, 0.001)])
     indices = {"BIG": sorted(series), "SMALL": ["T0000", "T0003", "UNPRICED"]}
-    members = small_frame(spark, [(name, one) for name in indices for one in indices[name]], "index_source string, ticker string")
+    listings = [(name, one) for name in indices for one in indices[name]]
+    members = small_frame(spark, listings, "index_source string, ticker string")
 
     expected = []
     for a, b in combinations(sorted(series), 2):
         pair = np.array([series[a], series[b]])[:, ~np.isnan(series[a] + series[b])]
         if pair.shape[1] >= 60:
             shared = sum(a in tickers and b in tickers for tickers in indices.values())
-            expected.append((a, b, shared, pair.shape[1], np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else None))
+            strength = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else None
+            expected.append((a, b, shared, pair.shape[1], strength))
     returns = series_frame(spark, "daily_return", series)
     assert_same_rows(member_correlations(returns, members, YEAR_2020, block_tickers=4), expected)
 
@@ -152,7 +155,8 @@ def test_hashing_finds_peers_when_a_third_of_the_tickers_are_copies(spark):
     series = sector_returns(tickers=400, sectors=20, days=130)
     series |= {f"COPY{at}": series["T0000"] for at in range(200)}
     vectors = return_vectors(series_frame(spark, "daily_return", series))
-    assert_good_peers(as_pandas(nearest_peers(vectors, YEAR_2020, bucket_tickers=32)), unit_rows(pd.DataFrame(series).T))
+    found = as_pandas(nearest_peers(vectors, YEAR_2020, bucket_tickers=32))
+    assert_good_peers(found, unit_rows(pd.DataFrame(series).T))
 
 
 def test_principal_factors(spark, sample_dir, units):
@@ -282,11 +286,13 @@ def test_volatility_forecast_beats_the_trailing_month(spark, sample_dir, daily):
         days, moves = list(rows.full_date), rows.daily_return.to_numpy() * 252**0.5
         for at in range(62, len(days) - 21):
             if days[at].year >= 2023 and days[at].replace(day=1) != days[at + 1].replace(day=1):
-                expected.append((ticker, days[at], moves[at - 20 : at + 1].std(ddof=1), moves[at + 1 : at + 22].std(ddof=1)))
+                trailing, following = moves[at - 20 : at + 1], moves[at + 1 : at + 22]
+                expected.append((ticker, days[at], trailing.std(ddof=1), following.std(ddof=1)))
     result = as_pandas(models.volatility_forecast(spark, sample_dir))
     assert_same_rows(result.iloc[:, :4].itertuples(index=False), expected)
     assert result.predicted_volatility.between(0, 10).all()
-    errors = result[["predicted_volatility", "trailing_volatility"]].sub(result.realized_volatility, axis=0).abs().mean()
+    forecasts = result[["predicted_volatility", "trailing_volatility"]]
+    errors = forecasts.sub(result.realized_volatility, axis=0).abs().mean()
     assert errors.predicted_volatility < errors.trailing_volatility
 
 
@@ -312,17 +318,17 @@ def test_splits_are_told_from_bad_prices_and_crashes(spark, tmp_path):
     days, true = weekdays(120), walk(120)
     position = np.arange(120)
 
-    def quoted(**splits_on_day):
-        return true * np.prod([np.where(position < int(at[1:]), ratio, 1) for at, ratio in splits_on_day.items()], axis=0)
+    def quoted(splits: dict[int, float]):
+        return true * np.prod([np.where(position < at, ratio, 1) for at, ratio in splits.items()], axis=0)
 
     closes = {
-        "TWICE": quoted(d30=2, d80=3),
-        "REVERSE": quoted(d50=0.2),
-        "HALVES": quoted(d50=1.5),
-        "ADJUSTED": quoted(d50=4),
-        "ADJUSTED_LATER": quoted(d90=2),
+        "TWICE": quoted({30: 2, 80: 3}),
+        "REVERSE": quoted({50: 0.2}),
+        "HALVES": quoted({50: 1.5}),
+        "ADJUSTED": quoted({50: 4}),
+        "ADJUSTED_LATER": quoted({90: 2}),
         "TYPOS": true * np.where(np.isin(position, [0, 20, 60, 61, 119]), 10, 1) * np.where(position == 40, -1, 1),
-        "CRASH": quoted(d50=2),
+        "CRASH": quoted({50: 2}),
     }
     has_adjusted = {"ADJUSTED": position >= 0, "ADJUSTED_LATER": position >= 60}
     rows = [

@@ -35,7 +35,13 @@ def test_values_count_as_stored(spark):
     results = check_table(frame(spark, RAW_DAILY_PRICE, rows), "raw_daily_price")
     assert_same_rows(
         results.select("check_type", "target_field", "issue_count"),
-        [("missing", "date", 6), ("missing", "symbol", 3), ("missing", "close", 2), ("outlier", "close", 1), ("duplicate", "symbol+date", 2)],
+        [
+            ("missing", "date", 6),
+            ("missing", "symbol", 3),
+            ("missing", "close", 2),
+            ("outlier", "close", 1),
+            ("duplicate", "symbol+date", 2),
+        ],
     )
 
 

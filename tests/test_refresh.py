@@ -28,14 +28,13 @@ def responses(folder, first_id: int, closes: dict[str, dict[int, float]]) -> str
         lines = (f"2023-01-{day:02d},1,1,1,{close},1" for day, close in by_day.items())
         return "\n".join(["Date,Open,High,Low,Close,Volume", *lines])
 
+    holdings = "\n".join(["Ticker", *closes])
     rates = json.dumps({"observations": [{"date": "2023-01-02", "value": "4.25"}]})
     return input_folder(
         folder,
         raw_universe=[{"ticker": ticker} for ticker in closes],
         index_config=[dict(index_id=1, index_source="IX", enabled=True, source="etf_holdings", etf="F")],
-        roster_payloads=[
-            dict(payload_id=first_id, index_source="IX", layout="plain_csv", source="F", body="\n".join(["Ticker", *closes]))
-        ],
+        roster_payloads=[dict(payload_id=first_id, index_source="IX", layout="plain_csv", source="F", body=holdings)],
         price_payloads=[
             dict(payload_id=number, symbol=ticker, source="bar_csv", body=bar_file(closes[ticker]))
             for number, ticker in enumerate(closes, start=first_id)
@@ -73,7 +72,8 @@ def test_a_full_run_logs_every_stage(spark, sample_dir, tmp_path):
     expected = [("transform", "star_schema", "success", sizes["fact_daily_price"] + sizes["fact_economic_indicator"])]
     for table, stage, checks in zip(schemas.RAW_TABLES, ("universe", "collect", "collect"), (2, 6, 4)):
         rows = len(stored_rows(collected, table))
-        expected += [(name, table.name, "success", count) for name, count in {stage: rows, "validate": checks, "load": rows}.items()]
+        counts = {stage: rows, "validate": checks, "load": rows}
+        expected += [(name, table.name, "success", count) for name, count in counts.items()]
     assert_same_rows(operations.full_refresh_run(spark, sample_dir), expected)
 
 
@@ -97,7 +97,7 @@ def test_an_incremental_run_gives_the_old_facts_and_the_new(spark, sample_dir, t
     assert ("transform", "star_schema", "success", merged) in stages
 
 
-def test_a_stopped_run_leaves_the_marts_whole_and_a_restart_finishes_it(spark, warehouse, first_day, second_day, monkeypatch):
+def test_marts_outlast_a_stop_and_a_restart_finishes_the_run(spark, warehouse, first_day, second_day, monkeypatch):
     runs = [refresh(warehouse, landed(spark, first_day), SETTINGS)]
     before = published_prices(spark)
 
@@ -133,7 +133,8 @@ def test_incremental_runs_keep_history_and_double_nothing(spark, warehouse, firs
 
 
 def test_a_capped_run_expects_only_the_tickers_it_asked_for(spark, warehouse, first_day):
-    assert main(["run", "--warehouse", warehouse.root, "--inputs", first_day, "--cap", "1", "--end", "2023-01-03"], spark) == 0
+    command = ["run", "--warehouse", warehouse.root, "--inputs", first_day, "--cap", "1", "--end", "2023-01-03"]
+    assert main(command, spark) == 0
     assert published_prices(spark) == [("BBB", 3, 20.0)]
     assert warehouse.read(schemas.DATA_QUALITY_LOG).where("check_type = 'completeness'").first().result == "pass"
 

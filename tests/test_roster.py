@@ -68,7 +68,9 @@ def awkward_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("rosters"),
         index_config=numbered("index_id", indices),
         roster_payloads=numbered("payload_id", payloads),
-        ticker_overrides=overrides(include_extra=["zzz", "aaa", "d.d", " ZZZ", "EEE", "", None], exclude=["ccc", "EEE", None]),
+        ticker_overrides=overrides(
+            include_extra=["zzz", "aaa", "d.d", " ZZZ", "EEE", "", None], exclude=["ccc", "EEE", None]
+        ),
     )
 
 
@@ -86,8 +88,8 @@ def test_source_fallback(spark, folder):
     for config in stored_rows(folder, INDEX_CONFIG):
         if config["enabled"]:
             outcome, chosen = by_hand.chosen_source(config, payloads)
-            details = (chosen["payload_id"], chosen["source"], len(by_hand.members(chosen))) if chosen else (None, None, 0)
-            expected.append((config["index_source"], outcome, *details))
+            details = chosen and (chosen["payload_id"], chosen["source"], len(by_hand.members(chosen)))
+            expected.append((config["index_source"], outcome, *(details or (None, None, 0))))
     assert_same_rows(collection.roster_source_fallback(spark, folder), expected)
 
 
@@ -123,7 +125,9 @@ def test_merging_the_newest_roster_into_the_dimension(spark, sample_dir):
     listings = defaultdict(list)
     for row in roster_by_hand(sample_dir):
         listings[row[0]].append(row[1:4])
-    new = {one: tuple(min(filter(None, values), default=None) for values in zip(*rows)) for one, rows in listings.items()}
+    new = {
+        one: tuple(min(filter(None, values), default=None) for values in zip(*rows)) for one, rows in listings.items()
+    }
     expected = [(one, *new[one], None, True, "added") for one in new.keys() - old.keys()]
     expected += [(one, *old[one], old[one][1], False, "dropped") for one in old.keys() - new.keys()]
     expected += [

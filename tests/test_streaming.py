@@ -99,7 +99,7 @@ def test_quality_counts_every_row_once(warehouse, run_with_a_stop, expected, sto
 
 def test_each_response_is_stored_exactly_once(warehouse, run_with_a_stop):
     bars = "Date,Open,High,Low,Close,Volume\n2023-01-03,1,1,1,1,1\n2023-01-04,1,1,1,n/a,1"
-    bodies = [("bar_csv", bars), ("bar_csv", bars), ("quote_json", '{"Time Series (Daily)": {}}'), ("tape_text", "AAA|1")]
+    bodies = [*[("bar_csv", bars)] * 2, ("quote_json", '{"Time Series (Daily)": {}}'), ("tape_text", "AAA|1")]
     payloads = [dict(payload_id=number, source=source, body=body) for number, (source, body) in enumerate(bodies)]
 
     def start(stream):
@@ -124,14 +124,12 @@ def test_alerts_pair_up_whichever_side_arrives_first(warehouse, land, max_delay)
     def check(name, run, hours, result="warn"):
         return dict(check_id=name, execution_id=run, result=result, checked_at=at(hours))
 
-    waves = [
-        ([stage("a", "A", 0), stage("fine", "A", 0, "success"), stage("z", "Z", 9000)], [check("b0", "B", 0), check("y", "Y", 9000)]),
-        (
-            [stage("b", "B", 0, "warning"), stage("b again", "B", 0, "warning")],
-            [check("a6", "A", 6), check("late", "A", 6.01), check("early", "A", -0.01), check("passed", "A", 1, "pass")],
-        ),
-    ]
-    for stages, checks in waves:
+    early_stages = [stage("a", "A", 0), stage("fine", "A", 0, "success"), stage("z", "Z", 9000)]
+    early_checks = [check("b0", "B", 0), check("y", "Y", 9000), check("passed", "A", 1, "pass")]
+    late_stages = [stage("b", "B", 0, "warning"), stage("b again", "B", 0, "warning")]
+    late_checks = [check("a6", "A", 6), check("too late", "A", 6.01), check("too early", "A", -0.01)]
+    for stages, checks in [(early_stages, early_checks), (late_stages, late_checks)]:
         streams = land(EXECUTION_LOG, stages), land(DATA_QUALITY_LOG, checks)
         alerts.start_run_alerts(*streams, warehouse, max_delay=max_delay, state_partitions=2).awaitTermination()
-    assert_same_rows(alerts.stored_alerts(warehouse).select("log_id", "check_id"), [("a", "a6"), ("b", "b0"), ("b again", "b0")])
+    pairs = alerts.stored_alerts(warehouse).select("log_id", "check_id")
+    assert_same_rows(pairs, [("a", "a6"), ("b", "b0"), ("b again", "b0")])

@@ -78,7 +78,8 @@ def test_a_load_replaces_while_earlier_readers_keep_their_version(spark, warehou
 def test_empty_input_and_a_failed_write_keep_the_stored_rows(spark, warehouse):
     load_table(warehouse, RAW_UNIVERSE, roster(spark, "OLD"))
     emptied = roster(spark, "NEW").join(roster(spark, "NEW").distinct(), "ticker", "left_anti")
-    assert [load_table(warehouse, RAW_UNIVERSE, rows).status for rows in (None, roster(spark), emptied)] == ["skipped"] * 3
+    for rows in (None, roster(spark), emptied):
+        assert load_table(warehouse, RAW_UNIVERSE, rows).status == "skipped"
     failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, 'NEW', raise_error('disk full')) AS ticker")
     result = load_table(warehouse, RAW_UNIVERSE, failing)
     assert (result.status, result.rows) == ("failure", 0) and "disk full" in result.error
@@ -101,7 +102,9 @@ def test_dates_are_typed_and_a_collection_time_is_added_only_if_absent(spark):
 def test_a_batch_is_appended_at_most_once(spark, warehouse):
     for ticker, batch in [("A", Batch("s", 0)), ("B", Batch("s", 1)), ("AGAIN", Batch("s", 1)), ("C", Batch("t", 0))]:
         warehouse.append(RAW_UNIVERSE, roster(spark, ticker), batch)
-    assert stored_tickers(warehouse) == ["A", "B", "C"]
+    warehouse.compact(RAW_UNIVERSE)
+    warehouse.append(RAW_UNIVERSE, roster(spark, "AGAIN"), Batch("t", 0))
+    assert stored_tickers(warehouse) == ["A", "B", "C"] and len(warehouse.version(RAW_UNIVERSE).folders) == 1
 
 
 def test_a_second_writer_is_noticed_instead_of_overwritten(spark, warehouse):
@@ -141,7 +144,8 @@ def test_an_interrupted_run_is_still_logged(warehouse):
 
 
 def test_parked_rows_come_back_unchanged(spark, warehouse, tmp_path):
-    symbols = [None, "", " ", " a\t", "007", '"', '""', 'a,"b"', "\\N", "\\", "%0A", "a\r\nb\r", "#x", "\0", "null", "구\xa0"]
+    symbols = [None, "", " ", " a\t", "007", '"', '""', 'a,"b"', "\\N", "\\", "%0A"]
+    symbols += ["a\r\nb\r", "#x", "\0", "null", "구\xa0"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, None, math.nan, -math.inf, 1e21]
     rows = [bar(symbol, date(1970, 1, 1), close, volume=2**63 - 1) for symbol in symbols for close in numbers]
     rows += [bar(None, None, None, source="")] * 2
@@ -176,7 +180,8 @@ def test_a_merge_rewrites_only_its_quarters_and_can_be_repeated(with_symbols):
         expected = [(day, close, changes.get(day, "kept")) for day, close in closes.items()]
         assert_same_rows(result.select("full_date", "close_price", "change"), expected)
     after = with_symbols.version(FACT_DAILY_PRICE)
-    assert after.folders_of([20201]) == before.folders_of([20201]) and after.folders_of([20232]) != before.folders_of([20232])
+    assert after.folders_of([20201]) == before.folders_of([20201])
+    assert after.folders_of([20232]) != before.folders_of([20232])
 
 
 def test_a_failed_merge_keeps_the_table(with_symbols):
@@ -192,7 +197,8 @@ def test_a_failed_merge_keeps_the_table(with_symbols):
 
 def test_a_late_first_bar_changes_the_stored_returns_of_later_years(spark, with_symbols):
     early, middle, late = date(2020, 1, 2), date(2021, 6, 1), date(2023, 1, 3)
-    for rows in ([bar("AAA", middle, 10.0), bar("AAA", late, 20.0), bar("BBB", late, 1.0)], [bar("AAA", early, 5.0)], []):
+    on_time = [bar("AAA", middle, 10.0), bar("AAA", late, 20.0), bar("BBB", late, 1.0)]
+    for rows in (on_time, [bar("AAA", early, 5.0)], []):
         increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), REPORTING_DAYS)
     stored = with_symbols.read(increments.STORED_PERFORMANCE)
     assert_same_rows(
