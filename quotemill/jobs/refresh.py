@@ -104,9 +104,7 @@ class _FullRefresh:
 
         def check() -> None:
             with self.log.stage("validate", table.name) as record:
-                results = check_table(self.collected[table], table.name, expected).collect()
-                self.log.checks.extend(results)
-                record.record_count = len(results)
+                record.record_count = self.log.record_checks(check_table(self.collected[table], table.name, expected))
 
         def load() -> None:
             with self.log.stage("load", table.name) as record:

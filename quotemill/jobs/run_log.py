@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotemill.jobs.loading import FAILURE, SUCCESS, first_line
 from quotemill.operators.quality import RESULT_COLUMNS
 from quotemill.schemas import DATA_QUALITY_LOG, EXECUTION_LOG, Table, conform, ddl
-from quotemill.session import cached, run_together, small_frame
+from quotemill.session import run_together, small_frame
 from quotemill.settings import utc_now
 from quotemill.sources.warehouse import Warehouse
 
@@ -38,11 +38,11 @@ def append_check_results(warehouse: Warehouse, results: DataFrame) -> None:
 
 
 def _append(warehouse: Warehouse, log: Table, rows: DataFrame, defaults: dict[str, Column]) -> None:
+    if rows.isEmpty():
+        return
     (id_column,) = log.key
     filled = {id_column: F.expr("uuid()"), **{name: F.coalesce(name, value) for name, value in defaults.items()}}
-    with cached(rows):
-        if not rows.isEmpty():
-            warehouse.append(log, conform(rows, log.stored_columns).withColumns(filled))
+    warehouse.append(log, conform(rows, log.stored_columns).withColumns(filled))
 
 
 @dataclass
@@ -78,6 +78,12 @@ class RunLog:
             if record.stage == stage and record.status == FAILURE:
                 raise RuntimeError(f"{stage} {record.target} failed: {record.error_message}")
 
+    def record_checks(self, results: DataFrame) -> int:
+        """Run checks, keep their results for the quality log, and return how many there were: one row each."""
+        found = results.collect()
+        self.checks.extend(found)
+        return len(found)
+
     @contextmanager
     def stage(self, stage: str, target: str) -> Iterator[StageRecord]:
         """Time and record a block. An error fails the stage and the run goes on; an interrupt also ends the run."""
@@ -102,7 +108,7 @@ class RunLog:
         stage_columns = {name: EXECUTION_LOG.stored_columns[name] for name in StageRecord.__annotations__}
 
         def of_this_run(rows, columns) -> DataFrame:
-            one_file = small_frame(spark, rows, ddl(columns)).hint("rebalance")
+            one_file = small_frame(spark, rows, ddl(columns)).coalesce(1)
             return one_file.withColumn("execution_id", F.lit(self.execution_id))
 
         run_together(

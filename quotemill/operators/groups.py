@@ -40,7 +40,7 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """Inner join to a table with one narrow row per key, where null keys match each other.
+    """Inner join to a table of narrow rows, where null keys match each other.
 
     The lookup is counted first. Up to ``row_limit`` rows it is broadcast. Beyond that it is replicated and the
     rows are salted, so that a hot key is still spread over many tasks.

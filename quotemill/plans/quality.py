@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.text import normalize_code
-from quotemill.jobs.run_log import append_check_results, new_execution_id
+from quotemill.jobs.run_log import RunLog
 from quotemill.operators import audits, coverage, facts
 from quotemill.operators.dimensions import roster_tickers
 from quotemill.operators.groups import union_all
@@ -26,7 +26,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         check_table(data.raw_prices, schemas.RAW_DAILY_PRICE.name, expected=roster_tickers(data.roster)),
         check_table(data.raw_indicators, schemas.RAW_ECONOMIC_INDICATOR.name),
     ]
-    append_check_results(warehouse, union_all(results).withColumn("execution_id", F.lit(new_execution_id())))
+    with RunLog(warehouse) as log:
+        log.record_checks(union_all(results))
     return warehouse.read(schemas.DATA_QUALITY_LOG).select(*RESULT_COLUMNS)
 
 

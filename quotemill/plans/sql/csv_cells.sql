@@ -1,9 +1,11 @@
 -- One row per wanted line of each readable tabular response, with its values as text.
-WITH lines AS (
-    SELECT payload_id, string_split(regexp_split_to_array(body, '\r?\n')[1], ',') AS headers,
-           string_split(unnest(regexp_split_to_array(body, '\r?\n')[2:]), ',') AS line
+WITH files AS MATERIALIZED (
+    SELECT payload_id, string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS texts,
+           string_split(texts[1], ',') AS headers
     FROM price_payloads
     WHERE source = 'bar_csv'
+), lines AS MATERIALIZED (
+    SELECT payload_id, headers, string_split(unnest(texts[2:]), ',') AS line FROM files
 )
 SELECT payload_id,
        try_cast(regexp_extract(line[list_position(headers, 'Date')], '^ *\d{4}-\d\d-\d\d') AS DATE) AS date,

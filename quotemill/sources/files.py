@@ -47,12 +47,20 @@ class Folder:
         Raises:
             FileExistsError: If the name is taken.
         """
-        target = self._child(name)
-        draft = self._to_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a file or subfolder that was just written under a draft name its real one.
+
+        Raises:
+            FileExistsError: If the name is taken.
+        """
+        target = self._child(name)
+        if self._system.exists(target) or not self._system.rename(self._child(draft), target):
             raise FileExistsError(target.toString())

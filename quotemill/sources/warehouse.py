@@ -151,9 +151,8 @@ class Warehouse:
         base = self.version(table)
         if base.holds(batch):
             return
-        can_prune = table.period is not None and bool(base.folders)
-        with cached(incoming) if can_prune else nullcontext():
-            touched = base.folders_of(self._periods_of(table, incoming) if can_prune else None)
+        with cached(incoming) if base.folders else nullcontext():
+            touched = base.folders and base.folders_of(self._periods_of(table, incoming))
             staged = self.stage(table, combine(self.read_folders(table, touched), incoming))
         self._commit(table, base, [folder for folder in base.folders if folder not in touched] + staged, batch)
 
@@ -165,8 +164,10 @@ class Warehouse:
 
         self.merge(table, conform(rows, table.stored_columns), overwrite)
 
-    def _periods_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """The storage periods that rows fall in, of which the calendar allows only few."""
+    def _periods_of(self, table: Table, rows: DataFrame) -> list[int] | None:
+        """The storage periods that rows fall in, of which the calendar allows few; ``None`` if it has no periods."""
+        if table.period is None:
+            return None
         return [row[0] for row in rows.selectExpr(table.period).distinct().collect()]
 
     def _commit(self, table: Table, base: Version, folders: Sequence[str], batch: Batch | None = None) -> None:

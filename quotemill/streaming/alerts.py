@@ -15,8 +15,7 @@ ALERT_COLUMNS = ("log_id", "check_id", "execution_id", "stage", "status", "check
 
 _NAME = "run_alerts"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# A stateful join cannot split a skewed key at run time, so each run's checks are spread in advance.
-_SALTS = 8
+_SALTS = 4
 
 
 def run_alerts(stages: DataFrame, checks: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -26,7 +25,12 @@ def run_alerts(stages: DataFrame, checks: DataFrame, max_delay: str | None = Non
     all, so that no pair is ever lost. With ``max_delay``, such as ``"30 days"``, it waits only that long.
     """
     stages = stages.where("status IN ('failure', 'warning')").selectExpr(
-        "log_id", "execution_id", "stage", "status", "started_at", f"explode(sequence(0, {_SALTS - 1})) AS salt"
+        "log_id",
+        "execution_id",
+        "stage",
+        "status",
+        "started_at",
+        f"explode(sequence({_first_slot('started_at')}, {_first_slot('started_at')} + {2 * _SALTS - 1})) AS slot",
     )
     checks = checks.where("result IN ('warn', 'fail')").selectExpr(
         "check_id",
@@ -35,17 +39,26 @@ def run_alerts(stages: DataFrame, checks: DataFrame, max_delay: str | None = Non
         "target_table",
         "result",
         "checked_at",
-        f"pmod(hash(check_id), {_SALTS}) AS check_salt",
+        f"{_first_slot('checked_at')} + pmod(hash(check_id), {_SALTS}) AS check_slot",
     )
     if max_delay:
         stages, checks = stages.withWatermark("started_at", max_delay), checks.withWatermark("checked_at", max_delay)
     belong_together = F.expr(
-        f"""execution_id = checked_run AND salt = check_salt
+        f"""execution_id = checked_run AND slot = check_slot
             AND checked_at >= started_at AND checked_at <= started_at + INTERVAL {ALERT_HOURS} HOURS"""
     )
     return stages.join(checks, belong_together).select(*ALERT_COLUMNS)
 
 
+def _first_slot(instant: str) -> str:
+    """A stateful join cannot split a skewed key at run time, so a run's rows are spread over slots in advance.
+
+    Each span of ``ALERT_HOURS`` has a few slots. A check takes one of its span's, and a stage visits all those of
+    its own span and of the next.
+    """
+    return f"floor(unix_seconds({instant}) / {ALERT_HOURS * 3600}) * {_SALTS}"
+
+
 def start_run_alerts(
     stages: DataFrame,
     checks: DataFrame,

@@ -14,7 +14,6 @@ from quotemill.jobs.increments import merge_bars, new_bars, update_risk
 from quotemill.operators.facts import PRICE_MEASURES, listed_bars
 from quotemill.operators.groups import keep_highest, top_rows
 from quotemill.schemas import DIM_SYMBOL, Table, conform, ddl
-from quotemill.session import cached
 from quotemill.settings import DateRange
 from quotemill.sources.warehouse import Batch, Warehouse
 from quotemill.streaming.runner import start_batches
@@ -68,8 +67,7 @@ def start_latest_quotes(
 
     def publish(rows: DataFrame, _: Batch) -> None:
         bars = listed_bars(rows, warehouse.read(DIM_SYMBOL), days, PRICE_MEASURES).select("ticker", *_BAR_FIELDS)
-        with cached(_two_latest(bars)) as latest:
-            warehouse.merge(LATEST_QUOTE, latest, _with_new_bars)
+        warehouse.merge(LATEST_QUOTE, _two_latest(bars), _with_new_bars)
 
     return start_batches(raw_prices, warehouse, "latest_quotes", publish, every)
 

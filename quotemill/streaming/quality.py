@@ -37,14 +37,15 @@ def start_quality_windows(raw_prices: DataFrame, warehouse: Warehouse, every: st
     """
 
     def count(rows: DataFrame, batch: Batch) -> None:
-        with cached(_counts_per_key(rows)) as keys:
-            span = keys.selectExpr("min(collected_day)", "max(collected_day)", f"collect_set({SEEN_BARS.period})")
-            first_day, last_day, quarters = span.first()
-            seen = warehouse.read(SEEN_BARS, quarters).where(F.col("collected_day").between(first_day, last_day))
-            key = F.struct(*SEEN_BARS.columns).alias("key")
-            marked = keys.select("*", key).join(seen.select(key, F.lit(True).alias("seen")), "key", "left")
-            counts = marked.withColumn("duplicate_rows", F.expr("row_count - int(seen IS NULL)"))
-            warehouse.merge(QUALITY_WINDOWS, counts.select(*QUALITY_WINDOWS.columns), _added_up, batch)
+        dated = rows.withColumn("collected_day", utc_day("collected_at"))
+        span = dated.selectExpr("min(collected_day)", "max(collected_day)", f"collect_set({SEEN_BARS.period})")
+        first_day, last_day, quarters = span.first()
+        seen = warehouse.read(SEEN_BARS, quarters).where(F.col("collected_day").between(first_day, last_day))
+        key = F.struct(*SEEN_BARS.columns).alias("key")
+        keys = _counts_per_key(dated).select("*", key).join(seen.select(key, F.lit(True).alias("seen")), "key", "left")
+        with cached(keys.drop("key")) as marked:
+            counts = _per_window(marked.withColumn("duplicate_rows", F.expr("row_count - int(seen IS NULL)")))
+            warehouse.merge(QUALITY_WINDOWS, counts, lambda stored, new: _per_window(stored.unionByName(new)), batch)
             warehouse.append(SEEN_BARS, marked.where("seen IS NULL"), batch)
 
     return start_batches(raw_prices, warehouse, "quality_windows", count, every)
@@ -56,17 +57,13 @@ def _counts_per_key(rows: DataFrame) -> DataFrame:
     def rows_with(is_issue, columns):
         return F.count_if(F.array_contains(F.array(*(is_issue(rows, name) for name in columns)), True))
 
-    return (
-        rows.withColumn("collected_day", utc_day("collected_at"))
-        .groupBy(*SEEN_BARS.columns)
-        .agg(
-            F.count("*").alias("row_count"),
-            rows_with(is_missing, rules.required).alias("missing_rows"),
-            rows_with(is_not_positive, rules.positive).alias("outlier_rows"),
-            F.count_if(F.datediff("collected_day", "date") > ALLOWED_DELAY_DAYS).alias("late_rows"),
-        )
+    return rows.groupBy(*SEEN_BARS.columns).agg(
+        F.count("*").alias("row_count"),
+        rows_with(is_missing, rules.required).alias("missing_rows"),
+        rows_with(is_not_positive, rules.positive).alias("outlier_rows"),
+        F.count_if(F.datediff("collected_day", "date") > ALLOWED_DELAY_DAYS).alias("late_rows"),
     )
 
 
-def _added_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    return stored.unionByName(counts).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _per_window(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -14,6 +14,7 @@ from quotemill.functions.dates import time_slices
 from quotemill.operators.groups import union_all
 from quotemill.schemas import Table, ddl
 from quotemill.session import run_together, scratch_path
+from quotemill.sources.files import Folder
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.warehouse import Batch, Warehouse
 
@@ -74,10 +75,14 @@ def backfill(
     quantiles = arrivals.approxQuantile("micros", [wave / waves for wave in range(1, waves)], 0.01)
     cuts = {_EPOCH + timedelta(microseconds=micros) for micros in quantiles}
 
-    def land(table: Table, wave: int) -> None:
+    def write_draft(table: Table, wave: int) -> None:
         rows = inputs.read(table).where(time_slices(arrival_times[table], cuts)[wave])
-        rows.write.mode("append").parquet(f"{landing}/{table.name}")
-
-    for wave in range(len(cuts) + 1):
-        run_together(spark, [partial(land, table, wave) for table in arrival_times])
-        start(*(read_landing(spark, f"{landing}/{table.name}", table) for table in arrival_times)).awaitTermination()
+        rows.write.parquet(f"{landing}/{table.name}/draft-{wave}")
+
+    all_waves = range(len(cuts) + 1)
+    run_together(spark, [partial(write_draft, table, wave) for table in arrival_times for wave in all_waves])
+    for wave in all_waves:
+        for table in arrival_times:
+            Folder(spark, f"{landing}/{table.name}").reveal(f"draft-{wave}", f"wave-{wave}")
+        streams = [read_landing(spark, f"{landing}/{table.name}/wave-*", table) for table in arrival_times]
+        start(*streams).awaitTermination()
