@@ -18,7 +18,6 @@ from quotemill.jobs.star import publish_marts, rebuild_star, star_inventory
 from quotemill.plans.catalog import reports
 from quotemill.session import build_session, small_frame
 from quotemill.settings import HISTORY_START, RunSettings
-from quotemill.sources.indicator_feed import wanted_codes
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.price_feed import PROVIDERS
 from quotemill.sources.warehouse import Warehouse
@@ -58,7 +57,7 @@ def indicators(spark: SparkSession, args: argparse.Namespace) -> bool:
     inputs, warehouse = InputFolder(spark, args.inputs), Warehouse(spark, args.warehouse)
     payloads = inputs.read_for_parsing(schemas.INDICATOR_PAYLOADS)
     wanted = small_frame(spark, zip(args.only), "code string") if args.only else inputs.read(schemas.INDICATOR_CATALOG)
-    collected = Collector(warehouse, _settings(args)).indicators(payloads, wanted_codes(wanted))
+    collected = Collector(warehouse, _settings(args)).indicators(payloads, wanted)
     return _announce(load_table(warehouse, schemas.RAW_ECONOMIC_INDICATOR, collected))
 
 

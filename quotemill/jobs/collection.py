@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.operators.collection import collect_indicators, collect_prices
 from quotemill.operators.dimensions import listings
-from quotemill.operators.groups import BROADCAST_ROW_LIMIT
 from quotemill.operators.universe import assemble_roster, chosen_sources, first_tickers, source_attempts
 from quotemill.schemas import PAYLOAD_QUARANTINE, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, Table, ddl
 from quotemill.session import materialize, small_frame
 from quotemill.settings import RunSettings
-from quotemill.sources.indicator_feed import collect_indicators
 from quotemill.sources.inputs import InputFolder
-from quotemill.sources.price_feed import check_providers, collect_prices
+from quotemill.sources.price_feed import check_providers
 from quotemill.sources.roster_feed import roster_rejects
 from quotemill.sources.warehouse import Warehouse
 
@@ -81,21 +80,15 @@ class Collector:
         return first_tickers(listed.select("ticker", "position"), self.settings.symbol_cap)
 
     def prices(self, payloads: DataFrame, roster: DataFrame) -> DataFrame:
-        """Raw bars for the wanted tickers of ``roster``, which needs only a column ``ticker``.
-
-        Spark cannot estimate the size of a freshly parsed roster, and would shuffle every response to be safe. So
-        the roster is counted, and broadcast if it is small.
-        """
+        """Raw bars for the wanted tickers of ``roster``, which needs only a column ``ticker``."""
         settings, tickers = self.settings, self.wanted_tickers(roster)
-        if roster.count() <= BROADCAST_ROW_LIMIT:
-            tickers = F.broadcast(tickers)
         feed = collect_prices(payloads, tickers, settings.providers, settings.start, settings.end).materialized()
         self._quarantine(feed.rejects)
         return feed.records.select(*RAW_DAILY_PRICE.stored_columns)
 
-    def indicators(self, payloads: DataFrame, codes: DataFrame) -> DataFrame:
-        """Raw observations for the normalized codes in the column ``indicator_code``."""
-        feed = collect_indicators(payloads, codes, self.settings.start, self.settings.end).materialized()
+    def indicators(self, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+        """Raw observations for the entries of ``catalog``, which needs only a column ``code``."""
+        feed = collect_indicators(payloads, catalog, self.settings.start, self.settings.end).materialized()
         self._quarantine(feed.rejects)
         return feed.records.select(*RAW_ECONOMIC_INDICATOR.stored_columns)
 

@@ -26,7 +26,6 @@ from quotemill.schemas import (
 )
 from quotemill.session import run_together, small_frame
 from quotemill.settings import RunSettings
-from quotemill.sources.indicator_feed import wanted_codes
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -84,7 +83,7 @@ class _FullRefresh:
         self._check_and_load(RAW_DAILY_PRICE, expected=self.collector.wanted_tickers(roster))
 
     def _indicators(self) -> None:
-        sources = self.landed.indicator_payloads, wanted_codes(self.landed.indicator_catalog)
+        sources = self.landed.indicator_payloads, self.landed.indicator_catalog
         self._collect("collect", RAW_ECONOMIC_INDICATOR, lambda: self.collector.indicators(*sources))
         self._check_and_load(RAW_ECONOMIC_INDICATOR)
 

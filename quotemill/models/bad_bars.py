@@ -2,36 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_day
 from quotemill.operators.dimensions import with_attributes
 from quotemill.operators.facts import PRICE_MEASURES, normalized_bars
-from quotemill.operators.groups import keep_highest, with_rows_below
+from quotemill.operators.groups import join_lookup, keep_highest, with_rows_below
 from quotemill.operators.series import by_date, median_of_five
 from quotemill.schemas import FACT_MEASURES
 from quotemill.session import materialize
 
-# Each oddity of a bar: how it is measured, and the floor below which it is normal however uniform the data is.
+
+class Oddity(NamedTuple):
+    """One way for a bar to be odd: its measure in SQL, and the floor below which that is normal in any data."""
+
+    measure: str
+    floor: float
+
+
 # Price distances are in units of the ticker's typical daily move.
-ODDITIES = {
-    "price_spike": ("abs(ln(close_price) - usual_level) / typical_move", 8.0),
-    "open_far_from_close": ("abs(ln(open_price / close_price)) / typical_move", 8.0),
-    "wide_range": ("abs(ln(try_divide(high_price, low_price))) / typical_move", 8.0),
-    "high_below_low": ("high_price < low_price", 0.1),
-    "outside_range": (
-        "greatest(greatest(open_price, close_price) - greatest(high_price, low_price),"
-        " least(high_price, low_price) - least(open_price, close_price))"
-        " / if(high_price IS NULL OR low_price IS NULL, NULL, close_price) / typical_move",
+AGAINST_NEIGHBOURS = {
+    "price_spike": Oddity("abs(ln(close_price / usual_close)) / typical_move", 8.0),
+    "adjustment_spike": Oddity("abs(ln(try_divide(adj_close / close_price, usual_adjustment))) / typical_move", 0.5),
+    "volume_spike": Oddity("ln(try_divide(volume + 1D, usual_volume + 1D))", 3.0),
+    "isolated_date": Oddity("ln(days_alone)", 5.0),
+}
+WITHIN_THE_BAR = {
+    "open_far_from_close": Oddity("abs(ln(open_price / close_price)) / typical_move", 8.0),
+    "wide_range": Oddity("abs(ln(try_divide(high_price, low_price))) / typical_move", 8.0),
+    "high_below_low": Oddity("high_price < low_price", 0.1),
+    "outside_range": Oddity(
+        """if(high_price >= low_price,
+              greatest(greatest(open_price, close_price) - high_price, low_price - least(open_price, close_price)),
+              NULL) / close_price / typical_move""",
         0.1,
     ),
-    "non_positive_value": ("least(open_price, high_price, low_price, adj_close, volume + 1D) <= 0", 0.1),
-    "adjustment_spike": ("abs(ln(try_divide(adj_close / close_price, usual_adjustment))) / typical_move", 0.5),
-    "volume_spike": ("ln(try_divide(volume + 1D, usual_activity))", 3.0),
-    "weekend_date": ("weekday(full_date) >= 5", 0.5),
-    "future_date": ("full_date > collected_day + 1", 0.1),
-    "isolated_date": ("ln(days_alone)", 5.0),
+    "non_positive_value": Oddity("least(open_price, high_price, low_price, adj_close, volume + 1D) <= 0", 0.1),
+    "weekend_date": Oddity("weekday(full_date) >= 5", 0.5),
+    "future_date": Oddity("full_date > collected_day + 1", 0.1),
 }
 
 # The limit of normal lies this many standard deviations above an oddity's mean over all bars.
@@ -42,67 +54,80 @@ _CLIP = 2
 _SMALLEST_TYPICAL_MOVE = 0.002
 _LARGEST_ORDINARY_MOVE = 0.3
 
+_COMPARED = (*PRICE_MEASURES, "volume")
+
 
 def suspicious_bars(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
     """The raw bars of roster tickers that are abnormal in some way, ranked from the most abnormal.
 
     Normal is learned twice: per ticker, from its neighbouring days and typical move, and over all bars, as a
-    limit for each of the ``ODDITIES``. ``score`` is the largest multiple of a limit that the bar reaches, and
-    ``reason`` names that oddity. Superseded versions are judged too. Identical rows are one, with their ``copies``.
+    limit for each oddity. ``score`` is the largest multiple of a limit that the bar reaches, and ``reason`` names
+    that oddity. Rows that differ only in when they were collected are one, with their number of ``copies``.
 
-    No limit lies below its floor. So a single pass both learns the limits and sets aside the few bars that
-    could exceed them.
+    Each day's newest version, which is the one that reaches the fact, is compared with the days around it. Every
+    version is examined on its own, in a scan that shuffles only what it flags.
     """
     passing = normalized_bars(raw_prices, keep=["source"]).where("full_date IS NOT NULL AND close_price > 0")
-    statistics = Observation()
-    candidates = materialize(
-        passing.join(_context(passing, symbols), ["ticker", "full_date"])
-        .withColumn("collected_day", utc_day("collected_at"))
-        .selectExpr(*passing.columns, *(f"double({how}) AS {name}" for name, (how, _) in ODDITIES.items()))
-        .observe(statistics, *(_learned_limit(name, floor) for name, (_, floor) in ODDITIES.items()))
-        .where(" OR ".join(f"{name} > {floor}" for name, (_, floor) in ODDITIES.items()))
-    )
-    multiples = (
-        F.struct((F.col(name) / limit).alias("score"), F.lit(name).alias("reason"))
-        for name, limit in statistics.get.items()
+    version = ["ticker", "full_date", *_COMPARED]
+    compared = _scored(_with_neighbours(passing, symbols), AGAINST_NEIGHBOURS, [*version, "typical_move"], "is_first")
+    habits = compared.where("is_first").select("ticker", "typical_move")
+    misfits = compared.where("worst.score > 1").selectExpr(*version, "worst AS misfit")
+
+    examined = join_lookup(join_lookup(passing, habits, ["ticker"]), misfits, version, how="left").withColumns(
+        {"collected_day": utc_day("collected_at"), "is_misfit": F.isnotnull("misfit")}
     )
+    identity = ["ticker", "full_date", "source", *FACT_MEASURES]
     flagged = (
-        candidates.withColumn("worst", F.greatest(*multiples))
+        _scored(examined, WITHIN_THE_BAR, [*passing.columns, "misfit"], "is_misfit")
+        .withColumn("worst", F.greatest("worst", "misfit"))
         .where("worst.score > 1")
-        .groupBy(*passing.columns, "worst.score", "worst.reason")
-        .agg(F.count("*").alias("copies"))
+        .groupBy(*identity, "worst.score", "worst.reason")
+        .agg(F.max("collected_at").alias("collected_at"), F.count("*").alias("copies"))
         .withColumn("plausibility", -F.col("score"))
     )
-    identity = ("ticker", "full_date", "source", "collected_at")
-    return with_rows_below(flagged, [], "plausibility").selectExpr(
-        "rows_below + 1 AS rank", *identity, *FACT_MEASURES, "copies", "score", "reason"
+    return with_rows_below(materialize(flagged), [], "plausibility").selectExpr(
+        "rows_below + 1 AS rank", *identity, "collected_at", "copies", "score", "reason"
     )
 
 
-def _context(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """What each roster ticker and day should look like, going by the newest versions of the days around it.
+def _with_neighbours(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each roster ticker's newest bars, beside what is usual around that day and for the ticker as a whole.
 
     The median of five days ignores up to two bad ones, yet follows a split at once.
     """
-    newest = keep_highest(bars, ["full_date", "ticker"], ["collected_at", *PRICE_MEASURES, "volume"])
-    logs = with_attributes(newest, symbols).selectExpr(
-        "ticker",
-        "full_date",
-        "ln(close_price) AS level",
-        "adj_close / close_price AS adjustment",
-        "volume + 1D AS activity",
-    )
-    series, day = by_date("ticker"), F.col("full_date")
-    gaps = F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day)
-    compared = logs.select(
-        "ticker",
-        "full_date",
-        *(median_of_five(F.col(name), series, -2).alias(f"usual_{name}") for name in logs.columns[2:]),
-        F.abs(F.col("level") - F.lag("level").over(series)).alias("move"),
-        F.least(*gaps).alias("days_alone"),
+    newest = with_attributes(keep_highest(bars, ["full_date", "ticker"], ["collected_at", *_COMPARED]), symbols)
+    series, day, close = by_date("ticker"), F.col("full_date"), F.col("close_price")
+    day_before, day_after = F.lag(day).over(series), F.lead(day).over(series)
+    compared = newest.withColumns(
+        {
+            "usual_close": median_of_five(close, series, -2),
+            "usual_adjustment": median_of_five(F.col("adj_close") / close, series, -2),
+            "usual_volume": median_of_five(F.col("volume"), series, -2),
+            "move": F.abs(F.log(close / F.lag(close).over(series))),
+            "days_alone": F.least(F.datediff(day, day_before), F.datediff(day_after, day)),
+            "is_first": day_before.isNull(),
+        }
     )
     ordinary = F.avg(F.when(F.col("move") < _LARGEST_ORDINARY_MOVE, F.col("move"))).over(Window.partitionBy("ticker"))
-    return compared.withColumn("typical_move", F.greatest(ordinary, F.lit(_SMALLEST_TYPICAL_MOVE))).drop("move")
+    return compared.withColumn("typical_move", F.greatest(ordinary, F.lit(_SMALLEST_TYPICAL_MOVE)))
+
+
+def _scored(bars: DataFrame, oddities: Mapping[str, Oddity], columns: Sequence[str], always_keep: str) -> DataFrame:
+    """The bars that could be odd or are marked by ``always_keep``, with their ``worst`` score and its reason.
+
+    No limit lies below its floor. So one pass both learns the limits and sets aside the few bars above a floor.
+    """
+    limits = Observation()
+    candidates = materialize(
+        bars.selectExpr(*columns, always_keep, *(f"double({odd.measure}) AS {name}" for name, odd in oddities.items()))
+        .observe(limits, *(_learned_limit(name, odd.floor) for name, odd in oddities.items()))
+        .where(" OR ".join([always_keep, *(f"{name} > {odd.floor}" for name, odd in oddities.items())]))
+    )
+    multiples = (
+        F.struct((F.col(name) / limit).alias("score"), F.lit(name).alias("reason"))
+        for name, limit in limits.get.items()
+    )
+    return candidates.select(*columns, always_keep, F.greatest(*multiples).alias("worst"))
 
 
 def _learned_limit(oddity: str, floor: float) -> Column:

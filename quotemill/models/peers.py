@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.vectors import unit_vectors
 from quotemill.operators.groups import top_rows
-from quotemill.session import materialize
+from quotemill.session import materialize, materialize_and_count
 from quotemill.settings import DateRange
 
 BUCKET_TICKERS = 256
@@ -39,8 +39,8 @@ def nearest_peers(
         names = shard["ticker"]
         return pa.table({"ticker": names.take(own), "peer": names.take(peers), "similarity": similarity[own, peers]})
 
-    vectors = materialize(vectors)
-    buckets = _buckets(vectors, days, bits=math.ceil(math.log2(max(vectors.count() / bucket_tickers, 1))))
+    vectors, size = materialize_and_count(vectors)
+    buckets = _buckets(vectors, days, bits=math.ceil(math.log2(max(size / bucket_tickers, 1))))
     shard_counts = buckets.groupBy("table", "bucket").agg(
         F.expr(f"greatest(bigint(round(count(*) / {bucket_tickers:d})), 1) AS shards")
     )

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import materialize
+from quotemill.session import materialize, materialize_and_count
 
 # A lookup of this many narrow rows takes some tens of megabytes on each executor.
 BROADCAST_ROW_LIMIT = 500_000
@@ -38,20 +38,20 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT, how: str = "inner"
 ) -> DataFrame:
-    """Inner join to a table of narrow rows, where null keys match each other.
+    """Inner or left join to a table of narrow rows, where null keys match each other.
 
     The lookup is counted first. Up to ``row_limit`` rows it is broadcast. Beyond that it is replicated and the
-    rows are salted, so that a hot key is still spread over many tasks.
+    rows are salted by their partition, so that even exact copies of a hot row are spread over many tasks.
     """
-    lookup = materialize(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
+    lookup, size = materialize_and_count(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
     keyed = rows.withColumn("_key", F.struct(*keys))
-    if lookup.count() <= row_limit:
-        return keyed.join(F.broadcast(lookup), "_key").drop("_key")
-    salted = keyed.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    if size <= row_limit:
+        return keyed.join(F.broadcast(lookup), "_key", how).drop("_key")
+    salted = keyed.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, ["_key", "_salt"]).drop("_key", "_salt")
+    return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:

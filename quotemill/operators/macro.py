@@ -158,8 +158,8 @@ def trailing_correlations(pairs: DataFrame, length: int = TRADING_DAYS_PER_YEAR)
     in_order = Window.partitionBy("indicator_code").orderBy("block", "position")
     position = F.row_number().over(series) - 1
     moves = {f"{name}_moved": F.when(F.col(name) != F.lag(name).over(series), position) for name in _PAIR}
-    # Filled levels compress so well that Spark would take this much work for little and merge its partitions.
-    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "indicator_code")
+    # The rows lie in partitions that were sized for the sparse observations, before these were filled.
+    spread = pairs.repartition(2 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "indicator_code")
     windows = (
         spread.withColumns({"position": position, "anchor": F.first("level").over(series), **moves})
         .withColumn("block", F.expr(f"position div {length:d}"))

@@ -98,8 +98,8 @@ def collect_prices(spark: SparkSession, data_dir: str, settings: RunSettings | N
 def collect_indicators(spark: SparkSession, data_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """Collect observations for the catalog's codes, load them as the raw indicator table and return that."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
-    codes = indicator_feed.wanted_codes(inputs.read(schemas.INDICATOR_CATALOG))
-    observations = Collector(warehouse, settings).indicators(inputs.read_for_parsing(schemas.INDICATOR_PAYLOADS), codes)
+    payloads = inputs.read_for_parsing(schemas.INDICATOR_PAYLOADS)
+    observations = Collector(warehouse, settings).indicators(payloads, inputs.read(schemas.INDICATOR_CATALOG))
     load_table(warehouse, schemas.RAW_ECONOMIC_INDICATOR, observations).raise_on_failure()
     return warehouse.read(schemas.RAW_ECONOMIC_INDICATOR).select(*schemas.RAW_ECONOMIC_INDICATOR.columns)
 

@@ -12,10 +12,9 @@ from quotemill.functions.dates import time_slices
 from quotemill.jobs import increments
 from quotemill.jobs.collection import Collector
 from quotemill.jobs.star import store_indicator_fact, store_price_fact
+from quotemill.operators.collection import collect_indicators, collect_prices
 from quotemill.plans.market_data import MarketData
 from quotemill.settings import REPORTING_DAYS, DateRange, utc_midnight
-from quotemill.sources.indicator_feed import collect_indicators, wanted_codes
-from quotemill.sources.price_feed import collect_prices
 
 
 def merge_price_increment(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
@@ -24,7 +23,7 @@ def merge_price_increment(spark: SparkSession, data_dir: str, days: DateRange =
     warehouse = data.warehouse_with_symbols()
     store_price_fact(warehouse, data.raw_prices, days)
     payloads = data.read_for_parsing(schemas.PRICE_PAYLOADS)
-    landed = collect_prices(payloads, warehouse.read(schemas.DIM_SYMBOL), start=days.start).records
+    landed = collect_prices(payloads, data.roster, start=days.start).records
     loaded_at = increments.merge_bars(warehouse, increments.new_bars(warehouse, landed, days))
     changes = increments.bar_changes(warehouse, loaded_at)
     return changes.select("ticker", "full_date", *schemas.FACT_MEASURES, "collected_at", "change")
@@ -36,7 +35,7 @@ def merge_indicator_increment(spark: SparkSession, data_dir: str, days: DateRang
     warehouse = data.warehouse_with_indicators()
     store_indicator_fact(warehouse, data.raw_indicators, days)
     payloads = data.read_for_parsing(schemas.INDICATOR_PAYLOADS)
-    landed = collect_indicators(payloads, wanted_codes(data.catalog), days.start).records
+    landed = collect_indicators(payloads, data.catalog, days.start).records
     changes = increments.observation_changes(warehouse, increments.merge_observations(warehouse, landed, days))
     return changes.select("indicator_code", "full_date", "value", "previous_value", "collected_at", "change")
 

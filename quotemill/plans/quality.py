@@ -9,12 +9,12 @@ from quotemill import schemas
 from quotemill.functions.text import normalize_code
 from quotemill.jobs.run_log import RunLog
 from quotemill.operators import audits, coverage, facts
+from quotemill.operators.collection import collect_prices
 from quotemill.operators.dimensions import roster_tickers
 from quotemill.operators.groups import union_all
 from quotemill.operators.quality import RESULT_COLUMNS, check_table
 from quotemill.plans.market_data import MarketData
 from quotemill.settings import REPORTING_DAYS, DateRange
-from quotemill.sources.price_feed import collect_prices
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -110,7 +110,7 @@ def trading_day_gaps(spark: SparkSession, data_dir: str, days: DateRange = REPOR
 def provider_reconciliation(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
     """How well each ticker's stored bars agree with the providers' latest responses."""
     data = MarketData(spark, data_dir, days)
-    fetched = collect_prices(data.read_for_parsing(schemas.PRICE_PAYLOADS), data.symbols, start=days.start).records
+    fetched = collect_prices(data.read_for_parsing(schemas.PRICE_PAYLOADS), data.roster, start=days.start).records
     return audits.reconcile_bars(facts.newest_bars(data.raw_prices, days), facts.newest_bars(fetched, days))
 
 

@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +69,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is taken on the way and costs no second pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Blocks lost with an executor are recomputed from lineage."""

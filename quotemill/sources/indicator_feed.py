@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import parse_iso_date, within
 from quotemill.functions.documents import json_object
 from quotemill.functions.numbers import parse_number
-from quotemill.functions.text import normalize_code
 from quotemill.settings import HISTORY_START
 from quotemill.sources.feeds import ParsedFeed, computed_once, provider_message, with_reject_reason
 
@@ -43,16 +42,3 @@ def parse_indicator_payloads(payloads: DataFrame, start: date = HISTORY_START, e
     exploded = judged.select("*", F.posexplode_outer("observations").alias("record_no", "observation"))
     outcomes = exploded.select("*", "observation.*").drop("observations", "observation")
     return ParsedFeed("indicator", "indicator_code", outcomes)
-
-
-def wanted_codes(catalog: DataFrame) -> DataFrame:
-    """The catalog's distinct normalized codes. An entry needs nothing but its code to be collected."""
-    return catalog.select(normalize_code("code").alias("indicator_code")).where("indicator_code != ''").distinct()
-
-
-def collect_indicators(
-    payloads: DataFrame, codes: DataFrame, start: date = HISTORY_START, end: date | None = None
-) -> ParsedFeed:
-    """Parse the responses for the normalized codes in the column ``indicator_code`` of ``codes``."""
-    normalized = payloads.withColumn("indicator_code", normalize_code("indicator_code"))
-    return parse_indicator_payloads(normalized.join(codes, "indicator_code", "left_semi"), start, end)

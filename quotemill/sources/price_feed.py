@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import parse_iso_date, within
 from quotemill.functions.documents import below_header, json_object, last_entries, let
 from quotemill.functions.numbers import parse_number, parse_whole_number
-from quotemill.functions.text import normalize_code
 from quotemill.settings import HISTORY_START
 from quotemill.sources.feeds import ParsedFeed, computed_once, provider_message, with_reject_reason
 
@@ -72,30 +71,6 @@ def parse_price_payloads(payloads: DataFrame, start: date = HISTORY_START, end:
     return ParsedFeed("price", "symbol", outcomes)
 
 
-def collect_prices(
-    payloads: DataFrame,
-    tickers: DataFrame,
-    providers: Iterable[str] | None = None,
-    start: date = HISTORY_START,
-    end: date | None = None,
-) -> ParsedFeed:
-    """Parse the responses for the wanted tickers, and name their bars by the normalized symbol.
-
-    Args:
-        payloads: Landed price responses.
-        tickers: Wanted tickers, normalized, in the column ``ticker``.
-        providers: Ignore responses of other providers. With ``None``, those without a parser are rejected.
-        start: First day to keep.
-        end: Last day to keep, if any.
-    """
-    if providers is not None:
-        payloads = payloads.where(F.col("source").isin(*check_providers(providers)))
-    wanted = payloads.withColumn("symbol", normalize_code("symbol")).join(
-        tickers.selectExpr("ticker AS symbol"), "symbol", "left_semi"
-    )
-    return parse_price_payloads(wanted, start, end)
-
-
 def _bar(day: Column, texts: Mapping[str, Column]) -> Column:
     """The shape that both providers are brought to: a date, and the values still as text."""
     absent = F.lit(None).cast("string")

@@ -20,7 +20,6 @@ from quotemill.plans import collection
 from quotemill.schemas import INDICATOR_PAYLOADS, PAYLOAD_QUARANTINE, PRICE_PAYLOADS, ROSTER_PAYLOADS
 from quotemill.session import small_frame
 from quotemill.settings import RunSettings
-from quotemill.sources.indicator_feed import wanted_codes
 from tests import by_hand
 from tests.building import frame, input_folder, stored_rows
 from tests.comparing import as_tuples, assert_same_rows
@@ -278,6 +277,11 @@ def test_prices_are_collected_for_the_chosen_days_providers_and_cap(spark, wareh
     assert_same_rows(warehouse.read(PAYLOAD_QUARANTINE).select("payload_id", "message"), [(3, "slow down")])
 
 
-def test_a_catalog_entry_needs_only_its_code_to_be_collected(spark):
+def test_a_catalog_entry_needs_only_its_code_to_be_collected(spark, warehouse):
+    body = json.dumps({"observations": [{"date": f"2023-01-0{day}", "value": "1"} for day in (1, 2, 3)]})
+    codes = ["rate ", "PRICES", "UNWANTED", " "]
+    payloads = frame(spark, INDICATOR_PAYLOADS, [dict(indicator_code=code, body=body) for code in codes])
     catalog = small_frame(spark, zip(["RATE", " rate", "prices", " ", None]), "code string")
-    assert_same_rows(wanted_codes(catalog), [("RATE",), ("PRICES",)])
+    day = date(2023, 1, 2)
+    observations = Collector(warehouse, RunSettings(day, day)).indicators(payloads, catalog)
+    assert_same_rows(observations.select("indicator_code", "date"), [("RATE", day), ("PRICES", day)])
