@@ -5,14 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.jobs.collection import Collector, Landed
-from quotemill.jobs.loading import SUCCESS, LoadResult, create_tables, load_parked_prices, load_table
+from quotemill.jobs.loading import (
+    FAILURE,
+    SUCCESS,
+    LoadResult,
+    create_tables,
+    load_parked_prices,
+    load_table,
+    park_prices,
+)
 from quotemill.jobs.refresh import refresh, refresh_incrementally
 from quotemill.jobs.star import publish_marts, rebuild_star, star_inventory
 from quotemill.plans.catalog import reports
@@ -21,6 +29,11 @@ from quotemill.settings import HISTORY_START, RunSettings
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.price_feed import PROVIDERS
 from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming.alerts import start_run_alerts
+from quotemill.streaming.ingest import start_payload_ingest
+from quotemill.streaming.prices import start_latest_quotes, start_price_upsert, start_risk_refresh
+from quotemill.streaming.quality import start_quality_windows
+from quotemill.streaming.runner import read_landing
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -49,7 +62,10 @@ def prices(spark: SparkSession, args: argparse.Namespace) -> bool:
     payloads = InputFolder(spark, args.inputs).read_for_parsing(schemas.PRICE_PAYLOADS)
     wanted = small_frame(spark, zip(args.only), "ticker string") if args.only else warehouse.read(schemas.RAW_UNIVERSE)
     collected = Collector(warehouse, _settings(args)).prices(payloads, wanted)
-    return _announce(load_table(warehouse, schemas.RAW_DAILY_PRICE, collected))
+    result = load_table(warehouse, schemas.RAW_DAILY_PRICE, collected)
+    if result.status == FAILURE and args.park:
+        park_prices(collected, args.park)
+    return _announce(result)
 
 
 def indicators(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -74,33 +90,54 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a streaming job on the files that land in <landing>/<table>/, resuming where it last stopped."""
+    start, *tables = _STREAMS[args.job]
+    streams = [read_landing(spark, f"{args.landing}/{table.name}", table, args.batch_bytes) for table in tables]
+    options = _accepted_by(start, days=RunSettings(args.start, args.end or date.max).calendar, every=args.every)
+    start(*streams, Warehouse(spark, args.warehouse), **options).awaitTermination()
+    return True
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run Spark SQL over the warehouse's tables and marts."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in (*schemas.WAREHOUSE_TABLES, schemas.PAYLOAD_QUARANTINE):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    publish_marts(warehouse, RunSettings().calendar)
+    publish_marts(warehouse)
     return _deliver(spark.sql(args.statement), args.output)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one of the ready-made queries on an input folder."""
-    query = reports()[args.name]
-    options = {"days": _settings(args).calendar, "settings": _settings(args), "start": args.start}
-    accepted = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
-    return _deliver(query(spark, args.inputs, **accepted), args.output)
-
-
+    query, settings = reports()[args.name], _settings(args)
+    options = _accepted_by(query, days=settings.calendar, settings=settings, start=args.start)
+    return _deliver(query(spark, args.inputs, **options), args.output)
+
+
+_STREAMS = {
+    "ingest": (start_payload_ingest, schemas.PRICE_PAYLOADS),
+    "upsert": (start_price_upsert, schemas.RAW_DAILY_PRICE),
+    "risk": (start_risk_refresh, schemas.RAW_DAILY_PRICE),
+    "quotes": (start_latest_quotes, schemas.RAW_DAILY_PRICE),
+    "quality": (start_quality_windows, schemas.RAW_DAILY_PRICE),
+    "alerts": (start_run_alerts, *schemas.AUDIT_LOGS),
+}
 _ARGUMENTS = {
     "--warehouse": dict(required=True, help="folder of the stored tables"),
     "--inputs": dict(required=True, help="folder with one <table>.parquet per input table"),
     "--start": dict(type=date.fromisoformat, default=HISTORY_START, help="first day (default: %(default)s)"),
-    "--end": dict(type=date.fromisoformat, help="last day, included (default: today)"),
+    "--end": dict(type=date.fromisoformat, help="last day, included (default: today; for streams, none)"),
     "--cap": dict(type=int, default=0, help="collect prices for only this many tickers (default: all)"),
     "--providers": dict(nargs="+", choices=PROVIDERS, help="price providers to accept (default: all)"),
     "--incremental": dict(action="store_true", help="add to the stored history instead of replacing it"),
     "--only": dict(nargs="+", metavar="NAME", help="the tickers or codes to collect"),
     "--output": dict(help="new folder for the whole result as Parquet (default: print the first rows)"),
+    "--park": dict(metavar="FOLDER", help="new folder in which to keep the bars as CSV if the load fails"),
+    "--landing": dict(required=True, help="folder with one subfolder of arriving Parquet files per table"),
+    "--every": dict(help="time between batches, such as '1 minute' (default: stop once caught up)"),
+    "--batch-bytes": dict(type=int, help="most bytes of files to take in one batch (default: all)"),
+    "job": dict(choices=list(_STREAMS)),
     "folder": dict(help="folder of parked CSV files"),
     "statement": dict(help="the SQL to run"),
     "name": dict(choices=list(reports()), metavar="name", help="one of: %(choices)s"),
@@ -109,10 +146,11 @@ _COMMANDS = {
     init: "--warehouse",
     run: "--warehouse --inputs --start --end --cap --providers --incremental",
     roster: "--warehouse --inputs",
-    prices: "--warehouse --inputs --start --end --cap --providers --only",
+    prices: "--warehouse --inputs --start --end --cap --providers --only --park",
     indicators: "--warehouse --inputs --start --end --only",
     unpark: "--warehouse folder",
     rebuild: "--warehouse --inputs --start --end",
+    stream: "--warehouse --landing --start --end --every --batch-bytes job",
     sql: "--warehouse --output statement",
     report: "--inputs --start --end --output name",
 }
@@ -139,6 +177,10 @@ def _settings(args: argparse.Namespace) -> RunSettings:
     return RunSettings(args.start, args.end, args.cap, args.providers and tuple(args.providers))
 
 
+def _accepted_by(function: Callable, **options) -> dict:
+    return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
+
+
 def _announce(result: LoadResult) -> bool:
     print(f"{result.table}: {result.status}, {result.rows} rows")
     return result.status == SUCCESS

@@ -22,13 +22,12 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def _decimal_text(text: ColumnOrName) -> Column:
-    return F.nullif(F.regexp_extract(text, _DECIMAL_NUMBER, 1), F.lit(""))
+    return F.regexp_extract(text, _DECIMAL_NUMBER, 1)
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """Text as a finite double; null for anything that is not a plain decimal number."""
-    number = _decimal_text(text).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return finite(_decimal_text(text).try_cast("double"))
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:

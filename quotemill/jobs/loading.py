@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from quotemill.schemas import RAW_DAILY_PRICE, WAREHOUSE_TABLES, Table
 from quotemill.settings import utc_now
-from quotemill.sources.parked_csv import read_parked_csv
+from quotemill.sources.parked_csv import park_as_csv, read_parked_csv
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 SUCCESS, WARNING, SKIPPED, FAILURE = "success", "warning", "skipped", "failure"
+PARKED_PRICE_COLUMNS = {name: kind for name, kind in RAW_DAILY_PRICE.columns.items() if name != "collected_at"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_
         if expected == 0:
             logger.warning("%s: nothing to load, keeping the stored rows", table.name)
             return LoadResult(table.name, SKIPPED)
-        warehouse.publish(table, warehouse.version(table).folders + staged if keep_stored else staged)
+        warehouse.publish(table, staged, keep_stored)
     except Exception as error:
         logger.error("%s: load failed, keeping the stored rows: %s", table.name, first_line(error))
         return LoadResult(table.name, FAILURE, error=str(error))
@@ -73,10 +74,14 @@ def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_
     return LoadResult(table.name, SUCCESS, written)
 
 
+def park_prices(bars: DataFrame, folder: str) -> None:
+    """Keep collected bars in a new folder of CSV files, for when the warehouse cannot be written."""
+    park_as_csv(bars.select(*PARKED_PRICE_COLUMNS), folder)
+
+
 def load_parked_prices(warehouse: Warehouse, folder: str) -> LoadResult:
     """Load bars that were parked as CSV as the raw price table, all stamped with the time of this load."""
-    columns = {name: kind for name, kind in RAW_DAILY_PRICE.columns.items() if name != "collected_at"}
-    return load_table(warehouse, RAW_DAILY_PRICE, read_parked_csv(warehouse.spark, folder, columns))
+    return load_table(warehouse, RAW_DAILY_PRICE, read_parked_csv(warehouse.spark, folder, PARKED_PRICE_COLUMNS))
 
 
 def first_line(error: BaseException) -> str:

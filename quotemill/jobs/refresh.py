@@ -135,4 +135,4 @@ class _IncrementalRefresh(_FullRefresh):
 
         warehouse.replace(DIM_DATE, date_dimension(self.spark, days))
         run_together(self.spark, [merge_prices, merge_indicators])
-        publish_marts(warehouse, days)
+        publish_marts(warehouse)

@@ -39,6 +39,18 @@ _SCORECARD = """
 """
 
 
+def checked_symbol_dimension(roster: DataFrame) -> DataFrame:
+    """The symbol dimension, once its keys are known to be distinct.
+
+    Raises:
+        ValueError: If two tickers hash to one key, which would silently mix their prices.
+    """
+    symbols = dimensions.symbol_dimension(roster)
+    if clash := symbols.groupBy("symbol_key").count().where("count > 1").first():
+        raise ValueError(f"Several tickers have the symbol_key {clash.symbol_key}; exclude all but one")
+    return symbols
+
+
 def checked_indicator_dimension(catalog: DataFrame) -> DataFrame:
     """The indicator dimension, after a warning for each kind of catalog entry that it leaves out.
 
@@ -86,12 +98,18 @@ def rebuild_star(
         raw: Where the raw tables are read from; by default the warehouse itself.
     """
     spark, raw, loaded_at = warehouse.spark, raw or warehouse, utc_now()
-    indicators = checked_indicator_dimension(catalog)
+    symbols, indicators = run_together(
+        spark,
+        [
+            lambda: checked_symbol_dimension(raw.read(schemas.RAW_UNIVERSE)),
+            lambda: checked_indicator_dimension(catalog),
+        ],
+    )
     run_together(
         spark,
         [
             lambda: warehouse.replace(schemas.DIM_DATE, dimensions.date_dimension(spark, days)),
-            lambda: warehouse.replace(schemas.DIM_SYMBOL, dimensions.symbol_dimension(raw.read(schemas.RAW_UNIVERSE))),
+            lambda: warehouse.replace(schemas.DIM_SYMBOL, symbols),
             lambda: warehouse.replace(schemas.DIM_INDICATOR, indicators),
         ],
     )
@@ -102,7 +120,7 @@ def rebuild_star(
             lambda: store_indicator_fact(warehouse, raw.read(schemas.RAW_ECONOMIC_INDICATOR), days, loaded_at),
         ],
     )
-    publish_marts(warehouse, days)
+    publish_marts(warehouse)
 
 
 def stored_bars(warehouse: Warehouse) -> DataFrame:
@@ -116,13 +134,15 @@ def stored_observations(warehouse: Warehouse) -> DataFrame:
     return facts.with_dates(warehouse.read(schemas.FACT_ECONOMIC_INDICATOR)).join(codes, "indicator_key")
 
 
-def publish_marts(warehouse: Warehouse, days: DateRange) -> None:
+def publish_marts(warehouse: Warehouse) -> None:
     """Create or replace the three marts as views over the stored star schema, for SQL to query by name.
 
     The views store no rows. They work on surrogate keys and join names last, so a query shuffles the fact once.
+    Other sessions of the same application find them under ``global_temp``.
     """
     bars, symbols, key = stored_bars(warehouse), warehouse.read(schemas.DIM_SYMBOL), "symbol_key"
-    levels = indicator_levels(stored_observations(warehouse), days)
+    calendar_end = warehouse.read(schemas.DIM_DATE).agg(F.max("full_date")).scalar()
+    levels = indicator_levels(stored_observations(warehouse), calendar_end)
     marts = (
         performance_mart(bars, symbols, key),
         risk_mart(bars, symbols, key),
@@ -130,6 +150,7 @@ def publish_marts(warehouse: Warehouse, days: DateRange) -> None:
     )
     for name, mart in zip(MART_NAMES, marts):
         mart.createOrReplaceTempView(name)
+        mart.createOrReplaceGlobalTempView(name)
 
 
 def scorecard(spark: SparkSession) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import calendar_parts, date_key, days_from, is_weekday
-from quotemill.functions.text import normalize_code, surrogate_key
+from quotemill.functions.text import normalize_code, strip, surrogate_key
 from quotemill.operators.groups import top_rows
 from quotemill.schemas import DIM_DATE
 from quotemill.settings import DEFAULT_MARKET, DateRange
@@ -39,8 +39,11 @@ def date_dimension(spark: SparkSession, days: DateRange) -> DataFrame:
 
 
 def listings(roster: DataFrame) -> DataFrame:
-    """The roster's rows that have a ticker, with the ticker normalized."""
-    return roster.withColumn("ticker", normalize_code("ticker")).where("ticker != ''")
+    """The roster's rows that have a ticker, with the ticker normalized.
+
+    Blanks are dropped first, because Catalyst would copy a filter on the result to every table joined with it.
+    """
+    return roster.where(strip("ticker") != "").withColumn("ticker", normalize_code("ticker"))
 
 
 def roster_tickers(roster: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,12 +26,12 @@ _SMALLEST_SPAN = 1e-9
 _PAIR = ("level", "market_return")
 
 
-def hold_until_next(changes: DataFrame, days: DateRange) -> DataFrame:
-    """Repeat each row on the weekdays from its ``full_date`` until the indicator's next row or the calendar's end.
+def hold_until_next(changes: DataFrame, end: date | Column) -> DataFrame:
+    """Repeat each row on the weekdays from its ``full_date`` until the indicator's next row or until ``end``.
 
     Only the sparse rows are shuffled and sorted; no grid of all indicators and days is joined.
     """
-    last_day = F.coalesce(F.lead("full_date").over(by_date("indicator_code")) - 1, F.lit(days.end))
+    last_day = F.coalesce(F.lead("full_date").over(by_date("indicator_code")) - 1, F.lit(end))
     return (
         changes.withColumn("last_day", last_day)
         .withColumn("full_date", F.explode(days_from("full_date", "last_day")))
@@ -39,14 +40,14 @@ def hold_until_next(changes: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
-def indicator_levels(observations: DataFrame, days: DateRange, carry_non_trading: bool = False) -> DataFrame:
-    """Each indicator's ``level`` on every weekday from its first observation on. Levels never expire or look ahead.
+def indicator_levels(observations: DataFrame, end: date | Column, carry_non_trading: bool = False) -> DataFrame:
+    """Each indicator's ``level`` on every weekday from its first observation to ``end``.
 
-    By default an observation dated on a weekend is never seen, although monthly series are dated the 1st whatever
-    day that is. With ``carry_non_trading`` it takes effect on the Monday after.
+    Levels never expire or look ahead. By default an observation dated on a weekend is never seen, although monthly
+    series are dated the 1st whatever day that is. With ``carry_non_trading`` it takes effect on the Monday after.
     """
     seen = observations if carry_non_trading else observations.where(is_weekday("full_date"))
-    return hold_until_next(seen.selectExpr("indicator_code", "full_date", "value AS level"), days)
+    return hold_until_next(seen.selectExpr("indicator_code", "full_date", "value AS level"), end)
 
 
 def forward_filled(observations: DataFrame, indicators: DataFrame, days: DateRange) -> DataFrame:
@@ -70,7 +71,7 @@ def forward_filled(observations: DataFrame, indicators: DataFrame, days: DateRan
         latest(F.when(is_seen, F.col("full_date"))).alias("observation_date"),
         latest(F.col("observed")).alias("value_with_weekends"),
     )
-    return hold_until_next(states, days)
+    return hold_until_next(states, days.end)
 
 
 def as_known(versions: DataFrame, indicators: DataFrame, days: DateRange) -> DataFrame:
@@ -87,7 +88,7 @@ def as_known(versions: DataFrame, indicators: DataFrame, days: DateRange) -> Dat
         .join(indicators.select("indicator_code"), "indicator_code")
     )
     states = arrivals.withColumn("known", F.max("known").over(up_to_date("indicator_code")))
-    return hold_until_next(states, days).selectExpr(
+    return hold_until_next(states, days.end).selectExpr(
         "indicator_code",
         "full_date",
         "known.observation_date",

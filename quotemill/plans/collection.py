@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.jobs.collection import Collector, quarantine
-from quotemill.jobs.loading import load_parked_prices, load_table
+from quotemill.jobs.loading import PARKED_PRICE_COLUMNS, load_parked_prices, load_table, park_prices
 from quotemill.operators import universe
 from quotemill.operators.groups import union_all
 from quotemill.session import scratch_path
 from quotemill.settings import RunSettings
 from quotemill.sources import indicator_feed, price_feed, roster_feed
 from quotemill.sources.inputs import InputFolder
-from quotemill.sources.parked_csv import park_as_csv
 from quotemill.sources.warehouse import Warehouse
 
 _MEMBER_COLUMNS = ("payload_id", "row_no", "index_source", "ticker", "company_name", "sector")
@@ -106,11 +105,10 @@ def collect_indicators(spark: SparkSession, data_dir: str, settings: RunSettings
 
 def reload_prices_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park all raw bars as CSV, as during a warehouse outage, then load the files and return the stored rows."""
-    bars = InputFolder(spark, data_dir).read(schemas.RAW_DAILY_PRICE).drop("collected_at")
     parked, warehouse = scratch_path(spark, "parked"), Warehouse.scratch(spark)
-    park_as_csv(bars, parked)
+    park_prices(InputFolder(spark, data_dir).read(schemas.RAW_DAILY_PRICE), parked)
     load_parked_prices(warehouse, parked).raise_on_failure()
-    return warehouse.read(schemas.RAW_DAILY_PRICE).select(*bars.columns)
+    return warehouse.read(schemas.RAW_DAILY_PRICE).select(*PARKED_PRICE_COLUMNS)
 
 
 def _bars_of(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:

@@ -80,7 +80,7 @@ class MarketData(InputFolder):
     @cached_property
     def levels(self) -> DataFrame:
         """The observations dated on weekdays, carried forward onto every weekday."""
-        return indicator_levels(self.observations, self.days)
+        return indicator_levels(self.observations, self.days.end)
 
     def warehouse_with_symbols(self) -> Warehouse:
         """A new warehouse that holds the symbol dimension."""

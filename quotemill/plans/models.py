@@ -54,7 +54,7 @@ def robust_beta(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_
 def macro_factor_model(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
     """How each ticker's daily return depends jointly on the market, policy rate moves and inflation."""
     data = MarketData(spark, data_dir, days)
-    return macro_betas(data.returns, indicator_levels(data.observations, days, carry_non_trading=True))
+    return macro_betas(data.returns, indicator_levels(data.observations, days.end, carry_non_trading=True))
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:

@@ -7,12 +7,14 @@ every write goes to a new folder, and becomes visible only when a small numbered
     <root>/<table>/versions/<number>.json
 
 Readers follow the highest number and so never see the leftovers of a stopped write. Nothing is ever deleted or
-moved; ``unused_folders`` tells a retention job what it may expire. Each table takes one writer at a time.
+moved; ``unused_folders`` tells a retention job what it may expire. Appends may overlap; any other change
+needs the table to itself.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
@@ -38,11 +40,12 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of: its data folders, and the last batch that each stream has put in."""
+    """What a table consists of: its data folders, the last batch that each stream has put in, and its columns."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch is already part of the table."""
@@ -63,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Folder(spark, self.root)
+        self._committing = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -90,8 +94,8 @@ class Warehouse:
         return reader.parquet(*(f"{self.root}/{table.name}/{folder}" for folder in folders))
 
     def stored_column_names(self, table: Table) -> list[str]:
-        """The published columns that the table was created with, in order."""
-        return list(json.loads(self._files.read_text(_schema_file(table))))
+        """The columns that the table was last written with, in order, without those for bookkeeping."""
+        return [name for name in self.version(table).columns if name not in table.bookkeeping]
 
     def unused_folders(self, table: Table) -> list[str]:
         """Paths of data folders that the current version does not use: replaced rows and stopped writes."""
@@ -118,9 +122,21 @@ class Warehouse:
         names = self._files.names(f"{table.name}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
 
-    def publish(self, table: Table, folders: Sequence[str]) -> None:
-        """Make staged folders the whole content of the table."""
-        self._commit(table, self.version(table), folders)
+    def publish(
+        self, table: Table, folders: Sequence[str], keep_stored: bool = False, batch: Batch | None = None
+    ) -> None:
+        """Make staged folders the whole content of the table, or with ``keep_stored`` add them to it.
+
+        The folders do not depend on what is stored, so after losing a race they are simply published again.
+        """
+        with self._committing:
+            while True:
+                base = self.version(table)
+                try:
+                    return self._commit(table, base, [*base.folders, *folders] if keep_stored else folders, batch)
+                except FileExistsError:
+                    if self.version(table).number == base.number:
+                        raise
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows. If the write fails, the old ones stay."""
@@ -128,9 +144,8 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching earlier ones."""
-        base = self.version(table)
-        if not base.holds(batch):
-            self._commit(table, base, base.folders + self.stage(table, rows), batch)
+        if batch is None or not self.version(table).holds(batch):
+            self.publish(table, self.stage(table, rows), keep_stored=True, batch=batch)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have left in many small folders. Its rows do not change."""
@@ -171,11 +186,10 @@ class Warehouse:
         return [row[0] for row in rows.selectExpr(table.period).distinct().collect()]
 
     def _commit(self, table: Table, base: Version, folders: Sequence[str], batch: Batch | None = None) -> None:
-        if not self._files.exists(_schema_file(table)):
-            self._files.publish_text(_schema_file(table), json.dumps(dict(table.columns)))
         batches = {**base.batches, batch.stream: batch.number} if batch else base.batches
-        version = Version(base.number + 1, list(folders), batches)
-        self._files.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
+        version = Version(base.number + 1, list(folders), batches, table.stored_columns)
+        with self._committing:
+            self._files.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
 
     def _latest_number(self, table: Table) -> int:
         """Version numbers have no gaps, so bisection finds the last one without listing a long history."""
@@ -193,7 +207,3 @@ class Warehouse:
 
 def _version_file(table: Table, number: int) -> str:
     return f"{table.name}/versions/{number:08d}.json"
-
-
-def _schema_file(table: Table) -> str:
-    return f"{table.name}/schema.json"

@@ -6,8 +6,9 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotemill.jobs.star import checked_indicator_dimension
+from quotemill.jobs.star import checked_indicator_dimension, checked_symbol_dimension
 from quotemill.operators import dimensions, facts, macro, performance, risk, technical
 from quotemill.schemas import INDICATOR_CATALOG, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, RAW_UNIVERSE
 from quotemill.session import small_frame
@@ -60,6 +61,12 @@ def test_a_ticker_takes_each_attribute_on_its_own_and_keeps_its_key(spark):
     assert dimensions.symbol_dimension(frame(spark, RAW_UNIVERSE, listings[:1])).first().symbol_key == key
 
 
+def test_tickers_that_share_a_key_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(dimensions, "surrogate_key", F.length)
+    with pytest.raises(ValueError, match="symbol_key 3"):
+        checked_symbol_dimension(frame(spark, RAW_UNIVERSE, [{"ticker": one} for one in ("AAA", "BBB", "CC", "cc")]))
+
+
 def test_unusable_catalog_entries_are_reported(spark, caplog):
     entries = catalog(spark, ("rate", None, "s"), (" Rate", "First", "s"), ("RATE", "Second", "s"), ("", "None", "s"))
     dimension = checked_indicator_dimension(entries)
@@ -142,7 +149,7 @@ def test_weekend_observations_count_only_on_request(spark, carry_non_trading, st
     )
     prices = series_frame(spark, "price", {ticker: CLOSES[ticker] for ticker in ("AAA", "BBB")}, FIRST)
     mart = macro.macro_mart(
-        macro.indicator_levels(observations, DAYS, carry_non_trading),
+        macro.indicator_levels(observations, DAYS.end, carry_non_trading),
         performance.with_daily_return(prices),
         dimensions.indicator_dimension(catalog(spark, *((code, "Name", "s") for code in ("RATE", "FLAT", "EMPTY")))),
     )

@@ -101,10 +101,10 @@ def test_marts_outlast_a_stop_and_a_restart_finishes_the_run(spark, warehouse, f
     runs = [refresh(warehouse, landed(spark, first_day), SETTINGS)]
     before = published_prices(spark)
 
-    def publish_all_but_the_price_fact(table, folders, publish=warehouse.publish):
+    def publish_all_but_the_price_fact(table, *staged, publish=warehouse.publish, **options):
         if table is schemas.FACT_DAILY_PRICE:
             raise OSError("power cut")
-        publish(table, folders)
+        publish(table, *staged, **options)
 
     with monkeypatch.context() as patched:
         patched.setattr(warehouse, "publish", publish_all_but_the_price_fact)
@@ -152,3 +152,13 @@ def test_each_step_can_be_run_on_its_own(spark, warehouse, first_day, tmp_path):
     assert_same_rows(spark.read.parquet(answer), [("AAA", 0.0), ("BBB", -0.5)])
     assert_same_rows(spark.read.parquet(report).select("date"), [(date(2023, 1, 4),)] * 2)
     assert main(["prices", *stored, *inputs, "--only", "unknown"], spark) == 1
+
+
+def test_bars_that_cannot_be_loaded_are_parked_for_later(spark, warehouse, first_day, tmp_path):
+    blocked, parked = tmp_path / "blocked", str(tmp_path / "parked")
+    blocked.mkdir()
+    (blocked / schemas.RAW_DAILY_PRICE.name).write_text("A file where the table's folder should be")
+    collect = ["prices", "--warehouse", str(blocked), "--inputs", first_day, "--only", "aaa", "--park", parked]
+    assert main(collect, spark) == 1
+    assert main(["unpark", "--warehouse", warehouse.root, parked], spark) == 0
+    assert_same_rows(warehouse.read(schemas.RAW_DAILY_PRICE).select("symbol", "close"), [("AAA", 10.0), ("AAA", 11.0)])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
+from quotemill.cli import main
 from quotemill.jobs.increments import STORED_RISK, named_bars
 from quotemill.operators.dimensions import symbol_dimension
 from quotemill.plans.sql import statement
@@ -83,6 +84,16 @@ def test_fact_and_risk_follow_corrections(warehouse, run_with_a_stop, expected):
     assert_same_rows(warehouse.read(STORED_RISK), expected("stream_risk_refresh"))
 
 
+def test_one_run_can_take_the_waves_in_reverse_as_separate_batches(spark, warehouse, land, expected, tmp_path):
+    for wave in reversed(WAVES):
+        land(RAW_DAILY_PRICE, wave)
+    places = ["--warehouse", warehouse.root, "--landing", str(tmp_path / "landing")]
+    assert main(["stream", "upsert", *places, "--batch-bytes", "1"], spark) == 0
+    fact = expected("stream_price_upsert")
+    assert_same_rows(named_bars(warehouse).select(fact.column_names), fact)
+    assert warehouse.version(schemas.FACT_DAILY_PRICE).number == 2
+
+
 def test_latest_quotes_follow_corrections(warehouse, run_with_a_stop, expected):
     def start(stream):
         return prices.start_latest_quotes(stream, warehouse, REPORTING_DAYS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.jobs import increments
-from quotemill.jobs.loading import create_tables, load_parked_prices, load_table, prepare_for_load
+from quotemill.jobs.loading import create_tables, load_parked_prices, load_table, park_prices, prepare_for_load
 from quotemill.jobs.run_log import RunLog, append_check_results, append_stage_records
 from quotemill.operators.dimensions import symbol_dimension
 from quotemill.schemas import DIM_SYMBOL, FACT_DAILY_PRICE, RAW_DAILY_PRICE, RAW_UNIVERSE
-from quotemill.session import shared_folder, small_frame
+from quotemill.session import run_together, shared_folder, small_frame
 from quotemill.settings import REPORTING_DAYS, utc_now
-from quotemill.sources.parked_csv import park_as_csv
 from quotemill.sources.warehouse import Batch, Warehouse
 from tests.building import at, bar, frame, weekdays
 from tests.comparing import as_tuples, assert_same_rows
@@ -107,6 +107,22 @@ def test_a_batch_is_appended_at_most_once(spark, warehouse):
     assert stored_tickers(warehouse) == ["A", "B", "C"] and len(warehouse.version(RAW_UNIVERSE).folders) == 1
 
 
+def test_overlapping_appends_all_arrive(spark, warehouse):
+    run_together(spark, [partial(warehouse.append, RAW_UNIVERSE, roster(spark, ticker)) for ticker in "ABCDEF"])
+    assert stored_tickers(warehouse) == list("ABCDEF")
+
+
+def test_an_append_that_loses_a_race_to_another_process_is_published_again(spark, warehouse, monkeypatch):
+    def commit_too_late(*details, commit=warehouse._commit):
+        monkeypatch.undo()
+        Warehouse(spark, warehouse.root).append(RAW_UNIVERSE, roster(spark, "FIRST"))
+        commit(*details)
+
+    monkeypatch.setattr(warehouse, "_commit", commit_too_late)
+    warehouse.append(RAW_UNIVERSE, roster(spark, "SECOND"))
+    assert stored_tickers(warehouse) == ["FIRST", "SECOND"]
+
+
 def test_a_second_writer_is_noticed_instead_of_overwritten(spark, warehouse):
     def while_another_commits(stored, incoming):
         Warehouse(spark, warehouse.root).append(RAW_UNIVERSE, roster(spark, "OTHER"))
@@ -149,7 +165,7 @@ def test_parked_rows_come_back_unchanged(spark, warehouse, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, None, math.nan, -math.inf, 1e21]
     rows = [bar(symbol, date(1970, 1, 1), close, volume=2**63 - 1) for symbol in symbols for close in numbers]
     rows += [bar(None, None, None, source="")] * 2
-    park_as_csv(frame(spark, RAW_DAILY_PRICE, rows).drop("collected_at"), str(tmp_path / "parked"))
+    park_prices(frame(spark, RAW_DAILY_PRICE, rows), str(tmp_path / "parked"))
     assert load_parked_prices(warehouse, str(tmp_path / "parked")).status == "success"
 
     stored = warehouse.read(RAW_DAILY_PRICE).drop("payload_id")
