@@ -25,6 +25,9 @@ _ALL_BUT_TABLE_MARKUP = (
     rf"|(?!/?(?:table|tr|td|th)[\s/>])[a-z/!?]{_TAG_REST})"
 )
 _ENTITY = r"\A&(#[0-9]{1,8};?|#[xX][0-9a-fA-F]{1,7};?|[A-Za-z][A-Za-z0-9]*+;?)"
+# HTML reads the numbers 128 to 159 as Windows-1252 rather than as Unicode.
+_CONTROL_CODES = "".join(map(chr, range(128, 160)))
+_MEANT_BY_CONTROL_CODES = "".join(html.unescape(f"&#{ord(code)};") for code in _CONTROL_CODES)
 
 
 def let(value: Column, body) -> Column:
@@ -104,7 +107,8 @@ def decode_entities(text: ColumnOrName) -> Column:
         )
         code_unit = F.lpad(hex_digits, 8, "0")
         is_character = code_unit.rlike("^(?!0000D[89A-F]|00000000)00(?:0.|10)")
-        return F.when(is_character, F.decode(F.unhex(code_unit), "UTF-32")).otherwise(F.try_element_at(named, name))
+        numbered = F.translate(F.decode(F.unhex(code_unit), "UTF-32"), _CONTROL_CODES, _MEANT_BY_CONTROL_CODES)
+        return F.when(is_character, numbered).otherwise(F.try_element_at(named, name))
 
     def decoded(piece: Column) -> Column:
         replacement = let(F.regexp_extract(piece, _ENTITY, 1), character)

@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import relative_change
 from quotemill.jobs.star import stored_bars, stored_observations
 from quotemill.operators import facts
 from quotemill.operators.dimensions import merged_symbols, symbol_dimension
-from quotemill.operators.performance import RETURN_COLUMNS, with_returns
+from quotemill.operators.groups import join_lookup
+from quotemill.operators.performance import HORIZONS, RETURN_COLUMNS, with_returns
 from quotemill.operators.risk import RISK_FIGURES, risk_figures
+from quotemill.operators.series import up_to_date
 from quotemill.schemas import DIM_INDICATOR, DIM_SYMBOL, FACT_DAILY_PRICE, FACT_ECONOMIC_INDICATOR, Table, quarter_of
 from quotemill.session import cached
 from quotemill.settings import DateRange, utc_now
@@ -26,6 +29,7 @@ STORED_PERFORMANCE = Table(
     "stored_performance",
     dict(ticker="string", full_date="date", adj_close_used="double", **dict.fromkeys(RETURN_COLUMNS, "double")),
     key=("ticker", "full_date"),
+    bookkeeping=dict(first_price="double"),
     period=quarter_of("full_date"),
 )
 STORED_RISK = Table(
@@ -34,6 +38,9 @@ STORED_RISK = Table(
     key=("ticker",),
 )
 
+# Calendar days that hold the longest horizon's rows even over holidays.
+_LOOK_BACK_DAYS = 45
+
 
 def new_bars(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> DataFrame:
     """Raw rows reduced to one per day and ticker of the stored symbol dimension."""
@@ -95,18 +102,51 @@ def observation_changes(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
     return stored_observations(warehouse).withColumn("previous_value", before).withColumn("change", F.expr(change))
 
 
+def store_performance(warehouse: Warehouse) -> None:
+    """Replace the stored copy of the performance mart by the returns of the whole price fact."""
+    returns = with_returns(named_bars(warehouse), "symbol_key").withColumn("first_price", _first_price_read())
+    warehouse.replace(STORED_PERFORMANCE, returns.withColumnRenamed("price", "adj_close_used"))
+
+
 def update_performance(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> None:
     """Merge raw bars into the price fact and bring the stored copy of the performance mart up to date.
 
-    A bar can change returns on its own day and later, but never earlier. So only the tickers with new bars are
-    recomputed, and only their rows from the earliest new bar on are rewritten.
+    A bar can change returns on its own day and later, but never earlier. So each ticker is rewritten only from its
+    earliest new bar on, and of its past only the few weeks that those returns look back to are shuffled.
     """
     with cached(new_bars(warehouse, raw_prices, days)) as bars:
         merge_bars(warehouse, bars)
         touched = bars.groupBy("symbol_key", "ticker").agg(F.min("full_date").alias("changed_from"))
-        returns = with_returns(stored_bars(warehouse).join(touched, "symbol_key"), "symbol_key")
-        affected = returns.where("full_date >= changed_from").withColumnRenamed("price", "adj_close_used")
-        warehouse.upsert(STORED_PERFORMANCE, affected)
+        scope = touched.join(_look_backs(warehouse.read(STORED_PERFORMANCE), touched), "ticker", "left")
+        history = join_lookup(stored_bars(warehouse), scope, ["symbol_key"])
+    recomputed = (
+        with_returns(history.where("read_from IS NULL OR full_date >= read_from"), "symbol_key")
+        .withColumn("first_price", F.when(F.isnull("read_from"), _first_price_read()).otherwise(F.col("first_price")))
+        .withColumn("cumulative_return", relative_change("price", "first_price"))
+        .where("full_date >= changed_from")
+    )
+    warehouse.upsert(STORED_PERFORMANCE, recomputed.withColumnRenamed("price", "adj_close_used"))
+
+
+def _first_price_read() -> Column:
+    return F.first("price").over(up_to_date("symbol_key"))
+
+
+def _look_backs(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Where each ticker's recomputation can start, and its first price, which then cannot have changed.
+
+    A ticker with too few rows just before its change gets no row here, and is read in full.
+    """
+    earliest = touched.agg(F.min("changed_from") - _LOOK_BACK_DAYS).scalar()
+    return (
+        stored.where(F.col("full_date") >= earliest)
+        .join(touched, "ticker")
+        .where(F.datediff("changed_from", "full_date").between(1, _LOOK_BACK_DAYS))
+        .groupBy("ticker", "first_price")
+        .agg(F.count("*").alias("rows"), F.min("full_date").alias("read_from"))
+        .where(F.col("rows") >= max(HORIZONS.values()))
+        .drop("rows")
+    )
 
 
 def update_risk(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> None:

@@ -57,6 +57,9 @@ def refresh_performance_increment(
     """Store the performance mart as of the first cut-off, then bring it up to each later one and to the present."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_symbols()
-    for collected_then in time_slices("collected_at", [utc_midnight(day) for day in cutoffs]):
+    collected_first, *later = time_slices("collected_at", [utc_midnight(day) for day in cutoffs])
+    store_price_fact(warehouse, data.raw_prices.where(collected_first), days)
+    increments.store_performance(warehouse)
+    for collected_then in later:
         increments.update_performance(warehouse, data.raw_prices.where(collected_then), days)
-    return warehouse.read(increments.STORED_PERFORMANCE)
+    return warehouse.read(increments.STORED_PERFORMANCE).select(*increments.STORED_PERFORMANCE.columns)

@@ -86,7 +86,7 @@ ROSTER_BODIES = {
         <script>show("<table><tr><th>Symbol</th><th>Security</th></tr></table>")</script>
         <TABLE id='a>b'><thead><TR><th>Subsector<th>Symbol</th><th>Security</th><th>GICS&#32;Sector<sup>[3]</sup></TR>
         </thead><tr><td>x</td><td><a href="#" title="a > b">bb.b</a><br></td><td>&nbsp;Beta &amp; Co
-        </td><td>R&D &lt;b&gt; &eacute;&#233;&#x1F600;&apos; &amp;amp; 1 < 2 &unknown;</td></tr>
+        </td><td>R&D &lt;b&gt; &eacute;&#233;&#x1F600;&#150;&apos; &amp;amp; 1 < 2 &unknown;</td></tr>
         <tr><td></td><td>&nbsp;</td><td>No ticker</td></tr><tr></tr>
         <tr><td>x<td>short<tr><td><td>007<td><td></TABLE>""",
         "<table><tr><th>Security symbol</th></tr><tr><td>one</td></tr>",

@@ -17,12 +17,13 @@ from quotemill.jobs import increments
 from quotemill.jobs.loading import create_tables, load_parked_prices, load_table, park_prices, prepare_for_load
 from quotemill.jobs.run_log import RunLog, append_check_results, append_stage_records
 from quotemill.operators.dimensions import symbol_dimension
+from quotemill.plans.sql import statement
 from quotemill.schemas import DIM_SYMBOL, FACT_DAILY_PRICE, RAW_DAILY_PRICE, RAW_UNIVERSE
 from quotemill.session import run_together, shared_folder, small_frame
 from quotemill.settings import REPORTING_DAYS, utc_now
 from quotemill.sources.warehouse import Batch, Warehouse
-from tests.building import at, bar, frame, weekdays
-from tests.comparing import as_tuples, assert_same_rows
+from tests.building import at, bar, frame, input_folder, weekdays
+from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
 def roster(spark, *tickers: str):
@@ -223,6 +224,20 @@ def test_a_late_first_bar_changes_the_stored_returns_of_later_years(spark, with_
     )
 
 
+def test_increments_in_any_order_give_the_mart_of_all_rows(spark, with_symbols, tmp_path):
+    days = weekdays(150)
+    base = [bar(ticker, day, 10.0 + at % 17) for ticker in ("AAA", "BBB") for at, day in enumerate(days[:100])]
+    after_a_halt = bar("BBB", days[149], 3.0)
+    corrections = [bar("AAA", days[60], None, 1), bar("BBB", days[0], None, 1)]
+    arrivals = [base, [bar("AAA", days[100], 7.0), after_a_halt], corrections, [bar("BBB", days[80], 2.0, 2)]]
+    for rows in arrivals:
+        increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), REPORTING_DAYS)
+    listed = [{"ticker": "AAA"}, {"ticker": "BBB"}]
+    at_once = input_folder(tmp_path / "at_once", raw_daily_price=sum(arrivals, []), raw_universe=listed)
+    stored = with_symbols.read(increments.STORED_PERFORMANCE).drop("first_price")
+    assert_same_rows(stored, run_sql(at_once, statement("refresh_performance_increment")))
+
+
 def test_departed_tickers_stay_and_an_empty_roster_changes_nothing(spark, with_symbols):
     def after(*tickers):
         increments.merge_symbols(with_symbols, roster(spark, *tickers))
