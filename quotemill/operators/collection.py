@@ -37,16 +37,17 @@ def collect_prices(
     """
     if providers is not None:
         payloads = payloads.where(F.col("source").isin(*check_providers(providers)))
-    return parse_price_payloads(_only_wanted(payloads, "symbol", tickers, "ticker"), start, end)
+    return parse_price_payloads(only_wanted(payloads, "symbol", tickers, "ticker"), start, end)
 
 
 def collect_indicators(
     payloads: DataFrame, catalog: DataFrame, start: date = HISTORY_START, end: date | None = None
 ) -> ParsedFeed:
     """Parse the responses for the codes in the column ``code``. An entry needs nothing else to be collected."""
-    return parse_indicator_payloads(_only_wanted(payloads, "indicator_code", catalog, "code"), start, end)
+    return parse_indicator_payloads(only_wanted(payloads, "indicator_code", catalog, "code"), start, end)
 
 
-def _only_wanted(payloads: DataFrame, entity: str, wanted: DataFrame, column: str) -> DataFrame:
+def only_wanted(rows: DataFrame, entity: str, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``entity``, which is normalized on the way, is among the non-blank names in ``column``."""
     names = wanted.select(normalize_code(column).alias(entity)).where(F.col(entity) != "").distinct()
-    return join_lookup(payloads.withColumn(entity, normalize_code(entity)), names, [entity])
+    return join_lookup(rows.withColumn(entity, normalize_code(entity)), names, [entity])

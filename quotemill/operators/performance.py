@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import calendar_parts
 from quotemill.functions.numbers import relative_change
 from quotemill.functions.stats import TRADING_DAYS_PER_MONTH, TRADING_DAYS_PER_WEEK
+from quotemill.operators.collection import only_wanted
 from quotemill.operators.dimensions import with_attributes
+from quotemill.operators.facts import PRICE_MEASURES, listed_bars
 from quotemill.operators.groups import top_rows
 from quotemill.operators.series import by_date, up_to_date
 from quotemill.settings import DateRange
@@ -56,27 +58,27 @@ def performance_mart(bars: DataFrame, symbols: DataFrame, key: str = "ticker") -
 
 
 def returns_slice(
-    prices: DataFrame,
+    raw_prices: DataFrame,
     symbols: DataFrame,
+    days: DateRange,
     shown: DateRange,
     sectors: Sequence[str] | None = None,
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Returns for the chosen days, sectors and tickers, with ``range_return`` since the first day shown.
 
-    Other tickers and later days are dropped before the window. Earlier days are dropped only after it, because
-    the returns look back to them.
+    Other tickers and later days are dropped from the raw rows, before anything is sorted. Earlier days are dropped
+    only after the window, because the returns look back to them.
     """
     for column, wanted in (("sector", sectors), ("ticker", tickers)):
         if wanted is not None:
             symbols = symbols.where(F.col(column).isin(list(wanted)))
-    history = with_attributes(prices.where(F.col("full_date") <= shown.end), symbols, "sector")
+    chosen = only_wanted(raw_prices, "symbol", symbols, "ticker")
+    history = listed_bars(chosen, symbols, DateRange(days.start, min(days.end, shown.end)), PRICE_MEASURES)
     range_return = relative_change("price", F.first("price").over(up_to_date("ticker")))
-    return (
-        with_returns(history)
-        .where(F.col("full_date") >= shown.start)
-        .select("ticker", "sector", "full_date", *RETURN_COLUMNS, range_return.alias("range_return"))
-    )
+    in_range = with_returns(history).where(F.col("full_date") >= shown.start).withColumn("range_return", range_return)
+    described = with_attributes(in_range, symbols, "sector")
+    return described.select("ticker", "sector", "full_date", *RETURN_COLUMNS, "range_return")
 
 
 def roll_up_bars(bars: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:

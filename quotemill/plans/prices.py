@@ -71,8 +71,8 @@ def returns_dashboard_slice(
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The returns chart for the days, sectors and tickers chosen. ``None`` chooses all."""
-    data = MarketData(spark, data_dir, DateRange(days.start, min(days.end, shown.end)))
-    return performance.returns_slice(data.prices, data.symbols, shown, sectors, tickers)
+    data = MarketData(spark, data_dir, days)
+    return performance.returns_slice(data.raw_prices, data.symbols, days, shown, sectors, tickers)
 
 
 def volume_trend(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:

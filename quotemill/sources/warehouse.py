@@ -6,9 +6,9 @@ every write goes to a new folder, and becomes visible only when a small numbered
     <root>/<table>/data/<random id>/[period=<n>/]part-*.parquet
     <root>/<table>/versions/<number>.json
 
-Readers follow the highest number and so never see the leftovers of a stopped write. Nothing is ever deleted or
-moved; ``unused_folders`` tells a retention job what it may expire. Appends may overlap; any other change
-needs the table to itself.
+Readers follow the highest number and so never see the leftovers of a stopped write. No data is ever deleted or
+moved; ``unused_folders`` tells a retention job what it may expire. Appends may overlap, but any other change needs
+the table to itself.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import Table, conform, ddl
-from quotemill.session import cached, scratch_path
+from quotemill.session import cached, scratch_path, small_frame
 from quotemill.sources.files import Folder
 
 _PERIOD = "period"
@@ -88,20 +88,23 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's data folders, published or not."""
+        schema = ddl(table.stored_columns)
         if not folders:
-            return conform(self.spark.range(0).limit(0).drop("id"), table.stored_columns)
-        reader = self.spark.read.schema(ddl(table.stored_columns))
-        return reader.parquet(*(f"{self.root}/{table.name}/{folder}" for folder in folders))
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table.name}/{folder}" for folder in folders))
 
     def stored_column_names(self, table: Table) -> list[str]:
         """The columns that the table was last written with, in order, without those for bookkeeping."""
         return [name for name in self.version(table).columns if name not in table.bookkeeping]
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Paths of data folders that the current version does not use: replaced rows and stopped writes."""
-        used = {folder.split("/")[1] for folder in self.version(table).folders}
-        data = f"{table.name}/data"
-        return [f"{self.root}/{data}/{name}" for name in self._files.names(data) if name not in used]
+        """Paths of data folders that the current version does not use: replaced rows and unpublished writes.
+
+        A running query or write may still need one, so only those older than the longest job should be expired.
+        """
+        written = [f"data/{name}" for name in self._files.names(f"{table.name}/data")]
+        folders = {leaf for folder in written for leaf in self._period_folders(table, folder) or [folder]}
+        return [f"{self.root}/{table.name}/{folder}" for folder in sorted(folders - set(self.version(table).folders))]
 
     def create(self, table: Table) -> None:
         """Create the table empty, unless it exists."""
@@ -119,8 +122,7 @@ class Warehouse:
         # Rebalancing gives each period few files, yet splits a large period over as many tasks as it needs.
         by_period = rows.withColumn(_PERIOD, F.expr(table.period)).hint("rebalance", _PERIOD)
         by_period.write.partitionBy(_PERIOD).parquet(path)
-        names = self._files.names(f"{table.name}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
+        return self._period_folders(table, folder)
 
     def publish(
         self, table: Table, folders: Sequence[str], keep_stored: bool = False, batch: Batch | None = None
@@ -179,6 +181,10 @@ class Warehouse:
 
         self.merge(table, conform(rows, table.stored_columns), overwrite)
 
+    def _period_folders(self, table: Table, folder: str) -> list[str]:
+        names = self._files.names(f"{table.name}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
+
     def _periods_of(self, table: Table, rows: DataFrame) -> list[int] | None:
         """The storage periods that rows fall in, of which the calendar allows few; ``None`` if it has no periods."""
         if table.period is None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
+from functools import cache
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -32,14 +34,38 @@ SCORES = ["volatility_score", "return_score", "drawdown_score"]
 
 
 @pytest.fixture(scope="module")
-def daily(sample_dir) -> pd.DataFrame:
-    return run_sql(sample_dir, statement("daily_returns")).to_pandas().sort_values(["ticker", "full_date"])
+def awkward_dir(tmp_path_factory) -> str:
+    """A few ordinary series, and one for each way in which a series can be degenerate."""
+    closes = {f"T{seed}": list(walk(140, seed)) for seed in range(3)}
+    closes |= {
+        "TWIN": closes["T0"],
+        "DIRTY": [*walk(60, 7), None, 0.0, -3.0, math.nan, 1e4, math.inf, *walk(74, 8)],
+        "FLAT": [5.0] * 140,
+        "NULLS": [None] * 140,
+        "SINGLE": [1.0],
+        "FIFTEEN": list(walk(15)),
+    }
+    rows = [bar(ticker, day, close) for ticker in closes for day, close in zip(weekdays(140), closes[ticker])]
+    rows += [*rows[:50], bar(" t1\t", date(2020, 1, 4), 99.0, hours=-0.5), bar(None, date(2020, 1, 2), 1.0)]
+    rows += [bar("", date(2020, 1, 2), 1.0), bar("T2", None, 1.0)]
+    roster = [dict(ticker=ticker, sector="Tech" if ticker.startswith("T") else None) for ticker in [*closes, "t1"]]
+    return input_folder(tmp_path_factory.mktemp("series"), raw_daily_price=rows, raw_universe=roster)
 
 
-@pytest.fixture(scope="module")
-def units(daily) -> pd.DataFrame:
-    usable = daily[daily.daily_return.abs() <= 0.5].pivot(index="ticker", columns="full_date", values="daily_return")
-    return unit_rows(usable[(usable.count(axis=1) >= 120) & (usable.nunique(axis=1) > 1)])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@cache
+def daily_rows(folder: str) -> pd.DataFrame:
+    return run_sql(folder, statement("daily_returns")).to_pandas().sort_values(["ticker", "full_date"])
+
+
+def unit_returns(folder: str) -> pd.DataFrame:
+    usable = daily_rows(folder).query("abs(daily_return) <= 0.5")
+    by_ticker = usable.pivot(index="ticker", columns="full_date", values="daily_return")
+    return unit_rows(by_ticker[(by_ticker.count(axis=1) >= 120) & (by_ticker.nunique(axis=1) > 1)])
 
 
 def unit_rows(returns: pd.DataFrame) -> pd.DataFrame:
@@ -58,7 +84,8 @@ def sector_returns(tickers: int, sectors: int, days: int = 200) -> dict[str, np.
     return {f"T{at:04d}": market + factors[at % sectors] + chance.normal(0, 0.01, days) for at in range(tickers)}
 
 
-def test_relative_strength(spark, sample_dir, daily):
+def test_relative_strength(spark, folder):
+    daily = daily_rows(folder)
     expected = []
     for ticker, rows in daily.dropna(subset="price").groupby("ticker"):
         changes = [later - earlier for earlier, later in pairwise(rows.price)]
@@ -67,23 +94,25 @@ def test_relative_strength(spark, sample_dir, daily):
             if at > 14:
                 gain, loss = (13 * gain + max(changes[at - 1], 0)) / 14, (13 * loss + max(-changes[at - 1], 0)) / 14
             expected.append((ticker, day, None if at < 14 else 100 * gain / (gain + loss) if gain + loss else 50.0))
-    assert_same_rows(prices.rsi_14(spark, sample_dir), expected)
+    assert_same_rows(prices.rsi_14(spark, folder), expected)
 
 
-def test_convergence_divergence(spark, sample_dir, daily):
+def test_convergence_divergence(spark, folder):
+    daily = daily_rows(folder)
     expected = []
     for _, rows in daily.dropna(subset="price").groupby("ticker"):
         fast, slow = (rows.price.ewm(span=span, adjust=False).mean() for span in (12, 26))
         signal = (fast - slow).ewm(span=9, adjust=False).mean()
         expected += zip(rows.ticker, rows.full_date, fast, slow, fast - slow, signal, fast - slow - signal)
-    assert_same_rows(prices.macd_signal(spark, sample_dir), expected, absolute=1e-8)
+    assert_same_rows(prices.macd_signal(spark, folder), expected, absolute=1e-8)
 
 
-def test_return_quantiles_are_close_in_rank(spark, sample_dir, daily):
+def test_return_quantiles_are_close_in_rank(spark, folder):
+    daily = daily_rows(folder)
     groups = {}
     for row in daily.dropna(subset="daily_return").sort_values("daily_return").itertuples():
         groups.setdefault((row.sector, row.full_date.year), []).append(row.daily_return)
-    result = as_tuples(prices.approx_value_at_risk(spark, sample_dir))
+    result = as_tuples(prices.approx_value_at_risk(spark, folder))
     assert_same_rows([row[:3] for row in result], [(*key, len(values)) for key, values in groups.items()])
     for sector, year, count, *estimates in result:
         for share, estimate in zip((0.01, 0.05, 0.5, 0.95, 0.99), estimates):
@@ -91,15 +120,15 @@ def test_return_quantiles_are_close_in_rank(spark, sample_dir, daily):
             assert first <= last and first - (0.001 * count + 1) <= share * count <= last + 0.001 * count + 1
 
 
-def test_distinct_counts_are_close(spark, sample_dir):
+def test_distinct_counts_are_close(spark, folder):
     exact = run_sql(
-        sample_dir,
+        folder,
         f"""SELECT source, period, count(*), count(DISTINCT ticker), count(DISTINCT (ticker, full_date))
             FROM (SELECT *, unnest([strftime(collected_day, '%Y-%m'), 'all']) AS period
                   FROM ({statement("normalized_bars")}) WHERE ticker <> '' AND full_date IS NOT NULL)
             GROUP BY ALL""",
     )
-    estimated = sorted(as_tuples(quality.approx_symbol_coverage(spark, sample_dir)))
+    estimated = sorted(as_tuples(quality.approx_symbol_coverage(spark, folder)))
     for found, wanted in zip(estimated, sorted(as_tuples(exact)), strict=True):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
@@ -147,8 +176,9 @@ def assert_good_peers(found: pd.DataFrame, units: pd.DataFrame) -> None:
     assert found.similarity.sum() >= best - 0.1 * abs(best)
 
 
-def test_peers(spark, sample_dir, units):
-    assert_good_peers(as_pandas(models.approx_correlated_peers(spark, sample_dir)), units)
+def test_peers(spark, folder):
+    units = unit_returns(folder)
+    assert_good_peers(as_pandas(models.approx_correlated_peers(spark, folder)), units)
 
 
 def test_hashing_finds_peers_when_a_third_of_the_tickers_are_copies(spark):
@@ -159,7 +189,8 @@ def test_hashing_finds_peers_when_a_third_of_the_tickers_are_copies(spark):
     assert_good_peers(found, unit_rows(pd.DataFrame(series).T))
 
 
-def test_principal_factors(spark, sample_dir, units):
+def test_principal_factors(spark, folder):
+    units = unit_returns(folder)
     left, strengths, _ = np.linalg.svd(units, full_matrices=False)
     loadings = left * strengths * np.sign(left.sum(axis=0))
     expected = [
@@ -167,7 +198,7 @@ def test_principal_factors(spark, sample_dir, units):
         for row, ticker in enumerate(units.index)
         for factor in range(3)
     ]
-    assert_same_rows(models.return_principal_factors(spark, sample_dir), expected, absolute=1e-8)
+    assert_same_rows(models.return_principal_factors(spark, folder), expected, absolute=1e-8)
 
 
 def test_tickers_that_move_as_one_have_a_single_factor(spark):
@@ -185,11 +216,12 @@ def assert_least_huber_loss(x, y, alpha, beta, loss) -> None:
     assert abs(pull.sum()) < 1e-5 and abs(pull @ (x - x.mean()) / x.std()) < 1e-5
 
 
-def test_robust_beta(spark, sample_dir, daily):
+def test_robust_beta(spark, folder):
+    daily = daily_rows(folder)
     known = daily.dropna(subset="daily_return")
     known = known.assign(market=known.groupby("full_date").daily_return.transform("median"))
     series = {ticker: rows for ticker, rows in known.groupby("ticker") if len(rows) >= 60 and rows.market.nunique() > 1}
-    fits = as_tuples(models.robust_beta(spark, sample_dir))
+    fits = as_tuples(models.robust_beta(spark, folder))
     assert_same_rows([fit[:2] for fit in fits], [(ticker, len(rows)) for ticker, rows in series.items()])
     for ticker, _, *line in fits:
         assert_least_huber_loss(series[ticker].market.to_numpy(), series[ticker].daily_return.to_numpy(), *line)
@@ -204,7 +236,8 @@ def test_the_huber_fit_converges_whatever_the_noise(seed, noise, days):
     assert_least_huber_loss(x, y, *huber_line(x, y, 0.02))
 
 
-def test_macro_factor_model(spark, sample_dir, daily):
+def test_macro_factor_model(spark, sample_dir):
+    daily = daily_rows(sample_dir)
     filled = run_sql(sample_dir, statement("indicator_forward_fill")).to_pandas()
     levels = filled.pivot(index="full_date", columns="indicator_code", values="value_with_weekends")
     market = daily.groupby("full_date").daily_return.mean()
@@ -252,7 +285,8 @@ def test_few_distinct_risk_profiles_each_get_their_own_group(spark):
     assert groups.cluster.nunique() == 3 and np.allclose(groups.distance, 0)
 
 
-def test_sector_folds_and_accuracy(spark, sample_dir, daily):
+def test_sector_folds_and_accuracy(spark, sample_dir):
+    daily = daily_rows(sample_dir)
     tickers = daily.groupby("ticker").agg(sector=("sector", "first"), returns=("daily_return", "count"))
     tickers = tickers[tickers.returns >= 120]
     folds = np.where(tickers.sector.notna().cumsum() % 5 == 0, "test", "train")
@@ -280,7 +314,8 @@ def test_sectors_are_learned_without_the_held_out_labels(spark):
     assert predicted == {**truth, "UNLABELLED": "S2"}
 
 
-def test_volatility_forecast_beats_the_trailing_month(spark, sample_dir, daily):
+def test_volatility_forecast_beats_the_trailing_month(spark, sample_dir):
+    daily = daily_rows(sample_dir)
     expected = []
     for ticker, rows in daily[daily.daily_return.abs() <= 0.5].groupby("ticker"):
         days, moves = list(rows.full_date), rows.daily_return.to_numpy() * 252**0.5

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from quotemill.operators.facts import BAR_PRECEDENCE, merge_versions, stamped
 from quotemill.plans import collection, macro, prices, quality, star
 from quotemill.plans.market_data import MarketData
+from quotemill.schemas import FACT_DAILY_PRICE
+from quotemill.settings import utc_now
 
 
 @pytest.fixture
@@ -54,6 +57,20 @@ def test_no_table_that_grows_is_forced_into_a_broadcast(spark, sample_dir, plan_
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, sample_dir)))
 
 
+def test_a_slice_is_cut_at_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(prices.returns_dashboard_slice(spark, sample_dir))
+    assert "LessThanOrEqual(date,2023-06-30)" in plan
+    steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
+    assert steps_from_the_scan_up.index("BroadcastHashJoin") < steps_from_the_scan_up.index("WindowGroupLimit")
+
+
+def test_merging_into_an_empty_table_needs_no_join(spark, sample_dir, warehouse, plan_of):
+    incoming = stamped(MarketData(spark, sample_dir).bars, utc_now())
+    stored = warehouse.read(FACT_DAILY_PRICE)
+    merged = merge_versions(stored, incoming, FACT_DAILY_PRICE.key, BAR_PRECEDENCE, "collected_at")
+    assert not re.search("FullOuter|NestedLoop", plan_of(merged))
+
+
 def test_filling_indicators_joins_no_grid(spark, sample_dir, plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of(macro.indicator_forward_fill(spark, sample_dir)))
 

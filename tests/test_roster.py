@@ -12,7 +12,7 @@ from quotemill.plans import collection, increments, membership
 from quotemill.plans.sql import statement
 from quotemill.schemas import INDEX_CONFIG, ROSTER_PAYLOADS, ROSTER_SOURCES
 from tests import by_hand
-from tests.building import at, input_folder, stored_rows
+from tests.building import at, bar, input_folder, stored_rows
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
@@ -66,6 +66,12 @@ def awkward_dir(tmp_path_factory) -> str:
     ]
     return input_folder(
         tmp_path_factory.mktemp("rosters"),
+        raw_universe=[{"ticker": ticker} for ticker in ("AAA", "aaa", "ZZZ")],
+        raw_daily_price=[
+            bar(ticker, at(24 * day).date(), None if (day, ticker) == (1, "AAA") else 10.0 + day * number % 4)
+            for number, ticker in enumerate(["AAA", "old", "GONE", "ZZZ", "STRAY", "", None], start=1)
+            for day in range(-6, 4)
+        ],
         index_config=numbered("index_id", indices),
         roster_payloads=numbered("payload_id", payloads),
         ticker_overrides=overrides(
@@ -169,12 +175,12 @@ def test_ticker_changes(spark, folder):
     assert_same_rows(membership.ticker_changes(spark, folder), expected)
 
 
-def test_survivorship_bias(spark, sample_dir):
+def test_survivorship_bias(spark, folder):
     change = "price / nullif(lag(price) OVER (PARTITION BY ticker ORDER BY full_date), 0) - 1"
-    returns = run_sql(sample_dir, f"SELECT ticker, full_date, {change} FROM ({statement('newest_bars')})")
-    current = set(run_sql(sample_dir, statement("symbols"))["ticker"].to_pylist())
+    returns = run_sql(folder, f"SELECT ticker, full_date, {change} FROM ({statement('newest_bars')})")
+    current = set(run_sql(folder, statement("symbols"))["ticker"].to_pylist())
     spans = defaultdict(set)
-    for _, ticker, first, end, _ in by_hand.membership_periods(stored_rows(sample_dir, ROSTER_PAYLOADS)):
+    for _, ticker, first, end, _ in by_hand.membership_periods(stored_rows(folder, ROSTER_PAYLOADS)):
         spans[ticker].add((first, end))
 
     days = defaultdict(lambda: ({}, {}))
@@ -192,4 +198,4 @@ def test_survivorship_bias(spark, sample_dir):
         tickers = [len(set().union(*side)) for side in zip(*both)]
         means = [252 * fmean(fmean(members.values()) for members in side) for side in zip(*both)]
         expected.append((year, len(both), *tickers, *means, means[0] - means[1]))
-    assert_same_rows(membership.survivorship_bias(spark, sample_dir), expected, absolute=1e-12)
+    assert_same_rows(membership.survivorship_bias(spark, folder), expected, absolute=1e-12)

@@ -15,11 +15,13 @@ from quotemill.cli import main
 from quotemill.jobs.increments import STORED_RISK, named_bars
 from quotemill.operators.dimensions import symbol_dimension
 from quotemill.plans.sql import statement
+from quotemill.plans.streams import stream_payload_ingest
 from quotemill.schemas import DATA_QUALITY_LOG, EXECUTION_LOG, PRICE_PAYLOADS, RAW_DAILY_PRICE
 from quotemill.settings import REPORTING_DAYS
 from quotemill.streaming import alerts, ingest, prices, quality
 from quotemill.streaming.runner import read_landing
-from tests.building import arrow_table, at, bar, frame, input_folder, weekdays
+from tests import by_hand
+from tests.building import arrow_table, at, bar, frame, input_folder, stored_rows, weekdays
 from tests.comparing import assert_same_rows, run_sql
 
 ROSTER = [{"ticker": ticker} for ticker in ("AAA", "BBB", "CCC")]
@@ -127,6 +129,17 @@ def test_each_response_is_stored_exactly_once(warehouse, run_with_a_stop):
     )
 
 
+def test_a_backfill_accounts_for_every_sample_response(spark, sample_dir):
+    expected = []
+    for payload in stored_rows(sample_dir, PRICE_PAYLOADS):
+        parsed = by_hand.bars(payload)
+        days, closes = [one[0] for one in parsed or [] if one[0]], [one[4] for one in parsed or []]
+        figures = len(closes), closes.count(None), min(days, default=None), max(days, default=None)
+        status = "rejected" if parsed is None else "parsed"
+        expected.append((payload["payload_id"], payload["symbol"], payload["source"], status, *figures))
+    assert_same_rows(stream_payload_ingest(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("max_delay", [None, "400 days"])
 def test_alerts_pair_up_whichever_side_arrives_first(warehouse, land, max_delay):
     def stage(name, run, hours, status="failure"):

@@ -199,6 +199,7 @@ def test_a_merge_rewrites_only_its_quarters_and_can_be_repeated(with_symbols):
     after = with_symbols.version(FACT_DAILY_PRICE)
     assert after.folders_of([20201]) == before.folders_of([20201])
     assert after.folders_of([20232]) != before.folders_of([20232])
+    assert [path[-5:] for path in with_symbols.unused_folders(FACT_DAILY_PRICE)] == ["20232"] * 2
 
 
 def test_a_failed_merge_keeps_the_table(with_symbols):
