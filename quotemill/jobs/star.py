@@ -138,7 +138,6 @@ def publish_marts(warehouse: Warehouse) -> None:
     """Create or replace the three marts as views over the stored star schema, for SQL to query by name.
 
     The views store no rows. They work on surrogate keys and join names last, so a query shuffles the fact once.
-    Other sessions of the same application find them under ``global_temp``.
     """
     bars, symbols, key = stored_bars(warehouse), warehouse.read(schemas.DIM_SYMBOL), "symbol_key"
     calendar_end = warehouse.read(schemas.DIM_DATE).agg(F.max("full_date")).scalar()
@@ -150,7 +149,6 @@ def publish_marts(warehouse: Warehouse) -> None:
     )
     for name, mart in zip(MART_NAMES, marts):
         mart.createOrReplaceTempView(name)
-        mart.createOrReplaceGlobalTempView(name)
 
 
 def scorecard(spark: SparkSession) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import weekday_number
 from quotemill.functions.stats import correlation, varies
+from quotemill.models.vectors import day_offsets, return_matrix
 from quotemill.operators.groups import exact_median
 from quotemill.operators.macro import levels_by_date
 from quotemill.operators.market import market_returns
 from quotemill.operators.series import pack_series
 from quotemill.session import materialize
+from quotemill.settings import DateRange
 
 HUBER_THRESHOLD = 0.02
 MACRO_FACTORS = ("market", "rate", "inflation")
@@ -27,33 +29,33 @@ _SMALLEST_GAIN = 1e-18
 _COLLINEAR = 1e-12
 
 
-def robust_betas(returns: DataFrame, min_returns: int = 60, threshold: float = HUBER_THRESHOLD) -> DataFrame:
+def robust_betas(
+    returns: DataFrame, days: DateRange, min_returns: int = 60, threshold: float = HUBER_THRESHOLD
+) -> DataFrame:
     """Each ticker's ``alpha`` and ``beta`` against the median return of all tickers, under the Huber loss.
 
-    Every ticker's series is fitted to convergence inside one task, so the iterations cost no shuffles.
+    The medians are one number per calendar day, and go to every task. Each series is then fitted to convergence
+    where it lies, so the iterations cost no shuffles.
     """
+    series = materialize(pack_series(returns.where("daily_return IS NOT NULL"), ["daily_return"]))
+    unpacked = series.selectExpr("inline(arrays_zip(full_date, daily_return))")
+    medians = exact_median(unpacked, ["full_date"], "daily_return").toArrow()
+    market = np.full(days.length, np.nan)
+    market[day_offsets(medians["full_date"].to_numpy(), days)] = medians["median"].to_numpy()
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            series = zip(batch["median"], batch["daily_return"])
-            fits = [huber_line(market.values.to_numpy(), own.values.to_numpy(), threshold) for market, own in series]
-            yield pa.record_batch(
-                {
-                    "ticker": batch["ticker"],
-                    "observations": batch["median"].value_lengths().cast(pa.int64()),
-                    **dict(zip(("alpha", "beta", "loss"), np.reshape(fits, (-1, 3)).T)),
-                }
-            )
-
-    own = materialize(pack_series(returns.where("daily_return IS NOT NULL"), ["daily_return"]))
-    days = own.selectExpr("ticker", "inline(arrays_zip(full_date, daily_return))")
-    paired = days.join(F.broadcast(exact_median(days, ["full_date"], "daily_return")), "full_date")
-    return (
-        pack_series(paired, ["daily_return", "median"])
-        .where(f"size(median) >= {min_returns:d} AND array_min(median) < array_max(median)")
-        .drop("full_date")
-        .mapInArrow(fit_batches, "ticker string, observations bigint, alpha double, beta double, loss double")
-    )
+            fits = np.full((batch.num_rows, 3), np.nan)
+            for fit, own in zip(fits, return_matrix(batch, days)):
+                known = ~np.isnan(own)
+                if np.ptp(market[known]) > 0:
+                    fit[:] = huber_line(market[known], own[known], threshold)
+            counts = {"ticker": batch["ticker"], "observations": batch["daily_return"].value_lengths().cast(pa.int64())}
+            fitted = pa.record_batch(counts | dict(zip(("alpha", "beta", "loss"), fits.T)))
+            yield fitted.filter(~np.isnan(fits[:, 0]))
+
+    schema = "ticker string, observations bigint, alpha double, beta double, loss double"
+    return series.where(F.size("daily_return") >= min_returns).mapInArrow(fit_batches, schema)
 
 
 def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, float, float]:

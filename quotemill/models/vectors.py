@@ -27,12 +27,17 @@ def return_vectors(returns: DataFrame, min_returns: int = MIN_VECTOR_RETURNS) ->
     )
 
 
+def day_offsets(dates: np.ndarray, days: DateRange) -> np.ndarray:
+    """The places of dates in the calendar, from 0."""
+    return (dates - np.datetime64(days.start)).astype(int)
+
+
 def return_matrix(series: pa.Table | pa.RecordBatch, days: DateRange) -> np.ndarray:
     """Packed returns as a matrix of tickers by calendar days, with NaN where there is none."""
     values, lengths = flat_values(series["daily_return"])
     dates, _ = flat_values(series["full_date"])
     matrix = np.full((len(lengths), days.length), np.nan)
-    matrix[np.repeat(np.arange(len(lengths)), lengths), (dates - np.datetime64(days.start)).astype(int)] = values
+    matrix[np.repeat(np.arange(len(lengths)), lengths), day_offsets(dates, days)] = values
     return matrix
 
 

@@ -29,11 +29,14 @@ _PAIR = ("level", "market_return")
 def hold_until_next(changes: DataFrame, end: date | Column) -> DataFrame:
     """Repeat each row on the weekdays from its ``full_date`` until the indicator's next row or until ``end``.
 
-    Only the sparse rows are shuffled and sorted; no grid of all indicators and days is joined.
+    Only the sparse rows are shuffled and sorted; no grid of all indicators and days is joined. They get a fixed
+    number of partitions, because Spark would size these for the few rows before filling, not the many after it.
     """
+    partitions = 2 * changes.sparkSession.sparkContext.defaultParallelism
     last_day = F.coalesce(F.lead("full_date").over(by_date("indicator_code")) - 1, F.lit(end))
     return (
-        changes.withColumn("last_day", last_day)
+        changes.repartition(partitions, "indicator_code")
+        .withColumn("last_day", last_day)
         .withColumn("full_date", F.explode(days_from("full_date", "last_day")))
         .where(is_weekday("full_date"))
         .drop("last_day")
@@ -159,10 +162,8 @@ def trailing_correlations(pairs: DataFrame, length: int = TRADING_DAYS_PER_YEAR)
     in_order = Window.partitionBy("indicator_code").orderBy("block", "position")
     position = F.row_number().over(series) - 1
     moves = {f"{name}_moved": F.when(F.col(name) != F.lag(name).over(series), position) for name in _PAIR}
-    # The rows lie in partitions that were sized for the sparse observations, before these were filled.
-    spread = pairs.repartition(2 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "indicator_code")
     windows = (
-        spread.withColumns({"position": position, "anchor": F.first("level").over(series), **moves})
+        pairs.withColumns({"position": position, "anchor": F.first("level").over(series), **moves})
         .withColumn("block", F.expr(f"position div {length:d}"))
         .withColumn("tail", moments(block.orderBy(F.desc("position"))))
         .withColumn("head", moments(block.orderBy("position")))

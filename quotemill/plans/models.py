@@ -48,7 +48,7 @@ def return_principal_factors(spark: SparkSession, data_dir: str, days: DateRange
 
 def robust_beta(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
     """Each ticker's market beta, fitted so that bad prices and unadjusted splits barely move it."""
-    return robust_betas(MarketData(spark, data_dir, days).returns)
+    return robust_betas(MarketData(spark, data_dir, days).returns, days)
 
 
 def macro_factor_model(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
