@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import weekday_number
@@ -129,35 +129,27 @@ def macro_betas(returns: DataFrame, levels: DataFrame, min_days: int = 250) -> D
         .fillna(0.0, [f"{name}_own" for name in MACRO_FACTORS])
     )
 
-    def determinant(replaced: str | None = None) -> str:
-        """For Cramer's rule: of the factors' correlations, with one column replaced by those with the ticker."""
-        columns = ["own" if name == replaced else name for name in MACRO_FACTORS]
+    def determinant(columns: Sequence[str]) -> Column:
+        """Of the correlations of the three factors with three variables."""
         (a, b, c), (d, e, f), (g, h, i) = (
-            ["1" if row == column else "_".join(sorted((row, column), key=variables.index)) for column in columns]
+            [1.0 if row == name else F.col("_".join(sorted((row, name), key=variables.index))) for name in columns]
             for row in MACRO_FACTORS
         )
-        return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
-
-    def total(term: str) -> str:
-        return " + ".join(term.format(name) for name in MACRO_FACTORS)
-
-    return (
-        moments.withColumn("independence", F.expr(determinant()))
-        .selectExpr(
-            "*",
-            *(
-                f"if(independence > {_COLLINEAR}, {determinant(name)} / independence, NULL) AS {name}_weight"
-                for name in MACRO_FACTORS
-            ),
-        )
-        .selectExpr(
-            "*", *(f"try_divide({name}_weight * own_deviation, {name}_deviation) {name}_beta" for name in MACRO_FACTORS)
-        )
-        .selectExpr(
-            "ticker",
-            "observations",
-            f"own_mean - ({total('{0}_beta * {0}_mean')}) AS intercept",
-            *(f"{name}_beta" for name in MACRO_FACTORS),
-            f"if(own_varies, {total('{0}_weight * {0}_own')}, NULL) AS r_squared",
-        )
+        return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+    def weight(factor: str) -> Column:
+        """The factor's coefficient in standard deviations, by Cramer's rule."""
+        replaced = ["own" if name == factor else name for name in MACRO_FACTORS]
+        return F.when(independence > _COLLINEAR, determinant(replaced) / independence)
+
+    independence = determinant(MACRO_FACTORS)
+    weights = {name: weight(name) for name in MACRO_FACTORS}
+    betas = {name: weights[name] * F.try_divide("own_deviation", f"{name}_deviation") for name in MACRO_FACTORS}
+    explained = sum(weights[name] * F.col(f"{name}_own") for name in MACRO_FACTORS)
+    return moments.select(
+        "ticker",
+        "observations",
+        (F.col("own_mean") - sum(beta * F.col(f"{name}_mean") for name, beta in betas.items())).alias("intercept"),
+        *(beta.alias(f"{name}_beta") for name, beta in betas.items()),
+        F.when(F.col("own_varies"), explained).alias("r_squared"),
     )

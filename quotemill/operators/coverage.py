@@ -200,7 +200,10 @@ def frequent_symbols(raw_prices: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("merger")
         .agg(F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
     )
-    merged = sketches.selectExpr("sum(row_count) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    # Without a grouping key an empty partition would yield an empty sketch, which Spark 4.1 fails to serialize.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("row_count").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     return merged.selectExpr(
         f"inline_outer(approx_top_k_estimate(sketch, {reported})) AS (symbol, estimated_rows)", "total_rows"
     ).where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

@@ -87,13 +87,13 @@ def check_table(
 def check_rules(rows: DataFrame, table_name: str, rules: RuleSet) -> DataFrame:
     """Count missing values, outliers and surplus rows per key, all in one scan and one pre-aggregated shuffle."""
     checks = [
-        _RowCheck("missing", name, is_missing(rows, name), "%d rows have no value")
+        _RowCheck("missing", name, is_missing(rows, name), "rows without a value: %d")
         if name in rows.columns
-        else _RowCheck("missing", name, F.lit(True), "the column is absent from all %d rows", always_warns=True)
+        else _RowCheck("missing", name, F.lit(True), "rows without this column: %d", always_warns=True)
         for name in rules.required
     ]
     checks += [
-        _RowCheck("outlier", name, is_not_positive(rows, name), "%d rows are zero or negative")
+        _RowCheck("outlier", name, is_not_positive(rows, name), "rows of zero or less: %d")
         for name in rules.positive
         if name in rows.columns
     ]
@@ -107,7 +107,7 @@ def check_rules(rows: DataFrame, table_name: str, rules: RuleSet) -> DataFrame:
     ]
     if key:
         surplus = F.expr("sum(_copies - 1)")
-        findings.append(_finding("duplicate", table_name, "+".join(key), surplus, "%d rows repeat an earlier key"))
+        findings.append(_finding("duplicate", table_name, "+".join(key), surplus, "rows that repeat a key: %d"))
     if not findings:
         return small_frame(rows.sparkSession, [], ddl(RESULT_COLUMNS))
     return per_key.agg(F.array(*findings).alias("findings")).select(F.inline_outer("findings"))
@@ -129,11 +129,11 @@ def check_completeness(rows: DataFrame, table_name: str, expected: DataFrame, co
         F.count_if("absent").alias("absent"),
         F.expr("array_join(sort_array(collect_list(entry)).ticker, ', ') AS preview"),
     )
-    finding = _finding("completeness", table_name, column, F.col("absent"), "%d expected tickers have no rows: ")
+    finding = _finding("completeness", table_name, column, F.col("absent"), "expected tickers without rows: %d")
     return (
         summary.where("expected > 0")
         .select("preview", F.inline(F.array(finding)))
-        .withColumn("detail", F.expr(f"detail || preview || if(issue_count > {PREVIEW_LENGTH}, ' ...', '')"))
+        .withColumn("detail", F.expr(f"detail || ' (' || preview || if(issue_count > {PREVIEW_LENGTH}, ' ...)', ')')"))
         .drop("preview")
     )
 

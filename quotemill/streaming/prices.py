@@ -5,6 +5,8 @@ All three admit the tickers that the warehouse's symbol dimension holds when a b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +45,7 @@ def start_price_upsert(
     def upsert(rows: DataFrame, _: Batch) -> None:
         merge_bars(warehouse, new_bars(warehouse, rows, days))
 
-    return start_batches(raw_prices, warehouse, "price_upsert", upsert, every)
+    return _start(raw_prices, warehouse, "price_upsert", upsert, every)
 
 
 def start_risk_refresh(
@@ -54,7 +56,7 @@ def start_risk_refresh(
     def recompute(rows: DataFrame, _: Batch) -> None:
         update_risk(warehouse, rows, days)
 
-    return start_batches(raw_prices, warehouse, "risk_refresh", recompute, every)
+    return _start(raw_prices, warehouse, "risk_refresh", recompute, every)
 
 
 def start_latest_quotes(
@@ -69,7 +71,15 @@ def start_latest_quotes(
         bars = listed_bars(rows, warehouse.read(DIM_SYMBOL), days, PRICE_MEASURES).select("ticker", *_BAR_FIELDS)
         warehouse.merge(LATEST_QUOTE, _two_latest(bars), _with_new_bars)
 
-    return start_batches(raw_prices, warehouse, "latest_quotes", publish, every)
+    return _start(raw_prices, warehouse, "latest_quotes", publish, every)
+
+
+def _start(
+    raw_prices: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Batch], None], every: str | None
+) -> StreamingQuery:
+    if not warehouse.version(DIM_SYMBOL).folders:
+        raise ValueError("Build the symbol dimension first; without it the stream would drop every bar for good")
+    return start_batches(raw_prices, warehouse, name, apply, every)
 
 
 def _two_latest(bars: DataFrame) -> DataFrame:

@@ -40,6 +40,14 @@ def sample_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging small shuffles, which would hide mistakes at boundaries and in empty partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -16,13 +16,7 @@ from quotemill.operators.groups import exact_median, join_lookup, union_all, wit
 from quotemill.session import small_frame
 from tests.comparing import as_tuples, assert_same_rows
 
-
-@pytest.fixture(autouse=True)
-def many_partitions(spark):
-    """Keep Spark from merging these small shuffles into one partition, which would hide boundary mistakes."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture(scope="module")

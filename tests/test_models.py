@@ -133,7 +133,7 @@ def test_distinct_counts_are_close(spark, folder):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
 
-def test_hot_symbols_are_found_among_more_than_the_sketch_can_hold(spark, tmp_path):
+def test_hot_symbols_are_found_among_more_than_the_sketch_can_hold(spark, tmp_path, many_partitions):
     symbols = ["hot "] * 10_000 + ["HOT"] * 10_000 + ["EDGE"] * 600 + ["COLD"] * 299
     symbols += [f"S{at}" for at in range(39_101)]
     shuffled = np.random.default_rng(1).permutation(np.array([*symbols, "", " ", None], dtype=object))

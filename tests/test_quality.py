@@ -21,11 +21,11 @@ def test_a_dirty_table_trips_all_four_checks(spark):
         results.select(*COUNTS, "detail"),
         [
             ("missing", "date", "pass", 0, None),
-            ("missing", "symbol", "warn", 1, "1 rows have no value"),
+            ("missing", "symbol", "warn", 1, "rows without a value: 1"),
             ("missing", "close", "pass", 0, None),
-            ("outlier", "close", "warn", 1, "1 rows are zero or negative"),
-            ("duplicate", "symbol+date", "warn", 1, "1 rows repeat an earlier key"),
-            ("completeness", "symbol", "warn", 1, "1 expected tickers have no rows: CCC"),
+            ("outlier", "close", "warn", 1, "rows of zero or less: 1"),
+            ("duplicate", "symbol+date", "warn", 1, "rows that repeat a key: 1"),
+            ("completeness", "symbol", "warn", 1, "expected tickers without rows: 1 (CCC)"),
         ],
     )
 
@@ -67,4 +67,4 @@ def test_missing_tickers_are_quoted_in_roster_order(spark):
     expected = small_frame(spark, zip("GFEDCBA", range(7)), "ticker string, position int")
     results = check_table(frame(spark, RAW_DAILY_PRICE, [bar("F", None, 1.0)]), "raw_daily_price", expected)
     (finding,) = results.where("check_type = 'completeness'").collect()
-    assert finding.detail == "6 expected tickers have no rows: G, E, D, C, B ..."
+    assert finding.detail == "expected tickers without rows: 6 (G, E, D, C, B ...)"

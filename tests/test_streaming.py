@@ -96,6 +96,11 @@ def test_one_run_can_take_the_waves_in_reverse_as_separate_batches(spark, wareho
     assert warehouse.version(schemas.FACT_DAILY_PRICE).number == 2
 
 
+def test_a_price_stream_does_not_start_without_a_symbol_dimension(warehouse, land):
+    with pytest.raises(ValueError, match="symbol dimension"):
+        prices.start_price_upsert(land(RAW_DAILY_PRICE, WAVES[0]), warehouse, REPORTING_DAYS)
+
+
 def test_latest_quotes_follow_corrections(warehouse, run_with_a_stop, expected):
     def start(stream):
         return prices.start_latest_quotes(stream, warehouse, REPORTING_DAYS)
