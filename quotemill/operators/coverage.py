@@ -100,7 +100,7 @@ def dispositions(raw_prices: DataFrame, symbols: DataFrame, days: DateRange) ->
         F.expr("symbol IS NULL OR date IS NULL AS has_null_key"),
         utc_month("collected_at").alias("collected_month"),
     ).agg(F.count("*").alias("versions"))
-    judged = (
+    marked = (
         counted.repartition("ticker")
         .join(symbols.selectExpr("ticker", "true AS listed"), "ticker", "left")
         .selectExpr(
@@ -115,7 +115,7 @@ def dispositions(raw_prices: DataFrame, symbols: DataFrame, days: DateRange) ->
         .agg(F.sum("versions").alias("versions"), F.expr("count_if(dropped_as = 'superseded' AND is_last_month) kept"))
     )
     return (
-        judged.selectExpr("*", "stack(2, 'kept', kept, dropped_as, versions - kept) AS (disposition, row_count)")
+        marked.selectExpr("*", "stack(2, 'kept', kept, dropped_as, versions - kept) AS (disposition, row_count)")
         .where("row_count > 0")
         .groupBy("collected_month", "disposition")
         .agg(F.sum("row_count").alias("row_count"), F.expr("count_if(ticker != '') AS symbols"))

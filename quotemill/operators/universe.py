@@ -43,8 +43,8 @@ def source_attempts(index_config: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def chosen_sources(attempts: DataFrame) -> DataFrame:
     """One row per enabled index: readable holdings win over a readable page, and ``outcome`` says which it was."""
-    judged = attempts.withColumn("readable", F.isnotnull("members"))
-    return keep_highest(judged, ["index_source", "index_id"], ["readable", "fund"]).selectExpr(
+    marked = attempts.withColumn("readable", F.isnotnull("members"))
+    return keep_highest(marked, ["index_source", "index_id"], ["readable", "fund"]).selectExpr(
         "index_id",
         "index_source",
         "market",

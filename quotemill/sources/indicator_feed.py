@@ -33,12 +33,12 @@ def parse_indicator_payloads(payloads: DataFrame, start: date = HISTORY_START, e
     usable = F.filter(
         F.transform(opened, typed), lambda found: within(found["date"], start, end) & found["value"].isNotNull()
     )
-    judged = with_reject_reason(
+    marked = with_reject_reason(
         computed_once(payloads, observations=usable),
         failed=F.isnull("observations"),
         has_parser=F.lit(True),
         refusal=provider_message(body, REFUSAL_FIELDS),
     )
-    exploded = judged.select("*", F.posexplode_outer("observations").alias("record_no", "observation"))
+    exploded = marked.select("*", F.posexplode_outer("observations").alias("record_no", "observation"))
     outcomes = exploded.select("*", "observation.*").drop("observations", "observation")
     return ParsedFeed("indicator", "indicator_code", outcomes)

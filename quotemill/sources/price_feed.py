@@ -59,13 +59,13 @@ def parse_price_payloads(payloads: DataFrame, start: date = HISTORY_START, end:
     bars = F.when(source == QUOTE_JSON, _quote_bars(body, start, end)).when(
         source == BAR_CSV, _csv_bars(body, start, end)
     )
-    judged = with_reject_reason(
+    marked = with_reject_reason(
         computed_once(payloads, bars=bars),
         failed=F.isnull("bars"),
         has_parser=source.isin(*PROVIDERS),
         refusal=F.when(source == QUOTE_JSON, provider_message(body, QUOTE_REFUSALS)),
     )
-    exploded = judged.select("*", F.posexplode_outer("bars").alias("record_no", "bar"))
+    exploded = marked.select("*", F.posexplode_outer("bars").alias("record_no", "bar"))
     values = {name: (parse_whole_number if name == "volume" else parse_number)(f"bar.{name}") for name in BAR_VALUES}
     outcomes = exploded.withColumns({"date": F.col("bar.date"), **values}).drop("bars", "bar")
     return ParsedFeed("price", "symbol", outcomes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotemill.plans import quality, star
@@ -10,10 +12,24 @@ from quotemill.plans.sql import has_statement, statement
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, request):
+    """A query's result by name. The selected batch queries run ahead, because one alone leaves most cores idle."""
+
+    def run(name):
+        return reports()[name](spark, sample_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.function is test_query_equals_its_statement]
+    names = [name for item in tests if not (name := item.callspec.params["name"]).startswith("stream_")]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = {name: pool.submit(run, name) for name in names}
+        yield lambda name: running[name].result() if name in running else run(name)
+
+
 @pytest.mark.parametrize("name", [name for name in reports() if has_statement(name)])
-def test_query_equals_its_statement(spark, sample_dir, name):
-    result, expected = reports()[name](spark, sample_dir), run_sql(sample_dir, statement(name))
-    assert result.columns == expected.column_names
+def test_query_equals_its_statement(result_of, sample_dir, name):
+    result, expected = result_of(name), run_sql(sample_dir, statement(name))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
