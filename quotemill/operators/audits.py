@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite, relative_change
+from quotemill.operators.facts import BAR_PRECEDENCE
+from quotemill.operators.groups import join_lookup, keep_highest
 from quotemill.operators.series import by_date, up_to_date
+from quotemill.session import materialize
 
 
 def key_violations(
@@ -82,21 +85,25 @@ def revised_closes(versions: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Per ticker, how its stored bars agree with freshly fetched ones, over the dates that the fetched ones span."""
+def reconcile_bars(versions: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per ticker, how the newest of its stored ``versions`` agree with freshly fetched bars.
+
+    Only the dates that the fetched bars span are compared, and the rest of the history is dropped before any shuffle.
+    """
 
     def side(bars: DataFrame, name: str) -> DataFrame:
         return bars.selectExpr("ticker", "full_date", f"struct(close_price, volume) AS {name}")
 
-    fetched_day = F.expr("if(fetched IS NULL, NULL, full_date)")
-    ticker = Window.partitionBy("ticker")
+    key, span = ["full_date", "ticker"], [F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date")]
+    fetched = materialize(side(fetched, "fetched"))
+    with_spans = join_lookup(versions, fetched.groupBy("ticker").agg(*span), ["ticker"])
+    stored = keep_highest(with_spans.where("full_date BETWEEN first_date AND last_date"), key, BAR_PRECEDENCE)
     return (
         side(stored, "stored")
-        .join(side(fetched, "fetched"), ["ticker", "full_date"], "full")
-        .withColumns({"first_date": F.min(fetched_day).over(ticker), "last_date": F.max(fetched_day).over(ticker)})
-        .where("full_date BETWEEN first_date AND last_date")
-        .groupBy("ticker", "first_date", "last_date")
+        .join(fetched, key, "full")
+        .groupBy("ticker")
         .agg(
+            *span,
             F.expr("count_if(stored = fetched) AS matched"),
             F.expr("count_if(stored != fetched) AS mismatched"),
             F.expr("count_if(fetched IS NULL) AS only_stored"),

@@ -91,34 +91,37 @@ def unapproved_symbols(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
 def dispositions(raw_prices: DataFrame, symbols: DataFrame, days: DateRange) -> DataFrame:
     """Per collection month, how many raw bars reach the fact, and how many are dropped for which reason.
 
-    Rows are counted per ticker, date and month first. Of a bar's versions exactly one, from its last month, is
-    kept, and it does not matter here which.
+    Of a bar's versions exactly one is kept, and only its month matters here, not which one it is. So nothing has
+    to be sorted: all rows and the bars' last collections are both just counted per ticker and month.
     """
-    counted = raw_prices.groupBy(
+    rows = raw_prices.select(
         normalize_code("symbol").alias("ticker"),
-        F.when(within("date", days.start, days.end), F.col("date")).alias("full_date"),
+        "date",
+        "collected_at",
         F.expr("symbol IS NULL OR date IS NULL AS has_null_key"),
-        utc_month("collected_at").alias("collected_month"),
-    ).agg(F.count("*").alias("versions"))
-    marked = (
-        counted.repartition("ticker")
+        within("date", days.start, days.end).alias("in_calendar"),
+    )
+    kind = ("ticker", "has_null_key", "in_calendar")
+    newest = rows.where("in_calendar").groupBy(*kind, "date").agg(F.max("collected_at").alias("collected_at"))
+    counted = (
+        union_all([rows.withColumn("is_bar", F.lit(False)), newest.withColumn("is_bar", F.lit(True))])
+        .groupBy(*kind, utc_month("collected_at").alias("collected_month"))
+        .agg(F.expr("count_if(NOT is_bar) AS versions"), F.expr("count_if(is_bar) AS bars"))
         .join(symbols.selectExpr("ticker", "true AS listed"), "ticker", "left")
         .selectExpr(
             "*",
             """CASE WHEN has_null_key THEN 'null_key'
                     WHEN listed IS NULL THEN 'off_roster'
-                    WHEN full_date IS NULL THEN 'out_of_calendar'
+                    WHEN NOT in_calendar THEN 'out_of_calendar'
                     ELSE 'superseded' END AS dropped_as""",
-            "collected_month = max(collected_month) OVER (PARTITION BY ticker, full_date) AS is_last_month",
+            "if(listed, bars, 0) AS kept",
         )
-        .groupBy("ticker", "collected_month", "dropped_as")
-        .agg(F.sum("versions").alias("versions"), F.expr("count_if(dropped_as = 'superseded' AND is_last_month) kept"))
     )
     return (
-        marked.selectExpr("*", "stack(2, 'kept', kept, dropped_as, versions - kept) AS (disposition, row_count)")
+        counted.selectExpr("*", "stack(2, 'kept', kept, dropped_as, versions - kept) AS (disposition, row_count)")
         .where("row_count > 0")
         .groupBy("collected_month", "disposition")
-        .agg(F.sum("row_count").alias("row_count"), F.expr("count_if(ticker != '') AS symbols"))
+        .agg(F.sum("row_count").alias("row_count"), F.expr("count(DISTINCT nullif(ticker, '')) AS symbols"))
     )
 
 

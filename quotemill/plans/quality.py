@@ -111,7 +111,7 @@ def provider_reconciliation(spark: SparkSession, data_dir: str, days: DateRange
     """How well each ticker's stored bars agree with the providers' latest responses."""
     data = MarketData(spark, data_dir, days)
     fetched = collect_prices(data.read_for_parsing(schemas.PRICE_PAYLOADS), data.roster, start=days.start).records
-    return audits.reconcile_bars(facts.newest_bars(data.raw_prices, days), facts.newest_bars(fetched, days))
+    return audits.reconcile_bars(facts.bar_versions(data.raw_prices, days), facts.newest_bars(fetched, days))
 
 
 def return_spikes(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:

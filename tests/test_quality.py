@@ -1,12 +1,14 @@
-"""The rule checks."""
+"""The rule checks, and accounting for raw rows."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from quotemill.operators.coverage import dispositions
 from quotemill.operators.quality import RuleSet, check_table
 from quotemill.schemas import RAW_DAILY_PRICE
 from quotemill.session import small_frame
+from quotemill.settings import REPORTING_DAYS
 from tests.building import bar, frame
 from tests.comparing import assert_same_rows
 
@@ -68,3 +70,23 @@ def test_missing_tickers_are_quoted_in_roster_order(spark):
     results = check_table(frame(spark, RAW_DAILY_PRICE, [bar("F", None, 1.0)]), "raw_daily_price", expected)
     (finding,) = results.where("check_type = 'completeness'").collect()
     assert finding.detail == "expected tickers without rows: 6 (G, E, D, C, B ...)"
+
+
+def test_every_raw_bar_is_accounted_for_and_a_symbol_counts_once(spark):
+    day, long_ago = date(2023, 11, 30), date(1970, 1, 1)
+    rows = [bar("AAA", day, 1.0, hours=-1), *[bar("aaa", day, 2.0)] * 2, bar("AAA", long_ago, 1.0)]
+    rows += [bar("OFF", day, 1.0), bar("OFF", long_ago, 1.0), bar(" ", day, 1.0)]
+    rows += [bar(None, day, 1.0), bar("AAA", None, 1.0)]
+    symbols = small_frame(spark, [("AAA",)], "ticker string")
+    november, december = date(2023, 11, 1), date(2023, 12, 1)
+    assert_same_rows(
+        dispositions(frame(spark, RAW_DAILY_PRICE, rows), symbols, REPORTING_DAYS),
+        [
+            (november, "superseded", 1, 1),
+            (december, "superseded", 1, 1),
+            (december, "kept", 1, 1),
+            (december, "out_of_calendar", 1, 1),
+            (december, "off_roster", 3, 1),
+            (december, "null_key", 2, 1),
+        ],
+    )
