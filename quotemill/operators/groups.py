@@ -12,7 +12,9 @@ from quotemill.session import materialize, materialize_and_count
 
 # A lookup of this many narrow rows takes some tens of megabytes on each executor.
 BROADCAST_ROW_LIMIT = 500_000
-SALTS = 64
+# With this many of the busiest keys salted, no other key can hold more than a thousandth of the rows.
+SALTED_KEYS = 1_000
+SALTS = 256
 
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 5 / _SKETCH_ACCURACY
@@ -42,16 +44,24 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join to a table of narrow rows, where null keys match each other.
 
-    The lookup is counted first. Up to ``row_limit`` rows it is broadcast. Beyond that it is replicated and the
-    rows are salted by their partition, so that even exact copies of a hot row are spread over many tasks.
+    The lookup is counted first. Up to ``row_limit`` rows it is broadcast. Beyond that both sides are shuffled, with
+    the busiest keys salted by partition, so that even exact copies of one row are spread over many tasks. Only
+    those keys' lookup rows are replicated; all other keys join as usual.
     """
     lookup, size = materialize_and_count(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
     keyed = rows.withColumn("_key", F.struct(*keys))
     if size <= row_limit:
         return keyed.join(F.broadcast(lookup), "_key", how).drop("_key")
-    salted = keyed.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
+
+    busiest = keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(SALTED_KEYS)
+    salted_keys = F.broadcast(materialize(busiest.select("_key", F.lit(SALTS).alias("_salts"))))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(salted_keys, "_key", "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    copies = with_salt(lookup, "explode(sequence(0, _salts - 1))")
+    return with_salt(keyed, "spark_partition_id() % _salts").join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:

@@ -31,12 +31,14 @@ def test_union_fills_absent_columns(spark):
     assert_same_rows(union_all(frames), [(1, "x", None), (2, None, 0.5)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("row_limit", [100, 1], ids=["broadcast", "salted"])
-def test_lookup_matches_null_keys_either_way(spark, skewed, row_limit):
-    labels = {"hot": 1, None: 2, "unused": 3}
-    lookup = small_frame(spark, labels.items(), "key string, label int")
-    joined = join_lookup(small_frame(spark, skewed, "key string, number int, value int"), lookup, ["key"], row_limit)
-    assert_same_rows(joined, [(*row, labels[row[0]]) for row in skewed if row[0] in labels])
+def test_lookup_matches_hot_null_and_rare_keys_either_way(spark, skewed, monkeypatch, row_limit, how):
+    monkeypatch.setattr("quotemill.operators.groups.SALTED_KEYS", 2)
+    labels = {"hot": 1, None: 2, "b": 3, "unused": 4}
+    rows = small_frame(spark, skewed, "key string, number int, value int")
+    joined = join_lookup(rows, small_frame(spark, labels.items(), "key string, label int"), ["key"], row_limit, how)
+    assert_same_rows(joined, [(*row, labels.get(row[0])) for row in skewed if row[0] in labels or how == "left"])
 
 
 def test_running_totals_continue_across_ranges(spark, skewed):
