@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.vectors import return_matrix
 from quotemill.operators.components import connected_components
+from quotemill.operators.groups import join_lookup
 from quotemill.operators.series import pack_series
 from quotemill.session import materialize
 from quotemill.settings import DateRange
@@ -65,8 +66,7 @@ def member_correlations(
     series = pack_series(returns.where("daily_return IS NOT NULL"), ["daily_return"])
     block_counts = members.groupBy("index_source").agg(F.expr(f"int(ceil(count(*) / {block_tickers:d})) AS blocks"))
     tiles = (
-        members.select("index_source", "ticker")
-        .join(block_counts, "index_source")
+        join_lookup(members.select("index_source", "ticker"), block_counts, ["index_source"])
         .selectExpr("*", "pmod(hash(ticker), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("blocks", "other")
@@ -119,8 +119,5 @@ def linked_clusters(links: DataFrame, symbols: DataFrame) -> DataFrame:
         .selectExpr("ticker", "coalesce(component, ticker) AS cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return (
-        clustered.join(degrees, "ticker", "left")
-        .join(sizes, "cluster_id")
-        .selectExpr("ticker", "cluster_id", "cluster_size", "coalesce(count, 0) AS links")
-    )
+    sized = join_lookup(clustered.join(degrees, "ticker", "left"), sizes, ["cluster_id"])
+    return sized.selectExpr("ticker", "cluster_id", "cluster_size", "coalesce(count, 0) AS links")

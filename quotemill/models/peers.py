@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models.vectors import unit_vectors
-from quotemill.operators.groups import top_rows
+from quotemill.operators.groups import join_lookup, top_rows
 from quotemill.session import materialize, materialize_and_count
 from quotemill.settings import DateRange
 
@@ -45,7 +45,7 @@ def nearest_peers(
         F.expr(f"greatest(bigint(round(count(*) / {bucket_tickers:d})), 1) AS shards")
     )
     candidates = (
-        buckets.join(shard_counts, ["table", "bucket"])
+        join_lookup(buckets, shard_counts, ["table", "bucket"])
         .selectExpr("ticker", "table", "bucket", "pmod(xxhash64(ticker, table), shards) AS shard")
         .join(vectors, "ticker")
         .groupBy("table", "bucket", "shard")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.groups import join_lookup
 from quotemill.session import materialize
 
 
@@ -13,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Long chains need only logarithmically many steps, and the number of edges never grows. A step
-    is a pre-aggregated minimum and a join, so no task ever holds a node's neighbours.
+    is a pre-aggregated minimum and a lookup, so no task ever gets all neighbours of a hub.
 
     Args:
         edges: Two columns of nodes, in either order.
@@ -31,12 +32,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_lookup(links, lowest, ["low"], how="left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    attached = links.join(_lowest_neighbours(links), "high")
+    attached = join_lookup(links, _lowest_neighbours(links), ["high"])
     return attached.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import is_weekday, utc_day, utc_month, weekday_number, within
+from quotemill.functions.dates import days_from, is_weekday, utc_day, utc_month, weekday_number, within
 from quotemill.functions.text import normalize_code
 from quotemill.operators.dimensions import listings, with_attributes
-from quotemill.operators.groups import union_all
+from quotemill.operators.groups import join_lookup, union_all
 from quotemill.operators.series import by_date
+from quotemill.session import materialize
 from quotemill.settings import DateRange
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -128,45 +129,53 @@ def dispositions(raw_prices: DataFrame, symbols: DataFrame, days: DateRange) ->
 def missed_sessions(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Runs of sessions on which a ticker has no bar although others of its market have.
 
-    No grid of tickers and sessions is built. Only bars that are not followed on the next weekday can start a gap,
-    and only those look up their market's sessions.
+    No grid of tickers and sessions is built. One pass reduces each ticker to its few stretches of consecutive
+    weekdays. These give the sessions, and only their ends can start a gap.
     """
-    present = with_attributes(
-        bars.where(is_weekday("full_date")).select("ticker", "full_date").repartition("ticker"), symbols, "market"
+    weekdays_skipped = weekday_number("full_date") - F.row_number().over(by_date("ticker"))
+    stretches = (
+        bars.where(is_weekday("full_date"))
+        .withColumn("skipped", weekdays_skipped)
+        .groupBy("ticker", "skipped")
+        .agg(F.min("full_date").alias("began_on"), F.max("full_date").alias("full_date"))
+        .withColumn("resumed_on", F.lead("began_on").over(by_date("ticker")))
+    )
+    stretches = materialize(with_attributes(stretches, symbols, "market"))
+    sessions = materialize(_sessions(stretches))
+    resumptions = sessions.selectExpr(
+        "market", "full_date AS resumed_on", "number AS resumed_number", "previous_session AS last_missed"
+    )
+    gaps = join_lookup(stretches, sessions, ["market", "full_date"]).where(
+        "next_session IS NOT NULL AND NOT next_session <=> resumed_on"
+    )
+    return join_lookup(gaps, resumptions, ["market", "resumed_on"], how="left").selectExpr(
+        "ticker",
+        "market",
+        "next_session AS gap_start",
+        "coalesce(last_missed, last_session) AS gap_end",
+        "coalesce(resumed_number - 1, session_count) - number AS sessions_missed",
+        "resumed_on IS NULL AS is_open",
     )
-    in_market = by_date("market")
-    sessions = (
-        present.select("market", "full_date")
+
+
+def _sessions(stretches: DataFrame) -> DataFrame:
+    """The weekdays that any stretch of a market covers, numbered and with their neighbours."""
+    longest = stretches.groupBy("market", "began_on").agg(F.max("full_date").alias("ended_on"))
+    days = longest.select("market", F.explode(days_from("began_on", "ended_on")).alias("full_date"))
+    in_order, market = by_date("market"), Window.partitionBy("market")
+    return (
+        days.where(is_weekday("full_date"))
         .distinct()
         .withColumns(
             {
-                "number": F.row_number().over(in_market),
-                "previous_session": F.lag("full_date").over(in_market),
-                "next_session": F.lead("full_date").over(in_market),
-                "session_count": F.count("*").over(Window.partitionBy("market")),
-                "last_session": F.max("full_date").over(Window.partitionBy("market")),
+                "number": F.row_number().over(in_order),
+                "previous_session": F.lag("full_date").over(in_order),
+                "next_session": F.lead("full_date").over(in_order),
+                "session_count": F.count("*").over(market),
+                "last_session": F.max("full_date").over(market),
             }
         )
     )
-    breaks = present.withColumn("resumed_on", F.lead("full_date").over(by_date("ticker"))).where(
-        F.isnull("resumed_on") | (weekday_number("resumed_on") - weekday_number("full_date") > 1)
-    )
-    resumptions = sessions.selectExpr(
-        "market", "full_date AS resumed_on", "number AS resumed_number", "previous_session AS last_missed"
-    )
-    return (
-        breaks.join(sessions, ["market", "full_date"])
-        .where("next_session IS NOT NULL AND NOT next_session <=> resumed_on")
-        .join(resumptions, ["market", "resumed_on"], "left")
-        .selectExpr(
-            "ticker",
-            "market",
-            "next_session AS gap_start",
-            "coalesce(last_missed, last_session) AS gap_end",
-            "coalesce(resumed_number - 1, session_count) - number AS sessions_missed",
-            "resumed_on IS NULL AS is_open",
-        )
-    )
 
 
 def delivered_estimates(raw_prices: DataFrame) -> DataFrame:

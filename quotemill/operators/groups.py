@@ -39,18 +39,18 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("place")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT, how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a table of narrow rows, where null keys match each other.
 
-    The lookup is counted first. Up to ``row_limit`` rows it is broadcast. Beyond that both sides are shuffled, with
+    It is meant for joining a group's aggregate back to its rows, where Spark does not split skewed keys by itself.
+
+    The lookup is counted first. Up to a fixed limit it is broadcast. Beyond that both sides are shuffled, with
     the busiest keys salted by partition, so that even exact copies of one row are spread over many tasks. Only
     those keys' lookup rows are replicated; all other keys join as usual.
     """
     lookup, size = materialize_and_count(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
     keyed = rows.withColumn("_key", F.struct(*keys))
-    if size <= row_limit:
+    if size <= BROADCAST_ROW_LIMIT:
         return keyed.join(F.broadcast(lookup), "_key", how).drop("_key")
 
     busiest = keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(SALTED_KEYS)
@@ -96,12 +96,11 @@ def with_rows_below(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
     Ties get the same number, and rows without a value get null.
     """
-    position = F.struct(*keys, value).alias("_position")
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
     ranks = with_running_total(counts, keys, [value], "count").select(
-        position, F.col("total_before").alias("rows_below"), F.col("group_total").alias("group_rows")
+        *keys, value, F.col("total_before").alias("rows_below"), F.col("group_total").alias("group_rows")
     )
-    return rows.select("*", position).join(ranks, "_position", "left").drop("_position")
+    return join_lookup(rows, ranks, [*keys, value], how="left")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quotemill.functions.dates import is_weekday, weekday_number
 from quotemill.functions.numbers import finite
 from quotemill.functions.stats import TRADING_DAYS_PER_YEAR, correlation, slope
 from quotemill.operators.dimensions import listings, with_attributes
+from quotemill.operators.groups import join_lookup
 from quotemill.operators.universe import EXTRA_INDEX
 
 BASE_LEVEL = 100.0
@@ -60,11 +61,15 @@ def index_members(roster: DataFrame) -> DataFrame:
 
 
 def index_returns(returns: DataFrame, members: DataFrame) -> DataFrame:
-    """Each index's daily return from its current members, weighted equally and by their positive weights."""
+    """Each index's daily return from its current members, weighted equally and by their positive weights.
+
+    Returns are dealt out by date before they are multiplied by their indices. So a ticker that is in every index
+    burdens no single task, and with few enough members to broadcast the multiplied rows are never shuffled.
+    """
+    by_day = returns.where("daily_return IS NOT NULL").repartition("full_date")
     weighted = members.selectExpr("index_source", "ticker", "if(weight > 0, weight, 0D) AS weight")
     return (
-        returns.where("daily_return IS NOT NULL")
-        .join(weighted, "ticker")
+        join_lookup(by_day, weighted, ["ticker"])
         .groupBy("index_source", "full_date")
         .agg(
             F.count("*").alias("members"),

@@ -13,8 +13,9 @@ from quotemill.functions.stats import TRADING_DAYS_PER_MONTH, TRADING_DAYS_PER_W
 from quotemill.operators.collection import only_wanted
 from quotemill.operators.dimensions import with_attributes
 from quotemill.operators.facts import PRICE_MEASURES, listed_bars
-from quotemill.operators.groups import top_rows
+from quotemill.operators.groups import join_lookup, top_rows
 from quotemill.operators.series import by_date, up_to_date
+from quotemill.session import materialize
 from quotemill.settings import DateRange
 
 # How many rows each return looks back, whatever the gap in days.
@@ -113,21 +114,17 @@ def volume_against_trend(bars: DataFrame, symbols: DataFrame) -> DataFrame:
 
     Sector totals are aggregated and joined back. A window would put a whole sector-day into one task.
     """
-    volumes = with_attributes(bars.select("ticker", "full_date", "volume").repartition("ticker"), symbols, "sector")
-    volumes = volumes.withColumn("sector_day", F.struct("sector", "full_date"))
-    totals = volumes.groupBy("sector_day").agg(F.expr("sum(double(volume)) AS sector_volume"))
+    volumes = materialize(with_attributes(bars.select("ticker", "full_date", "volume"), symbols, "sector"))
+    totals = volumes.groupBy("sector", "full_date").agg(F.expr("sum(double(volume)) AS sector_volume"))
     earlier = by_date("ticker").rowsBetween(-TRADING_DAYS_PER_MONTH, -1)
-    return (
-        volumes.withColumn("avg_volume_21", F.avg("volume").over(earlier))
-        .join(totals, "sector_day")
-        .selectExpr(
-            "ticker",
-            "full_date",
-            "volume",
-            "avg_volume_21",
-            "try_divide(volume, avg_volume_21) AS relative_volume",
-            "try_divide(volume, sector_volume) AS sector_share",
-        )
+    averaged = volumes.withColumn("avg_volume_21", F.avg("volume").over(earlier))
+    return join_lookup(averaged, totals, ["sector", "full_date"]).selectExpr(
+        "ticker",
+        "full_date",
+        "volume",
+        "avg_volume_21",
+        "try_divide(volume, avg_volume_21) AS relative_volume",
+        "try_divide(volume, sector_volume) AS sector_share",
     )
 
 

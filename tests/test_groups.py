@@ -34,10 +34,11 @@ def test_union_fills_absent_columns(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("row_limit", [100, 1], ids=["broadcast", "salted"])
 def test_lookup_matches_hot_null_and_rare_keys_either_way(spark, skewed, monkeypatch, row_limit, how):
+    monkeypatch.setattr("quotemill.operators.groups.BROADCAST_ROW_LIMIT", row_limit)
     monkeypatch.setattr("quotemill.operators.groups.SALTED_KEYS", 2)
     labels = {"hot": 1, None: 2, "b": 3, "unused": 4}
     rows = small_frame(spark, skewed, "key string, number int, value int")
-    joined = join_lookup(rows, small_frame(spark, labels.items(), "key string, label int"), ["key"], row_limit, how)
+    joined = join_lookup(rows, small_frame(spark, labels.items(), "key string, label int"), ["key"], how)
     assert_same_rows(joined, [(*row, labels.get(row[0])) for row in skewed if row[0] in labels or how == "left"])
 
 

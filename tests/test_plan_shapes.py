@@ -23,8 +23,9 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
-    """Plan as on a cluster where no table is small enough for Spark to broadcast it by itself."""
+def nothing_is_small(spark, monkeypatch):
+    """Plan as on a cluster where no table passes a size check."""
+    monkeypatch.setattr("quotemill.operators.groups.BROADCAST_ROW_LIMIT", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -54,7 +55,11 @@ def test_a_stored_mart_shuffles_fact_and_dimension_once_each(spark, sample_dir,
     ids=lambda query: query.__name__,
 )
 def test_no_table_that_grows_is_forced_into_a_broadcast(spark, sample_dir, plan_of, nothing_is_small, query):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, sample_dir)))
+    plan = plan_of(query(spark, sample_dir))
+    broadcast = {re.sub(r"#\d+", "", names) for names in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan)}
+    assert broadcast <= {"[_key, _salts]"}, "only the fixed-length list of salted keys may be broadcast"
+    assert bool(broadcast) == ("Broadcast" in plan)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition", plan)
 
 
 def test_a_slice_is_cut_at_the_scan(spark, sample_dir, plan_of):
