@@ -39,6 +39,12 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("place")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows once, and mark it for broadcast if their count is within a fixed limit."""
+    lookup, size = materialize_and_count(lookup)
+    return F.broadcast(lookup) if size <= BROADCAST_ROW_LIMIT else lookup
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a table of narrow rows, where null keys match each other.
 
