@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +38,11 @@ IDENTITY_TERMS = (
 
 # Word beginnings of these lengths let a stem stand for all of its inflections.
 _STEM_LENGTHS = range(4, 9)
-# A term is considered if its G statistic against the label reaches this, which chance does once in 1,000 times.
-_LEAST_EVIDENCE = 10.83
-_LASSO, _RIDGE = 0.05, 0.01
+# A term is considered if its G statistic against the label reaches this, which chance does once in 100 times.
+_LEAST_EVIDENCE = 6.63
+# Counts weigh in full up to about this many, and in texts of up to about this many words.
+_DAMPING, _SHORT_TEXT_WORDS = 4, 100
+_RIDGE = 1.0
 _TOLERANCE = 1e-4
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -54,9 +57,13 @@ class Entries(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit is ``bias`` plus each term's weight times its strength. A term that ends in ``*`` is a stem."""
+    """The logit is ``bias`` plus each term's weight times its strength.
 
-    terms: list[str]
+    ``terms`` gives each term's allowance: how often per word it may well occur in harmless text. One that ends in
+    ``*`` is a stem.
+    """
+
+    terms: dict[str, float]
     weights: np.ndarray
     bias: float
 
@@ -87,12 +94,10 @@ def fit_toxicity(
         max_terms: How many of the terms that lean most towards toxic texts the model may use.
     """
     sample = materialize(_labelled_sample(docs, labels, key, text, label, max_per_class))
-    toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    terms = _telling_terms(sample, toxic, clean, max_terms)
+    terms = _telling_terms(sample, max_terms)
     rows = _training_rows(sample, terms, identity_terms).toArrow().sort_by([("id", "ascending"), ("kind", "ascending")])
     weights, bias = _minimise(rows, len(terms), pairing)
-    used = np.flatnonzero(weights)
-    return ToxicityModel([terms[at] for at in used], weights[used], bias)
+    return ToxicityModel(dict(compress(terms.items(), weights)), weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -102,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
 
     def score(texts: pa.Array) -> list:
-        cells = _strengths(as_strings(texts), pa.array(model.terms, pa.large_string()))
+        cells = _strengths(as_strings(texts), model.terms)
         logits = model.bias + np.bincount(cells.rows, cells.values * model.weights[cells.columns], len(texts))
         return [_sigmoid(logits)]
 
@@ -155,10 +160,15 @@ def _term_counts(texts: list[str], vocabulary: pa.Array | None = None) -> tuple[
     return Entries(cells // width, cells % width, counts), pc.list_value_length(chunks).to_numpy(), vocabulary
 
 
-def _strengths(texts: list[str], vocabulary: pa.Array) -> Entries:
-    """The features: a term's count, damped, and discounted slowly enough that a long text cannot hide abuse."""
-    counts, words, _ = _term_counts(texts, vocabulary)
-    return counts._replace(values=np.log1p(counts.values / (1 + words[counts.rows] / 100) ** 0.25 / 4) * 4)
+def _strengths(texts: list[str], terms: Mapping[str, float]) -> Entries:
+    """The features: each term's count beyond its allowance, damped.
+
+    The allowance keeps chance from adding up in a long text. Beyond it, length discounts a count only slowly, so that
+    a long text cannot hide an abusive passage.
+    """
+    (rows, columns, counts), words, _ = _term_counts(texts, pa.array(list(terms), pa.large_string()))
+    excess = np.maximum(counts - np.array(list(terms.values()))[columns] * words[rows], 0)
+    return Entries(rows, columns, _DAMPING * np.log1p(excess / np.cbrt(1 + words[rows] / _SHORT_TEXT_WORDS) / _DAMPING))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int) -> DataFrame:
@@ -178,16 +188,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, la
     return distinct.join(F.broadcast(first_of_each_class(distinct.select("id", "toxic"), "id")), ["id", "toxic"])
 
 
-def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
-    """The terms that occur in a larger share of toxic texts than of others, by the G statistic of that difference."""
+def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The terms that occur in a larger share of toxic texts than of others, by the G statistic of that difference.
+
+    Each comes with its allowance: twice a cautious estimate of its rate in the other texts.
+    """
+    toxic, clean, clean_words = sample.selectExpr(
+        "count_if(toxic)", "count_if(NOT toxic)", r"sum(if(toxic, 0, size(split(text, '\\s+'))))"
+    ).first()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 cells, _, terms = _term_counts(as_strings(batch["text"][part]))
                 is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[cells.rows]
-                sides = [np.bincount(cells.columns[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic)]
-                yield pa.record_batch([terms.cast(pa.string()), *sides], ["term", "toxic", "clean"])
+                tallies = {"toxic": is_toxic, "clean": ~is_toxic, "clean_uses": ~is_toxic * cells.values}
+                totals = {name: np.bincount(cells.columns, own, len(terms)).astype(int) for name, own in tallies.items()}
+                yield pa.record_batch({"term": terms.cast(pa.string()), **totals})
 
     def cell(observed: str, row: str, column: int) -> str:
         return f"coalesce(({observed}) * ln(try_divide(({observed}) * {toxic + clean}, ({row}) * {column})), 0)"
@@ -196,26 +213,26 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> lis
     cells = [cell("toxic", having, toxic), cell("clean", having, clean)]
     cells += [cell(f"{toxic} - toxic", lacking, toxic), cell(f"{clean} - clean", lacking, clean)]
     ranked = (
-        sample.mapInArrow(count, "term string, toxic long, clean long")
+        sample.mapInArrow(count, "term string, toxic long, clean long, clean_uses long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "clean_uses")))
         .where(f"toxic * {clean} > clean * {toxic}")
         .withColumn("evidence", 2 * F.expr(" + ".join(cells)))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in ranked.take(limit)]
+    return {row.term: 2 * (row.clean_uses + 2) / clean_words for row in ranked.take(limit)}
 
 
-def _training_rows(sample: DataFrame, terms: list[str], groups: Sequence[Sequence[str]]) -> DataFrame:
+def _training_rows(sample: DataFrame, terms: Mapping[str, float], groups: Sequence[Sequence[str]]) -> DataFrame:
     """Per text its features, of ``kind`` 0 or 1 as labelled, and their changes under two swaps, of kinds 2 and 3."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, width = pa.array(terms, pa.large_string()), max(len(terms), 1)
+        width = max(len(terms), 1)
 
         def changes(texts: list[str], neutral: bool) -> Entries:
             pairs = [swap_identities(text, groups, neutral) for text in texts]
-            before, after = (_strengths(list(side), vocabulary) for side in zip(*pairs))
+            before, after = (_strengths(list(side), terms) for side in zip(*pairs))
             places = np.concatenate([side.rows * width + side.columns for side in (before, after)])
             cells, at = np.unique(places, return_inverse=True)
             change = np.bincount(at, np.concatenate([-before.values, after.values]))
@@ -230,7 +247,7 @@ def _training_rows(sample: DataFrame, terms: list[str], groups: Sequence[Sequenc
         for batch in batches:
             for part in slices(batch["text"]):
                 ids, texts = batch["id"][part], as_strings(batch["text"][part])
-                yield packed(ids, batch["toxic"][part].to_numpy(zero_copy_only=False), _strengths(texts, vocabulary))
+                yield packed(ids, batch["toxic"][part].to_numpy(zero_copy_only=False), _strengths(texts, terms))
                 for kind, neutral in ((2, False), (3, True)):
                     yield packed(ids, np.full(len(ids), kind), changes(texts, neutral))
 
@@ -239,13 +256,15 @@ def _training_rows(sample: DataFrame, terms: list[str], groups: Sequence[Sequenc
 
 
 def _minimise(rows: pa.Table, width: int, pairing: float) -> tuple[np.ndarray, float]:
-    """Coordinate descent on the examples' log loss, the counterfactuals' squared logits and an elastic net.
+    """Coordinate descent on the examples' log loss, the counterfactuals' squared logits and a ridge penalty.
 
-    Weights cannot be negative, so no padding with harmless words can offset abuse. One made-up clean example
-    without terms keeps the bias negative where the labels say nothing.
+    The two classes count equally, however rare abuse is. Weights cannot be negative, so no harmless word can offset
+    it. One added clean example without terms keeps the bias negative where the labels say nothing.
     """
     kinds = np.append(rows["kind"].to_numpy(), 0)
     is_pair = kinds > 1
+    emphasis = np.where(kinds == 1, np.sum(kinds == 0) / max(np.sum(kinds == 1), 1), 1.0)
+    emphasis[is_pair] = pairing * emphasis.max()
     columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
     owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["columns"]).to_numpy())
     by_column = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=width)))[:-1]
@@ -256,17 +275,17 @@ def _minimise(rows: pa.Table, width: int, pairing: float) -> tuple[np.ndarray, f
     def descend(column: int) -> float:
         """Take a Newton step in one weight, halved until it helps. Returns the gain."""
         (at, x), weight = cells[column], weights[column]
-        z, y, paired = logits[at], kinds[at] == 1, is_pair[at]
-        lasso, lowest = (_LASSO, 0.0) if column < width else (0.0, -np.inf)
+        z, y, paired, counts = logits[at], kinds[at] == 1, is_pair[at], emphasis[at]
+        lowest = 0.0 if column < width else -np.inf
 
         def cost(step: float) -> float:
             moved = z + step * x
-            losses = np.where(paired, pairing * moved**2, np.logaddexp(0, moved) - y * moved)
-            return losses.sum() + lasso * (weight + step) + _RIDGE / 2 * (weight + step) ** 2
+            losses = np.where(paired, moved**2, np.logaddexp(0, moved) - y * moved)
+            return losses @ counts + _RIDGE / 2 * (weight + step) ** 2
 
         p = _sigmoid(z)
-        slope = np.where(paired, 2 * pairing * z, p - y) @ x + lasso + _RIDGE * weight
-        curvature = np.where(paired, 2 * pairing, p * (1 - p)) @ x**2 + _RIDGE
+        slope = np.where(paired, 2 * z, p - y) @ (counts * x) + _RIDGE * weight
+        curvature = np.where(paired, 2, p * (1 - p)) @ (counts * x**2) + _RIDGE
         step = max(-slope / curvature, lowest - weight)
         if not step:
             return 0.0
@@ -278,7 +297,7 @@ def _minimise(rows: pa.Table, width: int, pairing: float) -> tuple[np.ndarray, f
         return gain
 
     # The objective starts here and cannot fall below zero, so the gains must soon drop under the tolerance.
-    objective = np.log(2) * np.sum(~is_pair)
+    objective = np.log(2) * emphasis[~is_pair].sum()
     while (gained := sum(map(descend, [width, *range(width)]))) > _TOLERANCE * objective:
         objective -= gained
     return weights[:-1], float(weights[-1])
