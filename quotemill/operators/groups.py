@@ -15,6 +15,8 @@ BROADCAST_ROW_LIMIT = 500_000
 # With this many of the busiest keys salted, no other key can hold more than a thousandth of the rows.
 SALTED_KEYS = 1_000
 SALTS = 256
+# In a many-to-many join, one task pairs about this many left rows of a key with that key's right rows.
+SLICE_ROWS = 64
 
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 5 / _SKETCH_ACCURACY
@@ -70,6 +72,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return with_salt(keyed, "spark_partition_id() % _salts").join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join where a key may have many rows on both sides, and so far more pairs than either has rows.
+
+    Spark judges skew by a join's input, and would leave all those pairs to one task. So each key's left rows are cut
+    into slices, its right rows are copied to each slice, and the slices go to a fixed number of partitions.
+    """
+    left = materialize(left)
+    slices = broadcast_if_small(left.groupBy(*keys).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_slices")))
+    sliced = left.join(slices, keys).withColumn("_slice", F.pmod(F.xxhash64(*left.columns), "_slices"))
+    copied = right.join(slices, keys).withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced, copied = (side.drop("_slices").repartition(partitions, *keys, "_slice") for side in (sliced, copied))
+    return sliced.join(copied.hint("merge"), [*keys, "_slice"]).drop("_slice")
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add ``total_before``, the sum of ``weight`` over the group's earlier rows, and the whole ``group_total``.
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these settings; they only make runs faster or quieter.
 SESSION_DEFAULTS = {
@@ -75,6 +76,27 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
 
 
+def materialize_by_column(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which later passes need only some columns, or only the count."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later garbage collection.
+
+    It suits a chain of ``materialize`` steps, whose disk use is then that of the largest and not the sum of all.
+    """
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Blocks lost with an executor are recomputed from lineage."""
@@ -98,6 +120,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view in the catalog. Spark's own replacement drops it first, and readers would miss it."""
+    command = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{command} {name} AS {query}")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows, such as stage records. Passing them as Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

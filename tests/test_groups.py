@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.stats import correlation, slope
 from quotemill.operators.components import connected_components
-from quotemill.operators.groups import exact_median, join_lookup, union_all, with_rows_below, with_running_total
+from quotemill.operators.groups import (
+    exact_median,
+    join_lookup,
+    join_many,
+    union_all,
+    with_rows_below,
+    with_running_total,
+)
 from quotemill.session import small_frame
 from tests.comparing import as_tuples, assert_same_rows
 
@@ -42,6 +49,14 @@ def test_lookup_matches_hot_null_and_rare_keys_either_way(spark, skewed, monkeyp
     assert_same_rows(joined, [(*row, labels.get(row[0])) for row in skewed if row[0] in labels or how == "left"])
 
 
+def test_the_pairs_of_one_key_are_all_made_and_by_many_tasks(spark):
+    left, right = (spark.range(2_000).selectExpr("if(id < 1990, 0, id) AS key", f"id AS {side}") for side in "ab")
+    pairs = join_many(left, right.where("b % 10 = 0"), ["key"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1_990 * 199 + 1
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_running_totals_continue_across_ranges(spark, skewed):
     rows = [(key, number, value or 0) for key, number, value in skewed]
     totals, before = defaultdict(int), []
