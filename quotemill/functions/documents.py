@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html.entities
 import json
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from quotemill.functions import ColumnOrName, as_column
 from quotemill.functions.text import strip
 
+# The key of the envelope around a JSON document. No document can imitate what it cannot know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
 _CSV_RECORD = rf"({_CSV_CELL}(?:,{_CSV_CELL})*+)(?:\r?\n|\r|\z)"
 
@@ -25,6 +29,9 @@ _ALL_BUT_TABLE_MARKUP = (
     rf"|(?!/?(?:table|tr|td|th)[\s/>])[a-z/!?]{_TAG_REST})"
 )
 _ENTITY = r"\A&(#[0-9]{1,8};?|#[xX][0-9a-fA-F]{1,7};?|[A-Za-z][A-Za-z0-9]*+;?)"
+# The oldest entities need no semicolon, even where letters follow. The longest that fits is meant.
+_BARE_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
+_BARE_ENTITY = rf"\A&({'|'.join(_BARE_NAMES)})"
 # HTML reads the numbers 128 to 159 as Windows-1252 rather than as Unicode.
 _CONTROL_CODES = "".join(map(chr, range(128, 160)))
 _MEANT_BY_CONTROL_CODES = "".join(html.unescape(f"&#{ord(code)};") for code in _CONTROL_CODES)
@@ -39,21 +46,21 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     """The given fields of a JSON object; null unless the text is one complete object whose fields fit their types.
 
     ``from_json`` alone returns the readable part of a cut-off document and ignores whatever follows a complete
-    one. Parsing the text inside an envelope exposes both: the envelope's last field is then never reached.
+    one. So the text is parsed as the first of two elements of an array in an envelope. If it is cut off, goes on, or
+    closes the array itself, the seal does not come second.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}')),
-        f"content array<struct<{fields}>>, complete boolean, unreadable string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
-    )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["complete"] & parsed["unreadable"].isNull() & (F.size(parsed["content"]) == 1),
-            parsed["content"][0],
-        ),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":{{"complete":true}}}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL}: struct<complete: boolean>>>, unreadable string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"},
     )
 
+    def opened(parsed: Column) -> Column:
+        is_sealed = (F.size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]["complete"]
+        return F.when(is_sealed & parsed["unreadable"].isNull(), parsed[_SEAL][0].dropFields(_SEAL))
+
+    return let(envelope, opened)
+
 
 def last_entries(mapping: Column) -> Column:
     """The entries of a map read from JSON. Of a key that the document repeats, only the last entry stays."""
@@ -111,8 +118,10 @@ def decode_entities(text: ColumnOrName) -> Column:
         return F.when(is_character, numbered).otherwise(F.try_element_at(named, name))
 
     def decoded(piece: Column) -> Column:
-        replacement = let(F.regexp_extract(piece, _ENTITY, 1), character)
-        return F.coalesce(F.concat(replacement, F.regexp_replace(piece, _ENTITY, "")), piece)
+        def read_as(entity: str) -> Column:
+            return F.concat(let(F.regexp_extract(piece, entity, 1), character), F.regexp_replace(piece, entity, ""))
+
+        return F.coalesce(read_as(_ENTITY), read_as(_BARE_ENTITY), piece)
 
     return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")).otherwise(text)
 

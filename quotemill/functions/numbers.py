@@ -11,8 +11,9 @@ from quotemill.functions import ColumnOrName, as_column
 
 # A decimal number with optional sign and exponent, padded by any white space. Spark's cast alone would also
 # accept "NaN", "Infinity", "12d" and hexadecimal.
-_DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
+_DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _FEW_DIGITS = r"\A[0-9]{1,18}\z"
+_NONZERO_MANTISSA = r"\A[^eE]*[1-9]"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -33,9 +34,14 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_whole_number(text: ColumnOrName) -> Column:
     """Text as a 64-bit integer, without losing digits. ``1200.0`` and ``1.2e3`` are whole; ``0.5`` gives null."""
     text = as_column(text)
-    exact = _decimal_text(text).try_cast("decimal(38, 18)")
-    is_whole = (exact % 1 == 0) & (parse_number(text) % 1 == 0)
-    return F.when(text.rlike(_FEW_DIGITS), text.try_cast("bigint")).when(is_whole, exact.try_cast("bigint"))
+    rounded = parse_number(text)
+    # The size is tested first, because a decimal with an extreme exponent takes very long to round.
+    exact = F.when(F.abs(rounded).between(1, 2.0**63), _decimal_text(text).try_cast("decimal(38, 18)"))
+    return (
+        F.when(text.rlike(_FEW_DIGITS), text.try_cast("bigint"))
+        .when((exact % 1 == 0) & (rounded % 1 == 0), exact.try_cast("bigint"))
+        .when((rounded == 0) & ~text.rlike(_NONZERO_MANTISSA), 0)
+    )
 
 
 def effective_price(adjusted: ColumnOrName = "adj_close", close: ColumnOrName = "close_price") -> Column:

@@ -49,7 +49,7 @@ def day(text) -> date | None:
 
 def json_object(body: str | None) -> dict:
     try:
-        document = json.loads(body or "", parse_float=str, parse_int=str)
+        document = json.loads(body or "", parse_float=str, parse_int=str, parse_constant=int)
     except ValueError:
         return {}
     return document if isinstance(document, dict) else {}

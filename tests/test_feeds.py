@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import html
 import io
 import json
 import random
@@ -27,6 +28,7 @@ from tests.comparing import as_tuples, assert_same_rows
 NUMBERS = [
     *("1", "-1.5", "+.5", "7.", "1e3", "1.2E+3", "1200.0", " 9 ", "\xa09\t", "0012", "-0", "1e-30", "1e400"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0", "1e99999999999"),
+    *("1e-10000", "1e-999999999", "0e999999999", "0." + "0" * 10_000 + "5e10001"),
     *("", ".", "-", "n/a", "NaN", "Infinity", "inf", "1,200", "12d", "1f", "0x10", "1.2%", "1 2", "e5", "1_0", None),
 ]
 
@@ -40,7 +42,12 @@ def quote(*days: tuple[str, str]) -> str:
 
 
 GOOD_QUOTE = quote(("2023-01-03", quote_day()), ("2023-01-04", quote_day('"n/a"', '"1200.0"')))
+INVALID_QUOTES = [
+    *(GOOD_QUOTE + '],"x":[1', GOOD_QUOTE + '],"complete":true} more', GOOD_QUOTE + "]}", GOOD_QUOTE + ",{}]}"),
+    *(quote(("2023-01-03", quote_day(bare))) for bare in ("NaN", "-Infinity")),
+]
 QUOTE_BODIES = [
+    *INVALID_QUOTES,
     GOOD_QUOTE,
     f"\n {GOOD_QUOTE}\r\n",
     quote(("2023-01-03", quote_day('"1"')), ("2023-01-04", quote_day("null")), ("2023-01-03", quote_day('"2"'))),
@@ -156,6 +163,17 @@ def test_impossible_character_numbers_stay_as_written(spark):
     assert evaluated(spark, texts, decode_entities) == list(zip(texts))
 
 
+def test_old_entities_need_no_semicolon(spark):
+    texts = ["AT&ampT", "&copy2020", "&notit; &notin;", "&amp"]
+    assert evaluated(spark, texts, decode_entities) == [(html.unescape(text),) for text in texts]
+
+
+def test_a_good_document_with_more_after_it_or_with_bare_constants_is_malformed(spark, tmp_path):
+    payloads = [dict(payload_id=at, source="quote_json", body=body) for at, body in enumerate(INVALID_QUOTES)]
+    rejects = collection.payload_rejects(spark, input_folder(tmp_path, price_payloads=payloads))
+    assert_same_rows(rejects.select("payload_id", "reason"), [(at, "malformed") for at in range(len(payloads))])
+
+
 def test_candidate_order_decides_before_column_order(spark):
     headers = F.lit(["Subsector", "Ticker", "ICB Industry[15]"])
     candidates = (["ticker"], ["icb industry", "sector"], ["weight"])
