@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import days_from, is_weekday, utc_day, weekday_number
 from quotemill.functions.stats import TRADING_DAYS_PER_MONTH, TRADING_DAYS_PER_YEAR, correlation, slope
 from quotemill.operators.dimensions import with_attributes
-from quotemill.operators.groups import union_all
+from quotemill.operators.groups import join_many, union_all
 from quotemill.operators.market import market_returns
 from quotemill.operators.risk import PUBLISHED_DECIMALS
 from quotemill.operators.series import by_date, up_to_date
@@ -216,7 +216,7 @@ def sector_impact(observations: DataFrame, returns: DataFrame, symbols: DataFram
     )
     moves = F.max("change") - F.min("change") >= _SMALLEST_SPAN
     return (
-        changes.join(sector_months, "month")
+        join_many(changes, sector_months, ["month"])
         .groupBy("indicator_code", "sector")
         .agg(
             F.count("*").alias("months"),

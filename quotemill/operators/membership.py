@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import utc_day
 from quotemill.functions.stats import TRADING_DAYS_PER_YEAR
 from quotemill.functions.text import strip
-from quotemill.operators.groups import keep_highest
+from quotemill.operators.groups import join_many, keep_highest
 from quotemill.session import materialize
 from quotemill.sources.roster_feed import parse_roster_payloads, roster_members
 
@@ -45,7 +45,7 @@ class RosterHistory:
         edges = self._stays().selectExpr(
             "index_source", "ticker", "stack(2, first_no, true, last_no, false) AS (snapshot_no, joined)"
         )
-        named = (
+        named = materialize(
             roster_members(self.members)
             .withColumn("name", F.lower(strip("company_name")))
             .where("name != ''")
@@ -58,7 +58,7 @@ class RosterHistory:
         )
         joiners = named.where("joined").withColumnRenamed("ticker", "new_ticker")
         return (
-            leavers.join(joiners, ["index_source", "snapshot_no", "name"])
+            join_many(leavers, joiners, ["index_source", "snapshot_no", "name"])
             .groupBy("old_ticker", "new_ticker")
             .agg(F.min("day").alias("first_seen"), F.count_distinct("index_source").alias("indices"))
         )

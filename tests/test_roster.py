@@ -175,6 +175,16 @@ def test_ticker_changes(spark, folder):
     assert_same_rows(membership.ticker_changes(spark, folder), expected)
 
 
+def test_a_placeholder_name_pairs_every_leaver_with_every_joiner(spark, tmp_path):
+    bodies = ["\n".join(["Ticker,Name", *(f"{prefix}{number},n/a" for number in range(150))]) for prefix in "AB"]
+    fetches = [
+        dict(payload_id=day, index_source="IX", layout="plain_csv", body=body, collected_at=at(24 * day))
+        for day, body in enumerate(bodies)
+    ]
+    expected = [(f"A{old}", f"B{new}", at(24).date(), 1) for old in range(150) for new in range(150)]
+    assert_same_rows(membership.ticker_changes(spark, input_folder(tmp_path, roster_payloads=fetches)), expected)
+
+
 def test_survivorship_bias(spark, folder):
     change = "price / nullif(lag(price) OVER (PARTITION BY ticker ORDER BY full_date), 0) - 1"
     returns = run_sql(folder, f"SELECT ticker, full_date, {change} FROM ({statement('newest_bars')})")
