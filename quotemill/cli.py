@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.jobs.collection import Collector, Landed
+from quotemill.jobs.increments import STORED_PERFORMANCE, STORED_RISK
 from quotemill.jobs.loading import (
     FAILURE,
     SUCCESS,
@@ -21,17 +22,18 @@ from quotemill.jobs.loading import (
     load_table,
     park_prices,
 )
+from quotemill.jobs.marts import publish_marts
 from quotemill.jobs.refresh import refresh, refresh_incrementally
-from quotemill.jobs.star import publish_marts, rebuild_star, star_inventory
+from quotemill.jobs.star import rebuild_star, star_inventory
 from quotemill.plans.catalog import reports
 from quotemill.session import build_session, small_frame
-from quotemill.settings import HISTORY_START, RunSettings
+from quotemill.settings import HISTORY_START, DateRange, RunSettings
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.price_feed import PROVIDERS
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.alerts import start_run_alerts
 from quotemill.streaming.ingest import start_payload_ingest
-from quotemill.streaming.prices import start_latest_quotes, start_price_upsert, start_risk_refresh
+from quotemill.streaming.prices import LATEST_QUOTE, start_latest_quotes, start_price_upsert, start_risk_refresh
 from quotemill.streaming.quality import start_quality_windows
 from quotemill.streaming.runner import read_landing
 
@@ -62,7 +64,7 @@ def prices(spark: SparkSession, args: argparse.Namespace) -> bool:
     payloads = InputFolder(spark, args.inputs).read_for_parsing(schemas.PRICE_PAYLOADS)
     wanted = small_frame(spark, zip(args.only), "ticker string") if args.only else warehouse.read(schemas.RAW_UNIVERSE)
     collected = Collector(warehouse, _settings(args)).prices(payloads, wanted)
-    result = load_table(warehouse, schemas.RAW_DAILY_PRICE, collected)
+    result = load_table(warehouse, schemas.RAW_DAILY_PRICE, collected, per="symbol" if args.only else None)
     if result.status == FAILURE and args.park:
         park_prices(collected, args.park)
     return _announce(result)
@@ -74,12 +76,13 @@ def indicators(spark: SparkSession, args: argparse.Namespace) -> bool:
     payloads = inputs.read_for_parsing(schemas.INDICATOR_PAYLOADS)
     wanted = small_frame(spark, zip(args.only), "code string") if args.only else inputs.read(schemas.INDICATOR_CATALOG)
     collected = Collector(warehouse, _settings(args)).indicators(payloads, wanted)
-    return _announce(load_table(warehouse, schemas.RAW_ECONOMIC_INDICATOR, collected))
+    per = "indicator_code" if args.only else None
+    return _announce(load_table(warehouse, schemas.RAW_ECONOMIC_INDICATOR, collected, per=per))
 
 
 def unpark(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load bars that were parked as CSV files as the raw price table."""
-    return _announce(load_parked_prices(Warehouse(spark, args.warehouse), args.folder))
+    return _announce(load_parked_prices(Warehouse(spark, args.warehouse), args.folder, args.keep_others))
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -90,11 +93,20 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fold in the patches that merges and streams have left, which makes their tables faster to read."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (*schemas.FACTS, STORED_PERFORMANCE, STORED_RISK, LATEST_QUOTE):
+        if warehouse.version(table).patches:
+            warehouse.compact(table)
+    return True
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job on the files that land in <landing>/<table>/, resuming where it last stopped."""
     start, *tables = _STREAMS[args.job]
     streams = [read_landing(spark, f"{args.landing}/{table.name}", table, args.batch_bytes) for table in tables]
-    options = _accepted_by(start, days=RunSettings(args.start, args.end or date.max).calendar, every=args.every)
+    options = _accepted_by(start, days=DateRange(args.start, args.end), every=args.every)
     start(*streams, Warehouse(spark, args.warehouse), **options).awaitTermination()
     return True
 
@@ -127,11 +139,12 @@ _ARGUMENTS = {
     "--warehouse": dict(required=True, help="folder of the stored tables"),
     "--inputs": dict(required=True, help="folder with one <table>.parquet per input table"),
     "--start": dict(type=date.fromisoformat, default=HISTORY_START, help="first day (default: %(default)s)"),
-    "--end": dict(type=date.fromisoformat, help="last day, included (default: today; for streams, none)"),
+    "--end": dict(type=date.fromisoformat, help="last day, included (default: the day of the run or batch)"),
     "--cap": dict(type=int, default=0, help="collect prices for only this many tickers (default: all)"),
     "--providers": dict(nargs="+", choices=PROVIDERS, help="price providers to accept (default: all)"),
     "--incremental": dict(action="store_true", help="add to the stored history instead of replacing it"),
-    "--only": dict(nargs="+", metavar="NAME", help="the tickers or codes to collect"),
+    "--only": dict(nargs="+", metavar="NAME", help="the tickers or codes to collect; all others keep their rows"),
+    "--keep-others": dict(action="store_true", help="keep the stored bars of tickers that were not parked"),
     "--output": dict(help="new folder for the whole result as Parquet (default: print the first rows)"),
     "--park": dict(metavar="FOLDER", help="new folder in which to keep the bars as CSV if the load fails"),
     "--landing": dict(required=True, help="folder with one subfolder of arriving Parquet files per table"),
@@ -148,8 +161,9 @@ _COMMANDS = {
     roster: "--warehouse --inputs",
     prices: "--warehouse --inputs --start --end --cap --providers --only --park",
     indicators: "--warehouse --inputs --start --end --only",
-    unpark: "--warehouse folder",
+    unpark: "--warehouse --keep-others folder",
     rebuild: "--warehouse --inputs --start --end",
+    compact: "--warehouse",
     stream: "--warehouse --landing --start --end --every --batch-bytes job",
     sql: "--warehouse --output statement",
     report: "--inputs --start --end --output name",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.collection import collect_indicators, collect_prices
-from quotemill.operators.dimensions import listings
+from quotemill.operators.dimensions import listings, roster_tickers
 from quotemill.operators.universe import assemble_roster, chosen_sources, first_tickers, source_attempts
 from quotemill.schemas import PAYLOAD_QUARANTINE, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, Table, ddl
 from quotemill.session import materialize, small_frame
@@ -82,6 +82,8 @@ class Collector:
     def prices(self, payloads: DataFrame, roster: DataFrame) -> DataFrame:
         """Raw bars for the wanted tickers of ``roster``, which needs only a column ``ticker``."""
         settings, tickers = self.settings, self.wanted_tickers(roster)
+        if settings.symbol_cap and (listed := roster_tickers(roster).count()) > settings.symbol_cap:
+            logger.warning("The symbol cap leaves out %d of %d tickers", listed - settings.symbol_cap, listed)
         feed = collect_prices(payloads, tickers, settings.providers, settings.start, settings.end).materialized()
         self._quarantine(feed.rejects)
         return feed.records.select(*RAW_DAILY_PRICE.stored_columns)
@@ -97,9 +99,11 @@ class Collector:
 
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame, execution_id: str | None = None) -> None:
-    """Append rejected responses to the quarantine, and warn if there are any."""
-    seen = Observation()
-    counted = rejects.observe(seen, F.count("*").alias("rejects"), F.collect_set("feed").alias("feeds"))
+    """Append the rejected responses that the quarantine does not hold yet, and warn if there are any."""
+    seen, response = Observation(), F.struct("feed", "payload_id", "entity", "source").alias("response")
+    known = warehouse.read(PAYLOAD_QUARANTINE).select(response)
+    fresh = rejects.select("*", response).join(known, "response", "left_anti")
+    counted = fresh.observe(seen, F.count("*").alias("rejects"), F.collect_set("feed").alias("feeds"))
     warehouse.append(PAYLOAD_QUARANTINE, counted.withColumn("execution_id", F.lit(execution_id)))
     if seen.get["rejects"]:
         logger.warning("Quarantined %d responses (%s)", seen.get["rejects"], ", ".join(sorted(seen.get["feeds"])))

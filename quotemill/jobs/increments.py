@@ -6,23 +6,35 @@ no value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change
-from quotemill.jobs.star import stored_bars, stored_observations
+from quotemill.jobs.star import checked_indicator_dimension, stored_bars, stored_observations
 from quotemill.operators import facts
-from quotemill.operators.dimensions import merged_symbols, symbol_dimension
-from quotemill.operators.groups import join_lookup
+from quotemill.operators.collection import only_wanted
+from quotemill.operators.dimensions import date_dimension, merged_symbols, symbol_dimension
+from quotemill.operators.groups import broadcast_if_small, union_all
 from quotemill.operators.performance import HORIZONS, RETURN_COLUMNS, with_returns
 from quotemill.operators.risk import RISK_FIGURES, risk_figures
 from quotemill.operators.series import up_to_date
-from quotemill.schemas import DIM_INDICATOR, DIM_SYMBOL, FACT_DAILY_PRICE, FACT_ECONOMIC_INDICATOR, Table, quarter_of
-from quotemill.session import cached
-from quotemill.settings import DateRange, utc_now
+from quotemill.schemas import (
+    DIM_DATE,
+    DIM_INDICATOR,
+    DIM_SYMBOL,
+    FACT_DAILY_PRICE,
+    FACT_ECONOMIC_INDICATOR,
+    RAW_DAILY_PRICE,
+    RAW_ECONOMIC_INDICATOR,
+    Table,
+    quarter_of,
+    quarters_between,
+)
+from quotemill.session import materialize, run_together
+from quotemill.settings import DateRange, today, utc_now
 from quotemill.sources.warehouse import Warehouse
 
 STORED_PERFORMANCE = Table(
@@ -38,6 +50,9 @@ STORED_RISK = Table(
     key=("ticker",),
 )
 
+# What the dimensions have gained, until the facts have caught up on the raw rows that were stored before that.
+ADMISSIONS = Table("admissions", dict(full_date="date", ticker="string", indicator_code="string"))
+
 # Calendar days that hold the longest horizon's rows even over holidays.
 _LOOK_BACK_DAYS = 45
 
@@ -50,9 +65,26 @@ def new_bars(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> Da
 def merge_bars(warehouse: Warehouse, bars: DataFrame) -> datetime:
     """Upsert ``new_bars`` into the price fact, and return the ``loaded_at`` of the rows that this changed.
 
-    Only the quarters that the bars fall in are read and rewritten.
+    Only the stored rows of the bars' own tickers and days are read, and only the bars that win are written.
     """
-    return _merge_into_fact(warehouse, FACT_DAILY_PRICE, bars, facts.BAR_PRECEDENCE, remember="collected_at")
+    return _Increment(bars).merge_into(warehouse)
+
+
+class _Increment:
+    """``new_bars``, computed once, and the days that they span."""
+
+    def __init__(self, bars: DataFrame) -> None:
+        span = Observation()
+        self.bars = materialize(bars.observe(span, F.min("full_date").alias("first"), F.max("full_date").alias("last")))
+        self.days = DateRange(*(span.get[end] or today() for end in ("first", "last")))
+
+    def merge_into(self, warehouse: Warehouse) -> datetime:
+        fact, loaded_at = FACT_DAILY_PRICE, utc_now()
+        base = warehouse.version(fact)
+        stored = stored_bars(warehouse, self.days, self.bars)
+        winners = facts.winning_versions(stored, self.bars, fact.key, facts.BAR_PRECEDENCE, "collected_at")
+        warehouse.upsert(fact, facts.stamped(winners, loaded_at), base)
+        return loaded_at
 
 
 def merge_observations(warehouse: Warehouse, raw_indicators: DataFrame, days: DateRange) -> datetime:
@@ -60,19 +92,11 @@ def merge_observations(warehouse: Warehouse, raw_indicators: DataFrame, days: Da
 
     A response carries its series' whole history, so this fact is not divided into periods.
     """
+    fact, loaded_at = FACT_ECONOMIC_INDICATOR, utc_now()
+    base = warehouse.version(fact)
     rows = facts.listed_observations(raw_indicators, warehouse.read(DIM_INDICATOR), days)
-    return _merge_into_fact(warehouse, FACT_ECONOMIC_INDICATOR, rows, facts.OBSERVATION_PRECEDENCE, remember="value")
-
-
-def _merge_into_fact(
-    warehouse: Warehouse, fact: Table, rows: DataFrame, precedence: Sequence[str], remember: str
-) -> datetime:
-    loaded_at = utc_now()
-
-    def newest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return facts.merge_versions(stored, facts.stamped(incoming, loaded_at), fact.key, precedence, remember)
-
-    warehouse.merge(fact, rows, newest_wins)
+    winners = facts.winning_versions(warehouse.read(fact), rows, fact.key, facts.OBSERVATION_PRECEDENCE, "value")
+    warehouse.upsert(fact, facts.stamped(winners, loaded_at), base)
     return loaded_at
 
 
@@ -83,6 +107,54 @@ def merge_symbols(warehouse: Warehouse, roster: DataFrame) -> None:
     warehouse.merge(DIM_SYMBOL, fresh, merged_symbols)
 
 
+def extend_star(
+    warehouse: Warehouse,
+    roster: DataFrame,
+    catalog: DataFrame,
+    new_prices: DataFrame,
+    new_indicators: DataFrame,
+    days: DateRange,
+) -> None:
+    """Bring the star schema up to date with raw rows that were just stored, so that the facts equal a rebuild's.
+
+    The dimensions only grow, so no stored fact loses its day, ticker or code. What they gain also admits older raw
+    rows. That is noted before they change, so a run that stops halfway leaves those rows to the next.
+    """
+    stored = {table: warehouse.read(table) for table in (DIM_DATE, DIM_SYMBOL, DIM_INDICATOR)}
+    first, last = stored[DIM_DATE].agg(F.min("full_date"), F.max("full_date")).first()
+    days = DateRange(min(days.start, first or date.max), max(days.end, last or date.min))
+    calendar, indicators = date_dimension(warehouse.spark, days), checked_indicator_dimension(catalog)
+
+    gains = zip(ADMISSIONS.columns, (calendar, symbol_dimension(roster), indicators), stored.values())
+    warehouse.append(ADMISSIONS, union_all(new.select(name).join(old, name, "left_anti") for name, new, old in gains))
+    retired = stored[DIM_INDICATOR].join(indicators, "indicator_key", "left_anti")
+    extend_dimensions = [
+        partial(warehouse.replace, DIM_DATE, calendar),
+        partial(merge_symbols, warehouse, roster),
+        partial(warehouse.replace, DIM_INDICATOR, indicators.unionByName(retired)),
+    ]
+    run_together(warehouse.spark, extend_dimensions)
+
+    def extend_prices() -> None:
+        rows = union_all([new_prices, *_admitted(warehouse, RAW_DAILY_PRICE, "symbol", "ticker")])
+        merge_bars(warehouse, new_bars(warehouse, rows, days))
+
+    def extend_indicators() -> None:
+        older = _admitted(warehouse, RAW_ECONOMIC_INDICATOR, "indicator_code", "indicator_code")
+        merge_observations(warehouse, union_all([new_indicators, *older]), days)
+
+    run_together(warehouse.spark, [extend_prices, extend_indicators])
+    warehouse.publish(ADMISSIONS, [])
+
+
+def _admitted(warehouse: Warehouse, raw: Table, entity: str, name: str) -> list[DataFrame]:
+    """The stored raw rows of newly admitted days and entities. Without admissions, the history is not scanned."""
+    admissions, rows = warehouse.read(ADMISSIONS), warehouse.read(raw)
+    first, last, entities = admissions.agg(F.min("full_date"), F.max("full_date"), F.count(name)).first()
+    of_days = [rows.where(F.col("date").between(first, last))] if first else []
+    return [*of_days, only_wanted(rows, entity, admissions, name)] if entities else of_days
+
+
 def named_bars(warehouse: Warehouse) -> DataFrame:
     """The stored price fact, with ``ticker``, ``full_date`` and ``price`` added."""
     return stored_bars(warehouse).join(warehouse.read(DIM_SYMBOL).select("symbol_key", "ticker"), "symbol_key")
@@ -112,13 +184,18 @@ def update_performance(warehouse: Warehouse, raw_prices: DataFrame, days: DateRa
     """Merge raw bars into the price fact and bring the stored copy of the performance mart up to date.
 
     A bar can change returns on its own day and later, but never earlier. So each ticker is rewritten only from its
-    earliest new bar on, and of its past only the few weeks that those returns look back to are shuffled.
+    earliest new bar on, and of its past only the few weeks that those returns look back to are needed.
     """
-    with cached(new_bars(warehouse, raw_prices, days)) as bars:
-        merge_bars(warehouse, bars)
-        touched = bars.groupBy("symbol_key", "ticker").agg(F.min("full_date").alias("changed_from"))
-        scope = touched.join(_look_backs(warehouse.read(STORED_PERFORMANCE), touched), "ticker", "left")
-        history = join_lookup(stored_bars(warehouse), scope, ["symbol_key"])
+    increment = _Increment(new_bars(warehouse, raw_prices, days))
+    increment.merge_into(warehouse)
+    recent = DateRange(increment.days.start - timedelta(_LOOK_BACK_DAYS), days.end)
+    touched = increment.bars.groupBy("symbol_key", "ticker").agg(F.min("full_date").alias("changed_from"))
+    returns = warehouse.read(STORED_PERFORMANCE, quarters_between(recent.start, increment.days.end))
+    scope = broadcast_if_small(touched.join(_look_backs(returns, touched), "ticker", "left"))
+    history = union_all(
+        stored_bars(warehouse, needed, scope.where(tickers))
+        for needed, tickers in ((recent, "read_from IS NOT NULL"), (None, "read_from IS NULL"))
+    ).join(scope, "symbol_key")
     recomputed = (
         with_returns(history.where("read_from IS NULL OR full_date >= read_from"), "symbol_key")
         .withColumn("first_price", F.when(F.isnull("read_from"), _first_price_read()).otherwise(F.col("first_price")))
@@ -137,10 +214,8 @@ def _look_backs(stored: DataFrame, touched: DataFrame) -> DataFrame:
 
     A ticker with too few rows just before its change gets no row here, and is read in full.
     """
-    earliest = touched.agg(F.min("changed_from") - _LOOK_BACK_DAYS).scalar()
     return (
-        stored.where(F.col("full_date") >= earliest)
-        .join(touched, "ticker")
+        stored.join(touched, "ticker")
         .where(F.datediff("changed_from", "full_date").between(1, _LOOK_BACK_DAYS))
         .groupBy("ticker", "first_price")
         .agg(F.count("*").alias("rows"), F.min("full_date").alias("read_from"))
@@ -154,7 +229,7 @@ def update_risk(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) ->
 
     Running sums would not do: a correction of an old price must also leave the peaks that it once set.
     """
-    with cached(new_bars(warehouse, raw_prices, days)) as bars:
-        merge_bars(warehouse, bars)
-        history = stored_bars(warehouse).join(bars.select("symbol_key", "ticker").distinct(), "symbol_key")
-        warehouse.upsert(STORED_RISK, risk_figures(history, ["symbol_key", "ticker"]))
+    increment = _Increment(new_bars(warehouse, raw_prices, days))
+    increment.merge_into(warehouse)
+    figures = risk_figures(stored_bars(warehouse, symbols=increment.bars), ["symbol_key"])
+    warehouse.upsert(STORED_RISK, figures.join(warehouse.read(DIM_SYMBOL), "symbol_key"))

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import normalize_code
 from quotemill.schemas import RAW_DAILY_PRICE, WAREHOUSE_TABLES, Table
 from quotemill.settings import utc_now
 from quotemill.sources.parked_csv import park_as_csv, read_parked_csv
@@ -49,9 +50,13 @@ def prepare_for_load(rows: DataFrame, collected_at: datetime | None = None) -> D
     return rows.withColumns(changes)
 
 
-def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_stored: bool = False) -> LoadResult:
+def load_table(
+    warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_stored: bool = False, per: str | None = None
+) -> LoadResult:
     """Replace a raw table by ``rows``, or with ``keep_stored`` add them to it. They are not cleaned in any way.
 
+    If ``per`` names the column of the symbol or code, only the stored rows of those that ``rows`` holds are replaced.
+
     Empty input means that a collection failed, so the stored rows then stay. They also stay if the write fails,
     whose error is returned and not raised. Rows are counted on their way in and again from the written files.
     """
@@ -65,7 +70,11 @@ def load_table(warehouse: Warehouse, table: Table, rows: DataFrame | None, keep_
         if expected == 0:
             logger.warning("%s: nothing to load, keeping the stored rows", table.name)
             return LoadResult(table.name, SKIPPED)
-        warehouse.publish(table, staged, keep_stored)
+        if per:
+            entity = normalize_code(per).alias("entity")
+            others = warehouse.read(table).select("*", entity).join(rows.select(entity).distinct(), "entity", "left_anti")
+            staged += warehouse.stage(table, others)
+        warehouse.publish(table, staged, keep_stored and not per)
     except Exception as error:
         logger.error("%s: load failed, keeping the stored rows: %s", table.name, first_line(error))
         return LoadResult(table.name, FAILURE, error=str(error))
@@ -79,9 +88,13 @@ def park_prices(bars: DataFrame, folder: str) -> None:
     park_as_csv(bars.select(*PARKED_PRICE_COLUMNS), folder)
 
 
-def load_parked_prices(warehouse: Warehouse, folder: str) -> LoadResult:
-    """Load bars that were parked as CSV as the raw price table, all stamped with the time of this load."""
-    return load_table(warehouse, RAW_DAILY_PRICE, read_parked_csv(warehouse.spark, folder, PARKED_PRICE_COLUMNS))
+def load_parked_prices(warehouse: Warehouse, folder: str, keep_others: bool = False) -> LoadResult:
+    """Load bars that were parked as CSV as the raw price table, all stamped with the time of this load.
+
+    With ``keep_others``, the stored bars of tickers that were not parked stay.
+    """
+    parked = read_parked_csv(warehouse.spark, folder, PARKED_PRICE_COLUMNS)
+    return load_table(warehouse, RAW_DAILY_PRICE, parked, per="symbol" if keep_others else None)
 
 
 def first_line(error: BaseException) -> str:

@@ -7,23 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.jobs import increments
 from quotemill.jobs.collection import Collector, Landed
+from quotemill.jobs.increments import extend_star
 from quotemill.jobs.loading import FAILURE, LoadResult, create_tables, load_table
+from quotemill.jobs.marts import publish_marts
 from quotemill.jobs.run_log import RunLog
-from quotemill.jobs.star import checked_indicator_dimension, publish_marts, rebuild_star, row_counts
-from quotemill.operators.dimensions import date_dimension
+from quotemill.jobs.star import rebuild_star, row_counts
 from quotemill.operators.quality import check_table
-from quotemill.schemas import (
-    DIM_DATE,
-    DIM_INDICATOR,
-    FACTS,
-    RAW_DAILY_PRICE,
-    RAW_ECONOMIC_INDICATOR,
-    RAW_UNIVERSE,
-    Table,
-    ddl,
-)
+from quotemill.schemas import FACTS, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, RAW_TABLES, RAW_UNIVERSE, Table, ddl
 from quotemill.session import run_together, small_frame
 from quotemill.settings import RunSettings
 from quotemill.sources.warehouse import Warehouse
@@ -118,21 +109,15 @@ class _IncrementalRefresh(_FullRefresh):
         """The roster is replaced. Of the measurements, only responses that are not stored yet are appended."""
         if table is RAW_UNIVERSE:
             return super().load(table)
-        stored = self.warehouse.read(table).select("payload_id").distinct()
-        unseen = self.collected[table].join(stored, "payload_id", "left_anti")
+        collected = self.collected[table]
+        # Parquet's statistics skip the files of earlier runs, whose responses have other ids.
+        ids = collected.agg(F.min("payload_id"), F.max("payload_id")).first()
+        record = F.struct("payload_id", "date").alias("record")
+        stored = self.warehouse.read(table).where(F.col("payload_id").between(*ids)).select(record)
+        unseen = collected.select("*", record).join(stored, "record", "left_anti")
         return load_table(self.warehouse, table, unseen, keep_stored=True)
 
     def transform(self) -> None:
-        warehouse, days = self.warehouse, self.settings.calendar
-
-        def merge_prices() -> None:
-            increments.merge_symbols(warehouse, self.collected[RAW_UNIVERSE])
-            increments.merge_bars(warehouse, increments.new_bars(warehouse, self.collected[RAW_DAILY_PRICE], days))
-
-        def merge_indicators() -> None:
-            warehouse.replace(DIM_INDICATOR, checked_indicator_dimension(self.landed.indicator_catalog))
-            increments.merge_observations(warehouse, self.collected[RAW_ECONOMIC_INDICATOR], days)
-
-        warehouse.replace(DIM_DATE, date_dimension(self.spark, days))
-        run_together(self.spark, [merge_prices, merge_indicators])
-        publish_marts(warehouse)
+        roster, *measurements = (self.collected[table] for table in RAW_TABLES)
+        extend_star(self.warehouse, roster, self.landed.indicator_catalog, *measurements, self.settings.calendar)
+        publish_marts(self.warehouse)

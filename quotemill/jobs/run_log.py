@@ -79,8 +79,12 @@ class RunLog:
                 raise RuntimeError(f"{stage} {record.target} failed: {record.error_message}")
 
     def record_checks(self, results: DataFrame) -> int:
-        """Run checks, keep their results for the quality log, and return how many there were: one row each."""
+        """Run checks, warn of those that fail, keep all for the quality log, and return how many there were."""
         found = results.collect()
+        for check in found:
+            if check.result != "pass":
+                subject = f"{check.target_table}.{check.target_field}"
+                logger.warning("%s %s check of %s: %s", self.execution_id, check.check_type, subject, check.detail)
         self.checks.extend(found)
         return len(found)
 

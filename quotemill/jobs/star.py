@@ -6,37 +6,24 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.functions.dates import date_key
 from quotemill.functions.numbers import effective_price
+from quotemill.jobs.marts import MARTS, publish_marts
 from quotemill.operators import dimensions, facts
-from quotemill.operators.groups import union_all, with_rows_below
-from quotemill.operators.macro import indicator_levels, macro_mart
-from quotemill.operators.performance import performance_mart, with_daily_return
-from quotemill.operators.risk import risk_mart
-from quotemill.session import materialize, run_together
+from quotemill.operators.groups import broadcast_if_small, union_all
+from quotemill.session import run_together
 from quotemill.settings import DateRange, utc_now
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MART_NAMES = ("mart_performance", "mart_risk", "mart_macro")
-
-_SCORECARD = """
-    SELECT ticker, sector, last_date, last_price, cumulative_return, annualized_volatility, max_drawdown
-    FROM mart_risk
-    JOIN (
-        SELECT ticker,
-               max(full_date) AS last_date,
-               max_by(adj_close_used, full_date) AS last_price,
-               max_by(cumulative_return, full_date) AS cumulative_return
-        FROM mart_performance
-        GROUP BY ticker
-    ) USING (ticker)
-"""
+# Up to this many keys are named in a filter, which Parquet can use to skip pages. More are joined.
+_LISTED_KEYS = 1_000
 
 
 def checked_symbol_dimension(roster: DataFrame) -> DataFrame:
@@ -97,7 +84,7 @@ def rebuild_star(
         days: The calendar. Measurements outside it are left out.
         raw: Where the raw tables are read from; by default the warehouse itself.
     """
-    spark, raw, loaded_at = warehouse.spark, raw or warehouse, utc_now()
+    spark, raw, days, loaded_at = warehouse.spark, raw or warehouse, days.fixed(), utc_now()
     symbols, indicators = run_together(
         spark,
         [
@@ -105,27 +92,38 @@ def rebuild_star(
             lambda: checked_indicator_dimension(catalog),
         ],
     )
-    run_together(
-        spark,
-        [
-            lambda: warehouse.replace(schemas.DIM_DATE, dimensions.date_dimension(spark, days)),
-            lambda: warehouse.replace(schemas.DIM_SYMBOL, symbols),
-            lambda: warehouse.replace(schemas.DIM_INDICATOR, indicators),
-        ],
-    )
-    run_together(
-        spark,
-        [
-            lambda: store_price_fact(warehouse, raw.read(schemas.RAW_DAILY_PRICE), days, loaded_at),
-            lambda: store_indicator_fact(warehouse, raw.read(schemas.RAW_ECONOMIC_INDICATOR), days, loaded_at),
-        ],
-    )
+    store_dimensions = [
+        lambda: warehouse.replace(schemas.DIM_DATE, dimensions.date_dimension(spark, days)),
+        lambda: warehouse.replace(schemas.DIM_SYMBOL, symbols),
+        lambda: warehouse.replace(schemas.DIM_INDICATOR, indicators),
+    ]
+    store_facts = [
+        lambda: store_price_fact(warehouse, raw.read(schemas.RAW_DAILY_PRICE), days, loaded_at),
+        lambda: store_indicator_fact(warehouse, raw.read(schemas.RAW_ECONOMIC_INDICATOR), days, loaded_at),
+    ]
+    with warehouse.views_held():
+        run_together(spark, store_dimensions)
+        run_together(spark, store_facts)
     publish_marts(warehouse)
 
 
-def stored_bars(warehouse: Warehouse) -> DataFrame:
-    """The stored price fact, with ``full_date`` and ``price`` added."""
-    return facts.with_dates(warehouse.read(schemas.FACT_DAILY_PRICE)).withColumn("price", effective_price())
+def stored_bars(warehouse: Warehouse, days: DateRange | None = None, symbols: DataFrame | None = None) -> DataFrame:
+    """The stored price fact, with ``full_date`` and ``price`` added.
+
+    Args:
+        days: Read only these days. The folders of other quarters are not opened.
+        symbols: Read only the tickers whose ``symbol_key`` this frame holds.
+    """
+    bars = warehouse.read(schemas.FACT_DAILY_PRICE, days and schemas.quarters_between(days.start, days.end))
+    if days:
+        bars = bars.where(F.col("date_key").between(date_key(F.lit(days.start)), date_key(F.lit(days.end))))
+    if symbols is not None:
+        keys = symbols.select("symbol_key").distinct()
+        if len(listed := keys.take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
+            bars = bars.where(f"symbol_key IN ({', '.join(f'{key}L' for key, in listed) or 'NULL'})")
+        else:
+            bars = bars.join(broadcast_if_small(keys), "symbol_key", "left_semi")
+    return facts.with_dates(bars).withColumn("price", effective_price())
 
 
 def stored_observations(warehouse: Warehouse) -> DataFrame:
@@ -134,30 +132,6 @@ def stored_observations(warehouse: Warehouse) -> DataFrame:
     return facts.with_dates(warehouse.read(schemas.FACT_ECONOMIC_INDICATOR)).join(codes, "indicator_key")
 
 
-def publish_marts(warehouse: Warehouse) -> None:
-    """Create or replace the three marts as views over the stored star schema, for SQL to query by name.
-
-    The views store no rows. They work on surrogate keys and join names last, so a query shuffles the fact once.
-    """
-    bars, symbols, key = stored_bars(warehouse), warehouse.read(schemas.DIM_SYMBOL), "symbol_key"
-    calendar_end = warehouse.read(schemas.DIM_DATE).agg(F.max("full_date")).scalar()
-    levels = indicator_levels(stored_observations(warehouse), calendar_end)
-    marts = (
-        performance_mart(bars, symbols, key),
-        risk_mart(bars, symbols, key),
-        macro_mart(levels, with_daily_return(bars, [key]), warehouse.read(schemas.DIM_INDICATOR)),
-    )
-    for name, mart in zip(MART_NAMES, marts):
-        mart.createOrReplaceTempView(name)
-
-
-def scorecard(spark: SparkSession) -> DataFrame:
-    """Each ticker's latest price and its risk, from the published views, ranked by volatility within its sector."""
-    cards = materialize(spark.sql(_SCORECARD)).withColumn("calm", -F.col("annualized_volatility"))
-    ranked = with_rows_below(cards, ["sector"], "calm")
-    return ranked.selectExpr("* EXCEPT (calm, rows_below, group_rows)", "rows_below + 1 AS volatility_rank")
-
-
 def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The ``row_count`` of each named frame, as one query."""
     return union_all(
@@ -170,7 +144,7 @@ def star_inventory(warehouse: Warehouse) -> DataFrame:
     kinds = {
         "dimension": {table.name: warehouse.read(table) for table in schemas.DIMENSIONS},
         "fact": {table.name: warehouse.read(table) for table in schemas.FACTS},
-        "view": {name: warehouse.spark.table(name) for name in MART_NAMES},
+        "view": {name: warehouse.spark.table(name) for name in MARTS},
     }
     return union_all(
         row_counts(objects, "object_name").select("object_name", F.lit(kind).alias("kind"), "row_count")

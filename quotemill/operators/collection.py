@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import normalize_code
-from quotemill.operators.groups import join_lookup
+from quotemill.operators.groups import broadcast_if_small
 from quotemill.settings import HISTORY_START
 from quotemill.sources.feeds import ParsedFeed
 from quotemill.sources.indicator_feed import parse_indicator_payloads
@@ -50,4 +50,5 @@ def collect_indicators(
 def only_wanted(rows: DataFrame, entity: str, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``entity``, which is normalized on the way, is among the non-blank names in ``column``."""
     names = wanted.select(normalize_code(column).alias(entity)).where(F.col(entity) != "").distinct()
-    return join_lookup(rows.withColumn(entity, normalize_code(entity)), names, [entity])
+    named = rows.withColumn(entity, normalize_code(entity))
+    return named.join(broadcast_if_small(names), entity, "left_semi").select(*rows.columns)

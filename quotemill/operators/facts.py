@@ -85,23 +85,18 @@ def with_dates(fact: DataFrame) -> DataFrame:
     return fact.withColumn("full_date", F.expr("make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)"))
 
 
-def merge_versions(
+def winning_versions(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], precedence: Sequence[str], remember: str
 ) -> DataFrame:
-    """Merge two frames that are each unique by key. An incoming row wins only if it is higher in ``precedence``.
+    """The incoming rows that are new, or higher in ``precedence`` than the stored one. Both sides are unique by key.
 
     So stale rows overwrite nothing, and neither the order of merges nor repeating one matters. A winning row
-    notes in ``previous_<remember>`` what the row it replaced had in that column; null if its key is new.
+    notes in ``previous_<remember>`` what the row it replaces had in that column; null if its key is new.
     """
-    note = f"previous_{remember}"
-    values = [name for name in stored.columns if name not in (*key, note)]
-    both = stored.alias("old").join(incoming.select(*key, *values).alias("new"), list(key), "full")
-
-    def rank(side: str) -> str:
-        return f"struct({', '.join(f'{side}.{name}' for name in precedence)})"
-
-    return both.withColumn("wins", F.expr(f"{rank('new')} > {rank('old')}")).selectExpr(
-        *key,
-        *(f"if(wins, new.{name}, old.{name}) AS {name}" for name in values),
-        f"if(wins, old.{remember}, old.{note}) AS {note}",
+    rivals = stored.select(*key, F.struct(*precedence).alias("rival"))
+    return (
+        incoming.join(rivals, list(key), "left")
+        .where(F.isnull("rival") | (F.struct(*precedence) > F.col("rival")))
+        .withColumn(f"previous_{remember}", F.col("rival")[remember])
+        .drop("rival")
     )

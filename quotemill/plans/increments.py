@@ -14,10 +14,10 @@ from quotemill.jobs.collection import Collector
 from quotemill.jobs.star import store_indicator_fact, store_price_fact
 from quotemill.operators.collection import collect_indicators, collect_prices
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange, utc_midnight
+from quotemill.settings import TO_DATE, DateRange, utc_midnight
 
 
-def merge_price_increment(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def merge_price_increment(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Store the price fact, upsert the newly landed bars, and return every row with what happened to it."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_symbols()
@@ -29,7 +29,7 @@ def merge_price_increment(spark: SparkSession, data_dir: str, days: DateRange =
     return changes.select("ticker", "full_date", *schemas.FACT_MEASURES, "collected_at", "change")
 
 
-def merge_indicator_increment(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def merge_indicator_increment(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Store the indicator fact, upsert the newly landed observations, and show which values were revised."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_indicators()
@@ -51,7 +51,7 @@ def merge_dim_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_performance_increment(
     spark: SparkSession,
     data_dir: str,
-    days: DateRange = REPORTING_DAYS,
+    days: DateRange = TO_DATE,
     cutoffs: Sequence[date] = (date(2023, 10, 1), date(2023, 12, 1)),
 ) -> DataFrame:
     """Store the performance mart as of the first cut-off, then bring it up to each later one and to the present."""

@@ -7,40 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import macro
 from quotemill.operators.facts import observation_versions
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 
 
-def indicator_forward_fill(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def indicator_forward_fill(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Sparse observations carried onto every trading day, both without and with those dated on weekends."""
     data = MarketData(spark, data_dir, days)
     return macro.forward_filled(data.observations, data.indicators, days)
 
 
-def indicator_as_known(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def indicator_as_known(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each indicator's value as it was known on each trading day, before later releases and revisions."""
     data = MarketData(spark, data_dir, days)
     return macro.as_known(observation_versions(data.raw_indicators, days), data.indicators, days)
 
 
-def macro_overlay(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def macro_overlay(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The overlay chart: every price and return beside the policy rate and consumer price level in force."""
     data = MarketData(spark, data_dir, days)
     return macro.overlay(data.returns, data.levels)
 
 
-def indicator_sector_impact(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def indicator_sector_impact(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How each sector's monthly return responds to a change in each indicator."""
     data = MarketData(spark, data_dir, days)
     return macro.sector_impact(data.observations, data.returns, data.symbols)
 
 
-def indicator_lead_lag(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def indicator_lead_lag(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Whether each indicator leads or trails the market, by up to a month."""
     data = MarketData(spark, data_dir, days)
     return macro.lead_lag_correlations(data.levels, data.returns)
 
 
-def rolling_macro_correlation(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def rolling_macro_correlation(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How each indicator's correlation with the market moves through time, over a trailing trading year."""
     data = MarketData(spark, data_dir, days)
     return macro.trailing_correlations(macro.level_return_pairs(data.levels, data.returns))

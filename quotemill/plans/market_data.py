@@ -14,7 +14,7 @@ from quotemill.operators import dimensions, facts
 from quotemill.operators.macro import indicator_levels
 from quotemill.operators.performance import with_daily_return
 from quotemill.session import run_together
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.warehouse import Warehouse
 
@@ -22,9 +22,9 @@ from quotemill.sources.warehouse import Warehouse
 class MarketData(InputFolder):
     """An input folder, seen through the rules of the star schema for the calendar ``days``."""
 
-    def __init__(self, spark: SparkSession, path: str, days: DateRange = REPORTING_DAYS) -> None:
+    def __init__(self, spark: SparkSession, path: str, days: DateRange = TO_DATE) -> None:
         super().__init__(spark, path)
-        self.days = days
+        self.days = days.fixed()
 
     @cached_property
     def roster(self) -> DataFrame:

@@ -10,7 +10,7 @@ from quotemill.operators.membership import RosterHistory, survivorship
 from quotemill.operators.performance import with_daily_return
 from quotemill.plans.market_data import MarketData
 from quotemill.schemas import ROSTER_PAYLOADS
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 from quotemill.sources.inputs import InputFolder
 
 
@@ -29,7 +29,7 @@ def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir).turnover()
 
 
-def survivorship_bias(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def survivorship_bias(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How much today's roster flatters each year's return, against the members that the indices had then."""
     data = MarketData(spark, data_dir, days)
     all_prices = newest_bars(data.raw_prices, days, PRICE_MEASURES).withColumn("price", effective_price())

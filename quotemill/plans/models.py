@@ -20,67 +20,70 @@ from quotemill.operators.macro import indicator_levels
 from quotemill.operators.market import index_members
 from quotemill.operators.risk import risk_figures, risk_mart
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 
 
-def index_pair_correlation(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def index_pair_correlation(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The correlation of daily returns for every two tickers that share an index and at least 60 dates."""
     data = MarketData(spark, data_dir, days)
-    return member_correlations(data.returns, index_members(data.roster), days)
+    return member_correlations(data.returns, index_members(data.roster), data.days)
 
 
-def correlation_clusters(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def correlation_clusters(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Tickers grouped by chains of strongly correlated returns, to reveal holdings that do not diversify."""
     data = MarketData(spark, data_dir, days)
-    links = member_correlations(data.returns, index_members(data.roster), days, at_least=LINK_CORRELATION)
+    links = member_correlations(data.returns, index_members(data.roster), data.days, at_least=LINK_CORRELATION)
     return linked_clusters(links, data.symbols)
 
 
-def approx_correlated_peers(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def approx_correlated_peers(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """For each ticker, five tickers of the whole universe whose returns move most like its own."""
-    return nearest_peers(return_vectors(MarketData(spark, data_dir, days).returns), days)
+    data = MarketData(spark, data_dir, days)
+    return nearest_peers(return_vectors(data.returns), data.days)
 
 
-def return_principal_factors(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def return_principal_factors(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The three strongest common factors of all daily returns, with each ticker's loading on them."""
-    return principal_factors(return_vectors(MarketData(spark, data_dir, days).returns), days)
+    data = MarketData(spark, data_dir, days)
+    return principal_factors(return_vectors(data.returns), data.days)
 
 
-def robust_beta(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def robust_beta(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each ticker's market beta, fitted so that bad prices and unadjusted splits barely move it."""
-    return robust_betas(MarketData(spark, data_dir, days).returns, days)
+    data = MarketData(spark, data_dir, days)
+    return robust_betas(data.returns, data.days)
 
 
-def macro_factor_model(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def macro_factor_model(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How each ticker's daily return depends jointly on the market, policy rate moves and inflation."""
     data = MarketData(spark, data_dir, days)
     return macro_betas(data.returns, indicator_levels(data.observations, days.end, carry_non_trading=True))
 
 
-def risk_profile_clusters(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def risk_profile_clusters(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Tickers in five groups of similar volatility, return and drawdown."""
     return risk_groups(risk_figures(MarketData(spark, data_dir, days).prices))
 
 
-def sector_classifier(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def sector_classifier(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """A sector for every ticker, learned from how returns move together, also where the roster gives none."""
     data = MarketData(spark, data_dir, days)
     return classify_sectors(data.returns, data.symbols)
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS, first_day: date = date(2023, 1, 1)
+    spark: SparkSession, data_dir: str, days: DateRange = TO_DATE, first_day: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Forecasts of next month's volatility from ``first_day`` on, by a model that has seen only earlier bars."""
     return forecast_volatility(MarketData(spark, data_dir, days).returns, first_day)
 
 
-def infer_split_adjustments(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def infer_split_adjustments(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Every bar's price, back-adjusted for the splits that can be inferred where no adjusted close is given."""
     return adjust_for_splits(MarketData(spark, data_dir, days).bars)
 
 
-def split_adjusted_risk(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def split_adjusted_risk(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The risk mart on prices adjusted for inferred splits, in which a split no longer looks like a crash."""
     data = MarketData(spark, data_dir, days)
     prices = adjust_for_splits(data.bars).selectExpr("ticker", "full_date", "adjusted_price AS price")

@@ -17,7 +17,7 @@ from quotemill.jobs.star import row_counts, star_inventory
 from quotemill.operators import run_history
 from quotemill.plans.market_data import MarketData
 from quotemill.session import run_together, small_frame
-from quotemill.settings import REPORTING_DAYS, DateRange, RunSettings, utc_midnight
+from quotemill.settings import TO_DATE, DateRange, RunSettings, utc_midnight
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.warehouse import Warehouse
 
@@ -34,13 +34,13 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, layouts, "table_name string, column_names string").join(counts, "table_name")
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def full_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Run the daily refresh into an empty warehouse on the last of ``days``, and return its stored stage records."""
     landed = Landed.from_folder(InputFolder(spark, data_dir))
     return _logged_stages(refresh(Warehouse.scratch(spark), landed, RunSettings(days.start, run_day=days.end)))
 
 
-def incremental_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def incremental_refresh_run(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Add the landed responses to a filled warehouse, keeping its history, and return the stored stage records."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.filled_warehouse()
@@ -48,7 +48,7 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str, days: DateRange
     return _logged_stages(refresh_incrementally(warehouse, Landed.from_folder(data), settings))
 
 
-def refresh_with_cached_roster(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def refresh_with_cached_roster(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Refresh a filled warehouse while no roster source answers, and say what became of each table and view.
 
     Without a roster no prices are requested, so the stored roster and bars stay and only the indicators are new.

@@ -9,55 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import market, performance, risk, technical
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 
 FIRST_HALF_OF_2023 = DateRange(date(2023, 1, 1), date(2023, 6, 30))
 
 
-def market_return_daily(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def market_return_daily(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The equal-weight market proxy: each day's breadth, mean return and compounded level."""
     return market.market_proxy(MarketData(spark, data_dir, days).returns)
 
 
-def market_beta(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def market_beta(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each ticker's beta, alpha and correlation against the equal-weight market."""
     return market.betas(MarketData(spark, data_dir, days).returns)
 
 
-def index_weighted_return(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def index_weighted_return(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each index's daily return from its current members, weighted by fund holdings and weighted equally."""
     data = MarketData(spark, data_dir, days)
     return market.index_returns(data.returns, market.index_members(data.roster))
 
 
-def cross_market_correlation(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def cross_market_correlation(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How a sector's moves in one country carry over to another, on the same and on the next weekday."""
     data = MarketData(spark, data_dir, days)
     return market.carry_over_between_markets(data.returns, data.symbols)
 
 
-def rolling_risk(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def rolling_risk(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each ticker's running peak, current drawdown and one-month volatility, day by day."""
     return risk.daily_risk(MarketData(spark, data_dir, days).returns)
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Every fall from a ticker's peak, with its depth, trough and recovery."""
     return risk.falls_from_peak(MarketData(spark, data_dir, days).prices)
 
 
-def risk_by_year(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def risk_by_year(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The volatility chart: each ticker's risk figures within each calendar year."""
     return risk.yearly_risk(MarketData(spark, data_dir, days).prices)
 
 
-def approx_value_at_risk(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def approx_value_at_risk(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Estimated tails and median of daily returns per sector and year, for historical value at risk."""
     data = MarketData(spark, data_dir, days)
     return risk.return_quantiles(data.returns, data.symbols)
 
 
-def period_bars(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def period_bars(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Daily bars rolled up to weeks, months, quarters and years, with each period's return."""
     return performance.roll_up_bars(MarketData(spark, data_dir, days).bars)
 
@@ -65,7 +65,7 @@ def period_bars(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_
 def returns_dashboard_slice(
     spark: SparkSession,
     data_dir: str,
-    days: DateRange = REPORTING_DAYS,
+    days: DateRange = TO_DATE,
     shown: DateRange = FIRST_HALF_OF_2023,
     sectors: Sequence[str] | None = ("Software", "Banking"),
     tickers: Sequence[str] | None = None,
@@ -75,29 +75,29 @@ def returns_dashboard_slice(
     return performance.returns_slice(data.raw_prices, data.symbols, days, shown, sectors, tickers)
 
 
-def volume_trend(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def volume_trend(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The volume chart: each day's volume against the ticker's recent average and its sector's total."""
     data = MarketData(spark, data_dir, days)
     return performance.volume_against_trend(data.bars, data.symbols)
 
 
-def sector_comparison(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def sector_comparison(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Sectors by mean return and traded volume: per quarter, per year and over all time."""
     data = MarketData(spark, data_dir, days)
     return performance.compare_sectors(performance.with_daily_return(data.bars), data.symbols)
 
 
-def top_movers_daily(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def top_movers_daily(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each day's ten biggest gainers and losers in each market."""
     data = MarketData(spark, data_dir, days)
     return performance.top_movers(data.returns, data.symbols)
 
 
-def rsi_14(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def rsi_14(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The 14-period relative strength index for every ticker and day."""
     return technical.relative_strength(MarketData(spark, data_dir, days).prices)
 
 
-def macd_signal(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def macd_signal(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The 12/26/9 moving average convergence divergence and its signal line for every ticker and day."""
     return technical.convergence_divergence(MarketData(spark, data_dir, days).prices)

@@ -14,7 +14,7 @@ from quotemill.operators.dimensions import roster_tickers
 from quotemill.operators.groups import union_all
 from quotemill.operators.quality import RESULT_COLUMNS, check_table
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -63,13 +63,13 @@ def collection_samples(spark: SparkSession, data_dir: str, count: int = 3) -> Da
     return coverage.head_and_tail(raw_prices, ["collected_at", *raw_prices.drop("collected_at").columns], count)
 
 
-def price_row_disposition(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def price_row_disposition(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Account for every raw bar on its way to the fact: kept, or dropped for which reason."""
     data = MarketData(spark, data_dir, days)
     return coverage.dispositions(data.raw_prices, data.symbols, days)
 
 
-def integrity_audit(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def integrity_audit(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Count broken keys and references in the raw measurements, and in the stored facts built from them."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_star()
@@ -94,37 +94,37 @@ def integrity_audit(spark: SparkSession, data_dir: str, days: DateRange = REPORT
     )
 
 
-def price_revisions(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def price_revisions(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Bars whose close changed between collections, with the first and the final value."""
     data = MarketData(spark, data_dir, days)
     return audits.revised_closes(facts.bar_versions(data.raw_prices, days), data.symbols)
 
 
-def trading_day_gaps(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def trading_day_gaps(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Stretches in which a ticker has no bars although its market traded, including series that went silent."""
     data = MarketData(spark, data_dir, days)
     bar_days = facts.bar_versions(data.raw_prices, days, measures=()).select("ticker", "full_date").distinct()
     return coverage.missed_sessions(bar_days, data.symbols)
 
 
-def provider_reconciliation(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def provider_reconciliation(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How well each ticker's stored bars agree with the providers' latest responses."""
     data = MarketData(spark, data_dir, days)
     fetched = collect_prices(data.read_for_parsing(schemas.PRICE_PAYLOADS), data.roster, start=days.start).records
     return audits.reconcile_bars(facts.bar_versions(data.raw_prices, days), facts.newest_bars(fetched, days))
 
 
-def return_spikes(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def return_spikes(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Daily returns far outside their ticker's usual range, which point to bad prices or unadjusted splits."""
     return audits.spikes(MarketData(spark, data_dir, days).returns)
 
 
-def stale_price_runs(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def stale_price_runs(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Stretches of five or more bars at one price, which pass every rule check yet understate volatility."""
     return audits.frozen_prices(MarketData(spark, data_dir, days).prices)
 
 
-def delivery_delays(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def delivery_delays(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """How fresh each provider's data is: the days until a bar first arrived, per month of trading."""
     return coverage.delivery_delays(MarketData(spark, data_dir, days).raw_prices, days)
 

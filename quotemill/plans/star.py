@@ -11,12 +11,13 @@ from quotemill import schemas
 from quotemill.functions.dates import utc_day
 from quotemill.jobs import star
 from quotemill.jobs.increments import named_bars
+from quotemill.jobs.marts import scorecard
 from quotemill.operators.dimensions import calendar_between, set_aside_entries
 from quotemill.operators.macro import macro_mart
 from quotemill.operators.performance import performance_mart
 from quotemill.operators.risk import risk_mart
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import HISTORY_START, REPORTING_DAYS, DateRange
+from quotemill.settings import HISTORY_START, TO_DATE, DateRange
 
 
 def dim_date(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
@@ -42,7 +43,7 @@ def catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside_entries(MarketData(spark, data_dir).catalog)
 
 
-def fact_daily_price(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def fact_daily_price(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Store the newest bar per roster ticker and day as the price fact, and return it with its tickers."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_symbols()
@@ -50,7 +51,7 @@ def fact_daily_price(spark: SparkSession, data_dir: str, days: DateRange = REPOR
     return named_bars(warehouse).select("date_key", "symbol_key", "ticker", *schemas.FACT_MEASURES)
 
 
-def fact_economic_indicator(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def fact_economic_indicator(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Store the newest value per catalog indicator and date as the indicator fact, and return it with its codes."""
     data = MarketData(spark, data_dir, days)
     warehouse = data.warehouse_with_indicators()
@@ -58,30 +59,30 @@ def fact_economic_indicator(spark: SparkSession, data_dir: str, days: DateRange
     return star.stored_observations(warehouse).select("date_key", "indicator_key", "indicator_code", "value")
 
 
-def mart_performance(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def mart_performance(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Daily, weekly, monthly and cumulative returns for every ticker and day."""
     data = MarketData(spark, data_dir, days)
     return performance_mart(data.bars, data.symbols)
 
 
-def mart_risk(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def mart_risk(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Annualized volatility, annualized return and worst drawdown for every ticker."""
     data = MarketData(spark, data_dir, days)
     return risk_mart(data.prices, data.symbols)
 
 
-def mart_macro(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def mart_macro(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The correlation of each indicator's level with the equal-weight market return."""
     data = MarketData(spark, data_dir, days)
     return macro_mart(data.levels, data.returns, data.indicators)
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def build_star_schema(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Store the dimensions and facts, publish the marts, and count the rows of all eight."""
     return star.star_inventory(MarketData(spark, data_dir, days).warehouse_with_star())
 
 
-def publish_marts(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def publish_marts(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Publish the marts over a stored star schema, and serve a scorecard per ticker from them by SQL."""
     MarketData(spark, data_dir, days).warehouse_with_star()
-    return star.scorecard(spark)
+    return scorecard(spark)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill import schemas
 from quotemill.jobs.increments import STORED_RISK, named_bars
 from quotemill.plans.market_data import MarketData
-from quotemill.settings import REPORTING_DAYS, DateRange
+from quotemill.settings import TO_DATE, DateRange
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import alerts, ingest, prices, quality
@@ -27,19 +27,19 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_ledger(warehouse)
 
 
-def stream_price_upsert(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def stream_price_upsert(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """The price fact, kept current from a stream of raw bars with repeats, late rows and corrections."""
     warehouse = _after_all_bars(MarketData(spark, data_dir, days), prices.start_price_upsert)
     return named_bars(warehouse).select("ticker", "full_date", *schemas.FACT_MEASURES, "collected_at")
 
 
-def stream_latest_quote(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def stream_latest_quote(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each ticker's latest price and daily change, kept current from a stream of raw bars."""
     warehouse = _after_all_bars(MarketData(spark, data_dir, days), prices.start_latest_quotes)
     return warehouse.read(prices.LATEST_QUOTE).select(*prices.LATEST_QUOTE.columns)
 
 
-def stream_risk_refresh(spark: SparkSession, data_dir: str, days: DateRange = REPORTING_DAYS) -> DataFrame:
+def stream_risk_refresh(spark: SparkSession, data_dir: str, days: DateRange = TO_DATE) -> DataFrame:
     """Each ticker's risk figures, kept current from a stream of raw bars that may rewrite its past."""
     return _after_all_bars(MarketData(spark, data_dir, days), prices.start_risk_refresh).read(STORED_RISK)
 
@@ -56,7 +56,7 @@ def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     logs = {schemas.EXECUTION_LOG: "started_at", schemas.DATA_QUALITY_LOG: "checked_at"}
     backfill(InputFolder(spark, data_dir), logs, lambda *streams: alerts.start_run_alerts(*streams, warehouse))
-    return alerts.stored_alerts(warehouse)
+    return warehouse.read(alerts.RUN_ALERTS)
 
 
 def _after_all_bars(data: MarketData, start: Callable[[DataFrame, Warehouse, DateRange], StreamingQuery]) -> Warehouse:

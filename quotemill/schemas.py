@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +18,8 @@ class Table:
         columns: Published columns in order, with their Spark SQL types.
         key: Columns that identify a row. Uniqueness is produced by the jobs, not enforced by storage.
         bookkeeping: Further nullable columns that only incremental jobs need.
-        period: SQL expression giving the whole number of a row's storage period. A merge rewrites only the
-            periods that it touches.
+        period: SQL expression giving the whole number of a row's storage period. A reader of some days opens
+            only their periods.
     """
 
     name: str
@@ -54,6 +55,12 @@ def quarter_of(day_column: str) -> str:
     return f"year({day_column}) * 10 + quarter({day_column})"
 
 
+def quarters_between(first: date, last: date) -> list[int]:
+    """The storage periods of the days from ``first`` to ``last``."""
+    start, end = (day.year * 4 + (day.month - 1) // 3 for day in (first, last))
+    return [quarter // 4 * 10 + quarter % 4 + 1 for quarter in range(start, end + 1)]
+
+
 # Hand-kept lists.
 
 INDEX_CONFIG = Table(

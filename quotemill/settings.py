@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 HISTORY_START = date(2020, 1, 1)
 DEFAULT_MARKET = "US"
+TODAY_VARIABLE = "QUOTEMILL_TODAY"
 
 
 def utc_now() -> datetime:
@@ -14,6 +16,12 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def today() -> date:
+    """The current UTC day, or the one that the environment names in order to reproduce a past run."""
+    named = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(named) if named else utc_now().date()
+
+
 def utc_midnight(day: date) -> datetime:
     """The instant at which ``day`` begins in UTC."""
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
@@ -21,14 +29,23 @@ def utc_midnight(day: date) -> datetime:
 
 @dataclass(frozen=True)
 class DateRange:
-    """The days from ``start`` to ``end``, both included.
+    """The days from ``start`` ``until`` a last one, both included. Without a last day it grows with ``today``.
 
     Its length bounds every deduplicated series and every table with one row per day, whatever the data volume.
     That bound is what makes windows by ticker and broadcasts by date safe.
     """
 
     start: date
-    end: date
+    until: date | None = None
+
+    @property
+    def end(self) -> date:
+        """The last day, as of now."""
+        return self.until or today()
+
+    def fixed(self) -> DateRange:
+        """The same days, for work that must not see them change at midnight or from one machine to another."""
+        return DateRange(self.start, self.end)
 
     @property
     def length(self) -> int:
@@ -37,7 +54,7 @@ class DateRange:
 
 
 # The calendar that reports cover unless the caller passes another.
-REPORTING_DAYS = DateRange(HISTORY_START, date(2024, 1, 2))
+TO_DATE = DateRange(HISTORY_START)
 
 
 @dataclass(frozen=True)
@@ -56,7 +73,7 @@ class RunSettings:
     end: date | None = None
     symbol_cap: int = 0
     providers: tuple[str, ...] | None = None
-    run_day: date = field(default_factory=lambda: utc_now().date())
+    run_day: date = field(default_factory=today)
 
     def __post_init__(self) -> None:
         if self.symbol_cap < 0:

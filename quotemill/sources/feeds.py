@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.documents import json_object, let
-from quotemill.session import materialize
+from quotemill.session import materialize_by_column
 
 # How much of an unreadable body its reject quotes. The whole body stays in the payload table.
 EXCERPT_LENGTH = 160
@@ -48,7 +48,7 @@ class ParsedFeed:
 
     def materialized(self) -> ParsedFeed:
         """The same feed, parsed now and kept in shared storage."""
-        return replace(self, outcomes=materialize(self.outcomes))
+        return replace(self, outcomes=materialize_by_column(self.outcomes))
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -15,6 +15,11 @@ class Folder:
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The folder's full URI, which is the same however its path was spelt."""
+        return self._system.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 
@@ -58,6 +63,8 @@ class Folder:
     def reveal(self, draft: str, name: str) -> None:
         """Give a file or subfolder that was just written under a draft name its real one.
 
+        Between processes this is safe only where a rename is atomic and refuses to overwrite, as on HDFS.
+
         Raises:
             FileExistsError: If the name is taken.
         """

@@ -6,29 +6,36 @@ every write goes to a new folder, and becomes visible only when a small numbered
     <root>/<table>/data/<random id>/[period=<n>/]part-*.parquet
     <root>/<table>/versions/<number>.json
 
-Readers follow the highest number and so never see the leftovers of a stopped write. No data is ever deleted or
+Readers follow the highest number and so never see the leftovers of a stopped write. An upsert writes only its own
+rows, as a patch that hides the stored rows of the same keys until ``compact`` folds it in. No data is ever deleted or
 moved; ``unused_folders`` tells a retention job what it may expire. Appends may overlap, but any other change needs
 the table to itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.groups import keep_highest
 from quotemill.schemas import Table, conform, ddl
-from quotemill.session import cached, scratch_path, small_frame
+from quotemill.session import define_view, scratch_path, small_frame
 from quotemill.sources.files import Folder
 
+# A table with this many patches has them gathered into the next one, so that readers never open more.
+MOST_PATCHES = 16
+
 _PERIOD = "period"
+_PATCH = "patch"
 
 
 class Batch(NamedTuple):
@@ -40,12 +47,13 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of: its data folders, the last batch that each stream has put in, and its columns."""
+    """What a table consists of: its data folders, each stream's last batch, its columns and its patches."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     columns: dict[str, str] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch is already part of the table."""
@@ -67,6 +75,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._files = Folder(spark, self.root)
         self._committing = threading.RLock()
+        self._views_follow = True
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -84,7 +93,7 @@ class Warehouse:
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its storage periods. Later writes do not disturb the result."""
-        return self.read_folders(table, self.version(table).folders_of(periods))
+        return self._read_version(table, self.version(table), periods)
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's data folders, published or not."""
@@ -104,7 +113,8 @@ class Warehouse:
         """
         written = [f"data/{name}" for name in self._files.names(f"{table.name}/data")]
         folders = {leaf for folder in written for leaf in self._period_folders(table, folder) or [folder]}
-        return [f"{self.root}/{table.name}/{folder}" for folder in sorted(folders - set(self.version(table).folders))]
+        version = self.version(table)
+        return [f"{self.root}/{table.name}/{name}" for name in sorted(folders - {*version.folders, *version.patches})]
 
     def create(self, table: Table) -> None:
         """Create the table empty, unless it exists."""
@@ -121,7 +131,8 @@ class Warehouse:
             return [folder]
         # Rebalancing gives each period few files, yet splits a large period over as many tasks as it needs.
         by_period = rows.withColumn(_PERIOD, F.expr(table.period)).hint("rebalance", _PERIOD)
-        by_period.write.partitionBy(_PERIOD).parquet(path)
+        # Sorted files let Parquet's statistics skip the keys that a reader does not ask for.
+        by_period.sortWithinPartitions(_PERIOD, *table.key).write.partitionBy(_PERIOD).parquet(path)
         return self._period_folders(table, folder)
 
     def publish(
@@ -134,8 +145,9 @@ class Warehouse:
         with self._committing:
             while True:
                 base = self.version(table)
+                kept = base if keep_stored else Version()
                 try:
-                    return self._commit(table, base, [*base.folders, *folders] if keep_stored else folders, batch)
+                    return self._commit(table, base, [*kept.folders, *folders], batch, kept.patches)
                 except FileExistsError:
                     if self.version(table).number == base.number:
                         raise
@@ -150,9 +162,9 @@ class Warehouse:
             self.publish(table, self.stage(table, rows), keep_stored=True, batch=batch)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have left in many small folders. Its rows do not change."""
+        """Fold a table's patches in, and gather the small folders that appends have left. Its rows do not change."""
         base = self.version(table)
-        self._commit(table, base, self.stage(table, self.read_folders(table, base.folders)))
+        self._commit(table, base, self.stage(table, self._read_version(table, base)))
 
     def merge(
         self,
@@ -161,41 +173,88 @@ class Warehouse:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Replace the periods that ``incoming`` touches by ``combine(their stored rows, incoming)``.
-
-        Other periods are neither read nor written. If the merge fails, the table stays as it was.
-        """
+        """Replace a small table by ``combine(its rows, incoming)``. If that fails, it stays as it was."""
         base = self.version(table)
-        if base.holds(batch):
-            return
-        with cached(incoming) if base.folders else nullcontext():
-            touched = base.folders and base.folders_of(self._periods_of(table, incoming))
-            staged = self.stage(table, combine(self.read_folders(table, touched), incoming))
-        self._commit(table, base, [folder for folder in base.folders if folder not in touched] + staged, batch)
+        if not base.holds(batch):
+            self._commit(table, base, self.stage(table, combine(self._read_version(table, base), incoming)), batch)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, replacing stored rows that have the same key."""
+    def upsert(self, table: Table, rows: DataFrame, base: Version | None = None) -> None:
+        """Insert rows of distinct, non-null keys in place of the stored rows of those keys, which are not rewritten.
 
-        def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.join(incoming, list(table.key), "left_anti").unionByName(incoming)
-
-        self.merge(table, conform(rows, table.stored_columns), overwrite)
+        Raises:
+            FileExistsError: If the rows were worked out from the version ``base``, and it is no longer the latest.
+        """
+        base = base or self.version(table)
+        if not base.folders:
+            return self._commit(table, base, self.stage(table, rows))
+        patch, earlier = conform(rows, table.stored_columns).withColumn(_PATCH, F.lit(base.number + 1)), base.patches
+        if len(earlier) >= MOST_PATCHES:
+            patch, earlier = keep_highest(patch.union(self._read_patches(table, earlier)), table.key, [_PATCH]), []
+        folder = f"data/{uuid.uuid4().hex}"
+        patch.sortWithinPartitions(*table.key).write.parquet(f"{self.root}/{table.name}/{folder}")
+        self._commit(table, base, base.folders, None, [*earlier, folder])
+
+    def view_name(self, table: Table) -> str:
+        """The table's name in Spark's catalog, which differs from warehouse to warehouse."""
+        return f"{table.name}_{hashlib.sha256(self._files.address.encode()).hexdigest()[:12]}"
+
+    def expose(self, table: Table) -> None:
+        """Define the table as a view in Spark's catalog. From then on, every change of the table renews the view."""
+        version, columns, key = self.version(table), ", ".join(table.stored_columns), ", ".join(table.key)
+
+        def files(folders: Sequence[str]) -> str:
+            return f"parquet.`{self._files.address}/{table.name}/{{{','.join(folders)}}}`"
+
+        rows = f"SELECT {columns} FROM {files(version.folders)}"
+        if version.patches:
+            rows = f"""
+                WITH patches AS (SELECT * FROM {files(version.patches)})
+                {rows} LEFT ANTI JOIN patches USING ({key})
+                UNION ALL
+                SELECT {columns}
+                FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_PATCH} DESC) AS place FROM patches)
+                WHERE place = 1"""
+        elif not version.folders:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items())
+            rows = f"SELECT {', '.join(nulls)} WHERE false"
+        define_view(self.spark, self.view_name(table), rows)
+
+    @contextmanager
+    def views_held(self) -> Iterator[None]:
+        """Leave the views as they are during changes to several tables, which are to be exposed together."""
+        self._views_follow = False
+        try:
+            yield
+        finally:
+            self._views_follow = True
+
+    def _read_version(self, table: Table, version: Version, periods: Collection[int] | None = None) -> DataFrame:
+        rows = self.read_folders(table, version.folders_of(periods))
+        if not version.patches:
+            return rows
+        patches = self._read_patches(table, version.patches)
+        if periods is not None:
+            patches = patches.where(F.expr(table.period).isin(*periods))
+        unpatched = rows.join(patches, list(table.key), "left_anti").select(*table.stored_columns)
+        return unpatched.union(keep_highest(patches, table.key, [_PATCH]).drop(_PATCH))
+
+    def _read_patches(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**table.stored_columns, _PATCH: "int"}))
+        return reader.parquet(*(f"{self.root}/{table.name}/{folder}" for folder in folders))
 
     def _period_folders(self, table: Table, folder: str) -> list[str]:
         names = self._files.names(f"{table.name}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
 
-    def _periods_of(self, table: Table, rows: DataFrame) -> list[int] | None:
-        """The storage periods that rows fall in, of which the calendar allows few; ``None`` if it has no periods."""
-        if table.period is None:
-            return None
-        return [row[0] for row in rows.selectExpr(table.period).distinct().collect()]
-
-    def _commit(self, table: Table, base: Version, folders: Sequence[str], batch: Batch | None = None) -> None:
+    def _commit(
+        self, table: Table, base: Version, folders: Sequence[str], batch: Batch | None = None, patches: Sequence = ()
+    ) -> None:
         batches = {**base.batches, batch.stream: batch.number} if batch else base.batches
-        version = Version(base.number + 1, list(folders), batches, table.stored_columns)
+        version = Version(base.number + 1, list(folders), batches, table.stored_columns, list(patches))
         with self._committing:
             self._files.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
+            if self._views_follow and self.spark.catalog.tableExists(self.view_name(table)):
+                self.expose(table)
 
     def _latest_number(self, table: Table) -> int:
         """Version numbers have no gaps, so bisection finds the last one without listing a long history."""

@@ -1,4 +1,8 @@
-"""Alerts from the two audit logs as they grow: a troubled stage and a failed check in the same run."""
+"""Alerts from the two audit logs as they grow: a troubled stage and a failed check in the same run.
+
+No pair may be lost however late one of its rows comes, so nothing can ever be forgotten. The troubled rows are
+therefore kept in a stored table and not in a stream's state, and a batch reads only those from around its own time.
+"""
 
 from __future__ import annotations
 
@@ -6,82 +10,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.schemas import ddl
-from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.runner import resumable_writer
+from quotemill.operators.groups import join_many, union_all
+from quotemill.schemas import Table
+from quotemill.session import materialize
+from quotemill.sources.warehouse import Batch, Warehouse
+from quotemill.streaming.runner import start_batches
 
 ALERT_HOURS = 6
-ALERT_COLUMNS = ("log_id", "check_id", "execution_id", "stage", "status", "check_type", "target_table", "result")
-
-_NAME = "run_alerts"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SALTS = 4
-
-
-def run_alerts(stages: DataFrame, checks: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Pair each troubled stage with the troubled checks of its run that followed within ``ALERT_HOURS``.
 
-    On streams this is a stream-stream join, whose state holds only the troubled rows. By default it keeps them
-    all, so that no pair is ever lost. With ``max_delay``, such as ``"30 days"``, it waits only that long.
-    """
-    stages = stages.where("status IN ('failure', 'warning')").selectExpr(
-        "log_id",
-        "execution_id",
-        "stage",
-        "status",
-        "started_at",
-        f"explode(sequence({_first_slot('started_at')}, {_first_slot('started_at')} + {2 * _SALTS - 1})) AS slot",
-    )
-    checks = checks.where("result IN ('warn', 'fail')").selectExpr(
-        "check_id",
-        "execution_id AS checked_run",
-        "check_type",
-        "target_table",
-        "result",
-        "checked_at",
-        f"{_first_slot('checked_at')} + pmod(hash(check_id), {_SALTS}) AS check_slot",
-    )
-    if max_delay:
-        stages, checks = stages.withWatermark("started_at", max_delay), checks.withWatermark("checked_at", max_delay)
-    belong_together = F.expr(
-        f"""execution_id = checked_run AND slot = check_slot
-            AND checked_at >= started_at AND checked_at <= started_at + INTERVAL {ALERT_HOURS} HOURS"""
+# Time is counted in spans of that many hours, so a stage's checks lie in its own span or in the next.
+_SPAN_MICROS = ALERT_HOURS * 3_600_000_000
+_SPANS_PER_PERIOD = 400
+_STAGE = ("log_id", "stage", "status")
+_CHECK = ("check_id", "check_type", "target_table", "result")
+
+RUN_ALERTS = Table(
+    "run_alerts", dict.fromkeys(("log_id", "check_id", "execution_id", *_STAGE[1:], *_CHECK[1:]), "string")
+)
+TROUBLED_ROWS = Table(
+    "troubled_rows",
+    dict(execution_id="string", micros="bigint", span="bigint", **dict.fromkeys((*_STAGE, *_CHECK), "string")),
+    period=f"floor(span / {_SPANS_PER_PERIOD})",
+)
+
+
+def troubled_rows(stages: DataFrame, checks: DataFrame) -> DataFrame:
+    """The stages that failed or warned and the checks that did, in the columns of ``TROUBLED_ROWS``."""
+    sides = [
+        stages.where("status IN ('failure', 'warning')").withColumn("micros", F.unix_micros("started_at")),
+        checks.where("result IN ('warn', 'fail')").withColumn("micros", F.unix_micros("checked_at")),
+    ]
+    timed = union_all(sides).where("micros IS NOT NULL").withColumn("span", F.expr(f"micros div {_SPAN_MICROS}"))
+    return timed.select(*TROUBLED_ROWS.columns)
+
+
+def new_alerts(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pair each stage with its run's checks of the next ``ALERT_HOURS``, where at least one has just ``arrived``."""
+    rows = union_all([arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
+    checks = rows.where("result IS NOT NULL").drop(*_STAGE)
+    stages = rows.where("status IS NOT NULL").selectExpr(
+        "execution_id", *_STAGE, "micros AS started", "is_new AS is_new_stage", "explode(array(span, span + 1)) AS span"
     )
-    return stages.join(checks, belong_together).select(*ALERT_COLUMNS)
-
-
-def _first_slot(instant: str) -> str:
-    """A stateful join cannot split a skewed key at run time, so a run's rows are spread over slots in advance.
-
-    Each span of ``ALERT_HOURS`` has a few slots. A check takes one of its span's, and a stage visits all those of
-    its own span and of the next.
-    """
-    return f"floor(unix_seconds({instant}) / {ALERT_HOURS * 3600}) * {_SALTS}"
+    pairs = join_many(checks, stages, ["execution_id", "span"])
+    due = pairs.where(f"(is_new OR is_new_stage) AND micros - started BETWEEN 0 AND {_SPAN_MICROS}")
+    return due.select(*RUN_ALERTS.columns)
 
 
 def start_run_alerts(
-    stages: DataFrame,
-    checks: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    max_delay: str | None = None,
-    state_partitions: int | None = None,
+    stages: DataFrame, checks: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each alert exactly once to the warehouse's alert table.
+    """Append each alert exactly once to ``RUN_ALERTS``.
 
-    The first start fixes the number of state partitions for good, and each costs several files per batch. It
-    defaults to one per core rather than to the shuffle partitions that large batch jobs need.
+    The alerts are stored before their rows, so a batch that is offered again never takes its own rows for earlier ones.
     """
-    spark = stages.sparkSession
-    writer = resumable_writer(run_alerts(stages, checks, max_delay), warehouse, _NAME, every)
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-    try:
-        return writer.format("parquet").start(f"{warehouse.root}/{_NAME}")
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def stored_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts of all completed batches."""
-    return warehouse.spark.read.schema(ddl(dict.fromkeys(ALERT_COLUMNS, "string"))).parquet(f"{warehouse.root}/{_NAME}")
+
+    def alert(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(rows)
+        reach = arrived.selectExpr("explode(sequence(span - 1, span + 1)) AS span")
+        first, last, periods = reach.selectExpr("min(span)", "max(span)", f"collect_set({TROUBLED_ROWS.period})").first()
+        earlier = warehouse.read(TROUBLED_ROWS, periods).where(F.col("span").between(first, last))
+        warehouse.append(RUN_ALERTS, new_alerts(arrived, earlier), batch)
+        warehouse.append(TROUBLED_ROWS, arrived, batch)
+
+    return start_batches(troubled_rows(stages, checks), warehouse, "troubled_runs", alert, every)

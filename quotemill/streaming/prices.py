@@ -1,21 +1,23 @@
 """Keeping the price fact, the risk figures and the latest quotes current from a stream of raw bars.
 
-All three admit the tickers that the warehouse's symbol dimension holds when a batch runs.
+All three admit the tickers that the warehouse's symbol dimension holds when a batch runs. A calendar without a
+last day ends on the day of each batch, so a bar that is dated in the future never gets in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import effective_price, relative_change
 from quotemill.jobs.increments import merge_bars, new_bars, update_risk
-from quotemill.operators.facts import PRICE_MEASURES, listed_bars
-from quotemill.operators.groups import keep_highest, top_rows
-from quotemill.schemas import DIM_SYMBOL, Table, conform, ddl
+from quotemill.operators.facts import PRICE_MEASURES, bar_versions
+from quotemill.operators.groups import keep_highest
+from quotemill.schemas import DIM_SYMBOL, Table, ddl
+from quotemill.session import materialize
 from quotemill.settings import DateRange
 from quotemill.sources.warehouse import Batch, Warehouse
 from quotemill.streaming.runner import start_batches
@@ -68,8 +70,9 @@ def start_latest_quotes(
     """
 
     def publish(rows: DataFrame, _: Batch) -> None:
-        bars = listed_bars(rows, warehouse.read(DIM_SYMBOL), days, PRICE_MEASURES).select("ticker", *_BAR_FIELDS)
-        warehouse.merge(LATEST_QUOTE, _two_latest(bars), _with_new_bars)
+        latest = _two_latest(bar_versions(rows, days, PRICE_MEASURES))
+        bars = materialize(latest.join(warehouse.read(DIM_SYMBOL), "ticker", "left_semi"))
+        warehouse.upsert(LATEST_QUOTE, _changed_quotes(warehouse.read(LATEST_QUOTE), bars))
 
     return _start(raw_prices, warehouse, "latest_quotes", publish, every)
 
@@ -82,18 +85,20 @@ def _start(
     return start_batches(raw_prices, warehouse, name, apply, every)
 
 
-def _two_latest(bars: DataFrame) -> DataFrame:
-    return top_rows(bars, ["ticker"], [F.desc("full_date")], 2).drop("place")
+def _two_latest(versions: DataFrame) -> DataFrame:
+    """The newest versions of each ticker's last two days. Each task drops its earlier days before the shuffle."""
+    age = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc("full_date")))
+    recent = versions.withColumn("age", age).where("age <= 2").drop("age")
+    return keep_highest(recent, ["ticker", "full_date"], ["collected_at", *PRICE_MEASURES])
 
 
-def _with_new_bars(quotes: DataFrame, bars: DataFrame) -> DataFrame:
-    """The quotes, with those of the tickers that have new bars worked out again."""
+def _changed_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    """The quotes of the tickers that have new bars, worked out again."""
     remembered = quotes.join(bars, "ticker", "left_semi").select("ticker", F.inline("bars"))
-    versions = remembered.unionByName(bars).repartition("ticker")
     last, previous = F.get("bars", 0), F.get("bars", 1)
     last_price, previous_price = (effective_price(bar["adj_close"], bar["close_price"]) for bar in (last, previous))
-    changed = (
-        _two_latest(keep_highest(versions, ["ticker", "full_date"], ["collected_at", *PRICE_MEASURES]))
+    return (
+        _two_latest(remembered.unionByName(bars))
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct(*_BAR_FIELDS)), asc=False).alias("bars"))
         .withColumns(
@@ -107,4 +112,3 @@ def _with_new_bars(quotes: DataFrame, bars: DataFrame) -> DataFrame:
             }
         )
     )
-    return quotes.join(bars, "ticker", "left_anti").unionByName(conform(changed, LATEST_QUOTE.stored_columns))

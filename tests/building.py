@@ -16,6 +16,8 @@ from quotemill.schemas import Table
 from quotemill.session import small_frame
 from tests import by_hand
 
+# The day on which the sample tables end, and as of which the tests run.
+SAMPLE_DAY = date(2024, 1, 2)
 INPUT_TABLES = (
     *schemas.RAW_TABLES,
     *schemas.AUDIT_LOGS,

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from quotemill.session import build_session
+from quotemill.settings import TODAY_VARIABLE
 from quotemill.sources.warehouse import Warehouse
+from tests.building import SAMPLE_DAY
 
 
 def pytest_addoption(parser):
@@ -30,7 +32,9 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv(TODAY_VARIABLE, SAMPLE_DAY.isoformat())
+        yield session
     session.stop()
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
-from quotemill.operators.facts import BAR_PRECEDENCE, merge_versions, stamped
-from quotemill.plans import collection, macro, prices, quality, star
+from quotemill.jobs.star import stored_bars
+from quotemill.operators.facts import BAR_PRECEDENCE, winning_versions
+from quotemill.plans import collection, macro, models, prices, quality, star
 from quotemill.plans.market_data import MarketData
 from quotemill.schemas import FACT_DAILY_PRICE
-from quotemill.settings import utc_now
+from quotemill.settings import DateRange
 
 
 @pytest.fixture
@@ -70,10 +72,21 @@ def test_a_slice_is_cut_at_the_scan(spark, sample_dir, plan_of):
 
 
 def test_merging_into_an_empty_table_needs_no_join(spark, sample_dir, warehouse, plan_of):
-    incoming = stamped(MarketData(spark, sample_dir).bars, utc_now())
-    stored = warehouse.read(FACT_DAILY_PRICE)
-    merged = merge_versions(stored, incoming, FACT_DAILY_PRICE.key, BAR_PRECEDENCE, "collected_at")
-    assert not re.search("FullOuter|NestedLoop", plan_of(merged))
+    incoming, stored = MarketData(spark, sample_dir).bars, warehouse.read(FACT_DAILY_PRICE)
+    merged = winning_versions(stored, incoming, FACT_DAILY_PRICE.key, BAR_PRECEDENCE, "collected_at")
+    assert not re.search("Outer|NestedLoop", plan_of(merged))
+
+
+def test_stored_bars_are_chosen_by_folder_and_at_the_scan(spark, sample_dir, plan_of):
+    data = MarketData(spark, sample_dir)
+    bars = stored_bars(data.warehouse_with_star(), DateRange(date(2023, 9, 1), date(2023, 10, 5)), data.symbols.limit(1))
+    assert {re.search(r"period=(\d+)", path)[1] for path in bars.inputFiles()} == {"20233", "20234"}
+    assert re.search(r"PushedFilters.*LessThanOrEqual\(date_key,20231005\).*EqualTo\(symbol_key", plan_of(bars))
+
+
+def test_pairs_are_not_shuffled_after_their_tiles(spark, sample_dir, plan_of):
+    steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(models.index_pair_correlation(spark, sample_dir)))
+    assert "Exchange" not in steps_from_the_scan_up[steps_from_the_scan_up.index("FlatMapGroupsInArrow") :]
 
 
 def test_filling_indicators_joins_no_grid(spark, sample_dir, plan_of):

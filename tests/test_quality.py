@@ -8,7 +8,7 @@ from quotemill.operators.coverage import dispositions
 from quotemill.operators.quality import RuleSet, check_table
 from quotemill.schemas import RAW_DAILY_PRICE
 from quotemill.session import small_frame
-from quotemill.settings import REPORTING_DAYS
+from quotemill.settings import TO_DATE
 from tests.building import bar, frame
 from tests.comparing import assert_same_rows
 
@@ -80,7 +80,7 @@ def test_every_raw_bar_is_accounted_for_and_a_symbol_counts_once(spark):
     symbols = small_frame(spark, [("AAA",)], "ticker string")
     november, december = date(2023, 11, 1), date(2023, 12, 1)
     assert_same_rows(
-        dispositions(frame(spark, RAW_DAILY_PRICE, rows), symbols, REPORTING_DAYS),
+        dispositions(frame(spark, RAW_DAILY_PRICE, rows), symbols, TO_DATE),
         [
             (november, "superseded", 1, 1),
             (december, "superseded", 1, 1),

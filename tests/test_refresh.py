@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,15 +11,19 @@ import pytest
 from quotemill import schemas
 from quotemill.cli import main
 from quotemill.jobs.collection import Landed
+from quotemill.jobs.increments import merge_bars, new_bars
 from quotemill.jobs.refresh import refresh, refresh_incrementally
-from quotemill.plans import operations
+from quotemill.operators.facts import listed_bars, listed_observations
+from quotemill.plans import operations, star
+from quotemill.plans.market_data import MarketData
 from quotemill.plans.sql import statement
-from quotemill.settings import REPORTING_DAYS, RunSettings
+from quotemill.settings import DateRange, RunSettings
 from quotemill.sources.inputs import InputFolder
-from tests.building import collected_folder, input_folder, stored_rows
+from quotemill.sources.warehouse import Warehouse
+from tests.building import SAMPLE_DAY, bar, collected_folder, frame, input_folder, stored_rows
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
-SETTINGS = RunSettings(run_day=REPORTING_DAYS.end)
+SETTINGS = RunSettings(run_day=SAMPLE_DAY)
 
 
 def responses(folder, first_id: int, closes: dict[str, dict[int, float]]) -> str:
@@ -85,16 +90,79 @@ def test_without_roster_sources_the_stored_roster_and_bars_are_used(spark, sampl
     assert_same_rows(operations.refresh_with_cached_roster(spark, sample_dir), expected)
 
 
-def test_an_incremental_run_gives_the_old_facts_and_the_new(spark, sample_dir, tmp_path):
-    def fact_keys(folder):
-        bars = f"SELECT 'bar', ticker, full_date FROM ({statement('daily_returns')})"
-        observations = f"SELECT 'observation', indicator_code, full_date FROM ({statement('newest_observations')})"
-        return set(as_tuples(run_sql(folder, f"{bars} UNION ALL {observations}")))
+def assert_facts_equal_a_rebuild(warehouse) -> None:
+    """Row by row, from the stored raw tables and dimensions."""
+    first, last = warehouse.read(schemas.DIM_DATE).selectExpr("min(full_date)", "max(full_date)").first()
+    sources = zip(schemas.FACTS, (listed_bars, listed_observations), schemas.RAW_TABLES[1:], schemas.DIMENSIONS[1:])
+    for fact, build, raw, dimension in sources:
+        columns = [*fact.columns.keys() - {"loaded_at"}, "collected_at"]
+        rebuilt = build(warehouse.read(raw), warehouse.read(dimension), DateRange(first, last))
+        assert_same_rows(warehouse.read(fact).select(columns), rebuilt.select(columns))
 
-    merged = len(fact_keys(sample_dir) | fact_keys(collected_folder(tmp_path, sample_dir)))
+
+def test_an_incremental_run_gives_the_facts_of_a_rebuild(spark, sample_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
     stages = as_tuples(operations.incremental_refresh_run(spark, sample_dir))
     assert len(stages) == 10 and {stage[2] for stage in stages} == {"success"}
-    assert ("transform", "star_schema", "success", merged) in stages
+    assert ("transform", "star_schema", "success", sum(warehouse.read(fact).count() for fact in schemas.FACTS)) in stages
+    assert_facts_equal_a_rebuild(warehouse)
+
+
+def test_dimensions_only_grow_and_a_stopped_run_forgets_no_older_rows(spark, warehouse, first_day, second_day, monkeypatch):
+    older = [bar("BBB", date(2022, 6, 1), 7.0), bar("BBB", date(2023, 1, 9), 8.0), bar("AAA", date(2022, 6, 1), 9.0)]
+    warehouse.append(schemas.RAW_DAILY_PRICE, frame(spark, schemas.RAW_DAILY_PRICE, older))
+    assert not refresh_incrementally(warehouse, landed(spark, second_day), RunSettings(date(2023, 1, 1))).failed
+    with monkeypatch.context() as patched:
+        patched.setattr("quotemill.jobs.increments.merge_bars", None)
+        assert refresh_incrementally(warehouse, landed(spark, first_day), SETTINGS).failed
+
+    other_catalog = frame(spark, schemas.INDICATOR_CATALOG, [dict(entry_id=1, code="OTHER", name="Other")])
+    narrower = replace(landed(spark, first_day), indicator_catalog=other_catalog)
+    refresh_incrementally(warehouse, narrower, RunSettings(date(2023, 1, 3))).raise_on_failure("transform")
+    assert [warehouse.read(fact).count() for fact in schemas.FACTS] == [8, 1]
+    assert_facts_equal_a_rebuild(warehouse)
+
+
+def test_another_session_sees_rebuilds_and_merges_through_the_marts(spark, warehouse, first_day, second_day):
+    client = spark.newSession()
+    refresh(warehouse, landed(spark, first_day), SETTINGS)
+    assert len(published_prices(client)) == 4
+
+    elsewhere = Warehouse(spark.newSession(), f"file://{warehouse.root}/")
+    refresh(elsewhere, landed(elsewhere.spark, second_day), SETTINGS)
+    assert published_prices(client) == [("AAA", 4, 12.0), ("AAA", 5, 15.0)]
+    for hours, close in ((1, 9.0), (2, 6.0)):
+        correction = frame(elsewhere.spark, schemas.RAW_DAILY_PRICE, [bar("AAA", date(2023, 1, 5), close, hours)])
+        merge_bars(elsewhere, new_bars(elsewhere, correction, SETTINGS.calendar))
+        assert published_prices(client) == [("AAA", 4, 12.0), ("AAA", 5, close)]
+    assert client.table("mart_risk").first().max_drawdown == -0.5
+
+
+def test_the_published_marts_equal_the_computed_ones(spark, sample_dir):
+    MarketData(spark, sample_dir).warehouse_with_star()
+    for mart in (star.mart_performance, star.mart_risk, star.mart_macro):
+        view, computed = spark.table(mart.__name__), mart(spark, sample_dir)
+        assert view.dtypes == computed.dtypes
+        assert_same_rows(view, computed)
+
+
+def test_a_rerun_reports_failed_checks_again_but_adds_no_rejects(spark, warehouse, first_day, caplog):
+    for _ in range(2):
+        caplog.clear()
+        refresh(warehouse, landed(spark, first_day), SETTINGS)
+        assert "completeness check of raw_daily_price" in caplog.text and "BROKEN" in caplog.text
+        assert warehouse.read(schemas.PAYLOAD_QUARANTINE).count() == 1
+
+
+def test_collecting_some_names_keeps_the_rows_of_all_others(spark, warehouse, first_day):
+    for step, table, entity, name, rows in [
+        ("prices", schemas.RAW_DAILY_PRICE, "symbol", "AAA", 2),
+        ("indicators", schemas.RAW_ECONOMIC_INDICATOR, "indicator_code", "RATE", 1),
+    ]:
+        others = ["BBB", "BROKEN", None]
+        warehouse.append(table, frame(spark, table, [{entity: stored} for stored in (f" {name.lower()}", *others)]))
+        assert main([step, "--warehouse", warehouse.root, "--inputs", first_day, "--only", name, "BROKEN"], spark) == 0
+        assert_same_rows(warehouse.read(table).select(entity), zip([name] * rows + others))
 
 
 def test_marts_outlast_a_stop_and_a_restart_finishes_the_run(spark, warehouse, first_day, second_day, monkeypatch):
@@ -132,10 +200,10 @@ def test_incremental_runs_keep_history_and_double_nothing(spark, warehouse, firs
     assert warehouse.read(schemas.RAW_DAILY_PRICE).count() == 6
 
 
-def test_a_capped_run_expects_only_the_tickers_it_asked_for(spark, warehouse, first_day):
+def test_a_capped_run_expects_only_the_tickers_it_asked_for(spark, warehouse, first_day, caplog):
     command = ["run", "--warehouse", warehouse.root, "--inputs", first_day, "--cap", "1", "--end", "2023-01-03"]
     assert main(command, spark) == 0
-    assert published_prices(spark) == [("BBB", 3, 20.0)]
+    assert published_prices(spark) == [("BBB", 3, 20.0)] and "leaves out 2 of 3 tickers" in caplog.text
     assert warehouse.read(schemas.DATA_QUALITY_LOG).where("check_type = 'completeness'").first().result == "pass"
 
 

@@ -17,7 +17,7 @@ from quotemill.operators.dimensions import symbol_dimension
 from quotemill.plans.sql import statement
 from quotemill.plans.streams import stream_payload_ingest
 from quotemill.schemas import DATA_QUALITY_LOG, EXECUTION_LOG, PRICE_PAYLOADS, RAW_DAILY_PRICE
-from quotemill.settings import REPORTING_DAYS
+from quotemill.settings import TO_DATE, TODAY_VARIABLE, utc_now
 from quotemill.streaming import alerts, ingest, prices, quality
 from quotemill.streaming.runner import read_landing
 from tests import by_hand
@@ -78,7 +78,7 @@ def expected(spark, warehouse, tmp_path):
 
 def test_fact_and_risk_follow_corrections(warehouse, run_with_a_stop, expected):
     def start(stream):
-        return prices.start_risk_refresh(stream, warehouse, REPORTING_DAYS)
+        return prices.start_risk_refresh(stream, warehouse, TO_DATE)
 
     run_with_a_stop(RAW_DAILY_PRICE, WAVES, start, stop_after=schemas.FACT_DAILY_PRICE)
     fact = expected("stream_price_upsert")
@@ -98,17 +98,31 @@ def test_one_run_can_take_the_waves_in_reverse_as_separate_batches(spark, wareho
 
 def test_a_price_stream_does_not_start_without_a_symbol_dimension(warehouse, land):
     with pytest.raises(ValueError, match="symbol dimension"):
-        prices.start_price_upsert(land(RAW_DAILY_PRICE, WAVES[0]), warehouse, REPORTING_DAYS)
+        prices.start_price_upsert(land(RAW_DAILY_PRICE, WAVES[0]), warehouse, TO_DATE)
 
 
 def test_latest_quotes_follow_corrections(warehouse, run_with_a_stop, expected):
     def start(stream):
-        return prices.start_latest_quotes(stream, warehouse, REPORTING_DAYS)
+        return prices.start_latest_quotes(stream, warehouse, TO_DATE)
 
     run_with_a_stop(RAW_DAILY_PRICE, WAVES, start, stop_after=prices.LATEST_QUOTE)
     assert_same_rows(warehouse.read(prices.LATEST_QUOTE).drop("bars"), expected("stream_latest_quote"))
 
 
+def test_a_stream_admits_bars_up_to_the_day_of_each_batch(spark, warehouse, land, expected, tmp_path, monkeypatch):
+    command = ["stream", "quotes", "--warehouse", warehouse.root, "--landing", str(tmp_path / "landing")]
+    for today in (date(2030, 1, 2), date(2030, 1, 3)):
+        monkeypatch.setenv(TODAY_VARIABLE, today.isoformat())
+        land(RAW_DAILY_PRICE, [bar("AAA", today, 1.0), bar("AAA", date(2099, 12, 31), 2.0)])
+        assert main(command, spark) == 0
+        assert_same_rows(warehouse.read(prices.LATEST_QUOTE).select("last_date"), [(today,)])
+
+
+def test_the_default_calendar_ends_today(monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE, raising=False)
+    assert utc_now().date() <= TO_DATE.end <= utc_now().date()
+
+
 @pytest.mark.parametrize("stop_after", [quality.QUALITY_WINDOWS, quality.SEEN_BARS], ids=lambda table: table.name)
 def test_quality_counts_every_row_once(warehouse, run_with_a_stop, expected, stop_after):
     run_with_a_stop(RAW_DAILY_PRICE, WAVES, lambda stream: quality.start_quality_windows(stream, warehouse), stop_after)
@@ -145,8 +159,8 @@ def test_a_backfill_accounts_for_every_sample_response(spark, sample_dir):
     assert_same_rows(stream_payload_ingest(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("max_delay", [None, "400 days"])
-def test_alerts_pair_up_whichever_side_arrives_first(warehouse, land, max_delay):
+@pytest.mark.parametrize("stop_after", [alerts.RUN_ALERTS, alerts.TROUBLED_ROWS], ids=lambda table: table.name)
+def test_alerts_pair_up_once_whichever_side_arrives_first(warehouse, land, run_with_a_stop, stop_after):
     def stage(name, run, hours, status="failure"):
         return dict(log_id=name, execution_id=run, status=status, started_at=at(hours))
 
@@ -157,8 +171,12 @@ def test_alerts_pair_up_whichever_side_arrives_first(warehouse, land, max_delay)
     early_checks = [check("b0", "B", 0), check("y", "Y", 9000), check("passed", "A", 1, "pass")]
     late_stages = [stage("b", "B", 0, "warning"), stage("b again", "B", 0, "warning")]
     late_checks = [check("a6", "A", 6), check("too late", "A", 6.01), check("too early", "A", -0.01)]
-    for stages, checks in [(early_stages, early_checks), (late_stages, late_checks)]:
-        streams = land(EXECUTION_LOG, stages), land(DATA_QUALITY_LOG, checks)
-        alerts.start_run_alerts(*streams, warehouse, max_delay=max_delay, state_partitions=2).awaitTermination()
-    pairs = alerts.stored_alerts(warehouse).select("log_id", "check_id")
+    check_waves = iter([early_checks, late_checks, []])
+
+    def start(stages):
+        return alerts.start_run_alerts(stages, land(DATA_QUALITY_LOG, next(check_waves)), warehouse)
+
+    run_with_a_stop(EXECUTION_LOG, [early_stages, late_stages], start, stop_after)
+    pairs = warehouse.read(alerts.RUN_ALERTS).select("log_id", "check_id")
     assert_same_rows(pairs, [("a", "a6"), ("b", "b0"), ("b again", "b0")])
+    assert not list(Path(warehouse.root).glob("_streams/*/state"))

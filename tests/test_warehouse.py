@@ -9,10 +9,12 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.cli import main
 from quotemill.jobs import increments
 from quotemill.jobs.loading import create_tables, load_parked_prices, load_table, park_prices, prepare_for_load
 from quotemill.jobs.run_log import RunLog, append_check_results, append_stage_records
@@ -20,7 +22,7 @@ from quotemill.operators.dimensions import symbol_dimension
 from quotemill.plans.sql import statement
 from quotemill.schemas import DIM_SYMBOL, FACT_DAILY_PRICE, RAW_DAILY_PRICE, RAW_UNIVERSE
 from quotemill.session import run_together, shared_folder, small_frame
-from quotemill.settings import REPORTING_DAYS, utc_now
+from quotemill.settings import TO_DATE, utc_now
 from quotemill.sources.warehouse import Batch, Warehouse
 from tests.building import at, bar, frame, input_folder, weekdays
 from tests.comparing import as_tuples, assert_same_rows, run_sql
@@ -36,7 +38,7 @@ def stored_tickers(warehouse) -> list[str]:
 
 def merge(warehouse, *rows: dict):
     raw = frame(warehouse.spark, RAW_DAILY_PRICE, rows)
-    return increments.merge_bars(warehouse, increments.new_bars(warehouse, raw, REPORTING_DAYS))
+    return increments.merge_bars(warehouse, increments.new_bars(warehouse, raw, TO_DATE))
 
 
 @pytest.fixture
@@ -184,7 +186,7 @@ def test_unreadable_parked_cells_become_null(warehouse, tmp_path):
     assert as_tuples(stored) == [("AAA", None, None, 2.0, None, 1.5, None, None, "manual")]
 
 
-def test_a_merge_rewrites_only_its_quarters_and_can_be_repeated(with_symbols):
+def test_a_merge_writes_only_its_winners_and_can_be_repeated(with_symbols):
     old, (stale, newer, tied, same, added) = date(2020, 1, 2), weekdays(5, date(2023, 5, 1))
     merge(with_symbols, *(bar("AAA", day, 5.0) for day in (old, stale, newer, tied, same)))
     before = with_symbols.version(FACT_DAILY_PRICE)
@@ -197,19 +199,49 @@ def test_a_merge_rewrites_only_its_quarters_and_can_be_repeated(with_symbols):
         expected = [(day, close, changes.get(day, "kept")) for day, close in closes.items()]
         assert_same_rows(result.select("full_date", "close_price", "change"), expected)
     after = with_symbols.version(FACT_DAILY_PRICE)
-    assert after.folders_of([20201]) == before.folders_of([20201])
-    assert after.folders_of([20232]) != before.folders_of([20232])
-    assert [path[-5:] for path in with_symbols.unused_folders(FACT_DAILY_PRICE)] == ["20232"] * 2
-
-
-def test_a_failed_merge_keeps_the_table(with_symbols):
+    assert after.folders == before.folders and not with_symbols.unused_folders(FACT_DAILY_PRICE)
+    assert [with_symbols.read_folders(FACT_DAILY_PRICE, [patch]).count() for patch in after.patches] == [3, 0]
+
+
+def test_one_tickers_whole_history_is_merged_without_writing_any_other_row(spark, warehouse):
+    tickers, days = [f"T{number}" for number in range(30)], weekdays(1_000)[::10]
+    warehouse.replace(DIM_SYMBOL, symbol_dimension(roster(spark, *tickers)))
+    merge(warehouse, *(bar(ticker, day, 1.0) for day in days for ticker in tickers))
+    folder = Path(warehouse.root, FACT_DAILY_PRICE.name)
+    old_files = set(folder.rglob("*.parquet"))
+    merge(warehouse, *(bar("T7", day, 2.0, hours=1) for day in days))
+
+    written = [pq.ParquetFile(path).read() for path in set(folder.rglob("*.parquet")) - old_files]
+    assert [close for rows in written for close in rows["close_price"].to_pylist()] == [2.0] * len(days)
+    for path in folder.rglob("*.parquet"):
+        keys = as_tuples(pq.ParquetFile(path).read(list(FACT_DAILY_PRICE.key)))
+        assert keys == sorted(keys)
+
+    expected = [(ticker, day, 2.0 if ticker == "T7" else 1.0) for ticker in tickers for day in days]
+    for _ in range(2):
+        assert_same_rows(increments.named_bars(warehouse).select("ticker", "full_date", "close_price"), expected)
+        assert main(["compact", "--warehouse", warehouse.root], spark) == 0
+        assert not warehouse.version(FACT_DAILY_PRICE).patches
+
+
+def test_patches_are_gathered_so_that_they_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quotemill.sources.warehouse.MOST_PATCHES", 2)
+    for step, tickers in enumerate(["ABCD", "AB", "BC", "CE", "E"]):
+        rows = small_frame(spark, [(ticker, step) for ticker in tickers], "ticker string, trading_days long")
+        warehouse.upsert(increments.STORED_RISK, rows)
+        assert len(warehouse.version(increments.STORED_RISK).patches) <= 2
+    stored = warehouse.read(increments.STORED_RISK).select("ticker", "trading_days")
+    assert_same_rows(stored, [("A", 1), ("B", 2), ("C", 3), ("D", 0), ("E", 4)])
+
+
+def test_a_failed_or_overtaken_merge_keeps_the_table(with_symbols):
+    before = with_symbols.version(FACT_DAILY_PRICE)
     merge(with_symbols, bar("AAA", date(2020, 1, 2), 5.0))
+    changed = with_symbols.read(FACT_DAILY_PRICE).withColumn("close_price", F.lit(6.0))
     with pytest.raises(Exception, match="disk full"):
-        with_symbols.merge(
-            FACT_DAILY_PRICE,
-            with_symbols.read(FACT_DAILY_PRICE),
-            lambda stored, _: stored.withColumn("volume", F.raise_error("disk full")),
-        )
+        with_symbols.upsert(FACT_DAILY_PRICE, changed.withColumn("volume", F.raise_error("disk full")))
+    with pytest.raises(FileExistsError):
+        with_symbols.upsert(FACT_DAILY_PRICE, changed, before)
     assert with_symbols.read(FACT_DAILY_PRICE).first().close_price == 5.0
 
 
@@ -217,7 +249,7 @@ def test_a_late_first_bar_changes_the_stored_returns_of_later_years(spark, with_
     early, middle, late = date(2020, 1, 2), date(2021, 6, 1), date(2023, 1, 3)
     on_time = [bar("AAA", middle, 10.0), bar("AAA", late, 20.0), bar("BBB", late, 1.0)]
     for rows in (on_time, [bar("AAA", early, 5.0)], []):
-        increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), REPORTING_DAYS)
+        increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), TO_DATE)
     stored = with_symbols.read(increments.STORED_PERFORMANCE)
     assert_same_rows(
         stored.select("ticker", "full_date", "daily_return", "cumulative_return"),
@@ -232,7 +264,7 @@ def test_increments_in_any_order_give_the_mart_of_all_rows(spark, with_symbols,
     corrections = [bar("AAA", days[60], None, 1), bar("BBB", days[0], None, 1)]
     arrivals = [base, [bar("AAA", days[100], 7.0), after_a_halt], corrections, [bar("BBB", days[80], 2.0, 2)]]
     for rows in arrivals:
-        increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), REPORTING_DAYS)
+        increments.update_performance(with_symbols, frame(spark, RAW_DAILY_PRICE, rows), TO_DATE)
     listed = [{"ticker": "AAA"}, {"ticker": "BBB"}]
     at_once = input_folder(tmp_path / "at_once", raw_daily_price=sum(arrivals, []), raw_universe=listed)
     stored = with_symbols.read(increments.STORED_PERFORMANCE).drop("first_price")
