@@ -1,135 +1,161 @@
-"""Raw bars that pass the rule checks but are probably wrong."""
+"""Raw bars that pass the rule checks but are probably wrong.
+
+Each bar is measured in several ways, against itself and against its ticker's neighbouring days. The upper tail of
+every measure is fitted to the data, from two quantiles that bad bars cannot move. Nothing is odd by decree: in a market
+that trades on weekends a weekend date is normal, and a spike that stands out among calm stocks may not among wild ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_day
 from quotemill.operators.dimensions import with_attributes
-from quotemill.operators.facts import PRICE_MEASURES, normalized_bars
-from quotemill.operators.groups import join_lookup, keep_highest, with_rows_below
+from quotemill.operators.facts import BAR_PRECEDENCE, normalized_bars
+from quotemill.operators.groups import keep_highest, with_rows_below
 from quotemill.operators.series import by_date, median_of_five
 from quotemill.schemas import FACT_MEASURES
-from quotemill.session import materialize
+from quotemill.session import materialize, materialize_by_column
 
+# The limit of normal lies where the fitted tail leaves this share of the bars.
+FALSE_ALARM_RATE = 1e-7
 
-class Oddity(NamedTuple):
-    """One way for a bar to be odd: its measure in SQL, and the floor below which that is normal in any data."""
+_TAIL_SHARE = 0.05
+# Prices may be rounded to this, and a price that barely moves must not make every tick look enormous.
+_TICK, _SMALLEST_TYPICAL_MOVE = 0.01, 0.002
+_LARGEST_ORDINARY_MOVE = 0.3
+# A holiday or a halt can leave a bar this many days from the nearest other.
+_ORDINARY_GAP_DAYS = 30
+_BASELINE = ("usual_close", "usual_adjustment", "usual_volume", "days_alone", "typical_move")
+
+
+def _above(high: str, low: str) -> str:
+    """By how many of the ticker's typical daily moves one price exceeds another, beyond rounding."""
+    return f"ln(try_divide({high}, {low} + {_TICK})) / typical_move"
+
+
+def _apart(one: str, other: str) -> str:
+    return f"greatest({_above(one, other)}, {_above(other, one)})"
+
+
+# The ways for a bar to be odd, as SQL. Values below zero count as zero.
+ODDITIES = {
+    "price_spike": _apart("close_price", "usual_close"),
+    "adjustment_spike": _apart("adj_close", "close_price * usual_adjustment"),
+    "volume_spike": "ln(try_divide(volume + 1D, usual_volume + 1D))",
+    "open_far_from_close": _apart("open_price", "close_price"),
+    "wide_range": _above("high_price", "low_price"),
+    "high_below_low": "ln(try_divide(low_price, high_price)) / typical_move",
+    "outside_range": f"""if(high_price >= low_price, greatest(
+        {_above("greatest(open_price, close_price)", "high_price")},
+        {_above("low_price", "least(open_price, close_price)")}), NULL)""",
+    "non_positive_value": "least(open_price, high_price, low_price, adj_close, volume + 1D) <= 0",
+    "isolated_date": f"ln(days_alone / {_ORDINARY_GAP_DAYS})",
+    "weekend_date": "weekday(full_date) >= 5",
+    "future_date": "ln(greatest(datediff(full_date, collected_day), 1))",
+}
 
-    measure: str
-    floor: float
 
+class Tail(NamedTuple):
+    """An exponential tail: the ``share`` of bars beyond ``start``, which falls tenfold with each further ``decade``.
 
-# Price distances are in units of the ticker's typical daily move.
-AGAINST_NEIGHBOURS = {
-    "price_spike": Oddity("abs(ln(close_price / usual_close)) / typical_move", 8.0),
-    "adjustment_spike": Oddity("abs(ln(try_divide(adj_close / close_price, usual_adjustment))) / typical_move", 0.5),
-    "volume_spike": Oddity("ln(try_divide(volume + 1D, usual_volume + 1D))", 3.0),
-    "isolated_date": Oddity("ln(days_alone)", 5.0),
-}
-WITHIN_THE_BAR = {
-    "open_far_from_close": Oddity("abs(ln(open_price / close_price)) / typical_move", 8.0),
-    "wide_range": Oddity("abs(ln(try_divide(high_price, low_price))) / typical_move", 8.0),
-    "high_below_low": Oddity("high_price < low_price", 0.1),
-    "outside_range": Oddity(
-        """if(high_price >= low_price,
-              greatest(greatest(open_price, close_price) - high_price, low_price - least(open_price, close_price)),
-              NULL) / close_price / typical_move""",
-        0.1,
-    ),
-    "non_positive_value": Oddity("least(open_price, high_price, low_price, adj_close, volume + 1D) <= 0", 0.1),
-    "weekend_date": Oddity("weekday(full_date) >= 5", 0.5),
-    "future_date": Oddity("full_date > collected_day + 1", 0.1),
-}
+    A ``decade`` of 0 says that normal bars do not vary in this way at all, so that any excess is abnormal.
+    """
 
-# The limit of normal lies this many standard deviations above an oddity's mean over all bars.
-FENCE = 8
-# In learning that limit, values count only up to this many times their floor, so that bad bars cannot widen it.
-_CLIP = 2
-# A price that barely moves must not make every tick look enormous.
-_SMALLEST_TYPICAL_MOVE = 0.002
-_LARGEST_ORDINARY_MOVE = 0.3
+    start: float
+    decade: float
+    share: float
 
-_COMPARED = (*PRICE_MEASURES, "volume")
+    @property
+    def limit(self) -> float:
+        """The highest value that is normal."""
+        return self.start + self.decade * math.log10(_TAIL_SHARE / FALSE_ALARM_RATE)
 
+    def surprise(self, value: Column) -> Column:
+        """How rare a value is, in powers of ten. Where normal bars do not vary, each unit of excess counts as one."""
+        beyond = (value - self.start) / (self.decade or 1) - math.log10(self.share)
+        return F.when(value > self.start, beyond).otherwise(F.try_divide(value, F.lit(self.start)))
 
-def suspicious_bars(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The raw bars of roster tickers that are abnormal in some way, ranked from the most abnormal.
 
-    Normal is learned twice: per ticker, from its neighbouring days and typical move, and over all bars, as a
-    limit for each oddity. ``score`` is the largest multiple of a limit that the bar reaches, and ``reason`` names
-    that oddity. Rows that differ only in when they were collected are one, with their number of ``copies``.
+def suspicious_bars(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The raw bars of roster tickers that exceed a learned limit, ranked from the most abnormal.
 
-    Each day's newest version, which is the one that reaches the fact, is compared with the days around it. Every
-    version is examined on its own, in a scan that shuffles only what it flags.
+    Normal is learned from each day's newest version, so that a much-polled symbol weighs no more than another. Every
+    version is then held against it, superseded ones too. ``score`` adds up the surprise of all measures. ``reason``
+    names the most surprising of those beyond their limit, with its ``value`` and that ``limit``. Rows that differ
+    only in when they were collected are one, with their number of ``copies``.
     """
     passing = normalized_bars(raw_prices, keep=["source"]).where("full_date IS NOT NULL AND close_price > 0")
-    version = ["ticker", "full_date", *_COMPARED]
-    compared = _scored(_with_neighbours(passing, symbols), AGAINST_NEIGHBOURS, [*version, "typical_move"], "is_first")
-    habits = compared.where("is_first").select("ticker", "typical_move")
-    misfits = compared.where("worst.score > 1").selectExpr(*version, "worst AS misfit")
+    newest = materialize_by_column(_with_neighbours(passing, symbols))
+    tails = fit_tails(_measured(newest))
+    versions = _measured(passing.join(newest.select("ticker", "full_date", *_BASELINE), ["ticker", "full_date"]))
 
-    examined = join_lookup(join_lookup(passing, habits, ["ticker"]), misfits, version, how="left").withColumns(
-        {"collected_day": utc_day("collected_at"), "is_misfit": F.isnotnull("misfit")}
-    )
     identity = ["ticker", "full_date", "source", *FACT_MEASURES]
     flagged = (
-        _scored(examined, WITHIN_THE_BAR, [*passing.columns, "misfit"], "is_misfit")
-        .withColumn("worst", F.greatest("worst", "misfit"))
-        .where("worst.score > 1")
-        .groupBy(*identity, "worst.score", "worst.reason")
-        .agg(F.max("collected_at").alias("collected_at"), F.count("*").alias("copies"))
-        .withColumn("plausibility", -F.col("score"))
+        versions.where(" OR ".join(f"{name} > {tail.limit!r}D" for name, tail in tails.items()))
+        .groupBy(*identity)
+        .agg(F.max("collected_at").alias("collected_at"), F.count("*").alias("copies"), _verdict(tails))
+        .withColumn("plausibility", -F.col("verdict.score"))
     )
     return with_rows_below(materialize(flagged), [], "plausibility").selectExpr(
-        "rows_below + 1 AS rank", *identity, "collected_at", "copies", "score", "reason"
+        "rows_below + 1 AS rank",
+        *identity,
+        "collected_at",
+        "copies",
+        "verdict.score",
+        *(f"verdict.worst.{name}" for name in ("reason", "value", "limit")),
     )
 
 
+def fit_tails(measured: DataFrame) -> dict[str, Tail]:
+    """The tail of each oddity. It starts where a twentieth of the bars are left, a tenth of those above the median."""
+    levels = [1 - 10 * _TAIL_SHARE, 1 - _TAIL_SHARE]
+    found = measured.agg(*(F.percentile_approx(name, levels, 1_000) for name in ODDITIES)).first()
+    quantiles = {name: pair or (0.0, 0.0) for name, pair in zip(ODDITIES, found)}
+    shares = measured.agg(
+        *((F.count_if(F.col(name) > start) + 1) / (F.count(name) + 2) for name, (_, start) in quantiles.items())
+    ).first()
+    return {name: Tail(high, high - low, share) for (name, (low, high)), share in zip(quantiles.items(), shares)}
+
+
 def _with_neighbours(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each roster ticker's newest bars, beside what is usual around that day and for the ticker as a whole.
 
     The median of five days ignores up to two bad ones, yet follows a split at once.
     """
-    newest = with_attributes(keep_highest(bars, ["full_date", "ticker"], ["collected_at", *_COMPARED]), symbols)
+    newest = with_attributes(keep_highest(bars, ["full_date", "ticker"], BAR_PRECEDENCE), symbols)
     series, day, close = by_date("ticker"), F.col("full_date"), F.col("close_price")
-    day_before, day_after = F.lag(day).over(series), F.lead(day).over(series)
     compared = newest.withColumns(
         {
             "usual_close": median_of_five(close, series, -2),
             "usual_adjustment": median_of_five(F.col("adj_close") / close, series, -2),
             "usual_volume": median_of_five(F.col("volume"), series, -2),
             "move": F.abs(F.log(close / F.lag(close).over(series))),
-            "days_alone": F.least(F.datediff(day, day_before), F.datediff(day_after, day)),
-            "is_first": day_before.isNull(),
+            "days_alone": F.least(F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day)),
         }
     )
     ordinary = F.avg(F.when(F.col("move") < _LARGEST_ORDINARY_MOVE, F.col("move"))).over(Window.partitionBy("ticker"))
-    return compared.withColumn("typical_move", F.greatest(ordinary, F.lit(_SMALLEST_TYPICAL_MOVE)))
+    return compared.withColumn("typical_move", F.greatest(ordinary, F.lit(_SMALLEST_TYPICAL_MOVE))).drop("move")
 
 
-def _scored(bars: DataFrame, oddities: Mapping[str, Oddity], columns: Sequence[str], always_keep: str) -> DataFrame:
-    """The bars that could be odd or are marked by ``always_keep``, with their ``worst`` score and its reason.
+def _measured(bars: DataFrame) -> DataFrame:
+    dated = bars.withColumn("collected_day", utc_day("collected_at"))
+    signed = dated.withColumns({name: F.expr(measure).cast("double") for name, measure in ODDITIES.items()})
+    return signed.withColumns({name: F.expr(f"if({name} < 0, 0D, {name})") for name in ODDITIES})
 
-    No limit lies below its floor. So one pass both learns the limits and sets aside the few bars above a floor.
-    """
-    limits = Observation()
-    candidates = materialize(
-        bars.selectExpr(*columns, always_keep, *(f"double({odd.measure}) AS {name}" for name, odd in oddities.items()))
-        .observe(limits, *(_learned_limit(name, odd.floor) for name, odd in oddities.items()))
-        .where(" OR ".join([always_keep, *(f"{name} > {odd.floor}" for name, odd in oddities.items())]))
-    )
-    multiples = (
-        F.struct((F.col(name) / limit).alias("score"), F.lit(name).alias("reason"))
-        for name, limit in limits.get.items()
-    )
-    return candidates.select(*columns, always_keep, F.greatest(*multiples).alias("worst"))
 
+def _verdict(tails: Mapping[str, Tail]) -> Column:
+    """The highest ``score`` among a bar's copies, with the ``worst`` of that copy's abnormal measures."""
+    surprises = {name: F.coalesce(tail.surprise(F.col(name)), F.lit(0.0)) for name, tail in tails.items()}
+
+    def finding(name: str) -> Column:
+        value, limit = F.col(name).alias("value"), F.lit(tails[name].limit).alias("limit")
+        return F.when(value > limit, F.struct(surprises[name].alias("surprise"), F.lit(name).alias("reason"), value, limit))
 
-def _learned_limit(oddity: str, floor: float) -> Column:
-    clipped = f"CASE WHEN {oddity} > {_CLIP * floor} THEN {_CLIP * floor}D WHEN {oddity} < 0 THEN 0 ELSE {oddity} END"
-    return F.expr(f"greatest(avg({clipped}) + {FENCE} * stddev_pop({clipped}), {floor}D) AS {oddity}")
+    worst = F.greatest(*map(finding, tails))
+    return F.max(F.struct(sum(surprises.values()).alias("score"), worst.alias("worst"))).alias("verdict")

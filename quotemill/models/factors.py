@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.models.vectors import unit_vectors
+from quotemill.models.vectors import day_offsets, unit_vectors
 from quotemill.session import materialize
 from quotemill.settings import DateRange
 
@@ -26,13 +26,14 @@ def principal_factors(vectors: DataFrame, days: DateRange, count: int = 3) -> Da
     size only the calendar sets, and the eigenvectors of that are the factors. It takes two passes and no iteration.
     """
     vectors = materialize(vectors)
-    gram, totals = _gram_and_totals(vectors, days)
-    traded = np.flatnonzero(gram.diagonal())
-    strengths, directions = np.linalg.eigh(gram[np.ix_(traded, traded)], UPLO="U")
+    dates = vectors.selectExpr("explode(full_date) AS day").distinct().toArrow()
+    traded = np.sort(day_offsets(dates["day"].to_numpy(), days))
+    gram, totals = _gram_and_totals(vectors, days, traded)
+    strengths, directions = np.linalg.eigh(gram, UPLO="U")
     strongest = np.flatnonzero(strengths > _NEGLIGIBLE * strengths.max(initial=0))[::-1][:count]
     factors = np.zeros((days.length, len(strongest)))
     factors[traded] = directions[:, strongest]
-    factors *= np.where(totals @ factors < 0, -1, 1)
+    factors *= np.where(totals @ factors[traded] < 0, -1, 1)
     # Every vector has length 1, so the trace is the number of tickers.
     shares = strengths[strongest] / max(gram.trace(), 1)
 
@@ -50,8 +51,8 @@ def principal_factors(vectors: DataFrame, days: DateRange, count: int = 3) -> Da
     return vectors.mapInArrow(project, "ticker string, factor int, loading double, explained_share double")
 
 
-def _gram_and_totals(vectors: DataFrame, days: DateRange) -> tuple[np.ndarray, np.ndarray]:
-    """The upper triangle of the unit vectors' Gram matrix, and their sum.
+def _gram_and_totals(vectors: DataFrame, days: DateRange, traded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper triangle of the unit vectors' Gram matrix, and their sum, over the ``traded`` days alone.
 
     Each task adds up its own tickers and cuts the result into slices. A shuffle by slice spreads the adding of
     those partial results, so that only one copy of the total is collected.
@@ -64,10 +65,10 @@ def _gram_and_totals(vectors: DataFrame, days: DateRange) -> tuple[np.ndarray, n
     def add_tickers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = totals = 0
         for batch in batches:
-            units = unit_vectors(batch, days)
+            units = unit_vectors(batch, days)[:, traded]
             gram, totals = gram + units.T @ units, totals + units.sum(axis=0)
         if np.ndim(gram):
-            packed = np.concatenate([totals, gram[np.triu_indices(days.length)]])
+            packed = np.concatenate([totals, gram[np.triu_indices(len(traded))]])
             yield as_batch(dict(enumerate(np.array_split(packed, _SLICES))))
 
     def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +80,9 @@ def _gram_and_totals(vectors: DataFrame, days: DateRange) -> tuple[np.ndarray, n
 
     partial = vectors.mapInArrow(add_tickers, _SLICE_SCHEMA)
     slices = sorted(partial.repartition("slice").mapInArrow(add_slices, _SLICE_SCHEMA).collect())
-    gram = np.zeros((days.length, days.length))
+    gram = np.zeros((len(traded), len(traded)))
     if not slices:
-        return gram, np.zeros(days.length)
+        return gram, np.zeros(len(traded))
     packed = np.concatenate([np.frombuffer(row.sums) for row in slices])
-    gram[np.triu_indices(days.length)] = packed[days.length :]
-    return gram, packed[: days.length]
+    gram[np.triu_indices(len(traded))] = packed[len(traded) :]
+    return gram, packed[: len(traded)]

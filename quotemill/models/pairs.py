@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.models.vectors import return_matrix
 from quotemill.operators.components import connected_components
 from quotemill.operators.groups import join_lookup
-from quotemill.operators.series import pack_series
+from quotemill.operators.series import flat_values, pack_series
 from quotemill.session import materialize
 from quotemill.settings import DateRange
 
@@ -34,7 +34,8 @@ def member_correlations(
 
     Joining returns to returns would shuffle a row per pair and day. Instead each index is cut into blocks of
     tickers, and a task gets one tile of two blocks, whose pairs it settles with a few matrix products. However
-    large an index is, it only makes more tiles.
+    large an index is, it only makes more tiles. A pair is returned by the first of its shared indices alone, so
+    the result needs no shuffle.
 
     Args:
         returns: Daily returns.
@@ -51,6 +52,8 @@ def member_correlations(
         blocks = tile["block"].to_numpy()
         on_diagonal = tile["low_block"][0] == tile["high_block"][0]
         wanted = (common >= min_dates) & (on_diagonal | (blocks[:, None] != blocks))
+        shared, shared_earlier = _shared_indices(tile)
+        wanted &= shared_earlier == 0
         if at_least is not None:
             wanted &= correlations >= at_least
         first, second = np.nonzero(np.triu(wanted, 1))
@@ -58,6 +61,7 @@ def member_correlations(
             {
                 "ticker_a": tile["ticker"].take(first),
                 "ticker_b": tile["ticker"].take(second),
+                "shared_indices": shared[first, second].astype(np.int64),
                 "observations": common[first, second].astype(np.int64),
                 "correlation": pa.array(correlations[first, second], from_pandas=True),
             }
@@ -65,23 +69,28 @@ def member_correlations(
 
     series = pack_series(returns.where("daily_return IS NOT NULL"), ["daily_return"])
     block_counts = members.groupBy("index_source").agg(F.expr(f"int(ceil(count(*) / {block_tickers:d})) AS blocks"))
+    listed_in = members.groupBy("ticker").agg(F.collect_list(F.xxhash64("index_source")).alias("indices"))
+    # As a stored table, the series let Spark split the join for a ticker that is in very many tiles.
+    series = materialize(series.where(F.size("daily_return") >= min_dates).join(listed_in, "ticker"))
     tiles = (
         join_lookup(members.select("index_source", "ticker"), block_counts, ["index_source"])
         .selectExpr("*", "pmod(hash(ticker), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .join(series.where(F.size("daily_return") >= min_dates), "ticker")
-    )
-    return (
-        tiles.groupBy("index_source", "low_block", "high_block")
-        .applyInArrow(correlate_tile, "ticker_a string, ticker_b string, observations bigint, correlation double")
-        .groupBy("ticker_a", "ticker_b")
-        .agg(
-            F.count("*").alias("shared_indices"),
-            F.max("observations").alias("observations"),
-            F.max("correlation").alias("correlation"),
-        )
+        .select(F.xxhash64("index_source").alias("index"), "low_block", "high_block", "block", "ticker")
+        .join(series, "ticker")
     )
+    schema = "ticker_a string, ticker_b string, shared_indices bigint, observations bigint, correlation double"
+    return tiles.groupBy("index", "low_block", "high_block").applyInArrow(correlate_tile, schema)
+
+
+def _shared_indices(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For every two tickers of a tile, how many indices list both, and how many of those sort before the tile's."""
+    indices, lengths = flat_values(tile["indices"])
+    distinct, columns = np.unique(indices, return_inverse=True)
+    listed = np.zeros((len(lengths), len(distinct)), np.float32)
+    listed[np.repeat(np.arange(len(lengths)), lengths), columns] = 1
+    earlier = listed[:, distinct < tile["index"][0].as_py()]
+    return listed @ listed.T, earlier @ earlier.T
 
 
 def pairwise_correlations(matrix: np.ndarray, min_dates: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,8 @@ from quotemill.settings import DateRange
 
 BUCKET_TICKERS = 256
 _RANDOM_TABLE = -1
+# A random shard holds this many times the tickers that it needs to give each of them enough peers.
+_RANDOM_SURPLUS = 6
 
 
 def nearest_peers(
@@ -40,9 +42,10 @@ def nearest_peers(
         return pa.table({"ticker": names.take(own), "peer": names.take(peers), "similarity": similarity[own, peers]})
 
     vectors, size = materialize_and_count(vectors)
-    buckets = _buckets(vectors, days, bits=math.ceil(math.log2(max(size / bucket_tickers, 1))))
+    buckets = _buckets(vectors, days, bits=math.ceil(math.log2(max(size / bucket_tickers, 2))))
+    shard_size = f"if(table = {_RANDOM_TABLE}, {_RANDOM_SURPLUS * (count + 1):d}, {bucket_tickers:d})"
     shard_counts = buckets.groupBy("table", "bucket").agg(
-        F.expr(f"greatest(bigint(round(count(*) / {bucket_tickers:d})), 1) AS shards")
+        F.expr(f"greatest(bigint(round(count(*) / {shard_size})), 1) AS shards")
     )
     candidates = (
         join_lookup(buckets, shard_counts, ["table", "bucket"])
@@ -65,11 +68,10 @@ def _buckets(vectors: DataFrame, days: DateRange, bits: int) -> DataFrame:
     prices, where random directions would mostly cut through noise.
     """
     random_table = vectors.selectExpr("ticker", f"{_RANDOM_TABLE} AS table", "0L AS bucket")
-    if bits == 0:
-        return random_table
-    tables = 3 + bits // 2
+    tables = 4 + bits // 2
     pivots = unit_vectors(vectors.orderBy(F.xxhash64("ticker")).limit(2 * tables * bits).toArrow(), days)
-    ends = np.random.default_rng(0).permutation(2 * tables * bits).reshape(2, -1) % len(pivots)
+    pivots = np.resize(pivots, (2 * tables * bits, days.length))
+    ends = np.random.default_rng(0).permutation(len(pivots)).reshape(2, -1)
     cuts = (pivots[ends[0]] - pivots[ends[1]]).T
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

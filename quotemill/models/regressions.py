@@ -23,7 +23,7 @@ from quotemill.settings import DateRange
 HUBER_THRESHOLD = 0.02
 MACRO_FACTORS = ("market", "rate", "inflation")
 
-_MAX_STEPS = 500
+_MAX_STEPS = 10_000
 _SMALLEST_GAIN = 1e-18
 # Factors whose correlation matrix has a smaller determinant are collinear but for floating-point noise.
 _COLLINEAR = 1e-12
@@ -63,6 +63,9 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, f
 
     Newton's method gives outliers no weight and ends in a few steps, but can overshoot. Reweighted least squares
     always descends, but slowly. ``caution`` slides between the two as steps succeed or fail.
+
+    Raises:
+        ArithmeticError: If the loss can still be lowered after far more steps than any fit needs.
     """
     centre, scale = x.mean(), x.std()
     design = np.column_stack([np.ones_like(x), (x - centre) / scale])
@@ -84,6 +87,8 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, f
             caution = min(caution * 16, 1.0)
         else:
             break
+    else:
+        raise ArithmeticError(f"The Huber fit has not converged after {_MAX_STEPS} steps")
     residuals = y - design @ line
     inner = np.clip(residuals, -threshold, threshold)
     return line[0] - line[1] * centre / scale, line[1] / scale, inner @ (residuals - inner / 2)

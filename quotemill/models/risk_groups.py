@@ -13,6 +13,12 @@ from quotemill.session import materialize
 
 SCORES = dict(zip(RISK_FIGURES, ("volatility_score", "return_score", "drawdown_score")))
 
+# A grouping is finished when at most this share of tickers is nearer to another group's mean than to its own, and
+# the groups leave at most this share of the squared distances to the overall mean.
+MOST_MISPLACED, MOST_UNEXPLAINED = 0.02, 0.5
+
+_FIRST_ROUNDS = 20
+
 Centres = list[list[float]]
 
 
@@ -32,7 +38,11 @@ def risk_scores(risk: DataFrame) -> DataFrame:
 
 
 def risk_groups(risk: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
-    """Each ticker's scores, its k-means ``cluster`` and its ``distance`` to the mean of that cluster."""
+    """Each ticker's scores, its k-means ``cluster`` and its ``distance`` to the mean of that cluster.
+
+    Raises:
+        ArithmeticError: If k-means comes to rest with groups that explain too little of the spread.
+    """
     scored = materialize(risk_scores(risk).withColumn("point", F.array(*SCORES.values())))
     assigned = scored.withColumn("cluster", _nearest(_fit_centres(scored, count, seed))["cluster"])
     means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, SCORES.values())).alias("centre"))
@@ -42,21 +52,31 @@ def risk_groups(risk: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
 
 
 def _fit_centres(scored: DataFrame, count: int, seed: int) -> Centres:
-    """Centres that are each nearest to some ticker: ``count`` of them, unless there are fewer distinct points."""
+    """Centres that give a finished grouping: ``count`` of them, unless there are fewer distinct points."""
     few = scored.select("point").distinct().limit(count + 1).collect()
     if len(few) <= count:
         return sorted(row.point for row in few)
     points = scored.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    model = KMeans(k=count, seed=seed, maxIter=_FIRST_ROUNDS, tol=1e-3).fit(points)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
-        # K-means can leave a centre without members. The point that is served worst then takes its place.
-        nearest = scored.select("point", _nearest(centres).alias("nearest"))
-        used = nearest.groupBy("nearest.cluster").agg(F.expr("max(struct(nearest.gap, point)) AS worst")).collect()
-        centres = sorted(centres[row.cluster] for row in used)
-        if len(centres) == count:
+        assigned = scored.withColumn("nearest", _nearest(centres))
+        mean, worst = F.array(*map(F.avg, SCORES.values())), F.expr("max(struct(nearest.gap, point)) AS worst")
+        groups = sorted(assigned.groupBy("nearest.cluster").agg(mean.alias("mean"), worst).collect())
+        means = [group.mean for group in groups]
+        if len(groups) < count:
+            # K-means can leave a centre without members. The point that is served worst then takes its place.
+            centres = [*(centres[group.cluster] for group in groups), max(group.worst for group in groups).point]
+            continue
+        misplaced, unexplained = assigned.agg(
+            F.avg((_nearest(means)["cluster"] != F.col("nearest.cluster")).cast("int")),
+            F.avg(_squared_distance(F.lit(means)[F.col("nearest.cluster")])) / sum(map(F.var_pop, SCORES.values())),
+        ).first()
+        if misplaced <= MOST_MISPLACED and unexplained <= MOST_UNEXPLAINED:
             return centres
-        centres.append(max(row.worst for row in used).point)
+        if not misplaced:
+            raise ArithmeticError(f"{count} groups leave {unexplained:.0%} of the spread unexplained")
+        centres = means
 
 
 def _squared_distance(centre: Column) -> Column:

@@ -20,15 +20,21 @@ TOLERANCE_LIMITS = (0.03, 0.15)
 def adjust_for_splits(bars: DataFrame) -> DataFrame:
     """Every bar with its price brought to the share count of the ticker's last day.
 
-    A split is an overnight jump of the close by nearly a whole ratio, or by 3:2, in either direction. Unlike a
-    bad price it separates the week before from the week after. Unlike a crash it is complete at the open.
+    A split is an overnight jump of the close by nearly a whole or half ratio, such as 3:1 or 5:2, in either
+    direction. Unlike a bad price it separates the week before from the week after. Unlike a crash it is complete at
+    the open.
 
     ``split_ratio`` is the number of new shares per old one, on the first day after an inferred split; splits that
-    the provider has adjusted for are not reported. ``adjusted_price`` is ``price`` times ``adjustment_factor``.
-    Where a series changes between an adjusting and a non-adjusting provider, the two parts are joined too.
+    the provider has adjusted for are not reported. A jump at either end of a series may as well be one bad price, so
+    it is given as ``unconfirmed_ratio`` and changes nothing. ``adjusted_price`` is ``price`` times
+    ``adjustment_factor``. Where a series changes between an adjusting and a non-adjusting provider, the two parts are
+    joined too.
     """
-    compared = _compared_with_neighbours(bars).withColumn("ratio", _nearest_ratio(F.col("jump")))
-    splits = compared.withColumn("split_ratio", F.when(_is_split(), F.col("ratio")))
+    compared = _compared_with_neighbours(bars).withColumn("ratio", F.when(_jumps_like_a_split(), _simplest_ratio()))
+    is_confirmed = F.expr("jump_from_earlier IS NOT NULL AND jump_to_later IS NOT NULL")
+    splits = compared.withColumns(
+        {"split_ratio": F.when(is_confirmed, F.col("ratio")), "unconfirmed_ratio": F.when(~is_confirmed, F.col("ratio"))}
+    )
 
     seam = F.when(~F.col("already_adjusted") & (F.abs("basis_change") >= SMALLEST_JUMP), F.exp("basis_change"))
     shares = F.product(F.coalesce("split_ratio", F.lit(1.0)) * F.coalesce(seam, F.lit(1.0)))
@@ -40,6 +46,7 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
             "full_date",
             "price",
             "split_ratio",
+            "unconfirmed_ratio",
             (shares.over(up_to_date("ticker")) / shares.over(whole_series)).alias("adjustment_factor"),
         )
         .withColumn("adjusted_price", F.expr("price * adjustment_factor"))
@@ -48,19 +55,27 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
 
 
 def _compared_with_neighbours(bars: DataFrame) -> DataFrame:
-    """Each close against those around it, as logarithms of old over new. Bars without a real price are skipped."""
-    marked = bars.withColumn("level", F.expr("if(price > 0, ln(close_price), NULL)")).withColumn(
-        "is_priced", F.isnotnull("level")
+    """Each close against those around it, as logarithms of old over new. Bars without a real price are skipped.
+
+    The ``basis`` is how far the provider has adjusted a close. It is the median over the nearest adjusted bars, and
+    at least three, so that no single bad value can pass for a change of it.
+    """
+    level = F.col("level")
+    priced, alike = by_date("ticker", "is_priced"), by_date("ticker", "is_priced", "is_adjusted")
+    has_majority = F.count("*").over(alike.rowsBetween(-2, 2)) >= 3
+    marked = (
+        bars.withColumn("level", F.expr("if(price > 0, ln(close_price), NULL)"))
+        .withColumns({"is_priced": F.isnotnull("level"), "is_adjusted": F.isnotnull("adj_close")})
+        .repartition("ticker")
+        .withColumn("basis", F.when(has_majority, median_of_five(F.ln("price") - level, alike, -2)).otherwise(0.0))
     )
-    priced = by_date("ticker", "is_priced")
-    level, basis = F.col("level"), F.expr("ln(price) - level")
     compared = marked.withColumns(
         {
             "jump": F.lag(level).over(priced) - level,
             "jump_from_earlier": F.lag(level, 2).over(priced) - level,
             "jump_to_later": F.lag(level).over(priced) - F.lead(level).over(priced),
             "lasting_jump": median_of_five(level, priced, -5) - median_of_five(level, priced, 0),
-            "basis_change": F.lag(basis).over(priced) - basis,
+            "basis_change": F.lag("basis").over(priced) - F.col("basis"),
             "already_adjusted": F.isnotnull("adj_close") & F.lag("adj_close").over(priced).isNotNull(),
         }
     )
@@ -69,20 +84,23 @@ def _compared_with_neighbours(bars: DataFrame) -> DataFrame:
     return compared.withColumn("typical_move", F.avg(ordinary_move).over(all_priced))
 
 
-def _nearest_ratio(jump: Column) -> Column:
-    size = F.exp(F.abs(jump))
-    shares = F.when(size < math.sqrt(1.5 * 2), 1.5).otherwise(F.rint(size))
-    return F.when(jump > 0, shares).otherwise(1 / shares)
+def _simplest_ratio() -> Column:
+    """The whole ratio, or else the half one, that the jump equals but for an ordinary move; null if neither does."""
+    lowest, highest = map(F.lit, TOLERANCE_LIMITS)
+    tolerance = F.least(F.greatest(TOLERATED_MOVES * F.col("typical_move"), lowest), highest)
+    size = F.abs("jump")
+    nearest = (F.rint(F.exp(size) * parts) / parts for parts in (1, 2))
+    shares = F.coalesce(*(F.when(F.abs(size - F.ln(ratio)) <= tolerance, ratio) for ratio in nearest))
+    return F.when(F.col("jump") > 0, shares).otherwise(1 / shares)
 
 
-def _is_split() -> Column:
-    lowest, highest = TOLERANCE_LIMITS
+def _jumps_like_a_split() -> Column:
+    """Whether the jump is large, and nothing that is known of the open and the days around it speaks against it."""
     return F.expr(
         f"""NOT already_adjusted
             AND abs(jump) >= {SMALLEST_JUMP}D
-            AND abs(jump - ln(ratio)) <= least(greatest({TOLERATED_MOVES} * typical_move, {lowest}D), {highest}D)
-            AND abs(jump_from_earlier - jump) < abs(jump) / 2
-            AND abs(jump_to_later - jump) < abs(jump) / 2
-            AND abs(lasting_jump - jump) < abs(jump) / 2
-            AND coalesce(abs(ln(open_price) - level) < abs(jump) / 2, true)"""
+            AND greatest(
+                abs(jump_from_earlier - jump), abs(jump_to_later - jump), abs(lasting_jump - jump),
+                abs(ln(open_price) - level)
+            ) < abs(jump) / 2"""
     )

@@ -21,10 +21,13 @@ LOOK_BACKS = {
     "quarter": 3 * TRADING_DAYS_PER_MONTH,
     "ever": None,
 }
-MIN_TRAINING_ROWS = 50
+# The fit is drawn towards "next month is like the last quarter" as if this many more samples had said so.
+PRIOR_SAMPLES = 10
 
 # Keeps the logarithm finite for a price that stands still.
 _FLOOR = 0.01
+# The variance of the logarithms that those samples are taken to have.
+_PRIOR_VARIANCE = 0.1
 
 
 def forecast_volatility(returns: DataFrame, first_day: date) -> DataFrame:
@@ -32,7 +35,7 @@ def forecast_volatility(returns: DataFrame, first_day: date) -> DataFrame:
 
     One heterogeneous autoregression (Corsi, 2009) is fitted to all tickers, on months that were over before
     ``first_day``. It works on logarithms, so it serves calm and wild tickers alike and aims at the median, which
-    is what absolute errors reward. With too little history to learn from, the last quarter is the forecast.
+    is what absolute errors reward. The less history there is, the closer the forecast stays to the last quarter.
     """
     samples = materialize(month_end_samples(returns))
     moving = samples.where("trailing_volatility > 0 AND realized_volatility > 0")
@@ -79,7 +82,7 @@ def _log(volatility: str) -> Column:
 
 
 def _fit(training: DataFrame) -> tuple[float, dict[str, float]]:
-    """Least squares from one row of means and covariances that Spark aggregates."""
+    """Ridge regression from one row of means and covariances that Spark aggregates."""
     names = [*LOOK_BACKS, "realized_volatility"]
     summary = (
         training.select(*(_log(name).alias(name) for name in names))
@@ -90,9 +93,11 @@ def _fit(training: DataFrame) -> tuple[float, dict[str, float]]:
         )
         .first()
     )
-    if summary.samples < MIN_TRAINING_ROWS:
-        return 0.0, {"quarter": 1.0}
+    means, upper = (np.nan_to_num(np.array(moments, float)) for moments in (summary.means, summary.upper))
     covariance = np.zeros((len(names), len(names)))
-    covariance[np.triu_indices(len(names))] = covariance.T[np.triu_indices(len(names))] = summary.upper
-    weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=None)[0]
-    return float(summary.means[-1] - weights @ summary.means[:-1]), dict(zip(LOOK_BACKS, weights.tolist()))
+    covariance[np.triu_indices(len(names))] = covariance.T[np.triu_indices(len(names))] = upper
+    products = summary.samples * (np.pad(covariance, (1, 0)) + np.outer([1, *means], [1, *means]))
+    prior = np.array([0, *(name == "quarter" for name in LOOK_BACKS)])
+    ridge = PRIOR_SAMPLES * _PRIOR_VARIANCE
+    fitted = np.linalg.solve(products[:-1, :-1] + ridge * np.eye(len(prior)), products[:-1, -1] + ridge * prior)
+    return float(fitted[0]), dict(zip(LOOK_BACKS, fitted[1:].tolist()))

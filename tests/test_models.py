@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from functools import cache
@@ -24,9 +25,10 @@ from quotemill.models.vectors import return_vectors
 from quotemill.models.volatility import forecast_volatility
 from quotemill.plans import models, prices, quality
 from quotemill.plans.sql import statement
+from quotemill.schemas import RAW_DAILY_PRICE, RAW_UNIVERSE
 from quotemill.session import small_frame
 from quotemill.settings import DateRange
-from tests.building import bar, input_folder, series_frame, weekdays
+from tests.building import bar, input_folder, series_frame, stored_rows, weekdays
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 YEAR_2020 = DateRange(date(2020, 1, 1), date(2020, 12, 31))
@@ -236,6 +238,12 @@ def test_the_huber_fit_converges_whatever_the_noise(seed, noise, days):
     assert_least_huber_loss(x, y, *huber_line(x, y, 0.02))
 
 
+def test_a_huber_fit_that_is_cut_short_is_an_error(monkeypatch):
+    monkeypatch.setattr("quotemill.models.regressions._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        huber_line(*np.random.default_rng(1).normal(0, 1, (2, 100)), 0.02)
+
+
 def test_macro_factor_model(spark, sample_dir):
     daily = daily_rows(sample_dir)
     filled = run_sql(sample_dir, statement("indicator_forward_fill")).to_pandas()
@@ -265,7 +273,9 @@ def test_a_macro_fit_that_is_not_unique_is_null(spark, later_rate):
     assert_same_rows(fits, [(ticker, 259, *[None] * 5) for ticker in ("T0000", "T0001")])
 
 
-def test_risk_groups(spark, sample_dir):
+@pytest.mark.parametrize("first_rounds", [20, 0])
+def test_risk_groups_are_finished_however_they_start(spark, sample_dir, monkeypatch, first_rounds):
+    monkeypatch.setattr("quotemill.models.risk_groups._FIRST_ROUNDS", first_rounds)
     risk = run_sql(sample_dir, statement("mart_risk")).to_pandas().set_index("ticker").iloc[:, -3:].dropna()
     groups = as_pandas(models.risk_profile_clusters(spark, sample_dir)).set_index("ticker")
     assert_same_rows(groups[SCORES].itertuples(), ((risk.rank(method="min") - 1) / len(risk)).itertuples())
@@ -345,6 +355,19 @@ def test_a_forecast_sees_no_later_bar(spark):
     assert_same_rows(calm, wild)
 
 
+def test_a_forecast_leaves_the_last_quarter_gradually_as_history_grows(spark):
+    returns = series_frame(spark, "daily_return", sector_returns(tickers=2, sectors=1, days=200))
+    forecasts = [
+        forecast_volatility(returns, date(2020, month, 15)).where("month(full_date) = 8").orderBy("ticker").first()
+        for month in (1, 5)
+    ]
+    untrained, barely_trained = (row.predicted_volatility for row in forecasts)
+    end = weekdays(200).index(forecasts[0].full_date) + 1
+    last_quarter = sector_returns(tickers=2, sectors=1, days=200)["T0000"][end - 63 : end]
+    assert untrained == pytest.approx((252 * np.mean(last_quarter**2)) ** 0.5)
+    assert 1e-6 < abs(barely_trained / untrained - 1) < 0.3
+
+
 def walk(days: int, seed: int = 1) -> np.ndarray:
     return 100 * np.exp(np.random.default_rng(seed).normal(0, 0.015, days).cumsum())
 
@@ -360,6 +383,8 @@ def test_splits_are_told_from_bad_prices_and_crashes(spark, tmp_path):
         "TWICE": quoted({30: 2, 80: 3}),
         "REVERSE": quoted({50: 0.2}),
         "HALVES": quoted({50: 1.5}),
+        "FIVE_HALVES": quoted({50: 2.5}),
+        "LAST_DAY": quoted({119: 2}),
         "ADJUSTED": quoted({50: 4}),
         "ADJUSTED_LATER": quoted({90: 2}),
         "TYPOS": true * np.where(np.isin(position, [0, 20, 60, 61, 119]), 10, 1) * np.where(position == 40, -1, 1),
@@ -383,9 +408,15 @@ def test_splits_are_told_from_bad_prices_and_crashes(spark, tmp_path):
     adjusted = as_pandas(models.infer_split_adjustments(spark, folder)).sort_values("full_date")
     assert_same_rows(
         adjusted.dropna(subset="split_ratio")[["ticker", "full_date", "split_ratio"]].itertuples(index=False),
-        [("TWICE", days[30], 2.0), ("TWICE", days[80], 3.0), ("REVERSE", days[50], 0.2), ("HALVES", days[50], 1.5)],
+        [("TWICE", days[30], 2.0), ("TWICE", days[80], 3.0)]
+        + [("REVERSE", days[50], 0.2), ("HALVES", days[50], 1.5), ("FIVE_HALVES", days[50], 2.5)],
     )
-    wanted = {"TYPOS": closes["TYPOS"], "CRASH": closes["CRASH"], "TWICE": np.where(position == 29, np.nan, true)}
+    assert_same_rows(
+        adjusted[["ticker", "full_date", "unconfirmed_ratio"]].dropna().itertuples(index=False),
+        [("LAST_DAY", days[119], 2.0), ("TYPOS", days[1], 10.0), ("TYPOS", days[119], 0.1)],
+    )
+    wanted = {ticker: closes[ticker] for ticker in ("TYPOS", "CRASH", "LAST_DAY")}
+    wanted["TWICE"] = np.where(position == 29, np.nan, true)
     for ticker, series in adjusted.groupby("ticker"):
         assert np.allclose(series.adjusted_price, wanted.get(ticker, true), equal_nan=True), ticker
 
@@ -393,6 +424,60 @@ def test_splits_are_told_from_bad_prices_and_crashes(spark, tmp_path):
     assert risk["REVERSE"] == risk["HALVES"] == risk["ADJUSTED_LATER"] == risk["ADJUSTED"] != risk["CRASH"]
 
 
+def test_no_series_without_a_split_is_changed(spark, tmp_path):
+    chance, days, rows = np.random.default_rng(1), weekdays(40), []
+    for number in range(400):
+        typo = chance.integers(40)
+        has_adjusted = chance.random(40) < chance.choice([0, 0.1, 0.5, 0.9, 1])
+        has_adjusted[(typo + chance.choice([-1, 0, 1])) % 40] = False
+        for at, price in enumerate(walk(40, number)):
+            adjusted = 0.95 * price if has_adjusted[at] else None
+            rows.append(bar(f"T{number}", days[at], price * (10 if at == typo else 1), adj_close=adjusted))
+    folder = input_folder(tmp_path, raw_daily_price=rows, raw_universe=[{"ticker": f"T{at}"} for at in range(400)])
+    adjusted = as_pandas(models.infer_split_adjustments(spark, folder))
+    assert len(adjusted) == len(rows) and (adjusted.adjusted_price == adjusted.price).all()
+
+
+def test_what_counts_as_a_bad_bar_is_learned_from_the_market(spark, tmp_path):
+    def findings(name: str, days: list[date], noise: np.ndarray) -> pd.DataFrame:
+        volumes = (1e6 * np.exp(noise)).astype(int)
+        volumes[[100, 200]] = 3e7, 1e15
+        rows = [bar("AAA", day, close, volume=volume) for day, close, volume in zip(days, walk(600), volumes.tolist())]
+        rows.append(rows[2] | {"date": date(2020, 1, 4)})
+        folder = input_folder(tmp_path / name, raw_daily_price=rows, raw_universe=[{"ticker": "AAA"}])
+        return as_pandas(models.bad_bar_detector(spark, folder)).sort_values("rank")
+
+    noise = np.random.default_rng(1).normal(0, 1, 600)
+    calm = findings("calm", weekdays(600), 0.1 * noise)
+    wild = findings("wild", [date(2020, 1, 1) + timedelta(days=at) for at in range(600)], noise)
+    assert list(calm.reason) == ["volume_spike", "volume_spike", "weekend_date"] and list(wild.reason) == ["volume_spike"]
+    assert wild.limit.iloc[0] > 5 * calm.limit.iloc[0]
+
+
+def test_faults_planted_in_the_sample_bars_are_found_also_when_superseded(spark, sample_dir, tmp_path):
+    known = as_pandas(models.bad_bar_detector(spark, sample_dir))
+    assert known.score.nunique() > 0.9 * len(known)
+    listed, suspected = set(daily_rows(sample_dir).ticker), set(zip(known.ticker, known.full_date))
+    rows = stored_rows(sample_dir, RAW_DAILY_PRICE)
+    sound = {
+        (row["symbol"], row["date"]): row
+        for row in rows
+        if row["symbol"] in listed and row["date"] and 0 < (row["low"] or 0) < (row["close"] or 0) < (row["high"] or 0)
+    }
+    chosen = random.Random(1).sample(sorted(sound.keys() - suspected), 120)
+    for number, row in enumerate(sound[key] for key in chosen):
+        # These copies are corrupted on purpose. Every other one is collected before the sound version.
+        faults = [
+            {name: row[name] and 10 * row[name] for name in ("open", "high", "low", "close", "adj_close")},
+            {"close": 1.5 * row["close"]},
+            {"high": row["low"], "low": row["high"]},
+        ]
+        rows.append(row | faults[number % 3] | {"collected_at": row["collected_at"] + timedelta(hours=number % 2 - 0.5)})
+    folder = input_folder(tmp_path, raw_daily_price=rows, raw_universe=stored_rows(sample_dir, RAW_UNIVERSE))
+    added = set(as_tuples(models.bad_bar_detector(spark, folder).select("ticker", "full_date"))) - suspected
+    assert len(added.intersection(chosen)) >= 0.95 * max(len(added), len(chosen))
+
+
 def test_planted_bad_bars_are_found_and_a_split_is_not(spark, tmp_path):
     days = weekdays(300)
 
