@@ -17,14 +17,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quotemill.llm.batches import as_bytes, offsets_of, run_starts, slices, with_computed
+from quotemill.llm.jaccard_tiles import Tile
 from quotemill.operators.components import connected_components
 from quotemill.operators.groups import broadcast_if_small, top_rows
-from quotemill.session import materialize
+from quotemill.session import materialize, shuffles_released
 
 # A prefix token in more nodes than this draws them into bundles.
 CROWD = 8
@@ -32,14 +33,15 @@ CROWD = 8
 BUNDLE_SHINGLES, _LEAST_LOAD = 256_000, 1_000
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Short words are the common ones in any language. Shingles whose words average fewer bytes than this sort later.
+_LONG_WORD_BYTES = 6
 _SLOT_BITS = 22
 _COUNTING_BYTES = 8 << 20
-_DENSE_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
 class _Orders:
-    """The global orders: by the commonness of a shingle's slot, then by a hash that differs from order to order."""
+    """The global orders: by a shingle's commonness and shortness, then by a hash that differs from order to order."""
 
     commonness: np.ndarray
     multipliers: np.ndarray
@@ -50,7 +52,7 @@ class _Orders:
         size = len(shingles)
         needed = -(-size * self.threshold.numerator // self.threshold.denominator)
         keys = (shingles * self.multipliers[:, None]) >> 8
-        keys |= self.commonness[shingles >> (64 - _SLOT_BITS)].astype(np.uint64) << 56
+        keys |= (2 * self.commonness[shingles >> (64 - _SLOT_BITS)] + (shingles & 1)) << 56
         keys.sort(axis=1)
         return keys[:, : size - needed + 1].astype(np.int64)
 
@@ -95,17 +97,21 @@ def drop_near_duplicates(
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted, distinct hashes of a text's word shingles."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    hashes = words[: max(len(words) - width + 1, 1)].copy()
+    """The sorted, distinct hashes of a text's word shingles. The lowest bit says whether the words are short."""
+    words = text.lower().split()
+    count = max(len(words) - width + 1, 1)
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    word_bytes = np.fromiter(map(len, words), np.int64, len(words))
+    hashes, lengths = word_hashes[:count].copy(), word_bytes[:count].copy()
     for place in range(1, min(width, len(words))):
         hashes *= _WORD_MULTIPLIER
-        hashes += words[place : place + len(hashes)]
-    hashes.sort()
+        hashes += word_hashes[place : place + count]
+        lengths += word_bytes[place : place + count]
+    hashes = np.sort(hashes >> 1 << 1 | (lengths < _LONG_WORD_BYTES * width))
     return hashes[run_starts(hashes)]
 
 
-def _source(key: str, text: str):
+def _source(key: str, text: str) -> Column:
     """What finds a row again in the input. Its order is that of the keys, with null last."""
     fields = F.isnull(key).alias("keyless"), F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash")
     return F.struct(*fields).alias("source")
@@ -117,9 +123,17 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: f
         raise ValueError("The threshold must lie in (0, 1], and the width and the number of orders must be positive")
     texts = docs.select(_source(key, text), F.col(text).alias("text"))
     multipliers = np.random.default_rng(0).integers(1 << 63, size=order_count, dtype=np.uint64) * 2 + 1
-    orders = _Orders(_commonness(texts, width), multipliers, Fraction(threshold).limit_denominator(1_000_000))
+    with shuffles_released(docs.sparkSession):
+        orders = _Orders(_commonness(texts, width), multipliers, Fraction(threshold).limit_denominator(1_000_000))
+        profiles = materialize(_profiles(texts, width, orders).withColumn("node", F.monotonically_increasing_id()))
+        outcomes = _groups_of_sets(texts, profiles, width, orders.threshold)
+    return profiles.join(outcomes, "fingerprint", "left").selectExpr(
+        "source", "size", "coalesce(leader, source) AS leader", "coalesce(n_links, 0) AS n_links"
+    )
+
 
-    profiles = materialize(_profiles(texts, width, orders).withColumn("node", F.monotonically_increasing_id()))
+def _groups_of_sets(texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The ``leader`` and ``n_links`` by ``fingerprint``, for the sets that are repeated or linked."""
     classes = materialize(
         profiles.where("size > 0")
         .groupBy("fingerprint")
@@ -127,9 +141,12 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: f
         .select("fingerprint", "first.*", "copies")
     )
     nodes = profiles.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
-    members, pairs = _candidates(nodes, orders.threshold)
-    contents = _bundle_contents(texts, members.join(classes, "node"), pairs, width)
-    found = materialize(_verify(_with_both_sides(pairs, contents, "sets"), orders))
+    members, pairs = _sharing_a_prefix(nodes, threshold)
+    paired = members.join(pairs.selectExpr("explode(array(left, right)) AS bundle").distinct(), "bundle")
+    members = materialize(nodes.join(broadcast_if_small(paired), "node").select("bundle", "node", "size", "filters"))
+    candidates = materialize(_filtered(pairs, members, threshold))
+    wanted = members.join(candidates.selectExpr("explode(nodes) AS node").distinct(), "node").join(classes, "node")
+    found = materialize(_verified(candidates.drop("nodes"), _with_sets(texts, wanted, width), threshold))
 
     components = connected_components(found.select("node", "root"))
     linked = materialize(
@@ -144,10 +161,7 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: f
         )
     )
     leaders = broadcast_if_small(linked.groupBy("component").agg(F.min("source").alias("leader")))
-    outcomes = broadcast_if_small(linked.join(leaders, "component").select("fingerprint", "leader", "n_links"))
-    return profiles.join(outcomes, "fingerprint", "left").selectExpr(
-        "source", "size", "coalesce(leader, source) AS leader", "coalesce(n_links, 0) AS n_links"
-    )
+    return broadcast_if_small(linked.join(leaders, "component").select("fingerprint", "leader", "n_links"))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -177,31 +191,27 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return table
 
 
-def _list_array(parts: Sequence[np.ndarray], kind: type) -> pa.ListArray:
-    values = np.concatenate([np.array([], kind), *parts], dtype=kind, casting="unsafe")
-    return pa.ListArray.from_arrays(offsets_of([len(part) for part in parts]).astype(np.int32), values)
-
-
 def _profiles(texts: DataFrame, width: int, orders: _Orders) -> DataFrame:
     """Each set's size and fingerprint, its ``prefix`` in the first order and its ``filters``: those in the others."""
 
     def profile(batch: pa.Array) -> list:
         sets = [shingle_set(text, width) for text in as_bytes(batch)]
         prefixes = [orders.prefixes(shingles) for shingles in sets]
-        filters = _list_array([row for prefix in prefixes for row in prefix[1:]], np.int32)
+        offsets = offsets_of([prefix.shape[1] for prefix in prefixes]).astype(np.int32)
+        filters = [[row.astype(np.int32).tobytes() for row in prefix[1:]] for prefix in prefixes]
         return [
             pa.array(map(len, sets), pa.int64()),
             pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
-            _list_array([prefix[0] for prefix in prefixes], np.int64),
-            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (len(orders.multipliers) - 1), filters),
+            pa.ListArray.from_arrays(offsets, np.concatenate([prefix[0] for prefix in prefixes])),
+            pa.array(filters, pa.list_(pa.binary())),
         ]
 
-    schema = "size long, fingerprint binary, prefix array<long>, filters array<array<int>>"
+    schema = "size long, fingerprint binary, prefix array<long>, filters array<binary>"
     return with_computed(texts, ["text"], profile, schema).drop("text")
 
 
-def _candidates(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The ``bundle`` of each node that shares a prefix token, and the pairs of bundles that pass every filter."""
+def _sharing_a_prefix(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``bundle`` of each node that shares a token of its first prefix, and the pairs of bundles that do."""
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     shared = broadcast_if_small(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     # If this token is the first that two sets share, the rest of the set limits how large the other may be.
@@ -221,13 +231,8 @@ def _candidates(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
         .selectExpr("a.bundle AS left", "b.bundle AS right")
         .distinct()
     )
-    merged = "transform(all[0], (_, at) -> array_distinct(flatten(transform(all, own -> own[at])))) AS filters"
-    filters = nodes.join(members, "node").groupBy("bundle").agg(F.collect_list("filters").alias("all"))
-    passed = _with_both_sides(across, materialize(filters.selectExpr("bundle", merged)), "filters").where(
-        "forall(zip_with(left_filters, right_filters, (a, b) -> arrays_overlap(a, b)), meets -> meets)"
-    )
     within = members.where("bundle < 0").selectExpr("bundle AS left", "bundle AS right").distinct()
-    return members, materialize(passed.select("left", "right").union(within))
+    return members, materialize(across.union(within))
 
 
 def _bundles(hits: DataFrame) -> DataFrame:
@@ -243,90 +248,45 @@ def _bundles(hits: DataFrame) -> DataFrame:
     return anchored.join(crowds, "token", "left").selectExpr("node", bundle)
 
 
-def _with_both_sides(pairs: DataFrame, bundles: DataFrame, column: str) -> DataFrame:
+def _tiles(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of bundles with the members of both. Lone nodes are on the left, which is the side that is copied."""
+    member = F.struct(*members.drop("bundle").columns)
+    bundles = materialize(members.groupBy("bundle").agg(F.collect_list(member).alias("members")))
     for side in ("left", "right"):
-        pairs = pairs.join(bundles.selectExpr(f"bundle AS {side}", f"{column} AS {side}_{column}"), side)
+        pairs = pairs.join(bundles.toDF(side, f"{side}_members"), side)
     return pairs
 
 
-def _bundle_contents(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The whole ``sets`` of the bundles that have a candidate. Making them again is cheaper than storing all."""
-    needed = pairs.select(F.explode(F.array("left", "right")).alias("bundle")).distinct()
-    wanted = members.join(needed, "bundle").select("source", "node", "bundle", "copies")
-    chosen = texts.join(broadcast_if_small(wanted), "source").drop("source")
+def _filtered(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of bundles in which some ``nodes`` meet under all other orders too."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [tile.candidate_nodes() for tile in Tile.of_rows(batch, threshold)]
+            yield batch.select(["left", "right"]).append_column("nodes", pa.array(nodes, pa.list_(pa.int64())))
+
+    return _tiles(pairs, members).mapInArrow(sift, "left long, right long, nodes array<long>").where("size(nodes) > 0")
+
+
+def _with_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Add the whole set of ``shingles`` to some members. Making these again is cheaper than storing all sets."""
 
     def shingle(batch: pa.Array) -> list:
         return [pa.array([shingle_set(text, width).tobytes() for text in as_bytes(batch)], pa.binary())]
 
-    sets = with_computed(chosen, ["text"], shingle, "shingles binary")
+    members = materialize(members.drop("fingerprint"))
+    chosen = texts.join(broadcast_if_small(members.select("source", "node")), "source").drop("source")
     # A repeated row is found once per repeat.
-    once = top_rows(sets.drop("text"), ["node"], [F.col("copies")], 1)
-    return materialize(once.groupBy("bundle").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets")))
+    once = top_rows(chosen, ["node"], [F.octet_length("text")], 1).drop("place")
+    return with_computed(once.join(members.drop("source"), "node"), ["text"], shingle, "shingles binary").drop("text")
 
 
-def _verify(tiles: DataFrame, orders: _Orders) -> DataFrame:
+def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each pair of bundles its linked nodes: the ``root`` of each within the pair, and its ``links`` to rows."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((3, 0), np.int64)]
-            for left, right in zip(batch["left_sets"], batch["right_sets"]):
-                found.append(_link_tile(left.as_py(), right.as_py(), orders))
+            found = [np.empty((3, 0), np.int64), *(tile.links() for tile in Tile.of_rows(batch, threshold))]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "links"])
 
-    return tiles.select("left_sets", "right_sets").mapInArrow(verify, "node long, root long, links long")
-
-
-def _link_tile(left: list[dict], right: list[dict], orders: _Orders) -> np.ndarray:
-    members, split = left + right, len(left)
-    sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-    nodes, copies = (np.array([member[name] for member in members]) for name in ("node", "copies"))
-    sizes, prefixes = np.array([len(shingles) for shingles in sets]), [orders.prefixes(shingles) for shingles in sets]
-
-    # A bundle that meets itself must count each pair once.
-    is_self = nodes[0] in nodes[split:]
-    linked = (np.less if is_self else np.not_equal).outer(nodes[:split], nodes[split:])
-    for in_order in zip(*prefixes):
-        linked &= _overlaps(in_order, split, linked) > 0
-    shared = _overlaps(sets, split, linked)
-    union = np.add.outer(sizes[:split], sizes[split:]) - shared
-    linked &= shared * orders.threshold.denominator >= union * orders.threshold.numerator
-
-    links = np.concatenate([linked @ copies[split:], copies[:split] @ linked])
-    distinct, number = np.unique(nodes, return_inverse=True)
-    rows, columns = np.nonzero(linked)
-    roots = distinct[_lowest_reachable(len(distinct), number[rows], number[split + columns])[number]]
-    return np.array([nodes, roots, links])[:, links > 0]
-
-
-def _overlaps(sets: Sequence[np.ndarray], split: int, wanted: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections of the sets before ``split`` with those after it, in the ``wanted`` cells."""
-    result = np.zeros(wanted.shape, np.int64)
-    taking_part = np.flatnonzero(np.concatenate([wanted.any(1), wanted.any(0)]))
-    if not len(taking_part):
-        return result
-    owners = np.repeat(taking_part, [len(sets[at]) for at in taking_part])
-    tokens, columns = np.unique(np.concatenate([sets[at] for at in taking_part]), return_inverse=True)
-    sides = np.zeros((2, len(tokens)), bool)
-    sides[(owners >= split).astype(int), columns] = True
-    on_both = sides.all(0)
-    owners, columns = owners[on_both[columns]], (np.cumsum(on_both) - 1)[columns[on_both[columns]]]
-
-    total, step = int(on_both.sum()), max(_DENSE_CELLS // len(sets), 1)
-    for start in range(0, total, step):
-        inside = (columns >= start) & (columns < start + step)
-        incidence = np.zeros((len(sets), min(step, total - start)), np.float32)
-        incidence[owners[inside], columns[inside] - start] = 1
-        result += (incidence[:split] @ incidence[split:].T).astype(np.int64)
-    return result
-
-
-def _lowest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The lowest vertex that each of ``count`` vertices is connected with by the given edges."""
-    lowest = np.arange(count)
-    while (lowest[one] != lowest[other]).any():
-        ends = lowest[one], lowest[other]
-        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
-        while (lowest != lowest[lowest]).any():
-            lowest = lowest[lowest]
-    return lowest
+    return _tiles(pairs, members).mapInArrow(verify, "node long, root long, links long")
