@@ -11,17 +11,20 @@ return only a spanning forest and link counts. Shingles are compared by 64-bit h
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from quotemill.llm.batches import as_bytes, offsets_of, run_starts, slices, with_computed
+from quotemill.llm.batches import as_bytes, each_row, offsets_of, run_starts, slices, with_computed
 from quotemill.llm.jaccard_tiles import Tile
 from quotemill.operators.components import connected_components
 from quotemill.operators.groups import broadcast_if_small, top_rows
@@ -142,11 +145,8 @@ def _groups_of_sets(texts: DataFrame, profiles: DataFrame, width: int, threshold
     )
     nodes = profiles.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
     members, pairs = _sharing_a_prefix(nodes, threshold)
-    paired = members.join(pairs.selectExpr("explode(array(left, right)) AS bundle").distinct(), "bundle")
-    members = materialize(nodes.join(broadcast_if_small(paired), "node").select("bundle", "node", "size", "filters"))
-    candidates = materialize(_filtered(pairs, members, threshold))
-    wanted = members.join(candidates.selectExpr("explode(nodes) AS node").distinct(), "node").join(classes, "node")
-    found = materialize(_verified(candidates.drop("nodes"), _with_sets(texts, wanted, width), threshold))
+    seats = materialize(_passing_all_orders(_seats(pairs, members), profiles, threshold))
+    found = materialize(_verified(seats.join(classes.drop("fingerprint"), "node"), texts, width, threshold))
 
     components = connected_components(found.select("node", "root"))
     linked = materialize(
@@ -213,7 +213,7 @@ def _profiles(texts: DataFrame, width: int, orders: _Orders) -> DataFrame:
 def _sharing_a_prefix(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """The ``bundle`` of each node that shares a token of its first prefix, and the pairs of bundles that do."""
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = broadcast_if_small(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = materialize(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     # If this token is the first that two sets share, the rest of the set limits how large the other may be.
     reach = f"(size - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size AS reach"
     hits = materialize(postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach))
@@ -248,45 +248,58 @@ def _bundles(hits: DataFrame) -> DataFrame:
     return anchored.join(crowds, "token", "left").selectExpr("node", bundle)
 
 
-def _tiles(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair of bundles with the members of both. Lone nodes are on the left, which is the side that is copied."""
-    member = F.struct(*members.drop("bundle").columns)
-    bundles = materialize(members.groupBy("bundle").agg(F.collect_list(member).alias("members")))
-    for side in ("left", "right"):
-        pairs = pairs.join(bundles.toDF(side, f"{side}_members"), side)
-    return pairs
+def _seats(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``tile`` that needs it. A tile has a host bundle, and another or all lone nodes as guests.
 
+    Lone nodes hold no crowded token, so a bundle can have only a bounded number of them as guests.
+    """
+    tiles = pairs.selectExpr("left", "right", "struct(right AS host, least(left, 0) AS guests) AS tile")
+    hosts = tiles.selectExpr("tile", "right AS bundle", "false AS is_guest").distinct()
+    guests = tiles.where("left != right").selectExpr("tile", "left AS bundle", "true AS is_guest")
+    return hosts.union(guests).join(members, "bundle").drop("bundle")
 
-def _filtered(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of bundles in which some ``nodes`` meet under all other orders too."""
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = [tile.candidate_nodes() for tile in Tile.of_rows(batch, threshold)]
-            yield batch.select(["left", "right"]).append_column("nodes", pa.array(nodes, pa.list_(pa.int64())))
+def _in_tiles(seated: DataFrame, work: Callable[[Iterator[Tile]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Bring the seats of each tile together, and collect the rows that ``work`` makes of the tiles."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    return _tiles(pairs, members).mapInArrow(sift, "left long, right long, nodes array<long>").where("size(nodes) > 0")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = work(Tile.of_rows(each_row(batches)))
+        while ready := list(islice(rows, 10_000)):
+            yield pa.record_batch([list(column) for column in zip(*ready)], schema=fields)
 
+    return seated.repartition("tile").sortWithinPartitions("tile", "is_guest", "node").mapInArrow(run, schema)
 
-def _with_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Add the whole set of ``shingles`` to some members. Making these again is cheaper than storing all sets."""
 
-    def shingle(batch: pa.Array) -> list:
-        return [pa.array([shingle_set(text, width).tobytes() for text in as_bytes(batch)], pa.binary())]
+def _passing_all_orders(seats: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The seats whose node has a partner in its tile with which it shares a prefix token under every other order."""
 
-    members = materialize(members.drop("fingerprint"))
-    chosen = texts.join(broadcast_if_small(members.select("source", "node")), "source").drop("source")
-    # A repeated row is found once per repeat.
-    once = top_rows(chosen, ["node"], [F.octet_length("text")], 1).drop("place")
-    return with_computed(once.join(members.drop("source"), "node"), ["text"], shingle, "shingles binary").drop("text")
+    def sift(tiles: Iterator[Tile]) -> Iterator[tuple]:
+        for tile in tiles:
+            yield from ((row["tile"], row["is_guest"], row["node"]) for row in tile.candidates(threshold))
 
+    seated = profiles.select("node", "size", "filters").join(broadcast_if_small(seats), "node")
+    return _in_tiles(seated, sift, "tile struct<host: long, guests: long>, is_guest boolean, node long").distinct()
 
-def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of bundles its linked nodes: the ``root`` of each within the pair, and its ``links`` to rows."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty((3, 0), np.int64), *(tile.links() for tile in Tile.of_rows(batch, threshold))]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "links"])
+def _verified(wanted: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """For each tile its linked nodes: the ``root`` of each within the tile, and its ``links`` to rows.
 
-    return _tiles(pairs, members).mapInArrow(verify, "node long, root long, links long")
+    The sets are made again from the texts, which are smaller and need not have been stored.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.array([], np.int64)
+        for batch in batches:
+            numbers, first = np.unique(batch["seat"].to_numpy(), return_index=True)
+            yield batch.take(first[~np.isin(numbers, seen)])
+            seen = np.union1d(seen, numbers)
+
+    def verify(tiles: Iterator[Tile]) -> Iterator[tuple]:
+        for tile in tiles:
+            yield from tile.links([shingle_set(row["text"], width) for row in tile.members], threshold)
+
+    # A repeated row is found once per repeat, but each task sends it only once.
+    wanted = broadcast_if_small(wanted.withColumn("seat", F.monotonically_increasing_id()))
+    seated = texts.withColumn("text", F.col("text").cast("binary")).join(wanted, "source").drop("source")
+    return _in_tiles(seated.mapInArrow(without_repeats, seated.schema), verify, "node long, root long, links long")

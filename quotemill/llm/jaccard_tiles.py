@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from itertools import compress, groupby, islice
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 
+_GUESTS_AT_ONCE = 256
 _DENSE_CELLS = 1 << 21
 
 
 class Tile:
-    """The members of two bundles, or of one twice. Matrices have a row per left member and a column per right one.
+    """Hosts and their guests, or hosts that meet each other. Matrices have a row per host and a column per guest."""
 
-    A member has a ``node`` id, its set's ``size`` and its ``filters``, the prefixes under all orders but the first.
-    For ``links`` it also needs its ``shingles`` and the number of ``copies`` that it stands for.
-    """
-
-    def __init__(self, left: list[dict], right: list[dict], threshold: Fraction) -> None:
-        self.members, self.split, self.threshold = left + right, len(left), threshold
-        self.nodes, self.sizes = self._column("node"), self._column("size")
+    def __init__(self, hosts: list[dict], guests: list[dict] | None = None) -> None:
+        self.members, self.split = hosts + (guests or hosts), len(hosts)
+        everyone = np.ones((len(hosts), len(guests or hosts)), bool)
+        self.pairs = everyone if guests else np.triu(everyone, 1)
 
     @classmethod
-    def of_rows(cls, batch: pa.RecordBatch, threshold: Fraction) -> Iterator[Tile]:
-        """A tile for each row of ``left_members`` and ``right_members``."""
-        for left, right in zip(batch["left_members"], batch["right_members"]):
-            yield cls(left.as_py(), right.as_py(), threshold)
-
-    def candidates(self) -> np.ndarray:
-        """Which pairs are close enough in size and share a prefix token under every order."""
-        left, right = self.nodes[: self.split], self.nodes[self.split :]
-        # A bundle that meets itself must count each pair once.
-        passing = (np.less if left[0] in right else np.not_equal).outer(left, right)
-        sizes = self.sizes[: self.split, None], self.sizes[self.split :]
-        passing &= self._reaches(np.minimum(*sizes), np.maximum(*sizes))
+    def of_rows(cls, rows: Iterable[dict]) -> Iterator[Tile]:
+        """The tiles of rows that are sorted by ``tile``, ``is_guest`` and ``node``. A repeated row counts once."""
+        distinct = (next(repeats) for _, repeats in groupby(rows, itemgetter("tile", "is_guest", "node")))
+        hosts: list[dict] = []
+        for (tile, are_guests), side in groupby(distinct, itemgetter("tile", "is_guest")):
+            if not are_guests:
+                hosts = list(side)
+            if tile["host"] == tile["guests"] < 0:
+                yield cls(hosts)
+            while guests := list(islice(side, _GUESTS_AT_ONCE)):
+                yield cls(hosts, guests)
+
+    def candidates(self, threshold: Fraction) -> Iterator[dict]:
+        """The members that have a partner of a close enough ``size``, which meets them in each of their ``filters``."""
+        sizes = self._column("size")
+        sizes = sizes[: self.split, None], sizes[self.split :]
+        passing = self.pairs & _reaches(np.minimum(*sizes), np.maximum(*sizes), threshold)
         for prefixes in zip(*(member["filters"] for member in self.members)):
             passing &= self._overlaps([np.frombuffer(prefix, np.int32) for prefix in prefixes], passing) > 0
-        return passing
-
-    def candidate_nodes(self) -> np.ndarray:
-        """The nodes that are in any candidate pair."""
-        passing = self.candidates()
-        return self.nodes[np.concatenate([passing.any(1), passing.any(0)])]
+        return compress(self.members, np.concatenate([passing.any(1), passing.any(0)]))
 
-    def links(self) -> np.ndarray:
-        """Three rows: each linked node, the lowest node that it reaches here, and how many copies it is linked with."""
-        linked, copies, split = self.candidates(), self._column("copies"), self.split
-        shared = self._overlaps([np.frombuffer(member["shingles"], np.uint64) for member in self.members], linked)
-        linked &= self._reaches(shared, self.sizes[:split, None] + self.sizes[split:] - shared)
+    def links(self, sets: Sequence[np.ndarray], threshold: Fraction) -> list[list[int]]:
+        """Each linked node, the lowest node that it reaches here, and how many ``copies`` it is linked with."""
+        nodes, copies, split = self._column("node"), self._column("copies"), self.split
+        sizes, shared = np.array([len(shingles) for shingles in sets]), self._overlaps(sets, self.pairs)
+        linked = self.pairs & _reaches(shared, sizes[:split, None] + sizes[split:] - shared, threshold)
 
         counts = np.concatenate([linked @ copies[split:], copies[:split] @ linked])
-        distinct, number = np.unique(self.nodes, return_inverse=True)
+        distinct, number = np.unique(nodes, return_inverse=True)
         rows, columns = np.nonzero(linked)
         roots = distinct[_lowest_reachable(len(distinct), number[rows], number[split + columns])[number]]
-        return np.array([self.nodes, roots, counts])[:, counts > 0]
+        return np.column_stack([nodes, roots, counts])[counts > 0].tolist()
 
     def _column(self, name: str) -> np.ndarray:
         return np.array([member[name] for member in self.members])
 
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
-
     def _overlaps(self, sets: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
         """The sizes of the intersections of the members' sets, at least in the ``wanted`` cells."""
         result = np.zeros(wanted.shape, np.int64)
@@ -86,6 +82,10 @@ class Tile:
         return result
 
 
+def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
 def _lowest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The lowest vertex that each of ``count`` vertices is connected with by the given edges."""
     lowest = np.arange(count)
