@@ -6,7 +6,8 @@ orders meet too. Every order puts common shingles last, and shuffles the equally
 
 No pairs of documents are emitted within a large group. Equal sets collapse into one node first. Nodes that crowd
 around one prefix token are dealt into bundles of bounded size, and two bundles are compared by matrix products that
-return only a spanning forest and link counts. Shingles are compared by 64-bit hashes.
+return only a spanning forest and link counts. Counting all links of a crowd compares all of its bundles; finding only
+the groups does not. Shingles are compared by 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,16 +26,21 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quotemill.llm.batches import as_bytes, each_row, offsets_of, run_starts, slices, with_computed
+from quotemill.llm.jaccard_bundles import (
+    bundle_pairs,
+    crowds,
+    hub_bundles,
+    in_bundles,
+    shared_postings,
+    spokes,
+    tile_seats,
+    with_connected_crowds,
+)
 from quotemill.llm.jaccard_tiles import Tile
 from quotemill.operators.components import connected_components
-from quotemill.operators.groups import broadcast_if_small, top_rows
+from quotemill.operators.groups import broadcast_if_small, top_rows, union_all
 from quotemill.session import materialize, shuffles_released
 
-# A prefix token in more nodes than this draws them into bundles.
-CROWD = 8
-# A bundle holds about this many shingles, where a node counts as at least the second number.
-BUNDLE_SHINGLES, _LEAST_LOAD = 256_000, 1_000
-
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Short words are the common ones in any language. Shingles whose words average fewer bytes than this sort later.
 _LONG_WORD_BYTES = 6
@@ -73,7 +79,7 @@ def jaccard_components(
         ``n_links`` (how many other rows it is linked with). Rows are told apart even if their keys are equal or null,
         so a repeated row is linked with its repeat. A group with only null keys has a null id.
     """
-    rows = _grouped_rows(docs, key, text, width, threshold, orders)
+    rows = _grouped_rows(docs, key, text, width, threshold, orders, count_links=True)
     return rows.selectExpr("source.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links")
 
 
@@ -86,7 +92,7 @@ def drop_near_duplicates(
     and wordless texts are in no group, and all stay.
     """
     verdicts = (
-        _grouped_rows(docs, key, text, width, threshold, orders)
+        _grouped_rows(docs, key, text, width, threshold, orders, count_links=False)
         .where("n_links > 0")
         .groupBy("source", F.expr("source = leader AS leads"))
         .count()
@@ -120,8 +126,13 @@ def _source(key: str, text: str) -> Column:
     return F.struct(*fields).alias("source")
 
 
-def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: float, order_count: int) -> DataFrame:
-    """Each row's ``source``, set ``size``, ``n_links``, and the ``leader``: the lowest source in its group."""
+def _grouped_rows(
+    docs: DataFrame, key: str, text: str, width: int, threshold: float, order_count: int, count_links: bool
+) -> DataFrame:
+    """Each row's ``source``, set ``size``, ``n_links``, and the ``leader``: the lowest source in its group.
+
+    Without ``count_links``, ``n_links`` only tells whether a row has any.
+    """
     if not 0 < threshold <= 1 or width < 1 or order_count < 1:
         raise ValueError("The threshold must lie in (0, 1], and the width and the number of orders must be positive")
     texts = docs.select(_source(key, text), F.col(text).alias("text"))
@@ -129,13 +140,15 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: f
     with shuffles_released(docs.sparkSession):
         orders = _Orders(_commonness(texts, width), multipliers, Fraction(threshold).limit_denominator(1_000_000))
         profiles = materialize(_profiles(texts, width, orders).withColumn("node", F.monotonically_increasing_id()))
-        outcomes = _groups_of_sets(texts, profiles, width, orders.threshold)
+        outcomes = _groups_of_sets(texts, profiles, width, orders.threshold, count_links)
     return profiles.join(outcomes, "fingerprint", "left").selectExpr(
         "source", "size", "coalesce(leader, source) AS leader", "coalesce(n_links, 0) AS n_links"
     )
 
 
-def _groups_of_sets(texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _groups_of_sets(
+    texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction, count_links: bool
+) -> DataFrame:
     """The ``leader`` and ``n_links`` by ``fingerprint``, for the sets that are repeated or linked."""
     classes = materialize(
         profiles.where("size > 0")
@@ -143,10 +156,17 @@ def _groups_of_sets(texts: DataFrame, profiles: DataFrame, width: int, threshold
         .agg(F.min(F.struct("source", "node")).alias("first"), F.count("*").alias("copies"))
         .select("fingerprint", "first.*", "copies")
     )
-    nodes = profiles.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
-    members, pairs = _sharing_a_prefix(nodes, threshold)
-    seats = materialize(_passing_all_orders(_seats(pairs, members), profiles, threshold))
-    found = materialize(_verified(seats.join(classes.drop("fingerprint"), "node"), texts, width, threshold))
+
+    def links_between(pairs: DataFrame, members: DataFrame) -> DataFrame:
+        seats = materialize(_passing_all_orders(tile_seats(pairs, members), profiles, threshold))
+        return materialize(_verified(seats.join(classes.drop("fingerprint"), "node"), texts, width, threshold))
+
+    hits = shared_postings(profiles.join(broadcast_if_small(classes.select("node")), "node", "left_semi"), threshold)
+    members, found = in_bundles(crowds(hits)), []
+    if not count_links and not (hubs := hub_bundles(members)).isEmpty():
+        found.append(links_between(spokes(hits, members, hubs), members))
+        members = in_bundles(with_connected_crowds(members, found[0]))
+    found = union_all([*found, links_between(bundle_pairs(hits, members), members)])
 
     components = connected_components(found.select("node", "root"))
     linked = materialize(
@@ -176,7 +196,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
             for part in slices(batch["text"], _COUNTING_BYTES):
                 hashes = np.concatenate([shingle_set(text, width) for text in as_bytes(batch["text"][part])])
                 hashes.sort()
-                slots, counts = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> (64 - _SLOT_BITS), return_counts=True)
+                repeats = hashes[1:][hashes[1:] == hashes[:-1]]
+                slots, counts = np.unique(repeats >> (64 - _SLOT_BITS), return_counts=True)
                 yield pa.record_batch({"slot": slots.astype(np.int32), "repeats": counts})
 
     totals = (
@@ -210,55 +231,6 @@ def _profiles(texts: DataFrame, width: int, orders: _Orders) -> DataFrame:
     return with_computed(texts, ["text"], profile, schema).drop("text")
 
 
-def _sharing_a_prefix(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The ``bundle`` of each node that shares a token of its first prefix, and the pairs of bundles that do."""
-    postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = materialize(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    # If this token is the first that two sets share, the rest of the set limits how large the other may be.
-    reach = f"(size - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size AS reach"
-    hits = materialize(postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach))
-    members = broadcast_if_small(_bundles(hits))
-
-    index = materialize(
-        hits.join(members, "node")
-        .groupBy("token", "bundle")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    )
-    across = (
-        index.alias("a")
-        .join(index.alias("b"), "token")
-        .where("a.bundle > b.bundle AND a.size <= b.reach AND b.size <= a.reach")
-        .selectExpr("a.bundle AS left", "b.bundle AS right")
-        .distinct()
-    )
-    within = members.where("bundle < 0").selectExpr("bundle AS left", "bundle AS right").distinct()
-    return members, materialize(across.union(within))
-
-
-def _bundles(hits: DataFrame) -> DataFrame:
-    """Nodes whose most widely held token is crowded share bundles, which have negative ids. Others stand alone."""
-    anchored = materialize(
-        hits.groupBy("node", "size")
-        .agg(F.max(F.struct("holders", "token")).alias("anchor"))
-        .select("node", "size", "anchor.*")
-    )
-    parts = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))) / BUNDLE_SHINGLES).alias("parts")
-    crowds = broadcast_if_small(anchored.where(F.col("holders") > CROWD).groupBy("token").agg(parts))
-    bundle = "if(parts IS NULL, node, xxhash64(token, pmod(xxhash64(node), parts)) | shiftleft(1L, 63)) AS bundle"
-    return anchored.join(crowds, "token", "left").selectExpr("node", bundle)
-
-
-def _seats(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``tile`` that needs it. A tile has a host bundle, and another or all lone nodes as guests.
-
-    Lone nodes hold no crowded token, so a bundle can have only a bounded number of them as guests.
-    """
-    tiles = pairs.selectExpr("left", "right", "struct(right AS host, least(left, 0) AS guests) AS tile")
-    hosts = tiles.selectExpr("tile", "right AS bundle", "false AS is_guest").distinct()
-    guests = tiles.where("left != right").selectExpr("tile", "left AS bundle", "true AS is_guest")
-    return hosts.union(guests).join(members, "bundle").drop("bundle")
-
-
 def _in_tiles(seated: DataFrame, work: Callable[[Iterator[Tile]], Iterator[tuple]], schema: str) -> DataFrame:
     """Bring the seats of each tile together, and collect the rows that ``work`` makes of the tiles."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.llm import jaccard
 from quotemill.llm.jaccard import drop_near_duplicates, jaccard_components
 from quotemill.llm.queries import similar_documents
 from tests.comparing import assert_same_rows
@@ -24,7 +25,8 @@ def by_all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
     groups, links = [{at} for at in range(len(rows))], [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
         smaller, larger = sorted((len(sets[a]), len(sets[b])))
-        if smaller and 2 * smaller >= larger and (shared := len(sets[a] & sets[b])) >= least * (smaller + larger - shared):
+        shared = len(sets[a] & sets[b]) if 2 * smaller >= larger else 0
+        if shared and shared * least.denominator >= (smaller + larger - shared) * least.numerator:
             links[a], links[b] = links[a] + 1, links[b] + 1
             merged = groups[a] | groups[b]
             for member in merged:
@@ -59,7 +61,7 @@ def hard_rows() -> list[tuple]:
 
 @pytest.mark.parametrize("width, threshold, orders", [(3, "0.9", 3), (5, "0.8", 2), (1, "0.6", 1)])
 def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, many_partitions, width, threshold, orders):
-    monkeypatch.setattr("quotemill.llm.jaccard.BUNDLE_SHINGLES", 12_000)
+    monkeypatch.setattr("quotemill.llm.jaccard_bundles.BUNDLE_SHINGLES", 12_000)
     if orders == 2:
         monkeypatch.setattr("quotemill.operators.groups.BROADCAST_ROW_LIMIT", 0)
     rows = hard_rows()
@@ -67,6 +69,22 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, many_part
     assert_same_rows(result, by_all_pairs(rows, width, threshold))
 
 
+def test_large_crowds_give_the_same_groups_without_comparing_all_their_bundles(spark, monkeypatch):
+    def counting_seats(pairs, members, seats=jaccard.tile_seats):
+        crowd_of = {row.bundle: row.crowd for row in members.where("parts > 20").collect()}
+        within_large_crowds.append(sum(crowd_of.get(left, 0) == crowd_of.get(right) for left, right in pairs.collect()))
+        return seats(pairs, members)
+
+    within_large_crowds = []
+    monkeypatch.setattr("quotemill.llm.jaccard_bundles.BUNDLE_SHINGLES", 8_000)
+    monkeypatch.setattr(jaccard, "tile_seats", counting_seats)
+    texts = [edited(prose(150, 1), 1 if seed % 25 else seed // 50, seed) for seed in range(800)]
+    rows = list(enumerate(texts + [text for _, text in hard_rows() if text and len(text) < 10_000]))
+    leaders = {leader for _, _, leader, _ in by_all_pairs(rows, 5, "0.8")}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), zip(leaders))
+    assert 20 < sum(within_large_crowds) <= len(rows) / 8
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{at}" for at in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[:18]))]
