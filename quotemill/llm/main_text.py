@@ -78,8 +78,9 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     for view in views:
         for block in view.blocks:
             link_surplus[view.slot(block)] += 2 * block.link_chars - len(block.text)
+    menus = {slot for slot, surplus in link_surplus.items() if surplus > 0}
     for view in views:
-        view.blocks = [block for block in view.blocks if link_surplus[view.slot(block)] <= 0 or block.element.tag == "h1"]
+        view.blocks = [block for block in view.blocks if view.slot(block) not in menus or block.element.tag == "h1"]
 
     repeating = {place for view in views for place in view.repeating_places()}
     weights = [view.container_weights(repeating) for view in views]

@@ -91,7 +91,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings").where(F.exists("embedding", lambda x: x != 0))
     queries = vectors.where("vec_id % 100 = 0")
     family, recall = tune_family(vectors, queries, 10)
-    log.info("Buckets of width %.3g find %.1f%% of the true neighbours of the pilot queries", family.width, 100 * recall)
+    log.info("Buckets of width %.3g find %.1f%% of the pilot queries' true neighbours", family.width, 100 * recall)
     return approximate_neighbours(vectors, queries, 10, family)
 
 

@@ -8,12 +8,14 @@ offers many tokens, so the findings of each text are filtered by false-discovery
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.documents import let
 from quotemill.llm.batches import with_fields
 
 # The kinds of finding, in the order that breaks ties between spans of one start. The last comes from the battery.
@@ -59,14 +61,14 @@ def scan_secrets(docs: DataFrame, text: str = "text", false_discoveries: float =
 
     def with_random(known: Column) -> Column:
         found = _of_kind("random", _discoveries(_matches(content, _TOKEN), false_discoveries))
-        return _let(F.array_sort(F.concat(known, found)), _without_covered_random)
+        return let(F.array_sort(F.concat(known, found)), _without_covered_random)
 
     known = F.concat(
         _of_kind("assign", F.filter(_matches(content, _ASSIGN), has_long_value)),
         _of_kind("access", _matches(content, _ACCESS)),
         _of_kind("hex", _matches(content, _HEX)),
     )
-    spans = F.transform(_let(known, with_random), lambda span: span.dropFields("rank"))
+    spans = F.transform(let(known, with_random), lambda span: span.dropFields("rank"))
     return with_fields(docs, F.struct(spans.alias("secrets")), ["secrets"])
 
 
@@ -77,7 +79,8 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
         # With four bytes per code point a piece is found at once, however far into the text it lies. The decoder
         # swallows one byte order mark, so each piece is given one.
         def piece(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            code_points = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), code_points), "UTF-32")
 
         def before(span: Column, at: Column) -> Column:
             return F.when(span["start"] >= covered[at], F.concat(piece(covered[at], span["start"]), F.lit(mask)))
@@ -85,7 +88,7 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
         rest = piece(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(secrets, before), ""), rest)
 
-    rebuilt = _let(F.encode(text, "UTF-32"), lambda wide: _let(_covered(secrets), lambda ends: rebuild(wide, ends)))
+    rebuilt = let(F.encode(text, "UTF-32"), lambda wide: let(_covered(secrets), lambda ends: rebuild(wide, ends)))
     return F.when(F.size(secrets) > 0, rebuilt).otherwise(text)
 
 
@@ -121,11 +124,12 @@ def randomness_tests(token: Column) -> Column:
         )
 
     def in_alphabet(body: Column, alphabet: Column) -> Column:
-        centred = F.transform(F.split(body, ""), lambda symbol: F.instr(alphabet, symbol) - (F.length(alphabet) + 1) / 2)
-        return _let(centred, lambda values: tests(body, alphabet, values))
+        middle = (F.length(alphabet) + 1) / 2
+        centred = F.transform(F.split(body, ""), lambda symbol: F.instr(alphabet, symbol) - middle)
+        return let(centred, lambda values: tests(body, alphabet, values))
 
     # The URL-safe variant of base 64 is read as the standard one, and padding is left out.
-    return _let(F.translate(token, "-_=", "+/"), lambda body: _let(_alphabet(body), lambda a: in_alphabet(body, a)))
+    return let(F.translate(token, "-_=", "+/"), lambda body: let(_alphabet(body), lambda a: in_alphabet(body, a)))
 
 
 def _alphabet(body: Column) -> Column:
@@ -148,8 +152,8 @@ def _discoveries(tokens: Column, rate: float) -> Column:
             p_value = _normal_cdf(F.sqrt(statistic) - F.sqrt(_DEGREES - 1 + _TEXT_EXCESS * length))
             return F.when(statistic <= _RANDOM_LIMIT, p_value * all_characters / length).otherwise(float("inf"))
 
-        battery = _let(randomness_tests(token["value"]), lambda t: t["symbols"] + t["classes"] + t["runs"] + t["serial"])
-        return F.struct(_let(battery, weighted).alias("p"), token["start"].alias("start"), token["end"].alias("end"))
+        battery = let(randomness_tests(token["value"]), lambda of: of.symbols + of.classes + of.runs + of.serial)
+        return F.struct(let(battery, weighted).alias("p"), token["start"].alias("start"), token["end"].alias("end"))
 
     def step_up(ranked: Column) -> Column:
         passing = F.transform(ranked, lambda token, at: F.when(token["p"] <= rate * (at + 1), at + 1))
@@ -157,9 +161,9 @@ def _discoveries(tokens: Column, rate: float) -> Column:
 
     def ranked(found: Column) -> Column:
         characters = _total(F.transform(found, lambda token: token["end"] - token["start"]))
-        return _let(characters, lambda total: F.array_sort(F.transform(found, lambda token: tested(token, total))))
+        return let(characters, lambda total: F.array_sort(F.transform(found, lambda token: tested(token, total))))
 
-    return _let(_let(tokens, ranked), step_up)
+    return let(let(tokens, ranked), step_up)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -176,7 +180,7 @@ def _matches(text: Column, pattern: str) -> Column:
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         return spans(_running(steps, lambda total, earlier: total + earlier))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _of_kind(kind: str, matches: Column) -> Column:
@@ -193,23 +197,23 @@ def _covered(spans: Column) -> Column:
 
 
 def _without_covered_random(spans: Column) -> Column:
-    return _let(
+    return let(
         _covered(spans),
         lambda covered: F.filter(spans, lambda span, at: (span["kind"] != "random") | (span["end"] > covered[at])),
     )
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array. Doubling the stride takes a logarithmic number of passes over it."""
+    """The running sum or maximum of an array. Doubling the step takes a logarithmic number of passes over it."""
 
     def widen(so_far: Column, power: Column) -> Column:
-        stride = F.pow(2, power).cast("int")
-        return F.transform(so_far, lambda own, at: F.when(at < stride, own).otherwise(combine(own, so_far[at - stride])))
+        step = F.pow(2, power).cast("int")
+        return F.transform(so_far, lambda own, at: F.when(at < step, own).otherwise(combine(own, so_far[at - step])))
 
     def passes(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen)
 
-    return _let(numbers, passes)
+    return let(numbers, passes)
 
 
 def _total(numbers: Column) -> Column:
@@ -219,8 +223,3 @@ def _total(numbers: Column) -> Column:
 def _normal_cdf(score: Column) -> Column:
     """Bowling's logistic approximation, which is off by less than 0.0002."""
     return 1 / (1 + F.exp(-1.5976 * score - 0.07056 * F.pow(score, 3)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -203,8 +203,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
                 cells, _, terms = _term_counts(as_strings(batch["text"][part]))
                 is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[cells.rows]
                 tallies = {"toxic": is_toxic, "clean": ~is_toxic, "clean_uses": ~is_toxic * cells.values}
-                totals = {name: np.bincount(cells.columns, own, len(terms)).astype(int) for name, own in tallies.items()}
-                yield pa.record_batch({"term": terms.cast(pa.string()), **totals})
+                sums = {name: np.bincount(cells.columns, own, len(terms)).astype(int) for name, own in tallies.items()}
+                yield pa.record_batch({"term": terms.cast(pa.string()), **sums})
 
     def cell(observed: str, row: str, column: int) -> str:
         return f"coalesce(({observed}) * ln(try_divide(({observed}) * {toxic + clean}, ({row}) * {column})), 0)"

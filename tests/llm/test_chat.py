@@ -30,7 +30,8 @@ def digests_by_hand(rows: list[tuple]) -> list[tuple]:
     for key, own in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         trained = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        result.append((key, len(own), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()))
+        whole_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (whole, trained))
+        result.append((key, len(own), whole_digest, len(trained), trained_digest))
     return result
 
 
@@ -82,7 +83,7 @@ def test_the_state_machine_names_each_wrong_turn(spark, monkeypatch, stretch_tur
 
 def test_a_long_conversation_is_spread_over_tasks_and_odd_rows_are_kept(spark, many_partitions):
     rows = [(1, 3 * at - 500, ROLES["ua"[at % 2]], f"turn {at}") for at in range(3_000)]
-    rows += [(2, 0, "user", None), (2, None, None, "last"), (2, 0, "user", None), (2, 1, "assistant", "long " * 400_000)]
+    rows += [*[(2, 0, "user", None)] * 2, (2, None, None, "last"), (2, 1, "assistant", "long " * 400_000)]
     rows += [(None, 1, "assistant", "b"), (None, 1, "assistant", "a"), (None, 900, "user", "")]
     formatted = format_chats(turns(spark, rows))
     assert formatted.where("conv_id = 1").groupBy(F.spark_partition_id()).agg(F.max("position")).toArrow().num_rows > 4

@@ -67,9 +67,9 @@ def test_text_that_pages_share_stays_if_it_is_their_article():
         ("<article><header><h1>Head</h1>By me</header><p>a<div class='topAd'>b</div><form>c</form><p>d", "Head\na\nd"),
         ("<article><p>a</article><section id=comments><article><p>a far longer comment</article></section>", "a"),
         ("<article><p>a <span class=sponsored>b</span><button>c</button><p hidden>d<p style='display: none'>e", "a"),
-        ("<form><div class=with-sidebar><h1>Head</h1><p>text</p><div class=sidebar>side</div></div></form>", "Head\ntext"),
+        ("<form><div class=with-sidebar><h1>Head</h1><p>text</p><div class=sidebar>side", "Head\ntext"),
         ("<div><h1>Head</h1><div><p>some longer text<ul><li>a<li>b</ul></div></div>", "Head\nsome longer text\na\nb"),
-        ("<div><p>see <a>this</a> and more<p><a>that</a><ul><li><a>next story</a></ul></div>", "see this and more\nthat"),
+        ("<div><p>see <a>this</a> and more<p><a>that</a><ul><li><a>next story</a>", "see this and more\nthat"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='", "cut"),
         ("no markup", "no markup"),
@@ -82,7 +82,7 @@ def test_a_lone_page_is_read_by_its_markup(markup, article):
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
-        st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> </a> <nav> <article> <h1> <!-- < &# x y".split())),
+        st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> </a> <nav> <article> <h1> <!-- < &# x".split())),
         min_size=1,
         max_size=6,
     )

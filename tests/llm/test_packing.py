@@ -20,8 +20,8 @@ from quotemill.llm.queries import packed_sequences, tokenizer_file
 from tests.llm.texts import as_dicts, documents, prose, sample_rows
 
 AWKWARD_TEXT = st.lists(
-    st.sampled_from([" ", " ", "\n", "\xa0", " ", "　", "\x85", "\x1c", "'s", "'", "a", "é", "1", ".", "語", "😀"])
-    | st.sampled_from(["<|endoftext|>", " the"])
+    st.sampled_from([" ", " ", "\n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c"])
+    | st.sampled_from(["'s", "'", "a", "é", "1", ".", "語", "😀", "<|endoftext|>", " the"])
     | st.characters(codec="utf-8"),
     max_size=25,
 ).map("".join)
@@ -103,7 +103,8 @@ def test_all_ids_come_back_in_key_order_whatever_the_partitioning(spark, tokeniz
 
 def test_dear_cuts_fall_between_sentences(spark, tokenizer):
     text = " ".join(f"Sentence {'very ' * (at % 7)}number {at} costs 3.5 coins." for at in range(80))
-    pieces = as_dicts(pack_documents(documents(spark, [(1, text)]), tokenizer, 50, 0, penalties=CutPenalties(1, 10_000)))
+    docs = documents(spark, [(1, text)])
+    pieces = as_dicts(pack_documents(docs, tokenizer, 50, 0, penalties=CutPenalties(1, 10_000)))
     texts = [b"".join(tokenizer.tokens[at] for at in np.frombuffer(piece["ids"], "<u4")) for piece in pieces]
     assert len(texts) > 10 and all(own.lstrip().startswith(b"Sentence") for own in texts)
 

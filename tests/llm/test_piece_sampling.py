@@ -43,7 +43,8 @@ def all_segmentations(vocabulary, library):
 
 
 def samples_of(docs, vocabulary, **options) -> list[list[dict]]:
-    return [row["segmentations"] for row in as_dicts(sample_segmentations(docs, vocabulary, **options).orderBy("doc_id"))]
+    sampled = sample_segmentations(docs, vocabulary, **options).toArrow().sort_by("doc_id", null_placement="at_start")
+    return sampled["segmentations"].to_pylist()
 
 
 def test_asking_for_more_than_there_are_lists_each_segmentation_once(spark, vocabulary, all_segmentations):

@@ -51,7 +51,8 @@ def test_pairing_clears_neutral_mentions_of_groups_and_still_finds_insults(spark
 
 def test_only_whole_identity_terms_are_swapped_within_their_group():
     text = "A manual. Gay men, and a gay man!\nNothing"
-    assert swap_identities(text, IDENTITY_TERMS, True) == (" gay men, and a gay man", " local people, and a local person")
+    original, neutral = swap_identities(text, IDENTITY_TERMS, True)
+    assert (original, neutral) == (" gay men, and a gay man", " local people, and a local person")
     first, _, _, _, again, _ = swap_identities(text, IDENTITY_TERMS, False)[1].split()
     assert first == again != "gay" and first in IDENTITY_TERMS[0]
 
@@ -93,6 +94,7 @@ def test_held_out_sample_documents_are_classified(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(sample_dir, "labels") if row["toxic"] is not None}
     result = as_dicts(document_toxicity(spark, sample_dir))
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in result)
-    outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in result if row["held_out"] and row["doc_id"] in truth]
+    held_out = [row for row in result if row["held_out"] and row["doc_id"] in truth]
+    outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in held_out]
     assert np.mean([found for toxic, found in outcomes if toxic]) >= 0.9
     assert np.mean([found for toxic, found in outcomes if not toxic]) <= 0.01
