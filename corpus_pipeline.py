@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns they were given, extra ones included and whatever their names. An empty table stays empty.
+
+Usage: ``spark-submit corpus_pipeline.py <input folder> <new output folder>``
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from quotemill.llm.packing import pack_documents
 from quotemill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
 from quotemill.llm.secret_scan import redacted, scan_secrets
 from quotemill.llm.toxicity import fit_toxicity, score_toxicity
-from quotemill.session import scratch_path
+from quotemill.session import build_session, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The ``text`` beside the whole row as one ``document`` column, which no operator's result can overwrite."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("inputs", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the sequences, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.inputs).write.parquet(arguments.output)
