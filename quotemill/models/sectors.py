@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.models.vectors import MIN_VECTOR_RETURNS, USABLE_RETURN_LIMIT
 from quotemill.operators.dimensions import with_attributes
-from quotemill.operators.groups import join_lookup, with_running_total
-from quotemill.operators.series import pack_series
+from quotemill.operators.groups import with_running_total
+from quotemill.operators.series import flat_values, pack_series
 from quotemill.session import materialize
 
 TEST_EVERY = 5
 
+_BLOCK_ROWS = 1_024
+
 
 def classify_sectors(returns: DataFrame, symbols: DataFrame, min_returns: int = MIN_VECTOR_RETURNS) -> DataFrame:
     """Propose for each ticker the sector whose train tickers it moves most like, once the market is taken out.
@@ -32,19 +36,47 @@ def classify_sectors(returns: DataFrame, symbols: DataFrame, min_returns: int =
     folds = materialize(_folds(with_attributes(series.select("ticker"), symbols, "sector")))
     train = folds.where("fold = 'train'").select("ticker", "sector")
     centroids = _centroids(_moves(series.join(train, "ticker", "left")))
-    best = (
-        join_lookup(_moves(series), centroids, ["full_date"])
-        .groupBy("ticker", "sector")
-        .agg(F.expr("try_divide(sum((move - market) * lean), sqrt(sum(lean * lean))) AS fit"))
-        .groupBy("ticker")
-        .agg(F.expr("max(struct(fit, sector)).sector AS best_fit"))
-    )
+    best = _best_fits(series, centroids)
     commonest = train.groupBy("sector").count().agg(F.expr("max(struct(count, sector)).sector")).scalar()
     return folds.join(best, "ticker", "left").select(
         "ticker", "sector", "fold", F.coalesce("best_fit", commonest).alias("predicted_sector")
     )
 
 
+def _best_fits(series: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each ticker's ``best_fit``. A task multiplies a block of packed series by a block of sectors' centroids."""
+
+    def fit_tile(tickers: pa.Table, sectors: pa.Table) -> pa.Table:
+        names, row = np.unique(sectors["sector"].to_numpy(), return_inverse=True)
+        (returns, lengths), (dates, _) = (flat_values(tickers[name]) for name in ("usable", "full_date"))
+        days, column = np.unique(np.append(sectors["full_date"].to_numpy(), dates), return_inverse=True)
+        moves, leans = np.full((len(tickers), len(days)), np.nan), np.zeros((len(names), len(days)))
+        market, owner = np.zeros(len(days)), np.repeat(np.arange(len(tickers)), lengths)
+        leans[row, column[: len(row)]], market[column[: len(row)]] = sectors["lean"], sectors["market"]
+        mean, deviation = (tickers[name].to_numpy()[owner] for name in ("mean", "deviation"))
+        moves[owner, column[len(row) :]] = (returns - mean) / deviation
+
+        products, norms = np.nan_to_num(moves - market) @ leans.T, np.sqrt(~np.isnan(moves) @ leans.T**2)
+        own, sector = np.nonzero(norms)
+        fits = products[own, sector] / norms[own, sector]
+        return pa.table({"ticker": tickers["ticker"].take(own), "sector": pa.array(names[sector], "str"), "fit": fits})
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        blocks = f"pmod(hash({key}), {counts[own]}) AS {own}", f"explode(sequence(0, {counts[other] - 1})) AS {other}"
+        return rows.selectExpr("*", *blocks).groupBy(*counts)
+
+    centroids = materialize(centroids)
+    sizes = {"ticker_block": series.count(), "sector_block": centroids.select("sector").distinct().count()}
+    counts = {name: size // _BLOCK_ROWS + 1 for name, size in sizes.items()}
+    return (
+        dealt(series.where("deviation > 0"), "ticker", "ticker_block", "sector_block")
+        .cogroup(dealt(centroids, "sector", "sector_block", "ticker_block"))
+        .applyInArrow(fit_tile, "ticker string, sector string, fit double")
+        .groupBy("ticker")
+        .agg(F.expr("max(struct(fit, sector)).sector AS best_fit"))
+    )
+
+
 def _moves(series: DataFrame) -> DataFrame:
     """One row per usable return, as a ``move`` in standard deviations of its ticker."""
     days = series.selectExpr("* EXCEPT (full_date, usable)", "inline(arrays_zip(full_date, usable))")
