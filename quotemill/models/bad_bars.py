@@ -126,17 +126,23 @@ def fit_tails(measured: DataFrame) -> dict[str, Tail]:
 def _with_neighbours(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each roster ticker's newest bars, beside what is usual around that day and for the ticker as a whole.
 
-    The median of five days ignores up to two bad ones, yet follows a split at once.
+    The median of five days ignores up to two bad ones, yet follows a split at once. It says nothing about a bar whose
+    date lies far from all others.
     """
     newest = with_attributes(keep_highest(bars, ["full_date", "ticker"], BAR_PRECEDENCE), symbols)
     series, day, close = by_date("ticker"), F.col("full_date"), F.col("close_price")
+    days_alone = F.least(F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day))
+
+    def usual(value: Column) -> Column:
+        return F.when(days_alone <= _ORDINARY_GAP_DAYS, median_of_five(value, series, -2))
+
     compared = newest.withColumns(
         {
-            "usual_close": median_of_five(close, series, -2),
-            "usual_adjustment": median_of_five(F.col("adj_close") / close, series, -2),
-            "usual_volume": median_of_five(F.col("volume"), series, -2),
+            "usual_close": usual(close),
+            "usual_adjustment": usual(F.col("adj_close") / close),
+            "usual_volume": usual(F.col("volume")),
             "move": F.abs(F.log(close / F.lag(close).over(series))),
-            "days_alone": F.least(F.datediff(day, F.lag(day).over(series)), F.datediff(F.lead(day).over(series), day)),
+            "days_alone": days_alone,
         }
     )
     ordinary = F.avg(F.when(F.col("move") < _LARGEST_ORDINARY_MOVE, F.col("move"))).over(Window.partitionBy("ticker"))
@@ -155,7 +161,8 @@ def _verdict(tails: Mapping[str, Tail]) -> Column:
 
     def finding(name: str) -> Column:
         value, limit = F.col(name).alias("value"), F.lit(tails[name].limit).alias("limit")
-        return F.when(value > limit, F.struct(surprises[name].alias("surprise"), F.lit(name).alias("reason"), value, limit))
+        surprise, reason = surprises[name].alias("surprise"), F.lit(name).alias("reason")
+        return F.when(value > limit, F.struct(surprise, reason, value, limit))
 
     worst = F.greatest(*map(finding, tails))
     return F.max(F.struct(sum(surprises.values()).alias("score"), worst.alias("worst"))).alias("verdict")
