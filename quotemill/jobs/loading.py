@@ -72,8 +72,8 @@ def load_table(
             return LoadResult(table.name, SKIPPED)
         if per:
             entity = normalize_code(per).alias("entity")
-            others = warehouse.read(table).select("*", entity).join(rows.select(entity).distinct(), "entity", "left_anti")
-            staged += warehouse.stage(table, others)
+            stored, replaced = warehouse.read(table).select("*", entity), rows.select(entity).distinct()
+            staged += warehouse.stage(table, stored.join(replaced, "entity", "left_anti"))
         warehouse.publish(table, staged, keep_stored and not per)
     except Exception as error:
         logger.error("%s: load failed, keeping the stored rows: %s", table.name, first_line(error))

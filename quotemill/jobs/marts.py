@@ -33,8 +33,8 @@ _RETURNS = f"""
 
 MARTS = {
     "mart_performance": f"""
-        SELECT ticker, company_name, sector, full_date,
-               bigint(year(full_date)) AS year, bigint(quarter(full_date)) AS quarter, bigint(month(full_date)) AS month,
+        SELECT ticker, company_name, sector, full_date, bigint(year(full_date)) AS year,
+               bigint(quarter(full_date)) AS quarter, bigint(month(full_date)) AS month,
                close_price, price AS adj_close_used, volume, {", ".join(RETURN_COLUMNS)}
         FROM ({_RETURNS}) JOIN $dim_symbol USING (symbol_key)
     """,

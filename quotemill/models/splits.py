@@ -31,9 +31,9 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     joined too.
     """
     compared = _compared_with_neighbours(bars).withColumn("ratio", F.when(_jumps_like_a_split(), _simplest_ratio()))
-    is_confirmed = F.expr("jump_from_earlier IS NOT NULL AND jump_to_later IS NOT NULL")
-    splits = compared.withColumns(
-        {"split_ratio": F.when(is_confirmed, F.col("ratio")), "unconfirmed_ratio": F.when(~is_confirmed, F.col("ratio"))}
+    is_confirmed = "jump_from_earlier IS NOT NULL AND jump_to_later IS NOT NULL"
+    splits = compared.selectExpr(
+        "*", f"if({is_confirmed}, ratio, NULL) AS split_ratio", f"if({is_confirmed}, NULL, ratio) AS unconfirmed_ratio"
     )
 
     seam = F.when(~F.col("already_adjusted") & (F.abs("basis_change") >= SMALLEST_JUMP), F.exp("basis_change"))

@@ -67,7 +67,8 @@ def start_run_alerts(
     def alert(rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(rows)
         reach = arrived.selectExpr("explode(sequence(span - 1, span + 1)) AS span")
-        first, last, periods = reach.selectExpr("min(span)", "max(span)", f"collect_set({TROUBLED_ROWS.period})").first()
+        bounds = reach.selectExpr("min(span)", "max(span)", f"collect_set({TROUBLED_ROWS.period})")
+        first, last, periods = bounds.first()
         earlier = warehouse.read(TROUBLED_ROWS, periods).where(F.col("span").between(first, last))
         warehouse.append(RUN_ALERTS, new_alerts(arrived, earlier), batch)
         warehouse.append(TROUBLED_ROWS, arrived, batch)

@@ -450,7 +450,8 @@ def test_what_counts_as_a_bad_bar_is_learned_from_the_market(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 1, 600)
     calm = findings("calm", weekdays(600), 0.1 * noise)
     wild = findings("wild", [date(2020, 1, 1) + timedelta(days=at) for at in range(600)], noise)
-    assert list(calm.reason) == ["volume_spike", "volume_spike", "weekend_date"] and list(wild.reason) == ["volume_spike"]
+    assert list(calm.reason) == ["volume_spike", "volume_spike", "weekend_date"]
+    assert list(wild.reason) == ["volume_spike"]
     assert wild.limit.iloc[0] > 5 * calm.limit.iloc[0]
 
 
@@ -472,7 +473,8 @@ def test_faults_planted_in_the_sample_bars_are_found_also_when_superseded(spark,
             {"close": 1.5 * row["close"]},
             {"high": row["low"], "low": row["high"]},
         ]
-        rows.append(row | faults[number % 3] | {"collected_at": row["collected_at"] + timedelta(hours=number % 2 - 0.5)})
+        collected_at = row["collected_at"] + timedelta(hours=number % 2 - 0.5)
+        rows.append(row | faults[number % 3] | {"collected_at": collected_at})
     folder = input_folder(tmp_path, raw_daily_price=rows, raw_universe=stored_rows(sample_dir, RAW_UNIVERSE))
     added = set(as_tuples(models.bad_bar_detector(spark, folder).select("ticker", "full_date"))) - suspected
     assert len(added.intersection(chosen)) >= 0.95 * max(len(added), len(chosen))

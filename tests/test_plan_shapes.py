@@ -78,14 +78,15 @@ def test_merging_into_an_empty_table_needs_no_join(spark, sample_dir, warehouse,
 
 
 def test_stored_bars_are_chosen_by_folder_and_at_the_scan(spark, sample_dir, plan_of):
-    data = MarketData(spark, sample_dir)
-    bars = stored_bars(data.warehouse_with_star(), DateRange(date(2023, 9, 1), date(2023, 10, 5)), data.symbols.limit(1))
+    data, days = MarketData(spark, sample_dir), DateRange(date(2023, 9, 1), date(2023, 10, 5))
+    bars = stored_bars(data.warehouse_with_star(), days, data.symbols.limit(1))
     assert {re.search(r"period=(\d+)", path)[1] for path in bars.inputFiles()} == {"20233", "20234"}
     assert re.search(r"PushedFilters.*LessThanOrEqual\(date_key,20231005\).*EqualTo\(symbol_key", plan_of(bars))
 
 
 def test_pairs_are_not_shuffled_after_their_tiles(spark, sample_dir, plan_of):
-    steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(models.index_pair_correlation(spark, sample_dir)))
+    plan = plan_of(models.index_pair_correlation(spark, sample_dir))
+    steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
     assert "Exchange" not in steps_from_the_scan_up[steps_from_the_scan_up.index("FlatMapGroupsInArrow") :]
 
 

@@ -104,11 +104,12 @@ def test_an_incremental_run_gives_the_facts_of_a_rebuild(spark, sample_dir, ware
     monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
     stages = as_tuples(operations.incremental_refresh_run(spark, sample_dir))
     assert len(stages) == 10 and {stage[2] for stage in stages} == {"success"}
-    assert ("transform", "star_schema", "success", sum(warehouse.read(fact).count() for fact in schemas.FACTS)) in stages
+    fact_rows = sum(warehouse.read(fact).count() for fact in schemas.FACTS)
+    assert ("transform", "star_schema", "success", fact_rows) in stages
     assert_facts_equal_a_rebuild(warehouse)
 
 
-def test_dimensions_only_grow_and_a_stopped_run_forgets_no_older_rows(spark, warehouse, first_day, second_day, monkeypatch):
+def test_dimensions_only_grow_and_a_stop_loses_no_older_rows(spark, warehouse, first_day, second_day, monkeypatch):
     older = [bar("BBB", date(2022, 6, 1), 7.0), bar("BBB", date(2023, 1, 9), 8.0), bar("AAA", date(2022, 6, 1), 9.0)]
     warehouse.append(schemas.RAW_DAILY_PRICE, frame(spark, schemas.RAW_DAILY_PRICE, older))
     assert not refresh_incrementally(warehouse, landed(spark, second_day), RunSettings(date(2023, 1, 1))).failed

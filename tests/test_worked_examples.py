@@ -68,7 +68,8 @@ FETCHED_BARS = "Date,Open,High,Low,Close,Volume\n" + "\n".join(
     ["2023-01-03,1,1,1,11,5", "2023-01-04,1,1,1,12.5,5", "2023-01-06,1,1,1,n/a,5", "2023-01-09,1,1,1,15,5"]
 )
 FETCHED_RATES = """{"observations": [{"date": "2023-01-02", "value": "1"}, {"date": "2023-01-03", "value": "2.5"},
-    {"date": "2023-01-04", "value": "."}, {"date": "2023-01-05", "value": "9"}, {"date": "2023-01-06", "value": "5"}]}"""
+    {"date": "2023-01-04", "value": "."}, {"date": "2023-01-05", "value": "9"},
+    {"date": "2023-01-06", "value": "5"}]}"""
 
 EXAMPLES = {
     "missing_symbols": Example(
@@ -155,7 +156,7 @@ EXAMPLES = {
     ),
     "provider_reconciliation": Example(
         market(*closes("A", 10, 11, 12, 13, None, volume=5), *closes("B", 1))
-        | {"price_payloads": [dict(payload_id=number, symbol="a", source="bar_csv", body=FETCHED_BARS) for number in (1, 2)]},
+        | {"price_payloads": [dict(payload_id=1, symbol="a", source="bar_csv", body=FETCHED_BARS)] * 2},
         [("A", jan(3), jan(9), 2, 1, 1, 1, 2 / 3, 0.5)],
     ),
     "return_spikes": Example(
@@ -192,7 +193,10 @@ EXAMPLES = {
             + [check("b", 1, "warn"), check("d", 2, "pass"), check("e", 3, "warn"), *[check("f", 4, "warn")] * 2]
             + [check("g", 5, "pass"), *(check(run, 6, "warn") for run in "hij")]
         },
-        [("missing", "t", None, "a", "c", at(0), at(1), 3, False), ("missing", "t", None, "h", "j", at(6), at(6), 3, True)],
+        [
+            ("missing", "t", None, "a", "c", at(0), at(1), 3, False),
+            ("missing", "t", None, "h", "j", at(6), at(6), 3, True),
+        ],
     ),
     "merge_indicator_increment": Example(
         economy("R", *(observed("R", jan(day), day - 1) for day in (2, 3, 4)), observed("R", jan(5), 4, at(2)))
@@ -346,12 +350,21 @@ EXAMPLES = {
     ),
     "macro_overlay": Example(
         market(*(bar("A", jan(day), close) for day, close in [(5, None), (6, 10), (7, 20), (9, 30)]))
-        | economy("POLRATE", observed("POLRATE", jan(6), 4), observed("POLRATE", jan(8), 5), observed("CONSPRICE", jan(2), 1)),
-        [("A", jan(5), None, None, None, None), ("A", jan(6), 10.0, None, 4.0, None), ("A", jan(9), 30.0, 0.5, 4.0, None)],
+        | economy(
+            "POLRATE", observed("POLRATE", jan(6), 4), observed("POLRATE", jan(8), 5), observed("CONSPRICE", jan(2), 1)
+        ),
+        [
+            ("A", jan(5), None, None, None, None),
+            ("A", jan(6), 10.0, None, 4.0, None),
+            ("A", jan(9), 30.0, 0.5, 4.0, None),
+        ],
     ),
     "indicator_sector_impact": Example(
         # The sector returns 21 times 10% in February and 21 times 20% in March, while R rises by 1 and by 3.
-        market(*(bar("A", date(2023, month, 2), close) for month, close in [(1, 100), (2, 110), (3, 132)]), A={"sector": "S"})
+        market(
+            *(bar("A", date(2023, month, 2), close) for month, close in [(1, 100), (2, 110), (3, 132)]),
+            A={"sector": "S"},
+        )
         | economy(
             "R STEADY GAPPY",
             observed("R", date(2023, 2, 1), 99),
