@@ -7,7 +7,7 @@ over all pages. So a page with a short article and long comments still yields th
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill.llm.batches import each_row
-from quotemill.llm.page_template import Layout, deduce_layouts
+from quotemill.llm.page_template import LEAST_PAGES, Layout, deduce_layouts
 from quotemill.llm.page_tokens import TEXT_TAGS, Block, Element, Page, PageReader
 from quotemill.operators.groups import broadcast_if_small
 
@@ -26,6 +26,11 @@ _COHORT_CHARS = 16 << 20
 # How much more a character counts towards being the article inside these elements, and less as template text.
 _EMPHASIS = {"article": 20.0, "main": 3.0}
 _TEMPLATE_WEIGHT = 0.02
+# What follows the headline is the article unless something else gets this many times its votes.
+_HEADLINE_ADVANTAGE = 4
+
+# A position in the template, and the role of the element there.
+Slot = tuple[int, int]
 
 
 def extract_main_text(
@@ -73,14 +78,10 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     pages = [reader.read(html) for html in htmls]
     views = list(map(_PageView, pages, deduce_layouts([page.tokens for page in pages])))
 
-    # A slot that mostly holds links is a menu, even on a page where it does not, and the other way round.
-    link_surplus = Counter()
-    for view in views:
-        for block in view.blocks:
-            link_surplus[view.slot(block)] += 2 * block.link_chars - len(block.text)
-    menus = {slot for slot, surplus in link_surplus.items() if surplus > 0}
+    menus, adverts = _menu_slots(views), _rotating_slots(views)
     for view in views:
         view.blocks = [block for block in view.blocks if view.slot(block) not in menus or block.element.tag == "h1"]
+        view.rotating_slots = adverts
 
     repeating = {place for view in views for place in view.repeating_places()}
     weights = [view.container_weights(repeating) for view in views]
@@ -102,6 +103,28 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     ]
 
 
+def _menu_slots(views: Iterable[_PageView]) -> set[Slot]:
+    """A slot that mostly holds links is a menu, even on a page where it does not, and the other way about."""
+    link_surplus = Counter()
+    for view in views:
+        for block in view.blocks:
+            link_surplus[view.slot(block)] += 2 * block.link_chars - len(block.text)
+    return {slot for slot, surplus in link_surplus.items() if surplus > 0}
+
+
+def _rotating_slots(views: Iterable[_PageView]) -> set[Slot]:
+    """The boxes that show a few texts in turn on many pages, as adverts do. They count as part of the template."""
+    pages_by_text = defaultdict(Counter)
+    for view in views:
+        for slot, text in {(view.slot(block), block.text) for block in view.blocks if _is_box(block.element)}:
+            pages_by_text[slot][text] += 1
+    return {slot for slot, pages in pages_by_text.items() if pages.total() >= LEAST_PAGES * len(pages)}
+
+
+def _is_box(element: Element) -> bool:
+    return element.tag == "div" or (element.tag == "p" and element.label != "")
+
+
 def _bounded(rows: Iterable[dict]) -> Iterator[list[dict]]:
     """Split a cohort whose pages are so large, or so often repeated, that they should not be held at once."""
     cohort, chars = [], 0
@@ -121,22 +144,33 @@ class _PageView:
         self.elements, self.layout = page.elements, layout
         self.emphasis = self._emphasis(page)
         self.blocks = [block for block in page.blocks if self.emphasis[block.element]]
+        self.rotating_slots: set[Slot] = set()
 
-    def slot(self, block: Block) -> tuple[int, int]:
+    def slot(self, block: Block) -> Slot:
         return self.layout.slots[block.position], block.element.role
 
-    def place(self, element: Element) -> tuple[int, int]:
+    def place(self, element: Element) -> Slot:
         return self.layout.slots[element.start], element.role
 
     def is_template(self, block: Block) -> bool:
-        return self.layout.is_template[block.position]
-
-    def repeating_places(self) -> set[tuple[int, int]]:
-        """The places that hold several siblings: sections or paragraphs, whatever their tag."""
-        siblings = Counter((element.parent, self.place(element)) for element in self.elements)
+        return self.layout.is_template[block.position] or self.slot(block) in self.rotating_slots
+
+    def repeating_places(self) -> set[Slot]:
+        """The places that hold several like siblings: sections or paragraphs, whatever their tag.
+
+        Table cells, the body's children and bare wrappers are alike in name only, as the columns of a layout are.
+        """
+        wrappers = {element.parent for element in self.elements}
+        siblings = Counter(
+            (element.parent, self.place(element))
+            for element in self.elements[1:]
+            if element.label
+            or element.tag == "section"
+            or not (element in wrappers or element.parent.tag in ("html", "body", "tr"))
+        )
         return {place for (_, place), count in siblings.items() if count > 1}
 
-    def container_weights(self, repeating: set[tuple[int, int]]) -> Counter:
+    def container_weights(self, repeating: set[Slot]) -> Counter:
         """How much text each element holds in its own paragraphs, lists and sections."""
         container_of, weights = {}, Counter()
         for element in self.elements:
@@ -149,15 +183,19 @@ class _PageView:
 
     def article(self, votes: Counter, weights: Counter) -> list[Block]:
         """The blocks of the container that the cohort votes for, widened to its ``article`` or back to its headline."""
+        headlines = [own.position for own in self.blocks if own.element.tag == "h1" and not self.is_template(own)]
         container = max(self.elements, key=lambda element: (votes.get(self.place(element), 0), weights.get(element, 0)))
+        if len(headlines) == 1:
+            enough = votes[self.place(container)] / _HEADLINE_ADVANTAGE
+            following = (own for own in weights if own.end > headlines[0] and votes[self.place(own)] >= enough)
+            container = next(following, container)
+
         enclosing = container
         while enclosing and enclosing.tag != "article":
             enclosing = enclosing.parent
         start, end = (enclosing or container).start, (enclosing or container).end
         if not enclosing and container.parent:
-            headlines = (block for block in self.blocks if block.element.tag == "h1" and not self.is_template(block))
-            nearby = [block.position for block in headlines if container.parent.start < block.position < end]
-            start = min(start, *nearby[-1:], end)
+            start = min([start, *[at for at in headlines if container.parent.start < at < end][-1:]])
         return [block for block in self.blocks if start <= block.position < end]
 
     @staticmethod

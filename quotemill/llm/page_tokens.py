@@ -51,9 +51,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its ``role`` numbers its path of tags and classes; ``start`` and ``end`` are token positions."""
+    """A block element. Its ``role`` numbers its path of tags and labels; ``start`` and ``end`` are token positions."""
 
     tag: str
+    label: str
     role: int
     parent: Element | None
     is_furniture: bool
@@ -99,7 +100,7 @@ class PageReader:
 
     def read(self, html: str) -> Page:
         """The page's tokens. Character references are decoded, and white space inside a block becomes one space."""
-        page = Page([0], [Element("html", 0, None, False, 0)])
+        page = Page([0], [Element("html", "", 0, None, False, 0)])
         stack, open_tags = [_Open("", page.elements[0], False)], Counter()
         parts: list[str] = []
         linked: list[str] = []
@@ -129,7 +130,7 @@ class PageReader:
             _, block, is_muted = stack[-1]
             if tag in _BLOCK_TAGS:
                 end_block()
-                block = Element(tag, self._number(block.role, tag, label), block, is_furniture, len(page.tokens))
+                block = Element(tag, label, self._number(block.role, tag, label), block, is_furniture, len(page.tokens))
                 page.elements.append(block)
                 page.tokens.append(2 * block.role)
             stack.append(_Open(tag, block, is_muted or is_hidden or (is_furniture and tag not in _BLOCK_TAGS)))

@@ -35,6 +35,28 @@ def test_the_template_separates_the_article_from_notices_comments_and_terms():
     assert main_texts([pages[0][0]]) != [pages[0][1]]
 
 
+def layouts(number: int) -> dict[str, tuple[str, list[str]]]:
+    """Pages whose class names say nothing, in several layouts, each with its article's blocks."""
+    title, texts = prose(4, number), [prose(30, 10 * number + at) for at in range(2 + number % 3)]
+    links = "".join(f'<li><a href="/{at}">{prose(3, 50 * number + at)}</a>' for at in range(4))
+    comments = "".join(f"<div class=k><p>{prose(40, 900 + 9 * number + at)}</div>" for at in range(3 + number % 4))
+    advert, notice = f"<div class=z>{prose(12, -(number % 2))}</div>", prose(25, -5)
+    paragraphs = "".join(f"<p>{text}</p>" for text in texts)
+    return {
+        "long comments": (f"<ul>{links}</ul><h1>{title}</h1><div>{paragraphs}</div><div>{comments}", [title, *texts]),
+        "advert inside": (f"<div class=a><p>{f'</p>{advert}<p>'.join(texts)}</p></div><div class=b>{notice}", texts),
+        "table": (f"<table><tr><td><ul>{links}</ul><td>{'<br><br>'.join(texts)}<td>{prose(9, -number)}</table>", texts),
+        "divs as paragraphs": (f"<div>{notice}</div><div><div>{'</div><div>'.join(texts)}</div></div>{advert}", texts),
+        "optional column": (f"<div>{f'<div><p>{prose(9, -number)}</div>' * (number % 2)}<div>{paragraphs}", texts),
+    }
+
+
+@pytest.mark.parametrize("layout", layouts(0))
+def test_articles_are_found_in_layouts_without_telling_names(layout):
+    pages = [layouts(number)[layout] for number in range(1, 13)]
+    assert main_texts([markup for markup, _ in pages]) == ["\n".join(blocks) for _, blocks in pages]
+
+
 def test_classes_nest_and_tokens_that_wander_are_left_out():
     pages = [[0, 8, 9, 2, -5, 3, 1], [0, 2, -6, 3, 2, -7, 3, 8, 9, 1], [0, 8, 9, 2, -8, 3, 2, -9, 3, 2, -10, 3, 1]]
     layouts = deduce_layouts(pages)
