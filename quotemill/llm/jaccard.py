@@ -91,7 +91,7 @@ def drop_near_duplicates(
     Null keys come last, and equal keys are decided by a hash of the text. Of a repeated row one copy stays. Null
     and wordless texts are in no group, and all stay.
     """
-    verdicts = (
+    decisions = (
         _grouped_rows(docs, key, text, width, threshold, orders, count_links=False)
         .where("n_links > 0")
         .groupBy("source", F.expr("source = leader AS leads"))
@@ -100,7 +100,7 @@ def drop_near_duplicates(
         .drop("count")
     )
     whole = docs.select(_source(key, text), F.struct("*").alias("columns"))
-    judged = whole.join(broadcast_if_small(verdicts), "source", "left")
+    judged = whole.join(broadcast_if_small(decisions), "source", "left")
     once = top_rows(judged.where("leads"), ["source"], [F.xxhash64(F.to_json("columns"))], 1)
     return judged.where("leads IS NULL").select("columns.*").union(once.select("columns.*"))
 

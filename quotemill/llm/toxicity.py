@@ -176,9 +176,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, la
         return union_all(rows.where(side).orderBy(F.xxhash64(by), by).limit(limit) for side in ("toxic", "NOT toxic"))
 
     marks = labels.select(F.col(key).alias("key"), F.col(label).try_cast("double").alias("mark"))
-    verdicts = marks.where("key IS NOT NULL AND mark IN (0, 1)").groupBy("key").agg(F.expr("max(mark) = 1 AS toxic"))
+    classes = marks.where("key IS NOT NULL AND mark IN (0, 1)").groupBy("key").agg(F.expr("max(mark) = 1 AS toxic"))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    chosen = first_of_each_class(verdicts.join(texts.select("key").distinct(), "key"), "key")
+    chosen = first_of_each_class(classes.join(texts.select("key").distinct(), "key"), "key")
     distinct = materialize(
         texts.join(F.broadcast(chosen), "key")
         .groupBy(F.xxhash64("text").alias("id"), "text")

@@ -99,6 +99,21 @@ def test_empty_texts_tables_and_the_space_mark(spark, vocabulary):
     assert samples_of(docs.limit(0), vocabulary) == []
 
 
+def test_a_unigram_model_gives_its_own_probabilities_and_unknown_piece(spark, tmp_path):
+    schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    model = schema.ModelProto()
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for piece, chance in {"▁": 0.4, "a": 0.3, "▁a": 0.2, "aa": 0.1}.items():
+        model.pieces.add(piece=piece, score=math.log(chance))
+    (tmp_path / "tiny.model").write_bytes(model.SerializeToString())
+
+    tiny = PieceVocabulary(str(tmp_path / "tiny.model"))
+    (drawn,) = samples_of(documents(spark, [(1, "aa語")]), tiny, k=5, alpha=1)
+    weights = {(1, 2, 2, 0): 0.036, (3, 2, 0): 0.06, (1, 4, 0): 0.04}
+    found = {tuple(sample["ids"]): math.exp(sample["log_probability"]) * 0.136 for sample in drawn}
+    assert found == pytest.approx(weights, rel=1e-5) and not any(sample["lossless"] for sample in drawn)
+
+
 def test_decoding_odd_ids(spark, vocabulary, library):
     the, stray = library.piece_to_id(["▁the", "<0xC3>"])
     rows = small_frame(spark, zip([None, [], [1, the, 2], [the, None, 99_999], [the, stray]]), "ids array<int>")
