@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import materialize, materialize_and_count
+from quotemill.session import materialize
 
-# A lookup of this many narrow rows takes some tens of megabytes on each executor.
+# A lookup of this many rows, with this many bytes of text and arrays in them, takes some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 32 << 20
 # With this many of the busiest keys salted, no other key can hold more than a thousandth of the rows.
 SALTED_KEYS = 1_000
 SALTS = 256
 # In a many-to-many join, one task pairs about this many left rows of a key with that key's right rows.
 SLICE_ROWS = 64
 
+_UNBOUNDED_TYPES = "string|binary|array|map"
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 5 / _SKETCH_ACCURACY
 
@@ -42,9 +45,18 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a table of narrow rows once, and mark it for broadcast if their count is within a fixed limit."""
-    lookup, size = materialize_and_count(lookup)
-    return F.broadcast(lookup) if size <= BROADCAST_ROW_LIMIT else lookup
+    """Compute a table once, and mark it for broadcast if its size is within fixed limits."""
+    lookup, is_small = _measured(lookup)
+    return F.broadcast(lookup) if is_small else lookup
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The table in shared storage, and whether it may be broadcast. It is measured while it is written."""
+    unbounded = [F.col(name).cast("string") for name, kind in lookup.dtypes if re.search(_UNBOUNDED_TYPES, kind)]
+    size = Observation()
+    totals = F.count("*").alias("rows"), F.sum(F.octet_length(F.concat_ws("", *unbounded))).alias("bytes")
+    stored = materialize(lookup.observe(size, *totals))
+    return stored, size.get["rows"] <= BROADCAST_ROW_LIMIT and (size.get["bytes"] or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,13 +64,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     It is meant for joining a group's aggregate back to its rows, where Spark does not split skewed keys by itself.
 
-    The lookup is counted first. Up to a fixed limit it is broadcast. Beyond that both sides are shuffled, with
+    The lookup is measured first. Up to a fixed limit it is broadcast. Beyond that both sides are shuffled, with
     the busiest keys salted by partition, so that even exact copies of one row are spread over many tasks. Only
     those keys' lookup rows are replicated; all other keys join as usual.
     """
-    lookup, size = materialize_and_count(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
+    lookup, is_small = _measured(lookup.withColumn("_key", F.struct(*keys)).drop(*keys))
     keyed = rows.withColumn("_key", F.struct(*keys))
-    if size <= BROADCAST_ROW_LIMIT:
+    if is_small:
         return keyed.join(F.broadcast(lookup), "_key", how).drop("_key")
 
     busiest = keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(SALTED_KEYS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.stats import correlation, slope
 from quotemill.operators.components import connected_components
 from quotemill.operators.groups import (
+    broadcast_if_small,
     exact_median,
     join_lookup,
     join_many,
@@ -49,6 +50,12 @@ def test_lookup_matches_hot_null_and_rare_keys_either_way(spark, skewed, monkeyp
     assert_same_rows(joined, [(*row, labels.get(row[0])) for row in skewed if row[0] in labels or how == "left"])
 
 
+@pytest.mark.parametrize("name_bytes, is_broadcast", [(10, True), (20 << 20, False)])
+def test_a_few_rows_are_not_broadcast_if_they_are_large(spark, capsys, name_bytes, is_broadcast):
+    broadcast_if_small(spark.range(2).selectExpr(f"struct(repeat(string(id), {name_bytes})) AS key")).explain(True)
+    assert ("broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_the_pairs_of_one_key_are_all_made_and_by_many_tasks(spark):
     left, right = (spark.range(2_000).selectExpr("if(id < 1990, 0, id) AS key", f"id AS {side}") for side in "ab")
     pairs = join_many(left, right.where("b % 10 = 0"), ["key"])
