@@ -99,16 +99,16 @@ def suspicious_bars(raw_prices: DataFrame, symbols: DataFrame) -> DataFrame:
     flagged = (
         versions.where(" OR ".join(f"{name} > {tail.limit!r}D" for name, tail in tails.items()))
         .groupBy(*identity)
-        .agg(F.max("collected_at").alias("collected_at"), F.count("*").alias("copies"), _verdict(tails))
-        .withColumn("plausibility", -F.col("verdict.score"))
+        .agg(F.max("collected_at").alias("collected_at"), F.count("*").alias("copies"), _assessment(tails))
+        .withColumn("plausibility", -F.col("assessed.score"))
     )
     return with_rows_below(materialize(flagged), [], "plausibility").selectExpr(
         "rows_below + 1 AS rank",
         *identity,
         "collected_at",
         "copies",
-        "verdict.score",
-        *(f"verdict.worst.{name}" for name in ("reason", "value", "limit")),
+        "assessed.score",
+        *(f"assessed.worst.{name}" for name in ("reason", "value", "limit")),
     )
 
 
@@ -155,7 +155,7 @@ def _measured(bars: DataFrame) -> DataFrame:
     return signed.withColumns({name: F.expr(f"if({name} < 0, 0D, {name})") for name in ODDITIES})
 
 
-def _verdict(tails: Mapping[str, Tail]) -> Column:
+def _assessment(tails: Mapping[str, Tail]) -> Column:
     """The highest ``score`` among a bar's copies, with the ``worst`` of that copy's abnormal measures."""
     surprises = {name: F.coalesce(tail.surprise(F.col(name)), F.lit(0.0)) for name, tail in tails.items()}
 
@@ -165,4 +165,4 @@ def _verdict(tails: Mapping[str, Tail]) -> Column:
         return F.when(value > limit, F.struct(surprise, reason, value, limit))
 
     worst = F.greatest(*map(finding, tails))
-    return F.max(F.struct(sum(surprises.values()).alias("score"), worst.alias("worst"))).alias("verdict")
+    return F.max(F.struct(sum(surprises.values()).alias("score"), worst.alias("worst"))).alias("assessed")

@@ -17,7 +17,7 @@ SCORES = dict(zip(RISK_FIGURES, ("volatility_score", "return_score", "drawdown_s
 # the groups leave at most this share of the squared distances to the overall mean.
 MOST_MISPLACED, MOST_UNEXPLAINED = 0.02, 0.5
 
-_FIRST_ROUNDS = 20
+_FIRST_ITERATIONS = 20
 
 Centres = list[list[float]]
 
@@ -57,7 +57,7 @@ def _fit_centres(scored: DataFrame, count: int, seed: int) -> Centres:
     if len(few) <= count:
         return sorted(row.point for row in few)
     points = scored.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=_FIRST_ROUNDS, tol=1e-3).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=_FIRST_ITERATIONS, tol=1e-3).fit(points)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
         assigned = scored.withColumn("nearest", _nearest(centres))

@@ -273,9 +273,9 @@ def test_a_macro_fit_that_is_not_unique_is_null(spark, later_rate):
     assert_same_rows(fits, [(ticker, 259, *[None] * 5) for ticker in ("T0000", "T0001")])
 
 
-@pytest.mark.parametrize("first_rounds", [20, 0])
-def test_risk_groups_are_finished_however_they_start(spark, sample_dir, monkeypatch, first_rounds):
-    monkeypatch.setattr("quotemill.models.risk_groups._FIRST_ROUNDS", first_rounds)
+@pytest.mark.parametrize("iterations", [20, 0])
+def test_risk_groups_are_finished_however_they_start(spark, sample_dir, monkeypatch, iterations):
+    monkeypatch.setattr("quotemill.models.risk_groups._FIRST_ITERATIONS", iterations)
     risk = run_sql(sample_dir, statement("mart_risk")).to_pandas().set_index("ticker").iloc[:, -3:].dropna()
     groups = as_pandas(models.risk_profile_clusters(spark, sample_dir)).set_index("ticker")
     assert_same_rows(groups[SCORES].itertuples(), ((risk.rank(method="min") - 1) / len(risk)).itertuples())
