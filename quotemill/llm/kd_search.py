@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -95,10 +96,10 @@ def tree_search(
 ) -> DataFrame:
     """``search_tiles`` with a KD-tree for each shard."""
 
-    def searcher(block: np.ndarray, best: Best) -> Callable:
-        return lambda points, ids: search_tree(build_tree(points, leaf_rows), points, ids, block, best, measure)
+    def index(points: np.ndarray, ids: np.ndarray) -> Callable:
+        return partial(search_tree, build_tree(points, leaf_rows), points, ids, measure=measure)
 
-    return search_tiles(vectors, queries, searcher, k, tiling)
+    return search_tiles(vectors, queries, index, k, tiling)
 
 
 def build_tree(points: np.ndarray, leaf_rows: int, rows: np.ndarray | None = None) -> Node:

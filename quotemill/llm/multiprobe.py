@@ -9,7 +9,6 @@ of all tables are merged, and ranked by their exact distances.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,12 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import ranges
+from quotemill.llm.batches import ranges, run_starts
 from quotemill.llm.kd_search import MEASURES, tree_search
 from quotemill.llm.vector_tiles import QUERY_KEY, Best, Tiling, euclidean_distances, search_tiles, usable_vectors
 from quotemill.session import materialize, materialize_and_count
 
 _PAIRS_AT_ONCE = 1 << 16
+_HASHED_AT_ONCE = 4_096
 _WIDTH_STEP = 1.1
 
 
@@ -146,7 +146,7 @@ def approximate_neighbours(
     family: HashFamily,
     key: str = "vec_id",
     vector: str = "embedding",
-    tiling: Tiling = Tiling(block_rows=2_048, shard_rows=65_536),
+    tiling: Tiling = Tiling(shard_values=1 << 22),
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -158,12 +158,7 @@ def approximate_neighbours(
     query is answered once, and different vectors under one id are ranked separately. Other columns are ignored.
     """
     vectors, queries = (usable_vectors(rows, key, vector) for rows in (vectors, queries))
-
-    def searcher(block: np.ndarray, best: Best) -> Callable:
-        probes = family.probe_keys(block)
-        return lambda points, ids: search_buckets(family.bucket_keys(points), points, ids, block, probes, best)
-
-    found = materialize(search_tiles(vectors, queries, searcher, k, tiling))
+    found = materialize(search_tiles(vectors, queries, lambda *shard: HashTables(family, *shard).search, k, tiling))
     keyed = queries.selectExpr("*", "id AS query_id", "xxhash64(vector) AS query_hash")
     short, short_count = materialize_and_count(keyed.join(found.where(F.col("rank") == k), QUERY_KEY, "left_anti"))
     if short_count:
@@ -172,22 +167,31 @@ def approximate_neighbours(
     return found.select("query_id", "rank", "vec_id", F.col("cost").alias("score"))
 
 
-def search_buckets(
-    keys: np.ndarray, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, probes: np.ndarray, best: Best
-) -> int:
-    """Improve ``best`` by the points whose ``keys`` the queries probe. Returns how many distances that took."""
-    order = np.argsort(keys, axis=None)
-    holders = order // keys.shape[1]
-    buckets, starts, sizes = np.unique(keys.ravel()[order], return_index=True, return_counts=True)
-    step, measured = max(_PAIRS_AT_ONCE // len(points), 1), 0
-    for first in range(0, len(queries), step):
-        wanted = probes[first : first + step]
-        at = np.minimum(np.searchsorted(buckets, wanted), len(buckets) - 1)
-        askers, hits = np.nonzero(buckets[at] == wanted)
-        at = at[askers, hits]
-        is_candidate = np.zeros((len(wanted), len(points)), bool)
-        is_candidate[np.repeat(askers, sizes[at]), holders[ranges(starts[at], sizes[at])]] = True
-        askers, rows = np.nonzero(is_candidate)
-        best.offer(first + askers, ids[rows], euclidean_distances(queries[first + askers], points[rows]))
-        measured += len(rows)
-    return measured
+class HashTables:
+    """All tables of one shard, as one sorted array of the buckets that hold a point."""
+
+    def __init__(self, family: HashFamily, points: np.ndarray, ids: np.ndarray) -> None:
+        self.family, self.points, self.ids = family, points, ids
+        parts = np.array_split(points, 1 + len(points) // _HASHED_AT_ONCE)
+        keys = np.concatenate([family.bucket_keys(part) for part in parts]).ravel()
+        order = np.argsort(keys)
+        self._holders, self._starts = order // family.tables, run_starts(keys[order])
+        self._buckets, self._sizes = keys[order[self._starts]], np.diff(self._starts, append=len(keys))
+
+    def search(self, queries: np.ndarray, best: Best) -> int:
+        """Improve ``best`` by the points in the buckets that the queries probe. Returns how many there were."""
+        probes, step, measured = self.family.probe_keys(queries), max(_PAIRS_AT_ONCE // len(self.ids), 1), 0
+        for first in range(0, len(queries), step):
+            askers, rows = self._candidates(probes[first : first + step])
+            best.offer(first + askers, self.ids[rows], euclidean_distances(queries[first + askers], self.points[rows]))
+            measured += len(rows)
+        return measured
+
+    def _candidates(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a row of ``probes`` and a point that it finds, once however many tables find it."""
+        at = np.minimum(np.searchsorted(self._buckets, probes), len(self._buckets) - 1)
+        askers, hits = np.nonzero(self._buckets[at] == probes)
+        starts, sizes = self._starts[at[askers, hits]], self._sizes[at[askers, hits]]
+        is_candidate = np.zeros((len(probes), len(self.ids)), bool)
+        is_candidate[np.repeat(askers, sizes), self._holders[ranges(starts, sizes)]] = True
+        return np.nonzero(is_candidate)

@@ -23,15 +23,19 @@ QUERY_KEY = ["query_id", "query_hash"]
 
 _NO_ID = np.iinfo(np.int64).max
 _MOST_TASKS = 100_000
+_QUERIES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries a task holds, how many vectors it indexes at once, and how many it reads in all."""
+    """How many numbers a task holds for its queries and their results, indexes at once, and reads in all.
 
-    block_rows: int = 4_096
-    shard_rows: int = 16_384
-    lane_rows: int = 1_048_576
+    Each vector is copied once per block, so blocks are as large as memory comfortably allows.
+    """
+
+    block_values: int = 1 << 23
+    shard_values: int = 1 << 20
+    lane_values: int = 1 << 26
 
 
 class Best:
@@ -62,8 +66,8 @@ class Best:
         self.ids[touched], self.costs[touched] = ids[kept], costs[kept]
 
 
-# Given a block's query vectors and its results, this returns what to call with each shard's vectors and ids.
-Searcher = Callable[[np.ndarray, Best], Callable[[np.ndarray, np.ndarray], None]]
+# Given a shard's vectors and ids, this indexes them and returns what to call with some queries and their results.
+Indexer = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray, Best], object]]
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -73,7 +77,7 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
-def search_tiles(vectors: DataFrame, queries: DataFrame, searcher: Searcher, k: int, tiling: Tiling) -> DataFrame:
+def search_tiles(vectors: DataFrame, queries: DataFrame, indexer: Indexer, k: int, tiling: Tiling) -> DataFrame:
     """Each distinct query's ``k`` results of lowest ``cost``: ``query_id``, ``query_hash``, ``rank`` and ``vec_id``.
 
     Both frames come from ``usable_vectors``. A query meets only vectors of its own length and of another id.
@@ -81,8 +85,10 @@ def search_tiles(vectors: DataFrame, queries: DataFrame, searcher: Searcher, k:
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count() / tiling.block_rows), 1)
-    lanes = max(math.ceil(vectors.count() / tiling.lane_rows), math.ceil(cores / blocks))
+    query_values = queries.agg(F.sum(F.size("vector") + 2 * k)).first()[0] or 1
+    vector_values = vectors.agg(F.sum(F.size("vector"))).first()[0] or 1
+    blocks = math.ceil(query_values / tiling.block_values)
+    lanes = max(math.ceil(vector_values / tiling.lane_values), math.ceil(cores / blocks))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return rows.selectExpr(
@@ -100,7 +106,7 @@ def search_tiles(vectors: DataFrame, queries: DataFrame, searcher: Searcher, k:
         .repartitionById(min(blocks * lanes, _MOST_TASKS), F.expr(f"int(tile % {_MOST_TASKS})"))
         .sortWithinPartitions("tile", "length", "is_candidate")
         .mapInArrow(
-            lambda batches: _search_partition(batches, searcher, k, tiling.shard_rows),
+            lambda batches: _search_partition(batches, indexer, k, tiling.shard_values),
             "query_id long, query_hash long, vec_id long, cost double",
         )
     )
@@ -113,23 +119,24 @@ def euclidean_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _search_partition(
-    batches: Iterator[pa.RecordBatch], searcher: Searcher, k: int, shard_rows: int
+    batches: Iterator[pa.RecordBatch], indexer: Indexer, k: int, shard_values: int
 ) -> Iterator[pa.RecordBatch]:
-    for _, pieces in groupby(_uniform_pieces(batches), lambda piece: (piece["tile"][0], piece["length"][0])):
+    for (_, length), pieces in groupby(_uniform_pieces(batches), lambda piece: (piece["tile"][0], piece["length"][0])):
         sides = groupby(pieces, lambda piece: piece["is_candidate"][0].as_py())
         lacks_queries, query_pieces = next(sides)
         if lacks_queries:
             continue
-        block = pa.Table.from_batches(query_pieces)
-        best = Best(block["id"].to_numpy(), k)
-        search = searcher(_matrix(block), best)
+        block = [(part, Best(part["id"].to_numpy(), k)) for part in _parts(query_pieces, _QUERIES_AT_ONCE)]
         for _, candidate_pieces in sides:
-            for shard in _shards(candidate_pieces, shard_rows):
-                search(_matrix(shard), shard["id"].to_numpy())
-        queries, places = np.nonzero((best.ids != _NO_ID) | (best.costs < np.inf))
-        columns = [best.query_ids[queries], block["hash"].to_numpy()[queries]]
-        columns += [best.ids[queries, places], best.costs[queries, places]]
-        yield pa.record_batch(columns, [*QUERY_KEY, "vec_id", "cost"])
+            for shard in _parts(candidate_pieces, math.ceil(shard_values / length.as_py())):
+                search = indexer(_matrix(shard), shard["id"].to_numpy())
+                for part, best in block:
+                    search(_matrix(part), best)
+        for part, best in block:
+            queries, places = np.nonzero((best.ids != _NO_ID) | (best.costs < np.inf))
+            columns = [best.query_ids[queries], part["hash"].to_numpy()[queries]]
+            columns += [best.ids[queries, places], best.costs[queries, places]]
+            yield pa.record_batch(columns, [*QUERY_KEY, "vec_id", "cost"])
 
 
 def _uniform_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +148,7 @@ def _uniform_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch[start:end]
 
 
-def _shards(pieces: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def _parts(pieces: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for piece in pieces:
         table = pa.Table.from_batches([*waiting, piece])
