@@ -26,8 +26,10 @@ from quotemill.session import materialize, materialize_by_column
 FALSE_ALARM_RATE = 1e-7
 
 _TAIL_SHARE = 0.05
-# Prices may be rounded to this, and a price that barely moves must not make every tick look enormous.
-_TICK, _SMALLEST_TYPICAL_MOVE = 0.01, 0.002
+# Rounding may move a price by a cent, or by this share where a currency is quoted in whole units.
+_TICK, _RELATIVE_TICK = 0.01, 0.001
+# A price that barely moves must not make every tick look enormous.
+_SMALLEST_TYPICAL_MOVE = 0.002
 _LARGEST_ORDINARY_MOVE = 0.3
 # A holiday or a halt can leave a bar this many days from the nearest other.
 _ORDINARY_GAP_DAYS = 30
@@ -36,7 +38,7 @@ _BASELINE = ("usual_close", "usual_adjustment", "usual_volume", "days_alone", "t
 
 def _above(high: str, low: str) -> str:
     """By how many of the ticker's typical daily moves one price exceeds another, beyond rounding."""
-    return f"ln(try_divide({high}, {low} + {_TICK})) / typical_move"
+    return f"ln(try_divide({high}, {low} * {1 + _RELATIVE_TICK} + {_TICK})) / typical_move"
 
 
 def _apart(one: str, other: str) -> str:

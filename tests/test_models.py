@@ -488,6 +488,8 @@ def test_planted_bad_bars_are_found_and_a_split_is_not(spark, tmp_path):
 
     closes = {"AAA": walk(300), "SPLIT": walk(300, 2) * np.where(np.arange(300) < 150, 4, 1), "FLAT": np.full(300, 9.0)}
     rows = [normal(ticker, day, close) for ticker in closes for day, close in zip(days, closes[ticker])]
+    whole_units = zip(days, np.rint(500 * walk(300, 3)))
+    rows += [normal("WON", day, close) | {"adj_close": round(0.97 * close)} for day, close in whole_units]
     rows[10] = normal("AAA", days[10], closes["AAA"][10] * 10)
     rows[30] |= {"high": rows[30]["low"], "low": rows[30]["high"]}
     rows[50] |= {"volume": 1_000_000}
@@ -495,7 +497,7 @@ def test_planted_bad_bars_are_found_and_a_split_is_not(spark, tmp_path):
     rows[90] |= {"date": date(2099, 12, 31)}
     rows[112] |= {"date": days[112] + timedelta(days=1)}
     rows += [rows[130] | {"close": rows[130]["close"] * 1.03}, rows[150] | {"close": -1.0}, rows[10], rows[170]]
-    folder = input_folder(tmp_path, raw_daily_price=rows, raw_universe=[{"ticker": ticker} for ticker in closes])
+    folder = input_folder(tmp_path, raw_daily_price=rows, raw_universe=[{"ticker": one} for one in (*closes, "WON")])
 
     found = as_pandas(models.bad_bar_detector(spark, folder)).sort_values("rank")
     assert_same_rows(
