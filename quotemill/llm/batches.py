@@ -11,8 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Spark's batches can hold tens of megabytes, and working arrays are many times larger than their text.
-SLICE_BYTES = 1 << 20
+# Working arrays are many times larger than their text, so a batch is worked on in slices.
+BATCH_BYTES, SLICE_BYTES = 8 << 20, 1 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session whose Arrow batches are limited to ``BATCH_BYTES`` unless it has its own limit.
+
+    Spark's default suits narrow rows. Batches of whole documents reach it, and the JVM and Python then each hold
+    several copies of 64 MB per core, outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
 
 
 def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
@@ -38,7 +51,7 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column | str], compute: Call
             for part in slices(arrays[0]):
                 yield pa.StructArray.from_arrays(compute(*(array[part] for array in arrays)), names)
 
-    return with_fields(rows, F.arrow_udf(run, fields)(*inputs), names)
+    return with_fields(in_small_batches(rows), F.arrow_udf(run, fields)(*inputs), names)
 
 
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:

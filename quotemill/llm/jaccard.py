@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from quotemill.llm.batches import as_bytes, each_row, offsets_of, run_starts, slices, with_computed
+from quotemill.llm.batches import as_bytes, each_row, in_small_batches, offsets_of, run_starts, slices, with_computed
 from quotemill.llm.jaccard_bundles import (
     bundle_pairs,
     crowds,
@@ -135,7 +135,7 @@ def _grouped_rows(
     """
     if not 0 < threshold <= 1 or width < 1 or order_count < 1:
         raise ValueError("The threshold must lie in (0, 1], and the width and the number of orders must be positive")
-    texts = docs.select(_source(key, text), F.col(text).alias("text"))
+    texts = in_small_batches(docs).select(_source(key, text), F.col(text).alias("text"))
     multipliers = np.random.default_rng(0).integers(1 << 63, size=order_count, dtype=np.uint64) * 2 + 1
     with shuffles_released(docs.sparkSession):
         orders = _Orders(_commonness(texts, width), multipliers, Fraction(threshold).limit_denominator(1_000_000))

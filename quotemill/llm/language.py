@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_strings, offsets_of, slices, with_computed
+from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, slices, with_computed
 from quotemill.operators.groups import broadcast_if_small
 from quotemill.session import materialize
 
@@ -204,7 +204,8 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
                     yield pa.record_batch({**labels, "ngram": ngrams, "count": counts})
 
     return (
-        texts.mapInArrow(count, "language string, aside boolean, ngram long, count long")
+        in_small_batches(texts)
+        .mapInArrow(count, "language string, aside boolean, ngram long, count long")
         .groupBy("language", "ngram")
         .agg(F.sum("count").alias("count"), F.expr("sum(if(aside, 0, count)) AS fitting_count"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quotemill.llm.batches import each_row
+from quotemill.llm.batches import each_row, in_small_batches
 from quotemill.llm.page_template import LEAST_PAGES, Layout, deduce_layouts
 from quotemill.llm.page_tokens import TEXT_TAGS, Block, Element, Page, PageReader
 from quotemill.operators.groups import broadcast_if_small
@@ -46,7 +46,7 @@ def extract_main_text(
     Args:
         cohort_pages: About how many pages of a host, chosen by hash, are compared with each other.
     """
-    rows = pages.select(
+    rows = in_small_batches(pages).select(
         F.col(key).alias("page_id"),
         F.make_valid_utf8(url).alias("url"),
         F.make_valid_utf8(F.coalesce(html, F.lit(""))).alias("text"),

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_strings, offsets_of, ranges, slices, with_computed
+from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, ranges, slices, with_computed
 from quotemill.operators.groups import union_all
 from quotemill.session import materialize
 
@@ -93,7 +93,7 @@ def fit_toxicity(
         max_per_class: The sample takes at most this many toxic and this many other texts, chosen by hash.
         max_terms: How many of the terms that lean most towards toxic texts the model may use.
     """
-    sample = materialize(_labelled_sample(docs, labels, key, text, label, max_per_class))
+    sample = materialize(_labelled_sample(in_small_batches(docs), labels, key, text, label, max_per_class))
     terms = _telling_terms(sample, max_terms)
     rows = _training_rows(sample, terms, identity_terms).toArrow().sort_by([("id", "ascending"), ("kind", "ascending")])
     weights, bias = _minimise(rows, len(terms), pairing)
