@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, slices, with_computed
-from quotemill.operators.groups import broadcast_if_small
+from quotemill.operators.groups import broadcast_if_small, union_all
 from quotemill.session import materialize
 
 UNDETERMINED = "und"
@@ -34,6 +34,8 @@ _NOISY_LENGTH = 100
 # In bits per character. It counts as one more observation, so that a handful of texts cannot set a tight limit.
 _PRIOR_DEVIATION = 1.0
 
+# One order of one model. Each language has a final model, and one that has not seen the texts set aside.
+_LEVEL = ["is_final", "language", "length"]
 _RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean, n_symbols long"
 
 
@@ -50,6 +52,8 @@ class HashArray(NamedTuple):
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
@@ -94,8 +98,9 @@ def fit_language_models(
     Args:
         order: The length of the n-grams, from 2 to 8. Their symbols share 64 bits, so orders above 4 fold large
             alphabets.
-        max_ngrams: The size of all models together, and so of what leaves the cluster. A language with more n-grams
-            than its equal share leaves the rarest to its lower orders.
+        max_ngrams: The size of all models together; at most twice as many rows leave the cluster. All counts and
+            discounts come from all n-grams. An order of a language that has more than its equal share of them stores
+            the commonest, and leaves the probability of the others to the order below.
     """
     if not 2 <= order <= 8:
         raise ValueError(f"The order must be from 2 to 8, not {order}")
@@ -104,10 +109,11 @@ def fit_language_models(
         F.col(language).cast("string").alias("language"),
         (F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0).alias("aside"),
     ).where("language IS NOT NULL")
-    counts = _commonest(_ngram_counts(texts, order), max_ngrams).toArrow()
+    kept = _commonest(_all_orders(_ngram_counts(texts, order), order), max_ngrams // order).toArrow()
+    trial, final = (_estimate(kept.filter(pc.equal(kept["is_final"], side)), order) for side in (False, True))
 
-    # The texts set aside are scored by models that have not seen them. The final models then learn from all texts.
-    unseen = identify_language(texts.where("aside").select("text"), _estimate(counts, "fitting_count", order))
+    # The texts set aside are scored by models that have not seen them. The final models have learned from all texts.
+    unseen = identify_language(texts.where("aside").select("text"), trial)
     moments = (
         unseen.where("cross_entropy IS NOT NULL")
         .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {_NOISY_LENGTH})"))
@@ -118,7 +124,7 @@ def fit_language_models(
         name: (total / weight, ((squares - total**2 / weight + _PRIOR_DEVIATION**2) / count) ** 0.5)
         for name, count, weight, total, squares in moments.collect()
     }
-    return LanguageModels(order, _estimate(counts, "count", order).levels, calibration)
+    return LanguageModels(order, final.levels, calibration)
 
 
 def identify_language(
@@ -189,7 +195,7 @@ def _ngrams(texts: list[str], symbol_table: np.ndarray, order: int) -> tuple[np.
 
 
 def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each language's n-grams, with their ``count`` in all texts and in those that are not set aside."""
+    """Each language's n-grams, with their ``count`` in all texts if ``is_final``, else in those not set aside."""
     symbols = _symbol_table(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,45 +214,62 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
         .mapInArrow(count, "language string, aside boolean, ngram long, count long")
         .groupBy("language", "ngram")
         .agg(F.sum("count").alias("count"), F.expr("sum(if(aside, 0, count)) AS fitting_count"))
+        .selectExpr("language", "ngram", "stack(2, true, count, false, fitting_count) AS (is_final, count)")
+        .where("count > 0")
     )
 
 
-def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most ``max_ngrams`` rows. A histogram gives each language's lowest count, so no language is sorted."""
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every ``length``, each with the ``total`` of the counts in its context.
+
+    The highest order uses the counts themselves. Each lower one counts the distinct symbols seen before it. A context
+    has at most one row per symbol.
+    """
+    bits, levels = 64 // order, [materialize(counts).withColumn("length", F.lit(order))]
+    for length in range(order - 1, 0, -1):
+        suffixes = {"length": F.lit(length), "ngram": F.col("ngram").bitwiseAND(int(_mask(bits * length)))}
+        levels.append(levels[-1].withColumns(suffixes).groupBy(*_LEVEL, "ngram").count())
+    context = Window.partitionBy(*_LEVEL, F.shiftrightunsigned("ngram", bits))
+    return union_all(levels).withColumn("total", F.sum("count").over(context))
+
+
+def _commonest(counts: DataFrame, per_length: int) -> DataFrame:
+    """Each language's equal share of ``per_length`` n-grams, with the ``discount`` that all its n-grams suggest.
+
+    A histogram gives the lowest count that is kept, so no language is sorted.
+    """
     counts = materialize(counts)
     histogram = materialize(
-        counts.groupBy("language", F.floor(4 * F.log2("count")).alias("band")).agg(
-            F.count("*").alias("ngrams"), F.min("count").alias("lowest")
+        counts.groupBy(*_LEVEL, F.floor(4 * F.log2("count")).alias("band")).agg(
+            F.count("*").alias("ngrams"),
+            F.min("count").alias("lowest"),
+            F.expr("count_if(count = 1) AS once"),
+            F.expr("count_if(count = 2) AS twice"),
         )
     )
-    share = max_ngrams // max(histogram.select("language").distinct().count(), 1)
+    share = per_length // max(histogram.select("language").distinct().count(), 1)
+    fits = F.sum("ngrams").over(Window.partitionBy(*_LEVEL).orderBy(F.desc("band"))) <= share
+    once, twice = F.sum("once") + 1, F.sum("twice") + 1
     floors = (
-        histogram.withColumn("so_far", F.sum("ngrams").over(Window.partitionBy("language").orderBy(F.desc("band"))))
-        .where(F.col("so_far") <= share)
-        .groupBy("language")
-        .agg(F.min("lowest").alias("lowest"))
+        histogram.withColumn("lowest", F.when(fits, F.col("lowest")))
+        .groupBy(*_LEVEL)
+        .agg(F.min("lowest").alias("lowest"), (once / (once + 2 * twice)).alias("discount"))
     )
-    return counts.join(broadcast_if_small(floors), "language").where("count >= lowest").drop("lowest")
+    return counts.join(broadcast_if_small(floors), _LEVEL).where("count >= lowest").drop("lowest")
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    seen = counts.filter(pc.greater(counts[column], 0))
+def _estimate(kept: pa.Table, order: int) -> LanguageModels:
     levels = {}
-    for name in sorted(seen["language"].unique().to_pylist()):
-        own = seen.filter(pc.equal(seen["language"], name))
-        levels[name] = _kneser_ney(own["ngram"].to_numpy().view(np.uint64), own[column].to_numpy(), order)
+    for name in sorted(kept["language"].unique().to_pylist()):
+        own = kept.filter(pc.equal(kept["language"], name))
+        levels[name] = [_level(own.filter(pc.equal(own["length"], depth + 1)), 64 // order) for depth in range(order)]
     return LanguageModels(order, levels)
 
 
-def _kneser_ney(ngrams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
-    """The highest order uses the counts themselves. Each lower one counts the distinct symbols seen before it."""
-    bits, levels = 64 // order, []
-    for length in range(order, 0, -1):
-        once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
-        discount = once / (once + 2 * twice)
-        contexts, context_at, followers = np.unique(ngrams >> bits, return_inverse=True, return_counts=True)
-        totals = np.bincount(context_at, counts)
-        discounted = HashArray.of(ngrams, (counts - discount) / totals[context_at])
-        levels.append(Level(discounted, HashArray.of(contexts, discount * followers / totals)))
-        ngrams, counts = np.unique(ngrams & _mask(bits * (length - 1)), return_counts=True)
-    return levels[::-1]
+def _level(kept: pa.Table, bits: int) -> Level:
+    """A context leaves to the order below its n-grams' discounts, and the whole counts of those that were not kept."""
+    ngrams, counts, totals, discounts = (kept[name].to_numpy() for name in ("ngram", "count", "total", "discount"))
+    ngrams = ngrams.view(np.uint64)
+    contexts, first, context_at = np.unique(ngrams >> bits, return_index=True, return_inverse=True)
+    left_over = totals[first] - np.bincount(context_at, counts) + np.bincount(context_at, discounts)
+    return Level(HashArray.of(ngrams, (counts - discounts) / totals), HashArray.of(contexts, left_over / totals[first]))
