@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,15 +44,20 @@ class PieceVocabulary:
         texts = [b"" if model.is_control(at) else pieces[at].replace(_SPACE_MARK, " ").encode() for at in ids]
         steps: dict[int, int] = {}
         piece_at: dict[int, int] = {}
+        neighbours: set[tuple[int, int]] = set()
         for at in ids:
             if texts[at] and not (model.is_byte(at) or model.is_unknown(at) or model.is_unused(at)):
                 state = 0
                 for byte in texts[at]:
                     state = steps.setdefault(state << 8 | byte, len(steps) + 1)
                 piece_at[state] = at
+                neighbours.update(pairwise(texts[at]))
         # A trie: state i + 1 is reached by the i-th step, which is a state and a byte.
         self._steps = pd.Index(list(steps))
         self._piece_at = np.array([piece_at.get(state, -1) for state in range(len(steps) + 1)], np.int32)
+        # Whether two bytes never follow each other within a piece, or within a character.
+        self._stand_apart = np.array([divmod(pair, 256) not in neighbours for pair in range(1 << 16)])
+        self._stand_apart.reshape(256, 256)[:, 0x80:0xC0] = False
 
         for byte, at in enumerate(self.byte_ids):
             texts[at] = bytes([byte])
@@ -62,6 +68,16 @@ class PieceVocabulary:
         """The text as the model wants to see it, but with plain spaces."""
         return self._processor.normalize(text).replace(_SPACE_MARK.encode(), b" ") if text else b""
 
+    def word_bounds(self, joined: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        """Where normalized texts fall apart into words: the positions that no piece can reach across.
+
+        The vocabulary decides this, and not the spaces, so scripts that have none get short words too.
+        """
+        data, is_bound = np.frombuffer(joined, np.uint8), np.ones(len(joined) + 1, bool)
+        is_bound[1:-1] = self._stand_apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_bound[text_offsets] = True
+        return np.flatnonzero(is_bound)
+
     def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray):
         """For each length from 1: which ``starts`` begin a piece of that length within their room, and its id."""
         alive = np.flatnonzero(room)

@@ -22,7 +22,7 @@ from quotemill.llm.batches import as_bytes, distinct_parts, offsets_of, ranges,
 from quotemill.llm.piece_lattice import Lattice, PieceVocabulary
 
 _SAMPLE = "struct<ids: array<int>, log_probability: double, log_inclusion: double, lossless: boolean>"
-# The ways to leave a path are listed for this many edges at a time. Later ones are too unlikely to matter often.
+# The ways to leave a path are listed for this many forks at a time. Later ones are too unlikely to matter often.
 _STRETCH = 16
 
 
@@ -126,12 +126,12 @@ class _Search:
 
     def _split(self, score: float, path: np.ndarray, depth: int) -> None:
         """Divide the paths that leave ``path`` by where they do, with scores whose highest is ``score``."""
-        lattice, end = self.lattice, min(depth + _STRETCH, len(path))
-        chances = lattice.log_chance[path]
+        lattice, chances = self.lattice, self.lattice.log_chance[path]
+        forks = depth + np.flatnonzero(chances[depth:])[:_STRETCH]
+        nodes, end = lattice.source[path[forks]], forks[-1] + 1
         reached = np.append(0, np.cumsum(chances[:end]))
-        nodes = lattice.source[path[depth:end]]
         edges = ranges(lattice.first_edge[nodes], lattice.degree[nodes])
-        depths = np.repeat(np.arange(depth, end), lattice.degree[nodes])
+        depths = np.repeat(forks, lattice.degree[nodes])
         leaves = edges != path[depths]
         edges, depths = edges[leaves], depths[leaves]
         masses = reached[depths] + lattice.log_chance[edges]
@@ -156,11 +156,7 @@ def _search(vocabulary: PieceVocabulary, texts: list[bytes], seeds: np.ndarray,
     """
     normalized = [vocabulary.normalize(text) for text in texts]
     joined, text_offsets = b"".join(normalized), offsets_of([len(text) for text in normalized])
-    # Pieces hold spaces only at their start, so a word begins with the first space after another character.
-    is_bound = np.frombuffer(joined + b" ", np.uint8) == 0x20
-    is_bound[1:] &= ~is_bound[:-1]
-    is_bound[text_offsets] = True
-    bounds = np.flatnonzero(is_bound)
+    bounds = vocabulary.word_bounds(joined, text_offsets)
     numbers, words = distinct_parts(joined, bounds)
     lattice = Lattice(vocabulary, words, alpha)
     word_starts = np.split(lattice.word_starts[numbers], np.searchsorted(bounds, text_offsets[1:-1]))

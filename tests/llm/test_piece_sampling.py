@@ -83,6 +83,14 @@ def test_odd_texts_come_back_exactly(spark, vocabulary, library):
     assert Counter(row["doc_id"] for row in rows) == dict(enumerate([3, 3, 1, 3, 3, 3, 1]))
 
 
+def test_texts_without_spaces_fall_apart_into_short_words(spark, vocabulary):
+    text = "".join(chr(0x4E00 + at * 7 % 5_000) for at in range(300_000)) + "ending"
+    normalized = vocabulary.normalize(text.encode())
+    assert np.diff(vocabulary.word_bounds(normalized, np.array([0, len(normalized)]))).max() <= 12
+    (drawn,) = samples_of(documents(spark, [(1, text)]), vocabulary, k=3)
+    assert len({tuple(sample["ids"]) for sample in drawn if sample["lossless"]}) == 3
+
+
 def test_the_draw_depends_on_the_key_and_the_seed_alone(spark, vocabulary):
     rows = [(None, prose(50, 1)), (1, prose(50, 1)), (1, prose(50, 1)), *((at, prose(at, at)) for at in range(2, 40))]
     docs = documents(spark, rows).withColumn("segmentations", F.lit("old"))
@@ -99,15 +107,24 @@ def test_empty_texts_tables_and_the_space_mark(spark, vocabulary):
     assert samples_of(docs.limit(0), vocabulary) == []
 
 
-def test_a_unigram_model_gives_its_own_probabilities_and_unknown_piece(spark, tmp_path):
+def unigram_vocabulary(folder, chances: dict[str, float]) -> PieceVocabulary:
     schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     model = schema.ModelProto()
     model.pieces.add(piece="<unk>", type="UNKNOWN")
-    for piece, chance in {"▁": 0.4, "a": 0.3, "▁a": 0.2, "aa": 0.1}.items():
+    for piece, chance in chances.items():
         model.pieces.add(piece=piece, score=math.log(chance))
-    (tmp_path / "tiny.model").write_bytes(model.SerializeToString())
+    (folder / "tiny.model").write_bytes(model.SerializeToString())
+    return PieceVocabulary(str(folder / "tiny.model"))
+
 
-    tiny = PieceVocabulary(str(tmp_path / "tiny.model"))
+def test_a_piece_may_span_several_words(spark, tmp_path):
+    phrases = unigram_vocabulary(tmp_path, {"▁": 0.4, "a": 0.4, "a▁a": 0.2})
+    (drawn,) = samples_of(documents(spark, [(1, "a a")]), phrases, k=5)
+    assert {tuple(sample["ids"]) for sample in drawn} == {(1, 2, 1, 2), (1, 3)}
+
+
+def test_a_unigram_model_gives_its_own_probabilities_and_unknown_piece(spark, tmp_path):
+    tiny = unigram_vocabulary(tmp_path, {"▁": 0.4, "a": 0.3, "▁a": 0.2, "aa": 0.1})
     (drawn,) = samples_of(documents(spark, [(1, "aa語")]), tiny, k=5, alpha=1)
     weights = {(1, 2, 2, 0): 0.036, (3, 2, 0): 0.06, (1, 4, 0): 0.04}
     found = {tuple(sample["ids"]): math.exp(sample["log_probability"]) * 0.136 for sample in drawn}
