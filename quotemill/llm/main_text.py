@@ -17,20 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill.llm.batches import each_row, in_small_batches
-from quotemill.llm.page_template import LEAST_PAGES, Layout, deduce_layouts
-from quotemill.llm.page_tokens import TEXT_TAGS, Block, Element, Page, PageReader
+from quotemill.llm.page_template import LEAST_PAGES, deduce_layouts
+from quotemill.llm.page_tokens import Element, PageReader
+from quotemill.llm.page_view import PageView, Slot
 from quotemill.operators.groups import broadcast_if_small
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _COHORT_CHARS = 16 << 20
-# How much more a character counts towards being the article inside these elements, and less as template text.
-_EMPHASIS = {"article": 20.0, "main": 3.0}
-_TEMPLATE_WEIGHT = 0.02
-# What follows the headline is the article unless something else gets this many times its votes.
-_HEADLINE_ADVANTAGE = 4
-
-# A position in the template, and the role of the element there.
-Slot = tuple[int, int]
 
 
 def extract_main_text(
@@ -76,15 +69,18 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     """The article of each of some different pages of one host."""
     reader = PageReader()
     pages = [reader.read(html) for html in htmls]
-    views = list(map(_PageView, pages, deduce_layouts([page.tokens for page in pages])))
+    views = list(map(PageView, pages, deduce_layouts([page.tokens for page in pages])))
 
     menus, adverts = _menu_slots(views), _rotating_slots(views)
+    listings = {place for view in views for place in view.listing_places()}
     for view in views:
-        view.blocks = [block for block in view.blocks if view.slot(block) not in menus or block.element.tag == "h1"]
+        view.blocks = [block for block in view.blocks if view.slot(block) not in menus or block.is_heading]
+        view.records = {record for record in view.records if view.place(record) in listings}
         view.rotating_slots = adverts
 
     repeating = {place for view in views for place in view.repeating_places()}
-    weights = [view.container_weights(repeating) for view in views]
+    with_siblings = {role for view in views for role in view.roles_with_siblings()}
+    weights = [view.container_weights(repeating, with_siblings) for view in views]
     votes = Counter()
     for view, own in zip(views, weights):
         for container, weight in own.items():
@@ -103,7 +99,7 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     ]
 
 
-def _menu_slots(views: Iterable[_PageView]) -> set[Slot]:
+def _menu_slots(views: Iterable[PageView]) -> set[Slot]:
     """A slot that mostly holds links is a menu, even on a page where it does not, and the other way about."""
     link_surplus = Counter()
     for view in views:
@@ -112,7 +108,7 @@ def _menu_slots(views: Iterable[_PageView]) -> set[Slot]:
     return {slot for slot, surplus in link_surplus.items() if surplus > 0}
 
 
-def _rotating_slots(views: Iterable[_PageView]) -> set[Slot]:
+def _rotating_slots(views: Iterable[PageView]) -> set[Slot]:
     """The boxes that show a few texts in turn on many pages, as adverts do. They count as part of the template."""
     pages_by_text = defaultdict(Counter)
     for view in views:
@@ -135,92 +131,3 @@ def _bounded(rows: Iterable[dict]) -> Iterator[list[dict]]:
         cohort.append(row)
         chars += len(row["text"]) + 1_000
     yield cohort
-
-
-class _PageView:
-    """A page matched with its host's template. ``blocks`` are those that may still belong to the article."""
-
-    def __init__(self, page: Page, layout: Layout) -> None:
-        self.elements, self.layout = page.elements, layout
-        self.emphasis = self._emphasis(page)
-        self.blocks = [block for block in page.blocks if self.emphasis[block.element]]
-        self.rotating_slots: set[Slot] = set()
-
-    def slot(self, block: Block) -> Slot:
-        return self.layout.slots[block.position], block.element.role
-
-    def place(self, element: Element) -> Slot:
-        return self.layout.slots[element.start], element.role
-
-    def is_template(self, block: Block) -> bool:
-        return self.layout.is_template[block.position] or self.slot(block) in self.rotating_slots
-
-    def repeating_places(self) -> set[Slot]:
-        """The places that hold several like siblings: sections or paragraphs, whatever their tag.
-
-        Table cells, the body's children and bare wrappers are alike in name only, as the columns of a layout are.
-        """
-        wrappers = {element.parent for element in self.elements}
-        siblings = Counter(
-            (element.parent, self.place(element))
-            for element in self.elements[1:]
-            if element.label
-            or element.tag == "section"
-            or not (element in wrappers or element.parent.tag in ("html", "body", "tr"))
-        )
-        return {place for (_, place), count in siblings.items() if count > 1}
-
-    def container_weights(self, repeating: set[Slot]) -> Counter:
-        """How much text each element holds in its own paragraphs, lists and sections."""
-        container_of, weights = {}, Counter()
-        for element in self.elements:
-            is_part = element.tag in TEXT_TAGS or (element.tag != "article" and self.place(element) in repeating)
-            container_of[element] = container_of[element.parent] if is_part else element
-        for block in self.blocks:
-            weight = self.emphasis[block.element] * (_TEMPLATE_WEIGHT if self.is_template(block) else 1)
-            weights[container_of[block.element]] += weight * len(block.text)
-        return weights
-
-    def article(self, votes: Counter, weights: Counter) -> list[Block]:
-        """The blocks of the container that the cohort votes for, widened to its ``article`` or back to its headline."""
-        headlines = [own.position for own in self.blocks if own.element.tag == "h1" and not self.is_template(own)]
-        container = max(self.elements, key=lambda element: (votes.get(self.place(element), 0), weights.get(element, 0)))
-        if len(headlines) == 1:
-            enough = votes[self.place(container)] / _HEADLINE_ADVANTAGE
-            following = (own for own in weights if own.end > headlines[0] and votes[self.place(own)] >= enough)
-            container = next(following, container)
-
-        enclosing = container
-        while enclosing and enclosing.tag != "article":
-            enclosing = enclosing.parent
-        start, end = (enclosing or container).start, (enclosing or container).end
-        if not enclosing and container.parent:
-            start = min([start, *[at for at in headlines if container.parent.start < at < end][-1:]])
-        return [block for block in self.blocks if start <= block.position < end]
-
-    @staticmethod
-    def _emphasis(page: Page) -> dict[Element | None, float]:
-        """The weight of text in each element: 0 inside furniture, and more inside ``article`` and ``main``."""
-        # A form or a "with-sidebar" that wraps the main element, or a headline and most paragraphs, is no furniture.
-        paragraphs, holds = Counter(), {"main": set(), "h1": set()}
-        for block in page.blocks:
-            paragraphs[block.element] += len(block.text) - block.link_chars if block.element.tag == "p" else 0
-        for element in reversed(page.elements):
-            paragraphs[element.parent] += paragraphs[element]
-            for tag, holders in holds.items():
-                if element.tag == tag or element in holders:
-                    holders.add(element.parent)
-
-        emphasis, in_article_header = {None: 1.0}, {}
-        for element in page.elements:
-            inherited = emphasis[element.parent]
-            wraps = element in holds["main"] or (element in holds["h1"] and 2 * paragraphs[element] > paragraphs[None])
-            if element.tag == "h1" and element.parent in in_article_header:
-                emphasis[element] = in_article_header[element.parent]
-            elif not inherited or (element.is_furniture and not (wraps and element.tag != "header")):
-                emphasis[element] = 0.0
-                if inherited > 1:
-                    in_article_header[element] = inherited
-            else:
-                emphasis[element] = max(inherited, _EMPHASIS.get(element.tag, 0.0))
-        return emphasis

@@ -46,6 +46,8 @@ _FURNITURE_WORDS = re.compile(
     r"|share|sharing|social|cookies?|consent|gdpr|notices?|alert|modal|popup|dialog|newsletter|subscribe|signup|login"
     r"|search|comments?|reply|replies|discussion)\b"
 )
+# The parts of class names that tell an element's state or topic, and not what it is: "has-comments", "tag-search".
+_QUALIFIERS = re.compile(r"(?i)(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*+|(?<!\S)\S+-(?:open|enabled)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -70,6 +72,14 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.link_chars > len(self.text)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+
 
 @dataclass
 class Page:
@@ -127,6 +137,8 @@ class PageReader:
             while tag in _ENDED_BY.get(stack[-1].block.tag, ()):
                 close(stack[-1].block.tag)
             label, is_furniture, is_hidden = self._describe(tag, attributes)
+            # In a listing, a class such as "comment" only colours the text.
+            is_furniture &= not (tag == "span" and (open_tags["pre"] or open_tags["code"]))
             _, block, is_muted = stack[-1]
             if tag in _BLOCK_TAGS:
                 end_block()
@@ -162,14 +174,18 @@ class PageReader:
         if (tag, attributes) not in self._descriptions:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-            label = " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)).lower()
+            label, purpose = _words(names), _words(_QUALIFIERS.sub(" ", names))
             # A heading's id usually repeats its text, and says nothing about its purpose.
-            is_named = not re.fullmatch(r"h\d|body|main|html", tag) and _FURNITURE_WORDS.search(label)
+            is_named = not re.fullmatch(r"h\d|body|main|html", tag) and _FURNITURE_WORDS.search(purpose)
             is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())
             self._descriptions[tag, attributes] = label, bool(tag in _FURNITURE_TAGS or is_named), bool(is_hidden)
         return self._descriptions[tag, attributes]
 
 
+def _words(names: str) -> str:
+    return " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)).lower()
+
+
 def _decoded(text: str) -> str:
     """Decode character references. A number too long to be a code point stands for the replacement character."""
     return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
