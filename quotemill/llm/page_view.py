@@ -58,15 +58,14 @@ class PageView:
             for element in self.elements[1:]
             if element.label
             or element.tag == "section"
-            or not (element in wrappers or element.parent.tag in ("html", "body", "tr"))
+            or not (element in wrappers or _is_column(element))
         )
         return {place for (_, place), count in siblings.items() if count > 1}
 
     def roles_with_siblings(self) -> set[int]:
-        """The roles of the elements that are more than the only thing inside their parent."""
+        """The roles of the elements that are more than the only thing inside their parent, or are columns."""
         children = Counter(element.parent for element in self.elements)
-        tops = {own.role for own in self.elements if not own.parent or own.parent.tag in ("html", "body")}
-        return tops | {own.role for own in self.elements if children[own.parent] > 1}
+        return {element.role for element in self.elements if _is_column(element) or children[element.parent] > 1}
 
     def listing_places(self) -> set[Slot]:
         """The places that hold several records which begin alike: comments, or teasers for other pages."""
@@ -121,7 +120,7 @@ class PageView:
 
     def _continues(self, element: Element, container: Element) -> bool:
         """Whether the element is the container's sibling within a wrapper, and simply goes on with paragraphs."""
-        if element.parent is not container.parent or element.parent.tag in ("html", "body", "tr"):
+        if element.parent is not container.parent or _is_column(element):
             return False
         blocks = self._inside(element)
         first = blocks[0].element
@@ -201,6 +200,11 @@ class PageView:
         return emphasis
 
 
+def _is_column(element: Element) -> bool:
+    """Whether it is one of the areas that a page is laid out in: a table cell, or directly in the body."""
+    return not element.parent or element.parent.tag in ("html", "body", "tr")
+
+
 def _between(blocks: list[Block], start: int, end: int) -> list[Block]:
     first, last = (bisect_left(blocks, position, key=attrgetter("position")) for position in (start, end))
     return blocks[first:last]

@@ -39,6 +39,7 @@ def layouts(number: int) -> dict[str, tuple[str, list[str]]]:
         "semantic": f"<main><article>{h1}{body}</article><div id=comments>{comments}</div></main><aside>{side}</aside>",
         "columns": f"<div class=w><div class=b>{h1}{body}</div>{side}<div class=d>{comments}</div></div>",
         "table": f"<table><tr><td>{links}<td>{h1}{body}<td>{other}</table>",
+        "single cell": f"<div class=w><table><tr><td>{h1}{body}</table><div class=d>{bare_comments}</div></div>",
         "comments inside": f"<article>{h1}<div>{body}</div><div><h3>{number} comments</h3>{comments}</div></article>",
         "comments beside paragraphs": f"<div class=b>{h1}{body}<h3>Comments</h3>{comments}</div>",
         "captioned comments": f"<div class=b>{h1}{body}<div class=d><h3>Your views</h3>{bare_comments}</div></div>",
