@@ -27,15 +27,21 @@ UNDETERMINED = "und"
 _SPACE = 1
 # Multiplying by an odd number permutes the 64-bit integers, so no two n-grams share a hash.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# One labelled text in this many is set aside to calibrate the rejection.
+# To calibrate the rejection, each labelled text is scored by models that learned from the other folds.
 _CALIBRATION_FOLDS = 10
+# The final models leave out no fold.
+_NO_FOLD = -1
+# Folds are scored in the same pass while their models have no more n-grams than this together.
+_NGRAMS_PER_PASS = 1_000_000
+# A language with fewer calibration texts than this is held to the limit of all languages together.
+_LEAST_TEXTS = 10
 # At this many characters, chance adds as much variance to the cross-entropy as differences between texts do.
 _NOISY_LENGTH = 100
 # In bits per character. It counts as one more observation, so that a handful of texts cannot set a tight limit.
 _PRIOR_DEVIATION = 1.0
 
-# One order of one model. Each language has a final model, and one that has not seen the texts set aside.
-_LEVEL = ["is_final", "language", "length"]
+# One order of one model. Each language has a final model, and for each fold one that has not seen it.
+_LEVEL = ["left_out", "language", "length"]
 _RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean, n_symbols long"
 
 
@@ -86,11 +92,18 @@ class LanguageModels:
                 row += levels[depth].discounted.get(whole, 0.0)[whole_at]
         return result
 
+    def bits(self, ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each language a row: the bits that it needs for each text, given where the texts' n-grams start."""
+        encoded = pa.array(ngrams).dictionary_encode()
+        surprise = -np.log2(self.probabilities(encoded.dictionary.to_numpy()))
+        at = encoded.indices.to_numpy().astype(np.intp)
+        return np.array([np.add.reduceat(row[at], starts) for row in surprise])
+
 
 def fit_language_models(
     labelled: DataFrame, text: str = "text", language: str = "lang", order: int = 4, max_ngrams: int = 2_000_000
 ) -> LanguageModels:
-    """Learn a model of each language from all of its texts, and calibrate the rejection.
+    """Learn a model of each language from all of its texts, and calibrate the rejection by cross-validation.
 
     Rows with a null language, and texts without a letter, teach nothing. Repeated rows count each time. An empty
     table gives no models.
@@ -107,24 +120,17 @@ def fit_language_models(
     texts = labelled.select(
         F.col(text).alias("text"),
         F.col(language).cast("string").alias("language"),
-        (F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0).alias("aside"),
+        F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)).alias("fold"),
     ).where("language IS NOT NULL")
-    kept = _commonest(_all_orders(_ngram_counts(texts, order), order), max_ngrams // order).toArrow()
-    trial, final = (_estimate(kept.filter(pc.equal(kept["is_final"], side)), order) for side in (False, True))
-
-    # The texts set aside are scored by models that have not seen them. The final models have learned from all texts.
-    unseen = identify_language(texts.where("aside").select("text"), trial)
-    moments = (
-        unseen.where("cross_entropy IS NOT NULL")
-        .withColumn("weight", F.expr(f"n_symbols / (n_symbols + {_NOISY_LENGTH})"))
-        .groupBy("lang_pred")
-        .agg(F.count("*"), *(F.sum(F.col("weight") * F.pow("cross_entropy", power)) for power in range(3)))
-    )
-    calibration = {
-        name: (total / weight, ((squares - total**2 / weight + _PRIOR_DEVIATION**2) / count) ** 0.5)
-        for name, count, weight, total, squares in moments.collect()
-    }
-    return LanguageModels(order, final.levels, calibration)
+    kept = _commonest(_all_orders(_ngram_counts(texts, order), order), max_ngrams // order)
+    final = kept.where(F.col("left_out") == _NO_FOLD).toArrow()
+    models = _estimate(final, order)
+    if not models.levels:
+        return models
+
+    folds, at_once = range(_CALIBRATION_FOLDS), max(_NGRAMS_PER_PASS // len(final), 1)
+    unseen = pa.concat_tables(_held_out(texts, kept, folds[at : at + at_once], order) for at in folds[::at_once])
+    return LanguageModels(order, models.levels, _calibrate(unseen, _training_entropies(final, models)))
 
 
 def identify_language(
@@ -137,7 +143,7 @@ def identify_language(
     - ``score``: its probability among the learned languages.
     - ``rejected``: whether the text is too unlike even that language. By Cantelli's inequality, the limit rejects at
       most the share ``false_rejections`` of texts that resemble the calibration texts. It is wider for short texts,
-      and absent for a language that had no calibration text.
+      and a language with few texts borrows it from the others.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. Without any model all texts are ``und``,
     but those with a letter are not rejected, since nothing speaks against them. Each row is judged on its own.
@@ -152,10 +158,7 @@ def identify_language(
         scored = np.flatnonzero(lengths) if models.levels else np.array([], int)
         best, score, entropy = np.full(len(texts), -1), np.zeros(len(texts)), np.full(len(texts), np.nan)
         if len(scored):
-            encoded = pa.array(ngrams).dictionary_encode()
-            surprise = -np.log2(models.probabilities(encoded.dictionary.to_numpy()))
-            at, starts = encoded.indices.to_numpy().astype(np.intp), offsets_of(lengths)[scored]
-            bits = np.array([np.add.reduceat(row[at], starts) for row in surprise])
+            bits = models.bits(ngrams, offsets_of(lengths)[scored])
             best[scored], entropy[scored] = bits.argmin(0), bits.min(0) / lengths[scored]
             # Overlapping n-grams repeat each other's evidence, so it is divided by their length.
             score[scored] = 1 / np.exp2((bits.min(0) - bits) / models.order).sum(0)
@@ -195,12 +198,12 @@ def _ngrams(texts: list[str], symbol_table: np.ndarray, order: int) -> tuple[np.
 
 
 def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each language's n-grams, with their ``count`` in all texts if ``is_final``, else in those not set aside."""
+    """Each language's n-grams, with their ``count`` in the texts of all folds but the one ``left_out``."""
     symbols = _symbol_table(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in pa.table(batch).group_by(["language", "aside"], use_threads=False).aggregate([]).to_pylist():
+            for group in pa.table(batch).group_by(["language", "fold"], use_threads=False).aggregate([]).to_pylist():
                 chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
                 group_texts = batch["text"].filter(chosen)
                 for part in slices(group_texts):
@@ -209,12 +212,14 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
                     labels = {name: pa.repeat(value, len(ngrams)) for name, value in group.items()}
                     yield pa.record_batch({**labels, "ngram": ngrams, "count": counts})
 
+    sums = (F.expr(f"sum(if(fold = {fold}, 0, count))") for fold in range(_NO_FOLD, _CALIBRATION_FOLDS))
     return (
         in_small_batches(texts)
-        .mapInArrow(count, "language string, aside boolean, ngram long, count long")
+        .mapInArrow(count, "language string, fold long, ngram long, count long")
         .groupBy("language", "ngram")
-        .agg(F.sum("count").alias("count"), F.expr("sum(if(aside, 0, count)) AS fitting_count"))
-        .selectExpr("language", "ngram", "stack(2, true, count, false, fitting_count) AS (is_final, count)")
+        .agg(F.array(*sums).alias("counts"))
+        .selectExpr("language", "ngram", "posexplode(counts) AS (left_out, count)")
+        .withColumn("left_out", F.col("left_out") + _NO_FOLD)
         .where("count > 0")
     )
 
@@ -273,3 +278,65 @@ def _level(kept: pa.Table, bits: int) -> Level:
     contexts, first, context_at = np.unique(ngrams >> bits, return_index=True, return_inverse=True)
     left_over = totals[first] - np.bincount(context_at, counts) + np.bincount(context_at, discounts)
     return Level(HashArray.of(ngrams, (counts - discounts) / totals), HashArray.of(contexts, left_over / totals[first]))
+
+
+def _held_out(texts: DataFrame, kept: DataFrame, folds: range, order: int) -> pa.Table:
+    """A histogram of some folds' texts under the models that have not seen them: by language, length and entropy.
+
+    A text that another language wins says nothing about either, and would loosen the limit of a nearly flat model.
+    """
+    counts, symbols = kept.where(F.col("left_out").isin(*folds)).toArrow(), _symbol_table(order)
+    trials = {fold: _estimate(counts.filter(pc.equal(counts["left_out"], fold)), order) for fold in folds}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold, models in trials.items():
+                own = batch.filter(pc.equal(batch["fold"], fold))
+                for part in slices(own["text"]):
+                    ngrams, lengths = _ngrams(as_strings(own["text"][part]), symbols, order)
+                    if models.levels and len(scored := np.flatnonzero(lengths)):
+                        bits = models.bits(ngrams, offsets_of(lengths)[scored])
+                        labels, winners = own["language"][part].take(scored), np.array([*models.levels])[bits.argmin(0)]
+                        columns = [labels, winners, lengths[scored], bits.min(0)]
+                        yield pa.record_batch(columns, ["language", "winner", "length", "bits"])
+
+    return (
+        in_small_batches(texts.where(F.col("fold").isin(*folds)))
+        .mapInArrow(score, "language string, winner string, length long, bits double")
+        .where("winner = language")
+        .groupBy(
+            "language",
+            F.expr("pow(2, round(4 * log2(length)) / 4) AS length"),
+            F.expr("ceil(100 * bits / length) / 100D AS entropy"),
+        )
+        .count()
+        .toArrow()
+    )
+
+
+def _training_entropies(final: pa.Table, models: LanguageModels) -> dict[str, float]:
+    """Each language's cross-entropy on the stored n-grams of its own texts."""
+    entropies = {}
+    for name, levels in models.levels.items():
+        own = final.filter((pc.field("language") == name) & (pc.field("length") == models.order))
+        ngrams, counts = own["ngram"].to_numpy().view(np.uint64), own["count"].to_numpy()
+        surprise = -np.log2(LanguageModels(models.order, {name: levels}).probabilities(ngrams)[0])
+        entropies[name] = float(surprise @ counts / max(counts.sum(), 1))
+    return entropies
+
+
+def _calibrate(unseen: pa.Table, training: Mapping[str, float]) -> dict[str, tuple[float, float]]:
+    """Each language's calibration. One with few texts gets that of all, but no lower a centre than its own texts'."""
+    names, lengths, entropies, counts = (column.to_numpy() for column in unseen.columns)
+    weights = counts * lengths / (lengths + _NOISY_LENGTH)
+    residuals = np.zeros(len(entropies))
+    for name in set(names):
+        own = names == name
+        residuals[own] = entropies[own] - np.average(entropies[own], weights=weights[own])
+    calibration = {}
+    for name, least in training.items():
+        own = (names == name) | (counts[names == name].sum() < _LEAST_TEXTS)
+        centre = np.average(entropies[own], weights=weights[own]) if own.any() else least
+        squares = weights[own] @ residuals[own] ** 2 + _PRIOR_DEVIATION**2
+        calibration[name] = max(centre, least), (squares / max(counts[own].sum(), 1)) ** 0.5
+    return calibration
