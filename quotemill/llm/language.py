@@ -33,12 +33,12 @@ _CALIBRATION_FOLDS = 10
 _NO_FOLD = -1
 # Folds are scored in the same pass while their models have no more n-grams than this together.
 _NGRAMS_PER_PASS = 1_000_000
-# A language with fewer calibration texts than this is held to the limit of all languages together.
+# A language with fewer calibration texts than this takes its centre from all languages together.
 _LEAST_TEXTS = 10
 # At this many characters, chance adds as much variance to the cross-entropy as differences between texts do.
 _NOISY_LENGTH = 100
-# In bits per character. It counts as one more observation, so that a handful of texts cannot set a tight limit.
-_PRIOR_DEVIATION = 1.0
+# In bits per character. A text this near the centre is in the language, however alike the labelled texts are.
+_LEAST_MARGIN = 0.5
 
 # One order of one model. Each language has a final model, and for each fold one that has not seen it.
 _LEVEL = ["left_out", "language", "length"]
@@ -71,13 +71,41 @@ class Level(NamedTuple):
     backoff: HashArray
 
 
+class Histogram(NamedTuple):
+    """Values, and how many texts have each."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+    def quantile(self, share: float) -> float:
+        """The value that this share of further texts stays within: the highest if texts are too few, 0 without any."""
+        if not len(self.values):
+            return 0.0
+        order = np.argsort(self.values)
+        ranks = np.cumsum(self.counts[order])
+        return float(self.values[order][np.searchsorted(ranks, min(share * (ranks[-1] + 1), ranks[-1]))])
+
+
+class Calibration(NamedTuple):
+    """The median cross-entropy of a language's unseen texts, and their excess over it, scaled to that of long texts."""
+
+    centre: float
+    excess: Histogram
+    pooled_excess: Histogram
+
+    def margin(self, false_rejections: float) -> float:
+        """The excess that this share of texts passes. All languages stand in for one with too few texts to show it."""
+        has_enough = false_rejections * (self.excess.counts.sum() + 1) >= 1
+        return max((self.excess if has_enough else self.pooled_excess).quantile(1 - false_rejections), _LEAST_MARGIN)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """The levels of each language from unigrams up, and the mean and deviation of its unseen texts' cross-entropy."""
+    """The levels of each language from unigrams up, and how its unseen texts' cross-entropy is distributed."""
 
     order: int
     levels: Mapping[str, list[Level]]
-    calibration: Mapping[str, tuple[float, float]] = field(default_factory=dict)
+    calibration: Mapping[str, Calibration] = field(default_factory=dict)
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """For each language a row: how likely the last symbol of each packed n-gram is after the others."""
@@ -141,16 +169,17 @@ def identify_language(
     - ``lang_pred``: the language of lowest ``cross_entropy``, in bits for each of the ``n_symbols`` scored. A tie
       goes to the first name in alphabetical order.
     - ``score``: its probability among the learned languages.
-    - ``rejected``: whether the text is too unlike even that language. By Cantelli's inequality, the limit rejects at
-      most the share ``false_rejections`` of texts that resemble the calibration texts. It is wider for short texts,
-      and a language with few texts borrows it from the others.
+    - ``rejected``: whether the text is too unlike even that language. The limit is a quantile of the labelled
+      texts' held-out cross-entropies, which rejects about the share ``false_rejections`` of texts like them at most.
+      It lies at least half a bit above their median and is wider for short texts. A language with few texts borrows
+      it from the others.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. Without any model all texts are ``und``,
     but those with a letter are not rejected, since nothing speaks against them. Each row is judged on its own.
     """
     names = np.array([*models.levels, UNDETERMINED])
-    centre, deviation = np.array([models.calibration.get(name, (np.inf, 0.0)) for name in names]).T
-    margin = deviation * (1 / false_rejections - 1) ** 0.5
+    calibrations = [models.calibration[name] for name in models.levels]
+    centre, margin = np.array([*((own.centre, own.margin(false_rejections)) for own in calibrations), (np.inf, 0.0)]).T
     symbols = _symbol_table(models.order)
 
     def identify(texts: pa.Array) -> list:
@@ -162,12 +191,17 @@ def identify_language(
             best[scored], entropy[scored] = bits.argmin(0), bits.min(0) / lengths[scored]
             # Overlapping n-grams repeat each other's evidence, so it is divided by their length.
             score[scored] = 1 / np.exp2((bits.min(0) - bits) / models.order).sum(0)
-        limit = centre[best] + margin[best] * np.sqrt(1 + _NOISY_LENGTH / np.maximum(lengths, 1))
+        limit = centre[best] + margin[best] * _spread(lengths)
         return [names[best], score, pa.array(entropy, from_pandas=True), (lengths == 0) | (entropy > limit), lengths]
 
     return with_computed(docs, [text], identify, _RESULT)
 
 
+def _spread(lengths: np.ndarray) -> np.ndarray:
+    """How many times wider the cross-entropies of texts of these lengths scatter than those of very long ones."""
+    return np.sqrt(1 + _NOISY_LENGTH / np.maximum(lengths, 1))
+
+
 def _mask(bits: int) -> np.uint64:
     return np.uint64((1 << bits) - 1)
 
@@ -325,18 +359,17 @@ def _training_entropies(final: pa.Table, models: LanguageModels) -> dict[str, fl
     return entropies
 
 
-def _calibrate(unseen: pa.Table, training: Mapping[str, float]) -> dict[str, tuple[float, float]]:
+def _calibrate(unseen: pa.Table, training: Mapping[str, float]) -> dict[str, Calibration]:
     """Each language's calibration. One with few texts gets that of all, but no lower a centre than its own texts'."""
     names, lengths, entropies, counts = (column.to_numpy() for column in unseen.columns)
-    weights = counts * lengths / (lengths + _NOISY_LENGTH)
-    residuals = np.zeros(len(entropies))
-    for name in set(names):
-        own = names == name
-        residuals[own] = entropies[own] - np.average(entropies[own], weights=weights[own])
-    calibration = {}
-    for name, least in training.items():
-        own = (names == name) | (counts[names == name].sum() < _LEAST_TEXTS)
-        centre = np.average(entropies[own], weights=weights[own]) if own.any() else least
-        squares = weights[own] @ residuals[own] ** 2 + _PRIOR_DEVIATION**2
-        calibration[name] = max(centre, least), (squares / max(counts[own].sum(), 1)) ** 0.5
-    return calibration
+    members = {name: np.flatnonzero(names == name) for name in training}
+    overall, centres, excess = Histogram(entropies, counts).quantile(0.5), {}, np.zeros(len(counts))
+    for name, own in members.items():
+        has_enough = counts[own].sum() >= _LEAST_TEXTS
+        median = Histogram(entropies[own], counts[own]).quantile(0.5)
+        centres[name] = median if has_enough else max(overall, training[name])
+        excess[own] = (entropies[own] - median) / _spread(lengths[own])
+    pooled = Histogram(excess, counts)
+    return {
+        name: Calibration(centres[name], Histogram(excess[own], counts[own]), pooled) for name, own in members.items()
+    }
