@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, slices, with_computed
@@ -129,7 +129,7 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, text: str = "text", language: str = "lang", order: int = 4, max_ngrams: int = 2_000_000
+    labelled: DataFrame, text: str = "text", language: str = "lang", order: int = 4, max_ngrams: int | None = None
 ) -> LanguageModels:
     """Learn a model of each language from all of its texts, and calibrate the rejection by cross-validation.
 
@@ -139,9 +139,10 @@ def fit_language_models(
     Args:
         order: The length of the n-grams, from 2 to 8. Their symbols share 64 bits, so orders above 4 fold large
             alphabets.
-        max_ngrams: The size of all models together; at most twice as many rows leave the cluster. All counts and
-            discounts come from all n-grams. An order of a language that has more than its equal share of them stores
-            the commonest, and leaves the probability of the others to the order below.
+        max_ngrams: By default every n-gram is stored, and the models must fit in a task's memory. A number bounds
+            their size together, at the price of exactness. All counts and discounts still come from all n-grams. An
+            order of a language that has more than its share, with what smaller languages leave unused, stores the
+            commonest, and leaves the probability of the others to the order below.
     """
     if not 2 <= order <= 8:
         raise ValueError(f"The order must be from 2 to 8, not {order}")
@@ -150,7 +151,7 @@ def fit_language_models(
         F.col(language).cast("string").alias("language"),
         F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)).alias("fold"),
     ).where("language IS NOT NULL")
-    kept = _commonest(_all_orders(_ngram_counts(texts, order), order), max_ngrams // order)
+    kept = _discounted(_all_orders(_ngram_counts(texts, order), order), max_ngrams and max_ngrams // order)
     final = kept.where(F.col("left_out") == _NO_FOLD).toArrow()
     models = _estimate(final, order)
     if not models.levels:
@@ -272,8 +273,8 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     return union_all(levels).withColumn("total", F.sum("count").over(context))
 
 
-def _commonest(counts: DataFrame, per_length: int) -> DataFrame:
-    """Each language's equal share of ``per_length`` n-grams, with the ``discount`` that all its n-grams suggest.
+def _discounted(counts: DataFrame, per_length: int | None) -> DataFrame:
+    """Each language's n-grams, or its share of ``per_length``, with the ``discount`` that all of them suggest.
 
     A histogram gives the lowest count that is kept, so no language is sorted.
     """
@@ -286,8 +287,10 @@ def _commonest(counts: DataFrame, per_length: int) -> DataFrame:
             F.expr("count_if(count = 2) AS twice"),
         )
     )
-    share = per_length // max(histogram.select("language").distinct().count(), 1)
-    fits = F.sum("ngrams").over(Window.partitionBy(*_LEVEL).orderBy(F.desc("band"))) <= share
+    fits = F.lit(True)
+    if per_length is not None:
+        commonest_first = Window.partitionBy(*_LEVEL).orderBy(F.desc("band"))
+        fits = F.sum("ngrams").over(commonest_first) <= _share(histogram, per_length)
     once, twice = F.sum("once") + 1, F.sum("twice") + 1
     floors = (
         histogram.withColumn("lowest", F.when(fits, F.col("lowest")))
@@ -297,6 +300,16 @@ def _commonest(counts: DataFrame, per_length: int) -> DataFrame:
     return counts.join(broadcast_if_small(floors), _LEVEL).where("count >= lowest").drop("lowest")
 
 
+def _share(histogram: DataFrame, per_length: int) -> Column:
+    """How many n-grams of a row's ``length`` a language may store, once the smaller ones have taken what they need."""
+    sizes = histogram.where(F.col("left_out") == _NO_FOLD).groupBy(*_LEVEL).agg(F.sum("ngrams").alias("ngrams"))
+    share = F.lit(0)
+    for length, ascending in sizes.groupBy("length").agg(F.sort_array(F.collect_list("ngrams"))).collect():
+        offers = (per_length - offsets_of(ascending)[:-1]) // np.arange(len(ascending), 0, -1)
+        share = F.when(F.col("length") == length, int(offers.max())).otherwise(share)
+    return share
+
+
 def _estimate(kept: pa.Table, order: int) -> LanguageModels:
     levels = {}
     for name in sorted(kept["language"].unique().to_pylist()):
