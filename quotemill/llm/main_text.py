@@ -8,7 +8,8 @@ over all pages. So a page with a short article and long comments still yields th
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from copy import copy
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill.llm.batches import each_row, in_small_batches
 from quotemill.llm.page_template import LEAST_PAGES, deduce_layouts
-from quotemill.llm.page_tokens import Element, PageReader
+from quotemill.llm.page_tokens import Block, Element, PageReader
 from quotemill.llm.page_view import PageView, Slot
 from quotemill.operators.groups import broadcast_if_small
 
@@ -80,24 +81,78 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
 
     repeating = {place for view in views for place in view.repeating_places()}
     with_siblings = {role for view in views for role in view.roles_with_siblings()}
-    weights = [view.container_weights(repeating, with_siblings) for view in views]
-    votes = Counter()
-    for view, own in zip(views, weights):
-        for container, weight in own.items():
-            votes[view.place(container)] += weight
-    articles = [view.article(votes, own) for view, own in zip(views, weights)]
-
-    # Template text inside the article is a standing notice, unless it is most of it: then the pages are copies.
-    chars = Counter()
-    for view, blocks in zip(views, articles):
-        for block in blocks:
-            chars[view.is_template(block)] += len(block.text)
-    are_copies = chars[True] > chars[False]
+
+    def elect(voters: Sequence[PageView]) -> list[list[Block]]:
+        weights = [view.container_weights(repeating, with_siblings) for view in voters]
+        votes = Counter()
+        for view, own in zip(voters, weights):
+            for container, weight in own.items():
+                votes[view.place(container)] += weight
+        return [view.article(votes, own) for view, own in zip(voters, weights)]
+
+    articles = dict(zip(views, elect(views)))
+    outvoted = _outvoted_reprints(articles)
+    articles.update(zip(outvoted, elect(list(outvoted.values()))))
+
+    notices = _notices(articles)
     return [
-        "\n".join(block.text for block in blocks if are_copies or not view.is_template(block))
-        for view, blocks in zip(views, articles)
+        "\n".join(block.text for block in blocks if not (view.is_template(block) and block.text in notices))
+        for view, blocks in articles.items()
+    ]
+
+
+def _outvoted_reprints(articles: Mapping[PageView, list[Block]]) -> dict[PageView, PageView]:
+    """A second view of each page that was given what is no article on the usual pages, such as the comments.
+
+    A reprinted story in a wrapper of its own weighs as little as any template. In the second view it counts in full.
+    """
+    chosen = {view: set(map(view.slot, blocks)) for view, blocks in articles.items()}
+    taken = Counter(slot for slots in chosen.values() for slot in slots)
+    offered = Counter(slot for view in articles for slot in set(map(view.slot, view.blocks)))
+    common = [slot for slot, pages in taken.items() if pages >= LEAST_PAGES]
+    surest = max(common, key=lambda slot: (taken[slot] / offered[slot], taken[slot]), default=None)
+    usual = [view for view, slots in chosen.items() if surest in slots]
+    usual_texts = {block.text for view in usual for block in view.blocks if view.is_template(block)}
+    passed_over = {view.slot(block) for view in usual for block in view.blocks}.difference(*map(chosen.get, usual))
+
+    second_views = {}
+    for view, slots in chosen.items():
+        story = {block.text for block in view.blocks if view.is_template(block)} - usual_texts
+        if story and slots & passed_over:
+            second_views[view] = copy(view)
+            second_views[view].reprinted = story
+    return second_views
+
+
+def _notices(articles: Mapping[PageView, list[Block]]) -> set[str]:
+    """The template texts inside articles that are standing notices, and not a story that several pages reprint.
+
+    A page's template texts are a story if, on the pages that share most of them, they outweigh those pages' own text.
+    Otherwise the most widespread of them are notices, and the rest are weighed again.
+    """
+    pages = [
+        (
+            frozenset(block.text for block in blocks if view.is_template(block)),
+            sum(len(block.text) for block in blocks if not view.is_template(block)),
+        )
+        for view, blocks in articles.items()
     ]
 
+    def is_story(texts: frozenset[str]) -> bool:
+        whole = sum(map(len, texts))
+        surplus = [shared - own for others, own in pages if 2 * (shared := sum(map(len, texts & others))) > whole]
+        # Among the reprints on a minority of pages, a few with long additions do not speak for the others.
+        return sum(surplus) > 0 or len(surplus) < min(2 * sum(chars > 0 for chars in surplus), len(pages) / 2)
+
+    holders, notices = Counter(text for texts, _ in pages for text in texts), set()
+    for texts in {texts for texts, _ in pages}:
+        while texts and not is_story(texts):
+            most = max(holders[text] for text in texts)
+            widespread = {text for text in texts if holders[text] == most}
+            notices |= widespread
+            texts -= widespread
+    return notices
+
 
 def _menu_slots(views: Iterable[PageView]) -> set[Slot]:
     """A slot that mostly holds links is a menu, even on a page where it does not, and the other way about."""

@@ -37,6 +37,7 @@ class PageView:
         self.emphasis = self._emphasis()
         self.blocks = [block for block in page.blocks if self.emphasis[block.element]]
         self.rotating_slots: set[Slot] = set()
+        self.reprinted: set[str] = set()
 
     def slot(self, block: Block) -> Slot:
         return self.layout.slots[block.position], block.element.role
@@ -45,7 +46,8 @@ class PageView:
         return self.layout.slots[element.start], element.role
 
     def is_template(self, block: Block) -> bool:
-        return self.layout.is_template[block.position] or self.slot(block) in self.rotating_slots
+        is_repeated = self.layout.is_template[block.position] or self.slot(block) in self.rotating_slots
+        return is_repeated and block.text not in self.reprinted
 
     def repeating_places(self) -> set[Slot]:
         """The places that hold several like siblings: sections or paragraphs, whatever their tag.

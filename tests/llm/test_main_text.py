@@ -80,6 +80,22 @@ def test_text_that_pages_share_stays_if_it_is_their_article():
     assert main_texts(quoting) == [prose(30, at) + "\nTo be.\nOr not." * (at % 2) for at in range(10)]
 
 
+@pytest.mark.parametrize("reprints", [3, 10, 14, 20])
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("comment_words", [0, 60])
+def test_reprints_in_a_wrapper_of_their_own_keep_their_story(reprints, tag, comment_words):
+    pages, articles = [], []
+    for at in range(30):
+        seed, label = (0, " class=tag-storm") if at < reprints else (at, "")
+        title, first, second = prose(4, seed), prose(60, 100 + seed), prose(60, 200 + seed)
+        pages.append(
+            f"<body><div class=ad>{at}</div><{tag}{label}><h1>{title}</h1><p>{first}<p>{second}"
+            f"<p>Follow us everywhere.</{tag}><div class=k><p>{prose(comment_words, 300 + at)}</div></body>"
+        )
+        articles.append(f"{title}\n{first}\n{second}")
+    assert main_texts(pages) == articles
+
+
 @pytest.mark.parametrize(
     "markup, article",
     [
