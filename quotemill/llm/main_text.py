@@ -1,8 +1,8 @@
 """Extracting the article from web pages, by what the other pages of the same host reveal about their template.
 
-Spark deals each host's pages into cohorts of bounded size, so a host with a third of all pages is no larger a task
-than any other, and the pages are shuffled once. Within a cohort the template is deduced and its slots are weighed
-over all pages. So a page with a short article and long comments still yields the article.
+Spark deals each host's different pages into cohorts of a few dozen, so a host with a third of all pages is no
+larger a task than any other. Within a cohort the template is deduced and its slots are weighed over all pages. So a
+page with a short article and long comments still yields the article.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from copy import copy
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +22,14 @@ from quotemill.llm.batches import each_row, in_small_batches
 from quotemill.llm.page_template import LEAST_PAGES, deduce_layouts
 from quotemill.llm.page_tokens import Block, Element, PageReader
 from quotemill.llm.page_view import PageView, Slot
-from quotemill.operators.groups import broadcast_if_small
+from quotemill.operators.groups import broadcast_if_small, join_lookup, union_all
+from quotemill.session import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_COHORT_CHARS = 16 << 20
+# What the copies of a page have in common, and what the pages of a cohort do.
+_PAGE, _COHORT = ["host", "digest"], ["host", "cohort"]
+# Of a page with more copies than this only one goes to its cohort, and the others are joined to its article.
+_CROWD_COPIES = 64
 
 
 def extract_main_text(
@@ -38,35 +43,38 @@ def extract_main_text(
     columns are ignored.
 
     Args:
-        cohort_pages: About how many pages of a host, chosen by hash, are compared with each other.
+        cohort_pages: About how many different pages of a host, chosen by hash, are compared with each other. A task
+            holds that many parsed pages at once, however large they are.
     """
     rows = in_small_batches(pages).select(
         F.col(key).alias("page_id"),
         F.make_valid_utf8(url).alias("url"),
         F.make_valid_utf8(F.coalesce(html, F.lit(""))).alias("text"),
     )
-    schema, arrow_schema = rows.schema, to_arrow_schema(rows.schema)
-    rows = rows.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
-    large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, dealt in groupby(each_row(batches), lambda row: (row["host"], row["cohort"])):
-            for cohort in _bounded(dealt):
-                distinct = list(dict.fromkeys(row["text"] for row in cohort))
-                texts = dict(zip(distinct, main_texts(distinct)))
-                yield pa.RecordBatch.from_pylist([row | {"text": texts[row["text"]]} for row in cohort], arrow_schema)
-
-    return (
-        rows.join(broadcast_if_small(large_hosts), "host", "left")
-        .withColumn("cohort", F.expr("pmod(xxhash64(page_id, url, text), coalesce(cohorts, 1))"))
-        .drop("cohorts")
-        .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", F.xxhash64("text"))
-        .mapInArrow(extract, schema)
-    )
-
-
-def main_texts(htmls: Sequence[str]) -> list[str]:
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
+    rows = rows.withColumns({"host": host, "digest": F.unhex(F.sha2("text", 256))})
+    copies = materialize(rows.groupBy(*_PAGE).count())
+    cohorts = copies.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    large_hosts = broadcast_if_small(cohorts.where("cohorts > 1"))
+
+    def dealt(some: DataFrame) -> DataFrame:
+        cohort = F.expr("pmod(xxhash64(digest), coalesce(cohorts, 1))")
+        return some.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+
+    crowds = copies.where(F.col("count") > _CROWD_COPIES)
+    if crowds.isEmpty():
+        return _extracted(dealt(rows)).select("page_id", "url", "text")
+
+    marked = join_lookup(rows, crowds, _PAGE, "left")
+    few, crowded = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+    evidence = dealt(few.unionByName(crowded.drop("page_id", "url").distinct(), allowMissingColumns=True))
+    with_crowd = join_lookup(evidence, dealt(crowds).select(*_COHORT).distinct(), _COHORT)
+    shared = _extracted(with_crowd).where("count IS NOT NULL").select(*_PAGE, "text")
+    parts = _extracted(evidence).where("count IS NULL"), join_lookup(crowded.drop("text"), shared, _PAGE)
+    return union_all([part.select("page_id", "url", "text") for part in parts])
+
+
+def main_texts(htmls: Iterable[str]) -> list[str]:
     """The article of each of some different pages of one host."""
     reader = PageReader()
     pages = [reader.read(html) for html in htmls]
@@ -176,13 +184,21 @@ def _is_box(element: Element) -> bool:
     return element.tag == "div" or (element.tag == "p" and element.label != "")
 
 
-def _bounded(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """Split a cohort whose pages are so large, or so often repeated, that they should not be held at once."""
-    cohort, chars = [], 0
-    for row in rows:
-        if chars > _COHORT_CHARS:
-            yield cohort
-            cohort, chars = [], 0
-        cohort.append(row)
-        chars += len(row["text"]) + 1_000
-    yield cohort
+def _extracted(rows: DataFrame) -> DataFrame:
+    """The same rows with the article in place of the markup, which is let go as soon as it has been parsed."""
+    arrow_schema = to_arrow_schema(rows.schema)
+
+    def different_pages(cohort: Iterable[dict], seen: list[list[dict]]) -> Iterator[str]:
+        for markup, copies in groupby(cohort, itemgetter("text")):
+            seen.append([row | {"text": None} for row in copies])
+            yield markup
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, cohort in groupby(each_row(batches), itemgetter(*_COHORT)):
+            seen = []
+            texts = main_texts(different_pages(cohort, seen))
+            done = [row | {"text": text} for copies, text in zip(seen, texts) for row in copies]
+            for start in range(0, len(done), len(texts)):
+                yield pa.RecordBatch.from_pylist(done[start : start + len(texts)], arrow_schema)
+
+    return rows.repartition(*_COHORT).sortWithinPartitions(*_COHORT, "digest").mapInArrow(extract, rows.schema)

@@ -139,6 +139,15 @@ def test_a_large_host_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("padding, copies", [(3_000_000, 0), (0, 20_000)])
+def test_huge_pages_and_countless_copies_leave_no_page_without_its_template(spark, padding, copies):
+    cases = [(at, f"https://one.example/{at}", *unlabelled_page(at)) for at in range(1, 9)]
+    cases += [cases[0]] * copies
+    pages = small_frame(spark, [case[:3] for case in cases], "page_id long, url string, html string")
+    pages = pages.withColumn("html", F.concat("html", F.lit("<script>"), F.repeat(F.lit("x"), padding)))
+    assert_same_rows(extract_main_text(pages), [(key, url, text) for key, url, _, text in cases])
+
+
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     expected = []
     for row in sample_rows(sample_dir, "pages"):
