@@ -26,7 +26,7 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 
 # The alphabets of hexadecimal in both cases, base 32, 36 in both cases, 62 and 64, from the narrowest to the widest.
 _ALPHABETS = (
