@@ -32,7 +32,7 @@ _CALIBRATION_FOLDS = 10
 # The final models leave out no fold.
 _NO_FOLD = -1
 # Folds are scored in the same pass while their models have no more n-grams than this together.
-_NGRAMS_PER_PASS = 1_000_000
+_NGRAMS_PER_PASS = 4_000_000
 # A language with fewer calibration texts than this takes its centre from all languages together.
 _LEAST_TEXTS = 10
 # At this many characters, chance adds as much variance to the cross-entropy as differences between texts do.
@@ -42,6 +42,10 @@ _LEAST_MARGIN = 0.5
 
 # One order of one model. Each language has a final model, and for each fold one that has not seen it.
 _LEVEL = ["left_out", "language", "length"]
+# The counts of an n-gram in all those models share one row for as long as it is shuffled.
+_COUNTS = {fold: f"count_{fold - _NO_FOLD}" for fold in range(_NO_FOLD, _CALIBRATION_FOLDS)}
+# Each character takes several 64-bit words while it is counted or scored.
+_SLICE_BYTES = 256 << 10
 _RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean, n_symbols long"
 
 
@@ -233,7 +237,7 @@ def _ngrams(texts: list[str], symbol_table: np.ndarray, order: int) -> tuple[np.
 
 
 def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each language's n-grams, with their ``count`` in the texts of all folds but the one ``left_out``."""
+    """Each language's n-grams, with their counts in all texts and in all but each fold."""
     symbols = _symbol_table(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,36 +245,36 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
             for group in pa.table(batch).group_by(["language", "fold"], use_threads=False).aggregate([]).to_pylist():
                 chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
                 group_texts = batch["text"].filter(chosen)
-                for part in slices(group_texts):
+                for part in slices(group_texts, _SLICE_BYTES):
                     tally = pa.array(_ngrams(as_strings(group_texts[part]), symbols, order)[0].view(np.int64))
                     ngrams, counts = tally.value_counts().flatten()
                     labels = {name: pa.repeat(value, len(ngrams)) for name, value in group.items()}
                     yield pa.record_batch({**labels, "ngram": ngrams, "count": counts})
 
-    sums = (F.expr(f"sum(if(fold = {fold}, 0, count))") for fold in range(_NO_FOLD, _CALIBRATION_FOLDS))
-    return (
-        in_small_batches(texts)
-        .mapInArrow(count, "language string, fold long, ngram long, count long")
-        .groupBy("language", "ngram")
-        .agg(F.array(*sums).alias("counts"))
-        .selectExpr("language", "ngram", "posexplode(counts) AS (left_out, count)")
-        .withColumn("left_out", F.col("left_out") + _NO_FOLD)
-        .where("count > 0")
-    )
+    sums = (F.expr(f"sum(if(fold = {fold}, 0, count)) AS {name}") for fold, name in _COUNTS.items())
+    tallies = in_small_batches(texts).mapInArrow(count, "language string, fold long, ngram long, count long")
+    return tallies.groupBy("language", "ngram").agg(*sums)
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """The n-grams of every ``length``, each with the ``total`` of the counts in its context.
+    """The n-grams of every ``length`` and fold ``left_out``, each with its ``count`` and its context's ``total``.
 
     The highest order uses the counts themselves. Each lower one counts the distinct symbols seen before it. A context
     has at most one row per symbol.
     """
     bits, levels = 64 // order, [materialize(counts).withColumn("length", F.lit(order))]
+    predecessors = [F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS.values()]
     for length in range(order - 1, 0, -1):
         suffixes = {"length": F.lit(length), "ngram": F.col("ngram").bitwiseAND(int(_mask(bits * length)))}
-        levels.append(levels[-1].withColumns(suffixes).groupBy(*_LEVEL, "ngram").count())
-    context = Window.partitionBy(*_LEVEL, F.shiftrightunsigned("ngram", bits))
-    return union_all(levels).withColumn("total", F.sum("count").over(context))
+        levels.append(levels[-1].withColumns(suffixes).groupBy("language", "length", "ngram").agg(*predecessors))
+    context = Window.partitionBy("language", "length", F.shiftrightunsigned("ngram", bits))
+    totals = {f"total_{name}": F.sum(name).over(context) for name in _COUNTS.values()}
+    by_fold = ", ".join(f"{fold}, {name}, total_{name}" for fold, name in _COUNTS.items())
+    return (
+        materialize(union_all(levels).withColumns(totals))
+        .selectExpr("language", "length", "ngram", f"stack({len(_COUNTS)}, {by_fold}) AS (left_out, count, total)")
+        .where("count > 0")
+    )
 
 
 def _discounted(counts: DataFrame, per_length: int | None) -> DataFrame:
@@ -278,7 +282,6 @@ def _discounted(counts: DataFrame, per_length: int | None) -> DataFrame:
 
     A histogram gives the lowest count that is kept, so no language is sorted.
     """
-    counts = materialize(counts)
     histogram = materialize(
         counts.groupBy(*_LEVEL, F.floor(4 * F.log2("count")).alias("band")).agg(
             F.count("*").alias("ngrams"),
@@ -332,14 +335,16 @@ def _held_out(texts: DataFrame, kept: DataFrame, folds: range, order: int) -> pa
 
     A text that another language wins says nothing about either, and would loosen the limit of a nearly flat model.
     """
-    counts, symbols = kept.where(F.col("left_out").isin(*folds)).toArrow(), _symbol_table(order)
-    trials = {fold: _estimate(counts.filter(pc.equal(counts["left_out"], fold)), order) for fold in folds}
+    symbols = _symbol_table(order)
+    trials = texts.sparkSession.sparkContext.broadcast(
+        {fold: _estimate(kept.where(F.col("left_out") == fold).toArrow(), order) for fold in folds}
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, models in trials.items():
+            for fold, models in trials.value.items():
                 own = batch.filter(pc.equal(batch["fold"], fold))
-                for part in slices(own["text"]):
+                for part in slices(own["text"], _SLICE_BYTES):
                     ngrams, lengths = _ngrams(as_strings(own["text"][part]), symbols, order)
                     if models.levels and len(scored := np.flatnonzero(lengths)):
                         bits = models.bits(ngrams, offsets_of(lengths)[scored])
@@ -347,7 +352,7 @@ def _held_out(texts: DataFrame, kept: DataFrame, folds: range, order: int) -> pa
                         columns = [labels, winners, lengths[scored], bits.min(0)]
                         yield pa.record_batch(columns, ["language", "winner", "length", "bits"])
 
-    return (
+    histogram = (
         in_small_batches(texts.where(F.col("fold").isin(*folds)))
         .mapInArrow(score, "language string, winner string, length long, bits double")
         .where("winner = language")
@@ -359,6 +364,8 @@ def _held_out(texts: DataFrame, kept: DataFrame, folds: range, order: int) -> pa
         .count()
         .toArrow()
     )
+    trials.destroy()
+    return histogram
 
 
 def _training_entropies(final: pa.Table, models: LanguageModels) -> dict[str, float]:
