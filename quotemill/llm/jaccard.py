@@ -31,6 +31,8 @@ from quotemill.llm.jaccard_bundles import (
     crowds,
     hub_bundles,
     in_bundles,
+    matchable_nodes,
+    prefix_lengths,
     shared_postings,
     spokes,
     tile_seats,
@@ -56,14 +58,13 @@ class _Orders:
     multipliers: np.ndarray
     threshold: Fraction
 
-    def prefixes(self, shingles: np.ndarray) -> np.ndarray:
-        """For each order a row with the lowest sort keys of a set: one more than a partner of it may lack."""
-        size = len(shingles)
-        needed = -(-size * self.threshold.numerator // self.threshold.denominator)
+    def prefixes(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A set's lowest sort keys: enough for a quorum in the first order, and for one shared key in each other."""
+        short, long = prefix_lengths(len(shingles), self.threshold)
         keys = (shingles * self.multipliers[:, None]) >> 8
         keys |= (2 * self.commonness[shingles >> (64 - _SLOT_BITS)] + (shingles & 1)) << 56
         keys.sort(axis=1)
-        return keys[:, : size - needed + 1].astype(np.int64)
+        return keys[0, :long].astype(np.int64), keys[1:, :short].astype(np.int32)
 
 
 def jaccard_components(
@@ -91,7 +92,7 @@ def drop_near_duplicates(
     Null keys come last, and equal keys are decided by a hash of the text. Of a repeated row one copy stays. Null
     and wordless texts are in no group, and all stay.
     """
-    decisions = (
+    decisions = materialize(
         _grouped_rows(docs, key, text, width, threshold, orders, count_links=False)
         .where("n_links > 0")
         .groupBy("source", F.expr("source = leader AS leads"))
@@ -100,9 +101,10 @@ def drop_near_duplicates(
         .drop("count")
     )
     whole = docs.select(_source(key, text), F.struct("*").alias("columns"))
-    judged = whole.join(broadcast_if_small(decisions), "source", "left")
-    once = top_rows(judged.where("leads"), ["source"], [F.xxhash64(F.to_json("columns"))], 1)
-    return judged.where("leads IS NULL").select("columns.*").union(once.select("columns.*"))
+    repeated = whole.join(broadcast_if_small(decisions.where("leads")), "source", "left_semi")
+    once = top_rows(repeated, ["source"], [F.xxhash64(F.to_json("columns"))], 1)
+    untouched = whole.join(broadcast_if_small(decisions), "source", "left_anti")
+    return untouched.select("columns.*").union(once.select("columns.*"))
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -161,12 +163,15 @@ def _groups_of_sets(
         seats = materialize(_passing_all_orders(tile_seats(pairs, members), profiles, threshold))
         return materialize(_verified(seats.join(classes.drop("fingerprint"), "node"), texts, width, threshold))
 
-    hits = shared_postings(profiles.join(broadcast_if_small(classes.select("node")), "node", "left_semi"), threshold)
+    sets = profiles.where("size > 0").select("node", "size", "prefix")
+    repeats = broadcast_if_small(sets.select("node").join(classes, "node", "left_anti"))
+    matchable = broadcast_if_small(matchable_nodes(sets.join(repeats, "node", "left_anti"), threshold))
+    hits = shared_postings(materialize(sets.join(matchable, "node", "left_semi")), threshold)
     members, found = in_bundles(crowds(hits)), []
     if not count_links and not (hubs := hub_bundles(members)).isEmpty():
-        found.append(links_between(spokes(hits, members, hubs), members))
+        found.append(links_between(spokes(hits, members, hubs, threshold), members))
         members = in_bundles(with_connected_crowds(members, found[0]))
-    found = union_all([*found, links_between(bundle_pairs(hits, members), members)])
+    found = union_all([*found, links_between(bundle_pairs(hits, members, threshold), members)])
 
     components = connected_components(found.select("node", "root"))
     linked = materialize(
@@ -217,13 +222,13 @@ def _profiles(texts: DataFrame, width: int, orders: _Orders) -> DataFrame:
 
     def profile(batch: pa.Array) -> list:
         sets = [shingle_set(text, width) for text in as_bytes(batch)]
-        prefixes = [orders.prefixes(shingles) for shingles in sets]
-        offsets = offsets_of([prefix.shape[1] for prefix in prefixes]).astype(np.int32)
-        filters = [[row.astype(np.int32).tobytes() for row in prefix[1:]] for prefix in prefixes]
+        prefixes, others = zip(*map(orders.prefixes, sets))
+        offsets = offsets_of([len(prefix) for prefix in prefixes]).astype(np.int32)
+        filters = [[row.tobytes() for row in rows] for rows in others]
         return [
             pa.array(map(len, sets), pa.int64()),
             pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
-            pa.ListArray.from_arrays(offsets, np.concatenate([prefix[0] for prefix in prefixes])),
+            pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)),
             pa.array(filters, pa.list_(pa.binary())),
         ]
 

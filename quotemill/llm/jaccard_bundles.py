@@ -2,6 +2,9 @@
 
 A *node* is a distinct set. Nodes that share a widely held prefix token form a *crowd*, which is dealt into *bundles*
 of bounded size. Any other node is a crowd and a bundle of its own, under its own non-negative id.
+
+The first prefix is long enough that two similar sets share several of its tokens: the smaller set's *quorum*. Pairs
+that share a stray phrase grow with the square of the corpus, and the quorum rules them out before any set is moved.
 """
 
 from __future__ import annotations
@@ -21,22 +24,55 @@ CROWD = 8
 BUNDLE_SHINGLES, _LEAST_LOAD = 256_000, 1_000
 # A crowd of more bundles than this is worth comparing with just one of them first.
 LARGE_CROWD_BUNDLES = 4
+# A quorum is this many tokens, and one more for every so many that a partner may lack.
+_LEAST_QUORUM, _SPARE_PER_QUORUM = 4, 5
+
+
+def prefix_lengths(size: int, threshold: Fraction) -> tuple[int, int]:
+    """How many of a set's first tokens hold one that any given partner shares, and how many hold its quorum."""
+    needed = -(-size * threshold.numerator // threshold.denominator)
+    spare = size - needed
+    return spare + 1, spare + min(needed, _LEAST_QUORUM + spare // _SPARE_PER_QUORUM)
+
+
+def matchable_nodes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` of whose first prefix other nodes hold enough for a quorum with the smallest possible partner."""
+    spare = f"size(prefix) - {_quorum(_needed('size', threshold), threshold)} AS spare"
+    unshared = (
+        nodes.select("node", F.explode("prefix").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .selectExpr("node", "-1L AS spare")
+    )
+    left = nodes.selectExpr("node", spare).union(unshared).groupBy("node").agg(F.sum("spare").alias("spare"))
+    return left.where("spare >= 0").select("node")
 
 
 def shared_postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``token`` of a node's first prefix that has several ``holders``."""
+    """Each ``token`` of a node's first prefix that has several ``holders``.
+
+    It ``is_early`` if it can be the first token that the node shares with a partner.
+    """
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     shared = materialize(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     # If this token is the first that two sets share, the rest of the set limits how large the other may be.
     reach = f"(size - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size AS reach"
-    return materialize(postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach))
+    is_early = f"size - place >= {_needed('size', threshold)} AS is_early"
+    return materialize(postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach, is_early))
 
 
 def crowds(hits: DataFrame) -> DataFrame:
-    """Each node's ``crowd``: that of its most widely held token, if enough nodes hold it."""
-    anchored = hits.groupBy("node", "size").agg(F.max(F.struct("holders", "token")).alias("anchor"))
+    """Each node's ``crowd``: that of its most widely held early token, if enough nodes hold it.
+
+    ``common_tokens`` counts all of its tokens that so many hold.
+    """
+    anchored = hits.groupBy("node", "size").agg(
+        F.max(F.when(F.col("is_early"), F.struct("holders", "token"))).alias("anchor"),
+        F.count_if(F.col("holders") > CROWD).alias("common_tokens"),
+    )
     crowd = f"if(anchor.holders > {CROWD}, {_negative_id('anchor.token')}, node) AS crowd"
-    return anchored.selectExpr("node", "size", crowd, "false AS is_connected")
+    return anchored.selectExpr("node", "size", "common_tokens", crowd, "false AS is_connected")
 
 
 def with_connected_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -46,6 +82,7 @@ def with_connected_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(groups, "node", "left").selectExpr(
         "node",
         "size",
+        "common_tokens",
         f"if(component IS NULL, crowd, {_negative_id('component', 'true')}) AS crowd",
         "component IS NOT NULL AS is_connected",
     )
@@ -60,9 +97,10 @@ def in_bundles(nodes: DataFrame) -> DataFrame:
     return nodes.join(sizes, "crowd", "left").withColumn("bundle", F.expr(bundle))
 
 
-def bundle_pairs(hits: DataFrame, members: DataFrame) -> DataFrame:
+def bundle_pairs(hits: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of bundles, ``left`` and ``right``, that may hold a link which is still of interest."""
-    pairs, bundles = _crowd_pairs(hits, members), broadcast_if_small(members.select("crowd", "bundle").distinct())
+    pairs = _crowd_pairs(hits, members, threshold)
+    bundles = broadcast_if_small(members.select("crowd", "bundle").distinct())
     for side in ("left", "right"):
         pairs = pairs.join(bundles.toDF(f"{side}_crowd", side), f"{side}_crowd")
     return materialize(pairs.where("left_crowd != right_crowd OR left >= right").select("left", "right"))
@@ -73,11 +111,11 @@ def hub_bundles(members: DataFrame) -> DataFrame:
     return materialize(members.where(F.col("parts") > LARGE_CROWD_BUNDLES).groupBy("crowd").agg(F.min("bundle")))
 
 
-def spokes(hits: DataFrame, members: DataFrame, hubs: DataFrame) -> DataFrame:
+def spokes(hits: DataFrame, members: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
     """Only the pairs that have a hub on the ``right``. Their number is linear, yet they connect most near copies."""
     both_ways = "stack(2, left_crowd, right_crowd, right_crowd, left_crowd) AS (left_crowd, right_crowd)"
     return materialize(
-        _crowd_pairs(hits, members)
+        _crowd_pairs(hits, members, threshold)
         .selectExpr(both_ways)
         .join(hubs.toDF("right_crowd", "right"), "right_crowd")
         .join(members.selectExpr("crowd AS left_crowd", "bundle AS left").distinct(), "left_crowd")
@@ -97,21 +135,44 @@ def tile_seats(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return hosts.union(guests).join(members, "bundle").select("tile", "is_guest", "node")
 
 
-def _crowd_pairs(hits: DataFrame, members: DataFrame) -> DataFrame:
-    """The crowds that share a token early enough in their prefixes, and each unconnected one with itself."""
+def _crowd_pairs(hits: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The crowds that share a quorum of tokens, one of them early enough, and each unconnected one with itself.
+
+    Lone nodes are not paired on their common tokens, which would list all pairs of them. Those count as shared.
+    """
+    members_by_node = members.selectExpr("node", "crowd", "if(crowd < 0, 0, common_tokens) AS granted")
     index = materialize(
-        hits.join(broadcast_if_small(members.select("node", "crowd")), "node")
-        .groupBy("token", "crowd")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        hits.join(broadcast_if_small(members_by_node), "node")
+        .where(f"crowd < 0 OR holders <= {CROWD}")
+        .groupBy("token", "crowd", "granted")
+        .agg(F.min("size").alias("size"), F.max("size").alias("largest"), F.max("reach").alias("reach"))
     )
     across = (
         index.alias("a")
         .join(index.alias("b"), "token")
-        .where("a.crowd > b.crowd AND a.size <= b.reach AND b.size <= a.reach")
-        .selectExpr("a.crowd AS left_crowd", "b.crowd AS right_crowd")
+        .where("a.crowd > b.crowd")
+        .where(f"a.largest >= {_needed('b.size', threshold)} AND b.largest >= {_needed('a.size', threshold)}")
+        .groupBy(F.col("a.crowd").alias("left_crowd"), F.col("b.crowd").alias("right_crowd"))
+        .agg(
+            F.expr("any(a.size <= b.reach AND b.size <= a.reach) AS meet_early"),
+            F.expr(f"count(*) >= min({_quorum('least(a.size, b.size)', threshold)} - a.granted - b.granted) AS agree"),
+        )
+        .where("meet_early AND agree")
+        .select("left_crowd", "right_crowd")
     )
     return across.union(members.where("crowd < 0 AND NOT is_connected").select("crowd", "crowd")).distinct()
 
 
+def _needed(size: str, threshold: Fraction) -> str:
+    """SQL for the fewest tokens that a set shares with a partner, which is also the smallest partner's size."""
+    return f"(({size} * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator})"
+
+
+def _quorum(size: str, threshold: Fraction) -> str:
+    """SQL for the quorum that ``prefix_lengths`` makes room for. It never falls as the size grows."""
+    needed = _needed(size, threshold)
+    return f"least({needed}, {_LEAST_QUORUM} + ({size} - {needed}) div {_SPARE_PER_QUORUM})"
+
+
 def _negative_id(*columns: str) -> str:
     return f"xxhash64({', '.join(columns)}) | shiftleft(1L, 63)"

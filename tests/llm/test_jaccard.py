@@ -85,6 +85,40 @@ def test_large_crowds_give_the_same_groups_without_comparing_all_their_bundles(s
     assert 20 < sum(within_large_crowds) <= len(rows) / 8
 
 
+def test_texts_that_only_share_phrases_are_not_brought_together(spark, monkeypatch):
+    def counting_seats(pairs, members, seats=jaccard.tile_seats):
+        seated.append(seats(pairs, members).count())
+        return seats(pairs, members)
+
+    seated = []
+    monkeypatch.setattr(jaccard, "tile_seats", counting_seats)
+    # As in a large corpus, where the holders of a phrase lie too far apart for it to be counted as common.
+    monkeypatch.setattr(jaccard, "_COUNTING_BYTES", 1)
+    words = [[f"own{text}word{at}" for at in range(300)] for text in range(40)]
+    for a, b in combinations(range(40), 2):
+        for text in (a, b):
+            words[text] += [f"phrase{a}and{b}word{at}" for at in range(12)]
+    texts = [" ".join(own) for own in words]
+    rows = list(enumerate(texts + [text + " again" for text in texts[:20]]))
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), zip(range(40)))
+    assert sum(seated) == 40
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
+def test_sets_whose_rarest_words_all_differ_still_link(spark, threshold):
+    def text(group: int, shared: int, member: int, own: int) -> str:
+        return " ".join([f"g{group}w{at}" for at in range(shared)] + [f"g{group}m{member}w{at}" for at in range(own)])
+
+    texts = []
+    for group, shared in enumerate([*range(1, 30), 40, 100, 400] * 3):
+        spare = int(shared / Fraction(threshold)) - shared
+        owns = [(0, spare), (spare // 2, spare - spare // 2), (0, *[spare] * 10, spare + 1)][group // 32]
+        texts += [text(group, shared, member, own) for member, own in enumerate(owns)]
+    rows = list(enumerate(texts))
+    result = jaccard_components(documents(spark, rows), width=1, threshold=float(threshold))
+    assert_same_rows(result, by_all_pairs(rows, 1, threshold))
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{at}" for at in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[:18]))]
