@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.schemas import ddl
 
+# A recurrence works on matrices of at most this many cells, where a series counts as at least the second number.
+MATRIX_CELLS, _LEAST_STEPS = 1 << 17, 64
+
 
 def by_date(*keys: str) -> WindowSpec:
     """Each entity's rows in date order."""
@@ -53,25 +59,53 @@ def scan_prices(
 ) -> DataFrame:
     """Run a recurrence, which no window frame can express, over each ticker's non-null prices.
 
-    ``recurrence`` gets a matrix with one column per ticker of an Arrow batch and one row per step, padded at the
-    bottom with NaN, so that a step advances all those tickers at once. It returns a like matrix for each output.
-    The result has one row per ticker and date, with null in place of NaN.
+    ``recurrence`` gets a matrix with one column for each of some tickers and one row per step, padded at the bottom
+    with NaN, so that a step advances all those tickers at once. It returns a like matrix for each output. A task
+    holds one bounded matrix at a time, however many tickers it has. The result has one row per ticker and date,
+    with null in place of NaN.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, lengths = flat_values(batch["price"])
-            filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+        for group in _matrix_loads(_each_series(batches)):
+            rows, lengths = pa.concat_tables(group), np.array([len(series) for series in group])
+            filled = np.arange(lengths.max()) < lengths[:, None]
             matrix = np.full(filled.shape[::-1], np.nan)
-            matrix.T[filled] = values
+            matrix.T[filled] = rows["price"].to_numpy()
             results = recurrence(matrix)
             yield pa.record_batch(
                 {
-                    "ticker": batch["ticker"].take(np.repeat(np.arange(len(lengths)), lengths)),
-                    "full_date": batch["full_date"].flatten(),
+                    **{name: rows[name].combine_chunks() for name in ("ticker", "full_date")},
                     **{name: pa.array(results[name].T[filled], from_pandas=True) for name in outputs},
                 }
             )
 
     schema = ddl({"ticker": "string", "full_date": "date", **dict.fromkeys(outputs, "double")})
-    return pack_series(prices.where("price IS NOT NULL"), ["price"]).mapInArrow(scan, schema)
+    known = prices.where("price IS NOT NULL").select("ticker", "full_date", "price")
+    return known.repartition("ticker").sortWithinPartitions(*known.columns).mapInArrow(scan, schema)
+
+
+def _each_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows of one ticker after another, from batches that are sorted by ticker and may end anywhere."""
+
+    def pieces() -> Iterator[tuple[str | None, pa.RecordBatch]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["ticker"])
+            ends = runs.run_ends.to_pylist()
+            for ticker, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield ticker, batch[start:end]
+
+    for _, own in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in own])
+
+
+def _matrix_loads(all_series: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
+    """Groups of whole series that fit ``MATRIX_CELLS`` with their padding. A longer series is a group of its own."""
+    group, steps = [], _LEAST_STEPS
+    for series in all_series:
+        if group and (len(group) + 1) * max(steps, len(series)) > MATRIX_CELLS:
+            yield group
+            group, steps = [], _LEAST_STEPS
+        group.append(series)
+        steps = max(steps, len(series))
+    if group:
+        yield group

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs.star import checked_indicator_dimension, checked_symbol_dimension
 from quotemill.operators import dimensions, facts, macro, performance, risk, technical
+from quotemill.operators.series import scan_prices
 from quotemill.schemas import INDICATOR_CATALOG, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, RAW_UNIVERSE
 from quotemill.session import small_frame
 from quotemill.settings import DateRange
@@ -179,3 +181,16 @@ def test_relative_strength_at_its_limits(spark):
     series = {"UP": range(16), "DOWN": range(0, -16, -1), "FLAT": [None, *[3] * 16], "SHORT": range(14)}
     values = technical.relative_strength(series_frame(spark, "price", series)).dropna().select("ticker", "rsi")
     assert_same_rows(values, [("UP", 100.0), ("DOWN", 0.0), ("FLAT", 50.0)] * 2)
+
+
+def test_a_recurrence_gets_whole_series_in_matrices_of_bounded_size(spark):
+    def running_total(price):
+        return {"total": price.cumsum(axis=0), "cells": np.full_like(price, price.size)}
+
+    tickers = spark.range(1_000).selectExpr("string(nullif(id, 7)) AS ticker", "if(id = 500, 12000, 30) AS days")
+    steps = tickers.selectExpr("ticker", "explode(sequence(1, days)) AS step")
+    prices = steps.selectExpr("ticker", "date_from_unix_date(step) AS full_date", "1D AS price")
+    scanned = scan_prices(prices, running_total, ["total", "cells"])
+    rows, right, cells = scanned.selectExpr("count(*)", "count_if(total = unix_date(full_date))", "max(cells)").first()
+    assert rows == right == 12_000 + 999 * 30
+    assert cells < 200_000
