@@ -194,3 +194,16 @@ def test_a_recurrence_gets_whole_series_in_matrices_of_bounded_size(spark):
     rows, right, cells = scanned.selectExpr("count(*)", "count_if(total = unix_date(full_date))", "max(cells)").first()
     assert rows == right == 12_000 + 999 * 30
     assert cells < 200_000
+
+
+def test_convergence_divergence_holds_few_tickers_at_once(spark, monkeypatch):
+    def bounded(values, weight, smoothed=technical._smoothed):
+        if values.size > 200_000:
+            raise MemoryError(f"{values.size} prices at once")
+        return smoothed(values, weight)
+
+    monkeypatch.setattr(technical, "_smoothed", bounded)
+    tickers = spark.range(2_000).selectExpr("id", "explode(sequence(1, if(id % 500 = 0, 2000, 5))) AS step")
+    prices = tickers.selectExpr("string(id) AS ticker", "date_from_unix_date(step) AS full_date", "double(id) AS price")
+    steady = technical.convergence_divergence(prices).where("ema_26 = double(ticker) AND macd = 0 AND histogram = 0")
+    assert steady.count() == 4 * 2_000 + 1_996 * 5
