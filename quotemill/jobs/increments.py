@@ -55,6 +55,8 @@ ADMISSIONS = Table("admissions", dict(full_date="date", ticker="string", indicat
 
 # Calendar days that hold the longest horizon's rows even over holidays.
 _LOOK_BACK_DAYS = 45
+# Bars are shuffled narrow and sorted wide, with their returns, so Spark's sizing by shuffled bytes overfills a task.
+_RETURNS_PER_TASK = 1_500_000
 
 
 def new_bars(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> DataFrame:
@@ -176,8 +178,12 @@ def observation_changes(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
 
 def store_performance(warehouse: Warehouse) -> None:
     """Replace the stored copy of the performance mart by the returns of the whole price fact."""
-    returns = with_returns(named_bars(warehouse), "symbol_key").withColumn("first_price", _first_price_read())
-    warehouse.replace(STORED_PERFORMANCE, returns.withColumnRenamed("price", "adj_close_used"))
+    bars = stored_bars(warehouse)
+    if (tasks := bars.count() // _RETURNS_PER_TASK) > warehouse.spark.sparkContext.defaultParallelism:
+        bars = bars.repartition(tasks, "symbol_key")
+    returns = with_returns(bars, "symbol_key").withColumn("first_price", _first_price_read())
+    named = returns.join(warehouse.read(DIM_SYMBOL).select("symbol_key", "ticker"), "symbol_key")
+    warehouse.replace(STORED_PERFORMANCE, named.withColumnRenamed("price", "adj_close_used"), is_balanced=True)
 
 
 def update_performance(warehouse: Warehouse, raw_prices: DataFrame, days: DateRange) -> None:

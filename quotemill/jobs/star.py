@@ -59,7 +59,7 @@ def store_price_fact(
 ) -> None:
     """Replace the price fact, admitting the tickers of the stored symbol dimension."""
     bars = facts.listed_bars(raw_prices, warehouse.read(schemas.DIM_SYMBOL), days)
-    warehouse.replace(schemas.FACT_DAILY_PRICE, facts.stamped(bars, loaded_at or utc_now()))
+    warehouse.replace(schemas.FACT_DAILY_PRICE, facts.stamped(bars, loaded_at or utc_now()), is_balanced=True)
 
 
 def store_indicator_fact(

@@ -121,16 +121,21 @@ class Warehouse:
         if not self.exists(table):
             self._commit(table, Version(), [])
 
-    def stage(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows in the table's schema where no reader looks yet, and return the new folders."""
+    def stage(self, table: Table, rows: DataFrame, is_balanced: bool = False) -> list[str]:
+        """Write rows in the table's schema where no reader looks yet, and return the new folders.
+
+        With ``is_balanced``, a shuffle has just dealt the rows evenly, and each task writes its own: a file per period.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = conform(rows, table.stored_columns)
         if table.period is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gives each period few files, yet splits a large period over as many tasks as it needs.
-        by_period = rows.withColumn(_PERIOD, F.expr(table.period)).hint("rebalance", _PERIOD)
+        by_period = rows.withColumn(_PERIOD, F.expr(table.period))
+        if not is_balanced:
+            # Rebalancing gives each period few files, yet splits a large period over as many tasks as it needs.
+            by_period = by_period.hint("rebalance", _PERIOD)
         # Sorted files let Parquet's statistics skip the keys that a reader does not ask for.
         by_period.sortWithinPartitions(_PERIOD, *table.key).write.partitionBy(_PERIOD).parquet(path)
         return self._period_folders(table, folder)
@@ -152,9 +157,9 @@ class Warehouse:
                     if self.version(table).number == base.number:
                         raise
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows. If the write fails, the old ones stay."""
-        self.publish(table, self.stage(table, rows))
+    def replace(self, table: Table, rows: DataFrame, is_balanced: bool = False) -> None:
+        """Replace all rows, which are written as by ``stage``. If the write fails, the old ones stay."""
+        self.publish(table, self.stage(table, rows, is_balanced))
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching earlier ones."""
@@ -229,14 +234,18 @@ class Warehouse:
             self._views_follow = True
 
     def _read_version(self, table: Table, version: Version, periods: Collection[int] | None = None) -> DataFrame:
-        rows = self.read_folders(table, version.folders_of(periods))
+        folders = patched = version.folders_of(periods)
         if not version.patches:
-            return rows
+            return self.read_folders(table, folders)
         patches = self._read_patches(table, version.patches)
         if periods is not None:
             patches = patches.where(F.expr(table.period).isin(*periods))
-        unpatched = rows.join(patches, list(table.key), "left_anti").select(*table.stored_columns)
-        return unpatched.union(keep_highest(patches, table.key, [_PATCH]).drop(_PATCH))
+        if table.period is not None and len(folders) > 1:
+            # A key lies in one period, so the rows of periods without patches need not be shuffled for the join.
+            patched = version.folders_of([row[0] for row in patches.selectExpr(table.period).distinct().collect()])
+        untouched = self.read_folders(table, [folder for folder in folders if folder not in patched])
+        unpatched = self.read_folders(table, patched).join(patches, list(table.key), "left_anti")
+        return untouched.unionByName(unpatched).union(keep_highest(patches, table.key, [_PATCH]).drop(_PATCH))
 
     def _read_patches(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**table.stored_columns, _PATCH: "int"}))

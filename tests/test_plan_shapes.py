@@ -6,13 +6,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from quotemill.jobs.star import stored_bars
+from quotemill.jobs import increments
+from quotemill.jobs.star import store_price_fact, stored_bars
+from quotemill.operators.dimensions import symbol_dimension
 from quotemill.operators.facts import BAR_PRECEDENCE, winning_versions
 from quotemill.plans import collection, macro, models, prices, quality, star
 from quotemill.plans.market_data import MarketData
-from quotemill.schemas import FACT_DAILY_PRICE
-from quotemill.settings import DateRange
+from quotemill.schemas import DIM_SYMBOL, FACT_DAILY_PRICE, RAW_DAILY_PRICE, RAW_UNIVERSE
+from quotemill.settings import TO_DATE, DateRange
+from tests.building import bar, frame
+from tests.comparing import assert_same_rows
+
+QUARTER_DAYS = [date(2022, month, 3) for month in (1, 5, 8, 10)]
 
 
 @pytest.fixture
@@ -33,6 +40,13 @@ def nothing_is_small(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def quarterly_bars(spark, warehouse):
+    """A raw bar a quarter for each of the two tickers that the warehouse lists."""
+    warehouse.replace(DIM_SYMBOL, symbol_dimension(frame(spark, RAW_UNIVERSE, [{"ticker": "AAA"}, {"ticker": "BBB"}])))
+    return frame(spark, RAW_DAILY_PRICE, [bar(ticker, day, 1.0) for ticker in ("AAA", "BBB") for day in QUARTER_DAYS])
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\), ", plan))
 
@@ -84,6 +98,32 @@ def test_stored_bars_are_chosen_by_folder_and_at_the_scan(spark, sample_dir, pla
     assert re.search(r"PushedFilters.*LessThanOrEqual\(date_key,20231005\).*EqualTo\(symbol_key", plan_of(bars))
 
 
+def test_bars_and_their_returns_are_shuffled_once_each_to_be_stored(warehouse, quarterly_bars, plan_of, monkeypatch):
+    def explained_write(writer, path, write=DataFrameWriter.parquet):
+        shuffles.append(shuffle_keys(plan_of(writer._df)))
+        write(writer, path)
+
+    shuffles = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    store_price_fact(warehouse, quarterly_bars, TO_DATE)
+    increments.store_performance(warehouse)
+    assert shuffles == [["full_date, ticker"], ["symbol_key"]]
+    assert warehouse.read(increments.STORED_PERFORMANCE, [20222]).count() == 2
+
+
+def test_only_periods_with_patches_are_joined_to_them(spark, warehouse, quarterly_bars, monkeypatch):
+    def noted_join(rows, *arguments, join=type(quarterly_bars).join):
+        joined.update(re.search(r"period=(\d+)", path)[1] for path in rows.inputFiles())
+        return join(rows, *arguments)
+
+    joined, correction = set(), frame(spark, RAW_DAILY_PRICE, [bar("AAA", QUARTER_DAYS[2], 2.0, hours=1)])
+    store_price_fact(warehouse, quarterly_bars, TO_DATE)
+    increments.merge_bars(warehouse, increments.new_bars(warehouse, correction, TO_DATE))
+    monkeypatch.setattr(type(quarterly_bars), "join", noted_join)
+    assert_same_rows(warehouse.read(FACT_DAILY_PRICE).select("close_price"), [(1.0,)] * 7 + [(2.0,)])
+    assert joined == {"20223"}
+
+
 def test_pairs_are_not_shuffled_after_their_tiles(spark, sample_dir, plan_of):
     plan = plan_of(models.index_pair_correlation(spark, sample_dir))
     steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
