@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import finite, relative_change
 from quotemill.operators.facts import BAR_PRECEDENCE
 from quotemill.operators.groups import join_lookup, keep_highest
-from quotemill.operators.series import by_date, up_to_date
+from quotemill.operators.series import by_date
 from quotemill.session import materialize
 
 
@@ -127,12 +127,26 @@ def spikes(returns: DataFrame, threshold: float = 15.0) -> DataFrame:
 
 
 def frozen_prices(prices: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Stretches in which a ticker repeats one price, a sign of a halt or a stuck feed. Null prices are skipped."""
-    has_moved = ~F.col("price").eqNullSafe(F.lag("price").over(by_date("ticker")))
+    """Stretches in which a ticker repeats one price, a sign of a halt or a stuck feed. Null prices are skipped.
+
+    A stretch is read off its first and last row. Grouping would keep an entry in memory for nearly every bar.
+    """
+    days, price = by_date("ticker"), F.col("price")
+    marked = prices.where("price IS NOT NULL").select(
+        "ticker",
+        "full_date",
+        "price",
+        F.row_number().over(days).alias("place"),
+        (~price.eqNullSafe(F.lag(price).over(days))).alias("opens"),
+        (~price.eqNullSafe(F.lead(price).over(days))).alias("closes"),
+    )
+
+    def at_end(column: str) -> Column:
+        return F.when(F.col("closes"), F.col(column)).otherwise(F.lead(column).over(days))
+
     return (
-        prices.where("price IS NOT NULL")
-        .withColumn("first_date", F.max(F.when(has_moved, F.col("full_date"))).over(up_to_date("ticker")))
-        .groupBy("ticker", "first_date")
-        .agg(F.max("full_date").alias("last_date"), F.count("*").alias("bars"), F.max("price").alias("price"))
-        .where(F.col("bars") >= min_rows)
+        marked.where("opens != closes" if min_rows > 1 else "opens OR closes")
+        .withColumns({"last_date": at_end("full_date"), "bars": (at_end("place") - F.col("place") + 1).cast("long")})
+        .where(F.col("opens") & (F.col("bars") >= min_rows))
+        .select("ticker", F.col("full_date").alias("first_date"), "last_date", "bars", "price")
     )

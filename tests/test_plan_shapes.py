@@ -10,13 +10,14 @@ from pyspark.sql import DataFrameWriter
 
 from quotemill.jobs import increments
 from quotemill.jobs.star import store_price_fact, stored_bars
+from quotemill.operators.audits import frozen_prices
 from quotemill.operators.dimensions import symbol_dimension
 from quotemill.operators.facts import BAR_PRECEDENCE, winning_versions
 from quotemill.plans import collection, macro, models, prices, quality, star
 from quotemill.plans.market_data import MarketData
 from quotemill.schemas import DIM_SYMBOL, FACT_DAILY_PRICE, RAW_DAILY_PRICE, RAW_UNIVERSE
 from quotemill.settings import TO_DATE, DateRange
-from tests.building import bar, frame
+from tests.building import bar, frame, series_frame, weekdays
 from tests.comparing import assert_same_rows
 
 QUARTER_DAYS = [date(2022, month, 3) for month in (1, 5, 8, 10)]
@@ -124,6 +125,17 @@ def test_only_periods_with_patches_are_joined_to_them(spark, warehouse, quarterl
     assert joined == {"20223"}
 
 
+@pytest.mark.parametrize("min_rows", [1, 2, 3])
+def test_frozen_prices_are_found_without_a_table_of_all_stretches(spark, plan_of, min_rows):
+    found = frozen_prices(series_frame(spark, "price", {"AAA": [1, 1, None, 1, 2, 1, 1], "BBB": [1]}), min_rows)
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(found))
+    assert steps.count("Sort") == 1 and not any("Aggregate" in step for step in steps)
+    days = weekdays(7)
+    stretches = [("AAA", 0, 3, 3, 1.0), ("AAA", 4, 4, 1, 2.0), ("AAA", 5, 6, 2, 1.0), ("BBB", 0, 0, 1, 1.0)]
+    expected = [(ticker, days[first], days[last], bars, price) for ticker, first, last, bars, price in stretches]
+    assert_same_rows(found, [stretch for stretch in expected if stretch[3] >= min_rows])
+
+
 def test_pairs_are_not_shuffled_after_their_tiles(spark, sample_dir, plan_of):
     plan = plan_of(models.index_pair_correlation(spark, sample_dir))
     steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
