@@ -83,7 +83,11 @@ class _Increment:
     def merge_into(self, warehouse: Warehouse) -> datetime:
         fact, loaded_at = FACT_DAILY_PRICE, utc_now()
         base = warehouse.version(fact)
-        stored = stored_bars(warehouse, self.days, self.bars)
+        # One ticker's whole history must not draw in that of all the others, which only bring their latest days.
+        spans = self.bars.groupBy("symbol_key").agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
+        spans = broadcast_if_small(spans)
+        stored = stored_bars(warehouse, self.days, spans).join(spans, "symbol_key")
+        stored = stored.where(F.col("date_key").between(F.col("first"), F.col("last")))
         winners = facts.winning_versions(stored, self.bars, fact.key, facts.BAR_PRECEDENCE, "collected_at")
         warehouse.upsert(fact, facts.stamped(winners, loaded_at), base)
         return loaded_at

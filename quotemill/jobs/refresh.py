@@ -13,6 +13,7 @@ from quotemill.jobs.loading import FAILURE, LoadResult, create_tables, load_tabl
 from quotemill.jobs.marts import publish_marts
 from quotemill.jobs.run_log import RunLog
 from quotemill.jobs.star import rebuild_star, row_counts
+from quotemill.operators.groups import broadcast_if_small
 from quotemill.operators.quality import check_table
 from quotemill.schemas import FACTS, RAW_DAILY_PRICE, RAW_ECONOMIC_INDICATOR, RAW_TABLES, RAW_UNIVERSE, Table, ddl
 from quotemill.session import run_together, small_frame
@@ -114,7 +115,7 @@ class _IncrementalRefresh(_FullRefresh):
         ids = collected.agg(F.min("payload_id"), F.max("payload_id")).first()
         record = F.struct("payload_id", "date").alias("record")
         stored = self.warehouse.read(table).where(F.col("payload_id").between(*ids)).select(record)
-        unseen = collected.select("*", record).join(stored, "record", "left_anti")
+        unseen = collected.select("*", record).join(broadcast_if_small(stored), "record", "left_anti")
         return load_table(self.warehouse, table, unseen, keep_stored=True)
 
     def transform(self) -> None:

@@ -136,6 +136,19 @@ def test_frozen_prices_are_found_without_a_table_of_all_stretches(spark, plan_of
     assert_same_rows(found, [stretch for stretch in expected if stretch[3] >= min_rows])
 
 
+def test_a_merge_compares_each_ticker_only_on_the_days_that_it_brings(spark, warehouse, quarterly_bars, monkeypatch):
+    def counting_rivals(stored, *arguments):
+        rivals.append(stored.count())
+        return winning_versions(stored, *arguments)
+
+    rivals, landed = [], [bar("AAA", day, 2.0, hours=1) for day in QUARTER_DAYS] + [bar("BBB", QUARTER_DAYS[3], 0.5)]
+    monkeypatch.setattr("quotemill.operators.facts.winning_versions", counting_rivals)
+    store_price_fact(warehouse, quarterly_bars, TO_DATE)
+    increments.merge_bars(warehouse, increments.new_bars(warehouse, frame(spark, RAW_DAILY_PRICE, landed), TO_DATE))
+    assert_same_rows(warehouse.read(FACT_DAILY_PRICE).select("close_price"), [(1.0,), (2.0,)] * 4)
+    assert rivals == [5]
+
+
 def test_pairs_are_not_shuffled_after_their_tiles(spark, sample_dir, plan_of):
     plan = plan_of(models.index_pair_correlation(spark, sample_dir))
     steps_from_the_scan_up = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
