@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,36 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def release_memory() -> None:
+    """Give the system back what this process has freed, which Arrow's allocator and the C library's each hold on to.
+
+    Spark keeps its Python workers from job to job. Without this, each of them, busy or idle, stays as large as the
+    most that it ever took from the one allocator plus the most that it ever took from the other.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same function of a task's batches, followed by ``release_memory`` once its working arrays are gone.
+
+    While it runs, Arrow takes its memory from the C library as NumPy does, so that each reuses what the other frees.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        usual = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from work(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            release_memory()
+
+    return run
+
+
 def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column of texts or lists into runs of whole rows that hold about ``budget`` bytes or elements."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
@@ -45,6 +78,7 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column | str], compute: Call
     fields = StructType.fromDDL(schema)
     names = fields.names
 
+    @releasing_memory
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)

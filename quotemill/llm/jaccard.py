@@ -25,7 +25,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from quotemill.llm.batches import as_bytes, each_row, in_small_batches, offsets_of, run_starts, slices, with_computed
+from quotemill.llm.batches import (
+    as_bytes,
+    each_row,
+    in_small_batches,
+    offsets_of,
+    releasing_memory,
+    run_starts,
+    slices,
+    with_computed,
+)
 from quotemill.llm.jaccard_bundles import (
     bundle_pairs,
     crowds,
@@ -196,6 +205,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     many rare ones. Any order gives the same links; a better one only gives fewer candidates.
     """
 
+    @releasing_memory
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _COUNTING_BYTES):
@@ -240,6 +250,7 @@ def _in_tiles(seated: DataFrame, work: Callable[[Iterator[Tile]], Iterator[tuple
     """Bring the seats of each tile together, and collect the rows that ``work`` makes of the tiles."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = work(Tile.of_rows(each_row(batches)))
         while ready := list(islice(rows, 10_000)):
@@ -265,6 +276,7 @@ def _verified(wanted: DataFrame, texts: DataFrame, width: int, threshold: Fracti
     The sets are made again from the texts, which are smaller and need not have been stored.
     """
 
+    @releasing_memory
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.array([], np.int64)
         for batch in batches:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, slices, with_computed
+from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, releasing_memory, slices, with_computed
 from quotemill.operators.groups import broadcast_if_small, union_all
 from quotemill.session import materialize
 
@@ -240,6 +240,7 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams, with their counts in all texts and in all but each fold."""
     symbols = _symbol_table(order)
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in pa.table(batch).group_by(["language", "fold"], use_threads=False).aggregate([]).to_pylist():
@@ -340,6 +341,7 @@ def _held_out(texts: DataFrame, kept: DataFrame, folds: range, order: int) -> pa
         {fold: _estimate(kept.where(F.col("left_out") == fold).toArrow(), order) for fold in folds}
     )
 
+    @releasing_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold, models in trials.value.items():

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.llm.batches import as_bytes
+from quotemill.llm.batches import as_bytes, offsets_of, release_memory, slices
 from quotemill.llm.byte_bpe import ByteBpe
 from quotemill.operators.groups import broadcast_if_small, with_running_total
 
@@ -68,7 +68,7 @@ def pack_documents(
 
     def pack(run: pa.Table) -> pa.Table:
         run = run.sort_by("position")
-        ids, offsets = tokenizer.encode(as_bytes(run["text"].combine_chunks()))
+        ids, offsets = _encoded(run["text"].combine_chunks(), tokenizer)
         is_break = ends_line[ids]
         is_break[:-1] |= ends_sentence[ids[:-1]] & starts_apart[ids[1:]]
         # A document's end id belongs to its last sentence.
@@ -128,6 +128,13 @@ def cheapest_cuts(boundaries: Sequence[int], costs: Sequence[int], window: int,
     return cuts[::-1]
 
 
+def _encoded(texts: pa.Array, tokenizer: ByteBpe) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts and the texts' offsets among them, with the working arrays of only one slice at a time."""
+    ids, offsets = zip(*(tokenizer.encode(as_bytes(texts[part])) for part in slices(texts)))
+    release_memory()
+    return np.concatenate(ids), offsets_of(np.concatenate([np.diff(own) for own in offsets]))
+
+
 def _in_runs(docs: DataFrame, key: str, text: str, run_bytes: int) -> DataFrame:
     """Add each document's ``position``, the bytes before it in key order, and its ``run``. Only sizes are sorted."""
     # A row weighs something even without text, so that a run cannot hold millions of them.

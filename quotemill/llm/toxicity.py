@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, ranges, slices, with_computed
+from quotemill.llm.batches import (
+    as_strings,
+    in_small_batches,
+    offsets_of,
+    ranges,
+    releasing_memory,
+    slices,
+    with_computed,
+)
 from quotemill.operators.groups import union_all
 from quotemill.session import materialize
 
@@ -197,6 +205,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
         "count_if(toxic)", "count_if(NOT toxic)", r"sum(if(toxic, 0, size(split(text, '\\s+'))))"
     ).first()
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -227,6 +236,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
 def _training_rows(sample: DataFrame, terms: Mapping[str, float], groups: Sequence[Sequence[str]]) -> DataFrame:
     """Per text its features, of ``kind`` 0 or 1 as labelled, and their changes under two swaps, of kinds 2 and 3."""
 
+    @releasing_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = max(len(terms), 1)
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import mmap
+import os
+from pathlib import Path
+
 import pyarrow as pa
 
-from quotemill.llm.batches import BATCH_BYTES, in_small_batches, slices
+from quotemill.llm.batches import BATCH_BYTES, in_small_batches, slices, with_computed
 
 
 def test_slices_cover_all_rows_and_end_after_a_large_one():
@@ -19,3 +24,18 @@ def test_batches_of_long_texts_stay_small(spark):
 
     texts = spark.newSession().range(0, 300, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
     assert max(in_small_batches(texts).mapInArrow(sizes, "bytes long").collect()).bytes < 1.1 * BATCH_BYTES
+
+
+def test_a_worker_gives_back_what_its_task_has_freed(spark):
+    def resident_bytes(process: int) -> int:
+        return int(Path(f"/proc/{process}/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def work(texts: pa.Array) -> list:
+        blocks = [os.urandom(1 << 16) for _ in range(1_024)]
+        # A few blocks live as long as the worker, like a library's caches, so the heap cannot just shrink at its end.
+        atexit.register(len, blocks[::-128])
+        return [pa.array([os.getpid()]), pa.array([resident_bytes(os.getpid())])]
+
+    texts = spark.range(0, 1, 1, 1).selectExpr("string(id) AS text")
+    (busy,) = with_computed(texts, ["text"], work, "process long, resident long").collect()
+    assert resident_bytes(busy.process) < busy.resident - (48 << 20)

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quotemill.llm.batches import SLICE_BYTES
 from quotemill.llm.byte_bpe import ByteBpe
 from quotemill.llm.packing import CutPenalties, cheapest_cuts, pack_documents
 from quotemill.llm.queries import packed_sequences, tokenizer_file
@@ -101,6 +102,21 @@ def test_all_ids_come_back_in_key_order_whatever_the_partitioning(spark, tokeniz
     assert np.frombuffer(packed, "<u4").tolist() == [token for _, text in rows for token in (*ids_of(text), 0)]
 
 
+def test_a_run_is_tokenized_a_slice_at_a_time(spark, ids_of):
+    class Frugal(ByteBpe):
+        def encode(self, texts):
+            if sum(map(len, texts[:-1])) > SLICE_BYTES:
+                raise MemoryError("More than a slice of text at once")
+            return super().encode(texts)
+
+    kinds = [prose(2_000, 1), None, prose(3_000, 2), ""]
+    repeats = 3 * SLICE_BYTES // len(kinds[0] + kinds[2])
+    docs = documents(spark, list(enumerate(kinds * repeats)))
+    pieces = as_dicts(pack_documents(docs, Frugal(tokenizer_file("byte_bpe_50k.json")), 1024, 0))
+    packed = b"".join(piece["ids"] for sequence in sequences(pieces, 1024) for piece in sequence)
+    assert np.frombuffer(packed, "<u4").tolist() == [token for text in kinds for token in (*ids_of(text), 0)] * repeats
+
+
 def test_dear_cuts_fall_between_sentences(spark, tokenizer):
     text = " ".join(f"Sentence {'very ' * (at % 7)}number {at} costs 3.5 coins." for at in range(80))
     docs = documents(spark, [(1, text)])
