@@ -49,7 +49,7 @@ from quotemill.llm.jaccard_bundles import (
 )
 from quotemill.llm.jaccard_tiles import Tile
 from quotemill.operators.components import connected_components
-from quotemill.operators.groups import broadcast_if_small, top_rows, union_all
+from quotemill.operators.groups import broadcast_if_small, materialize_compactly, top_rows, union_all
 from quotemill.session import materialize, shuffles_released
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +101,7 @@ def drop_near_duplicates(
     Null keys come last, and equal keys are decided by a hash of the text. Of a repeated row one copy stays. Null
     and wordless texts are in no group, and all stay.
     """
-    decisions = materialize(
+    decisions = materialize_compactly(
         _grouped_rows(docs, key, text, width, threshold, orders, count_links=False)
         .where("n_links > 0")
         .groupBy("source", F.expr("source = leader AS leads"))
@@ -161,7 +161,7 @@ def _groups_of_sets(
     texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction, count_links: bool
 ) -> DataFrame:
     """The ``leader`` and ``n_links`` by ``fingerprint``, for the sets that are repeated or linked."""
-    classes = materialize(
+    classes = materialize_compactly(
         profiles.where("size > 0")
         .groupBy("fingerprint")
         .agg(F.min(F.struct("source", "node")).alias("first"), F.count("*").alias("copies"))
@@ -169,8 +169,9 @@ def _groups_of_sets(
     )
 
     def links_between(pairs: DataFrame, members: DataFrame) -> DataFrame:
-        seats = materialize(_passing_all_orders(tile_seats(pairs, members), profiles, threshold))
-        return materialize(_verified(seats.join(classes.drop("fingerprint"), "node"), texts, width, threshold))
+        seats = materialize_compactly(_passing_all_orders(tile_seats(pairs, members), profiles, threshold))
+        wanted = seats.join(classes.drop("fingerprint"), "node")
+        return materialize_compactly(_verified(wanted, texts, width, threshold))
 
     sets = profiles.where("size > 0").select("node", "size", "prefix")
     repeats = broadcast_if_small(sets.select("node").join(classes, "node", "left_anti"))
@@ -183,7 +184,7 @@ def _groups_of_sets(
     found = union_all([*found, links_between(bundle_pairs(hits, members, threshold), members)])
 
     components = connected_components(found.select("node", "root"))
-    linked = materialize(
+    linked = materialize_compactly(
         classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .where("copies > 1 OR links > 0")
         .join(components, "node", "left")

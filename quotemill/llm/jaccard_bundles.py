@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
-from quotemill.operators.groups import broadcast_if_small
-from quotemill.session import materialize
+from quotemill.operators.groups import broadcast_if_small, materialize_compactly
 
 # A prefix token in more nodes than this draws them into a crowd.
 CROWD = 8
@@ -55,11 +54,12 @@ def shared_postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     It ``is_early`` if it can be the first token that the node shares with a partner.
     """
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = materialize(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = materialize_compactly(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     # If this token is the first that two sets share, the rest of the set limits how large the other may be.
     reach = f"(size - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size AS reach"
     is_early = f"size - place >= {_needed('size', threshold)} AS is_early"
-    return materialize(postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach, is_early))
+    hits = postings.join(shared, "token").selectExpr("node", "size", "token", "holders", reach, is_early)
+    return materialize_compactly(hits)
 
 
 def crowds(hits: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def with_connected_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def in_bundles(nodes: DataFrame) -> DataFrame:
     """Deal each crowd's nodes into as many bundles as their sets need."""
-    nodes = materialize(nodes)
+    nodes = materialize_compactly(nodes)
     parts = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))) / BUNDLE_SHINGLES).alias("parts")
     sizes = broadcast_if_small(nodes.where("crowd < 0").groupBy("crowd").agg(parts))
     bundle = f"if(crowd < 0, {_negative_id('crowd', 'pmod(xxhash64(node), parts)')}, node)"
@@ -103,18 +103,18 @@ def bundle_pairs(hits: DataFrame, members: DataFrame, threshold: Fraction) -> Da
     bundles = broadcast_if_small(members.select("crowd", "bundle").distinct())
     for side in ("left", "right"):
         pairs = pairs.join(bundles.toDF(f"{side}_crowd", side), f"{side}_crowd")
-    return materialize(pairs.where("left_crowd != right_crowd OR left >= right").select("left", "right"))
+    return materialize_compactly(pairs.where("left_crowd != right_crowd OR left >= right").select("left", "right"))
 
 
 def hub_bundles(members: DataFrame) -> DataFrame:
     """One bundle of each large crowd."""
-    return materialize(members.where(F.col("parts") > LARGE_CROWD_BUNDLES).groupBy("crowd").agg(F.min("bundle")))
+    return broadcast_if_small(members.where(F.col("parts") > LARGE_CROWD_BUNDLES).groupBy("crowd").agg(F.min("bundle")))
 
 
 def spokes(hits: DataFrame, members: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
     """Only the pairs that have a hub on the ``right``. Their number is linear, yet they connect most near copies."""
     both_ways = "stack(2, left_crowd, right_crowd, right_crowd, left_crowd) AS (left_crowd, right_crowd)"
-    return materialize(
+    return materialize_compactly(
         _crowd_pairs(hits, members, threshold)
         .selectExpr(both_ways)
         .join(hubs.toDF("right_crowd", "right"), "right_crowd")
@@ -141,7 +141,7 @@ def _crowd_pairs(hits: DataFrame, members: DataFrame, threshold: Fraction) -> Da
     Lone nodes are not paired on their common tokens, which would list all pairs of them. Those count as shared.
     """
     members_by_node = members.selectExpr("node", "crowd", "if(crowd < 0, 0, common_tokens) AS granted")
-    index = materialize(
+    index = materialize_compactly(
         hits.join(broadcast_if_small(members_by_node), "node")
         .where(f"crowd < 0 OR holders <= {CROWD}")
         .groupBy("token", "crowd", "granted")

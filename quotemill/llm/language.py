@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_strings, in_small_batches, offsets_of, releasing_memory, slices, with_computed
-from quotemill.operators.groups import broadcast_if_small, union_all
-from quotemill.session import materialize
+from quotemill.operators.groups import broadcast_if_small, materialize_compactly, union_all
 
 UNDETERMINED = "und"
 
@@ -263,7 +262,7 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     The highest order uses the counts themselves. Each lower one counts the distinct symbols seen before it. A context
     has at most one row per symbol.
     """
-    bits, levels = 64 // order, [materialize(counts).withColumn("length", F.lit(order))]
+    bits, levels = 64 // order, [materialize_compactly(counts).withColumn("length", F.lit(order))]
     predecessors = [F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS.values()]
     for length in range(order - 1, 0, -1):
         suffixes = {"length": F.lit(length), "ngram": F.col("ngram").bitwiseAND(int(_mask(bits * length)))}
@@ -272,7 +271,7 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     totals = {f"total_{name}": F.sum(name).over(context) for name in _COUNTS.values()}
     by_fold = ", ".join(f"{fold}, {name}, total_{name}" for fold, name in _COUNTS.items())
     return (
-        materialize(union_all(levels).withColumns(totals))
+        materialize_compactly(union_all(levels).withColumns(totals))
         .selectExpr("language", "length", "ngram", f"stack({len(_COUNTS)}, {by_fold}) AS (left_out, count, total)")
         .where("count > 0")
     )
@@ -283,7 +282,7 @@ def _discounted(counts: DataFrame, per_length: int | None) -> DataFrame:
 
     A histogram gives the lowest count that is kept, so no language is sorted.
     """
-    histogram = materialize(
+    histogram = materialize_compactly(
         counts.groupBy(*_LEVEL, F.floor(4 * F.log2("count")).alias("band")).agg(
             F.count("*").alias("ngrams"),
             F.min("count").alias("lowest"),

@@ -30,8 +30,7 @@ from quotemill.llm.batches import (
     slices,
     with_computed,
 )
-from quotemill.operators.groups import union_all
-from quotemill.session import materialize
+from quotemill.operators.groups import materialize_compactly, union_all
 
 # Words for groups of people that can stand in for each other. Each row ends with a word that names no group.
 IDENTITY_TERMS = (
@@ -101,7 +100,7 @@ def fit_toxicity(
         max_per_class: The sample takes at most this many toxic and this many other texts, chosen by hash.
         max_terms: How many of the terms that lean most towards toxic texts the model may use.
     """
-    sample = materialize(_labelled_sample(in_small_batches(docs), labels, key, text, label, max_per_class))
+    sample = materialize_compactly(_labelled_sample(in_small_batches(docs), labels, key, text, label, max_per_class))
     terms = _telling_terms(sample, max_terms)
     rows = _training_rows(sample, terms, identity_terms).toArrow().sort_by([("id", "ascending"), ("kind", "ascending")])
     weights, bias = _minimise(rows, len(terms), pairing)
@@ -187,7 +186,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, la
     classes = marks.where("key IS NOT NULL AND mark IN (0, 1)").groupBy("key").agg(F.expr("max(mark) = 1 AS toxic"))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     chosen = first_of_each_class(classes.join(texts.select("key").distinct(), "key"), "key")
-    distinct = materialize(
+    distinct = materialize_compactly(
         texts.join(F.broadcast(chosen), "key")
         .groupBy(F.xxhash64("text").alias("id"), "text")
         .agg(F.max("toxic").alias("toxic"))

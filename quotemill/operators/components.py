@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.groups import join_lookup
-from quotemill.session import materialize
+from quotemill.operators.groups import join_lookup, materialize_compactly
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Args:
         edges: Two columns of nodes, in either order.
     """
-    links = materialize(edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = materialize_compactly(links)
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_compactly(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

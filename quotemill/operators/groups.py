@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import materialize
+from quotemill.session import materialize, release_jvm_memory
 
 # A lookup of this many rows, with this many bytes of text and arrays in them, takes some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
@@ -19,6 +19,8 @@ SALTED_KEYS = 1_000
 SALTS = 256
 # In a many-to-many join, one task pairs about this many left rows of a key with that key's right rows.
 SLICE_ROWS = 64
+# A stored table is worth another task for every so many rows, or bytes of text and arrays in them.
+TASK_ROWS, TASK_BYTES = 100_000, 4 << 20
 
 _UNBOUNDED_TYPES = "string|binary|array|map"
 _SKETCH_ACCURACY = 10_000
@@ -44,6 +46,17 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("place")
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` for long chains of steps, which must not leave the session larger with each one.
+
+    A stored table has a file per shuffle partition, however few its rows, and Spark keeps a record of every task that
+    reads one. This table is read by a task per core, and by more only as its size calls for them.
+    """
+    stored, _ = _measured(rows)
+    release_jvm_memory(rows.sparkSession)
+    return stored
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a table once, and mark it for broadcast if its size is within fixed limits."""
     lookup, is_small = _measured(lookup)
@@ -51,12 +64,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """The table in shared storage, and whether it may be broadcast. It is measured while it is written."""
+    """The stored table in partitions that suit its size, taken while it is written, and whether it may be broadcast."""
     unbounded = [F.col(name).cast("string") for name, kind in lookup.dtypes if re.search(_UNBOUNDED_TYPES, kind)]
     size = Observation()
     totals = F.count("*").alias("rows"), F.sum(F.octet_length(F.concat_ws("", *unbounded))).alias("bytes")
     stored = materialize(lookup.observe(size, *totals))
-    return stored, size.get["rows"] <= BROADCAST_ROW_LIMIT and (size.get["bytes"] or 0) <= BROADCAST_BYTE_LIMIT
+    rows, octets = size.get["rows"], size.get["bytes"] or 0
+    tasks = max(lookup.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS, octets // TASK_BYTES)
+    return stored.coalesce(tasks), rows <= BROADCAST_ROW_LIMIT and octets <= BROADCAST_BYTE_LIMIT
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -106,7 +121,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     their own, and only the ranges' totals meet. The cut is made from a sample, so it is fixed in shared storage
     before anything relies on it.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize_compactly(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*keys, "_range")

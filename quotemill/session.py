@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BEAN_INVOCATION = (
+    "(Ljavax/management/ObjectName;Ljava/lang/String;[Ljava/lang/Object;[Ljava/lang/String;)Ljava/lang/Object;"
+)
 
 # No result depends on these settings; they only make runs faster or quieter.
 SESSION_DEFAULTS = {
@@ -83,6 +87,23 @@ def materialize_by_column(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_jvm_memory(spark: SparkSession) -> None:
+    """Give the system back what the session's JVM has freed outside its heap, as ``jcmd System.trim_native_heap`` does.
+
+    Compiling the code of many different plans takes hundreds of megabytes for a moment, and the C library then keeps
+    them for good. A JVM without that command is left as it is.
+    """
+    java, javax = spark._jvm.java, spark._jvm.javax
+    beans = java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    # The class of ``beans`` is private to the JDK, so its method is reached through the public interface.
+    signature = java.lang.invoke.MethodType.fromMethodDescriptorString(_BEAN_INVOCATION, None)
+    interface = java.lang.Class.forName("javax.management.MBeanServer")
+    invoke = java.lang.invoke.MethodHandles.publicLookup().findVirtual(interface, "invoke", signature)
+    with suppress(Py4JJavaError):
+        invoke.invokeWithArguments([beans, commands, "systemTrimNativeHeap", None, None])
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block when it ends, not at some later garbage collection.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import mmap
+import os
 import random
+import sys
 from collections import defaultdict
 from itertools import pairwise
 from statistics import median
@@ -17,6 +20,7 @@ from quotemill.operators.groups import (
     exact_median,
     join_lookup,
     join_many,
+    materialize_compactly,
     union_all,
     with_rows_below,
     with_running_total,
@@ -56,6 +60,42 @@ def test_a_few_rows_are_not_broadcast_if_they_are_large(spark, capsys, name_byte
     assert ("broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_few_rows_in_many_partitions_are_read_by_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    edges = spark.range(1, 200, 1, 5 * cores).selectExpr("id AS one", "0L AS other")
+    for stored in (broadcast_if_small(edges), connected_components(edges)):
+        assert stored.rdd.getNumPartitions() == cores
+        assert_same_rows(stored, [(node, 0) for node in range(1, 200)])
+
+
+@pytest.mark.parametrize("limit, per_task", [("TASK_ROWS", 10), ("TASK_BYTES", 40)])
+def test_a_larger_stored_table_is_read_by_more_tasks(spark, monkeypatch, limit, per_task):
+    monkeypatch.setattr(f"quotemill.operators.groups.{limit}", per_task)
+    cores = spark.sparkContext.defaultParallelism
+    stored = materialize_compactly(spark.range(0, 30 * cores, 1, 5 * cores).selectExpr("id", "'word' AS text"))
+    assert stored.rdd.getNumPartitions() == 3 * cores
+    assert_same_rows(stored, [(number, "word") for number in range(30 * cores)])
+
+
+def test_the_jvm_gives_back_what_it_has_freed_during_a_chain_of_steps(spark):
+    memory, size = spark._jvm.org.apache.spark.unsafe.Platform, 1 << 16
+    blocks = [memory.allocateMemory(size) for _ in range(1_024)]
+
+    def resident_blocks() -> int:
+        with open(spark._jvm.java.io.File("/proc/self/pagemap").getCanonicalPath(), "rb") as pages:
+            entries = [os.pread(pages.fileno(), 8, (block + size // 2) // mmap.PAGESIZE * 8) for block in blocks]
+        return sum(int.from_bytes(entry, sys.byteorder) >> 63 for entry in entries)
+
+    for block in blocks:
+        memory.setMemory(block, 1, size)
+    # A few blocks stay in use, so the C library's heap cannot just shrink at its end.
+    for block in set(blocks) - set(blocks[::-16]):
+        memory.freeMemory(block)
+    assert resident_blocks() > 900
+    connected_components(small_frame(spark, [(1, 0)], "one int, other int"))
+    assert resident_blocks() < 500
+
+
 def test_the_pairs_of_one_key_are_all_made_and_by_many_tasks(spark):
     left, right = (spark.range(2_000).selectExpr("if(id < 1990, 0, id) AS key", f"id AS {side}") for side in "ab")
     pairs = join_many(left, right.where("b % 10 = 0"), ["key"])
